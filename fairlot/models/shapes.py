@@ -1,0 +1,133 @@
+"""The array arithmetic behind ``boosting``: on one shard of the rows, or on the totals per leaf.
+
+A tree's shape is a pair of arrays, split feature and threshold, in heap order: node ``i`` has the children
+``2i + 1`` and ``2i + 2``. A node that does not split has an infinite threshold, so its rows all go left.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from fairlot.models.settings import Settings
+
+# Thresholds tried per feature and shard.
+MAX_THRESHOLDS = 63
+
+
+class BinnedRows:
+    """Rows with each feature cut at its quantiles; the bins of all features are numbered consecutively."""
+
+    def __init__(self, values: np.ndarray):
+        self.bins = np.empty(values.shape, np.intp)
+        upper_edges = []
+        for feature, column in enumerate(values.T):
+            edges = np.unique(column)[1:]
+            if len(edges) > MAX_THRESHOLDS:
+                edges = np.unique(np.quantile(column, np.linspace(0, 1, MAX_THRESHOLDS + 2)[1:-1], method="higher"))
+            self.bins[:, feature] = sum(map(len, upper_edges)) + np.searchsorted(edges, column, side="right")
+            upper_edges.append(np.append(edges, np.inf))
+        self.threshold = np.concatenate(upper_edges)
+        self.feature = np.repeat(np.arange(len(upper_edges)), list(map(len, upper_edges)))
+
+    def grow(
+        self, rows: np.ndarray, features: np.ndarray, residuals: np.ndarray, settings: Settings
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The shape that greedily lowers the squared ``residuals`` of ``rows``, using the sorted ``features``."""
+        bins = self.bins[rows][:, features]
+        weights = np.repeat(residuals[rows], len(features))
+        candidates = np.flatnonzero(np.isin(self.feature, features))
+        column_of = np.searchsorted(features, self.feature[candidates])
+        node = np.zeros(len(rows), np.intp)
+        chosen = []
+        for level in range(settings.depth):
+            cells, size = (node[:, None] * len(self.feature) + bins).ravel(), len(self.feature) << level
+            sides = []
+            for amounts in (weights, None):
+                running = np.bincount(cells, amounts, size).reshape(1 << level, -1)[:, candidates].cumsum(axis=1)
+                total = running[:, -1:] / len(features)
+                left = running - total * column_of
+                sides.append((left, total - left, total))
+            left, right, whole = (sums**2 / np.maximum(count + settings.l2, 1) for sums, count in zip(*sides, strict=True))
+            gain = np.where(np.minimum(*sides[1][:2]) >= settings.min_leaf_rows, left + right - whole, 0)
+            # The last bin of a feature has the infinite threshold.
+            best = np.where(gain.max(axis=1) > 1e-12, gain.argmax(axis=1), len(candidates) - 1)
+            chosen.append(candidates[best])
+            node = 2 * node + (bins[np.arange(len(rows)), column_of[best][node]] > candidates[best][node])
+        splits = np.concatenate(chosen)
+        return self.feature[splits], self.threshold[splits]
+
+
+def leaves_reached(values: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+    """The leaf of one shape, counted from the left, in which each row ends."""
+    row_starts = np.arange(len(values)) * values.shape[1]
+    node = np.zeros(len(values), np.intp)
+    for _ in range(len(feature).bit_length()):
+        node = 2 * node + 1 + (values.take(row_starts + feature.take(node)) >= threshold.take(node))
+    return node - len(feature)
+
+
+def local_step(leaves: np.ndarray, residuals: np.ndarray, rate: float, settings: Settings) -> tuple[np.ndarray, ...]:
+    """Sum and count the residuals per leaf, then lower them in place as if these rows were all there are."""
+    sums, counts = (np.bincount(leaves, amounts, 1 << settings.depth) for amounts in (residuals, None))
+    residuals -= (rate * sums / np.maximum(counts + settings.l2, 1)).take(leaves)
+    return sums, counts
+
+
+class Trees(NamedTuple):
+    """Finished trees, one per row of each array. Below a node that ``is_split`` no more, its value repeats."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    is_split: np.ndarray
+    gain: np.ndarray
+    cover: np.ndarray
+    value: np.ndarray
+
+    def leaf_values(self) -> np.ndarray:
+        """The values by the leaf numbers of ``leaves_reached``."""
+        return self.value[:, self.feature.shape[1] :]
+
+
+def settle(feature: np.ndarray, threshold: np.ndarray, sums: np.ndarray, counts: np.ndarray, settings: Settings) -> Trees:
+    """Give shapes their values from the residual ``sums`` per leaf, and prune the splits that gain too little."""
+    inner = [(node, 2 * node + 1, 2 * node + 2) for node in range(feature.shape[1])]
+    total, cover = (np.pad(per_leaf, ((0, 0), (len(inner), 0))) for per_leaf in (sums, counts))
+    for node, *children in reversed(inner):
+        total[:, node], cover[:, node] = total[:, children].sum(axis=1), cover[:, children].sum(axis=1)
+    shrunk = np.sign(total) * np.maximum(np.abs(total) - settings.l1, 0)
+    value = shrunk / np.maximum(cover + settings.l2, 1)
+    benefit = shrunk * value
+
+    gain, is_split = np.zeros_like(value), np.zeros(value.shape, bool)
+    for node, *children in reversed(inner):
+        gain[:, node] = np.maximum(benefit[:, children].sum(axis=1) - benefit[:, node], 0)
+        worthwhile = (gain[:, node] > settings.min_gain) | is_split[:, children].any(axis=1)
+        is_split[:, node] = worthwhile & cover[:, children].all(axis=1)
+    for node, *children in inner:
+        is_split[:, children] &= is_split[:, [node]]
+        value[:, children] = np.where(is_split[:, [node]], value[:, children], value[:, [node]])
+    return Trees(feature, threshold, is_split, gain, cover, value * settings.learning_rate)
+
+
+def nodes_of(groups: Sequence[Trees]) -> pa.Table:
+    """The reachable nodes of all trees, in the columns in which a bundle lists them."""
+    trees = Trees(*map(np.concatenate, zip(*groups, strict=True)))
+    n_inner = trees.feature.shape[1]
+    reachable = np.pad(trees.is_split[:, :n_inner].repeat(2, axis=1), ((0, 0), (1, 0)), constant_values=True)
+    tree, node = np.nonzero(reachable)
+    is_leaf, inner = ~trees.is_split[tree, node], node.clip(max=n_inner - 1)
+    return pa.table(
+        {
+            "tree_no": tree,
+            "node_no": node,
+            "feature_no": pa.array(trees.feature[tree, inner], mask=is_leaf),
+            "threshold": pa.array(trees.threshold[tree, inner], mask=is_leaf),
+            "below_node": pa.array(2 * node + 1, mask=is_leaf),
+            "other_node": pa.array(2 * node + 2, mask=is_leaf),
+            "leaf": pa.array(trees.value[tree, node], mask=~is_leaf),
+            "cover": trees.cover[tree, node],
+            "gain": pa.array(trees.gain[tree, node], mask=is_leaf),
+        }
+    )
