@@ -16,6 +16,8 @@ _NOTATIONS = (
 )
 _ANY_NOTATION = rf"(?s)\A(?:{'|'.join(_NOTATIONS)})?.*"
 _WHOLE_COMMA_DECIMALS = "$1$3$5$7,$2$4$6$8"
+# Most texts are a bare integer, perhaps with a unit, and need none of the above.
+_BARE_INTEGER = r"\A(\d{1,15})(?: \p{L}|\z)"
 
 _PLAIN_DECIMAL = r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 
@@ -37,7 +39,8 @@ def parse_number(text: Column | str) -> Column:
     # A unit after the number must not count: the dot of "cubie." is no separator.
     figure = F.regexp_extract(bare, r"(?s)\d[\d.,]*|.*", 0)
     parts = F.regexp_replace(figure, _ANY_NOTATION, _WHOLE_COMMA_DECIMALS)
-    return F.nullif(F.translate(parts, ",.", ".").try_cast("double"), F.lit(math.inf))
+    plain = F.coalesce(captured(text, _BARE_INTEGER), F.translate(parts, ",.", "."))
+    return F.nullif(plain.try_cast("double"), F.lit(math.inf))
 
 
 def parse_decimal(text: Column | str) -> Column:

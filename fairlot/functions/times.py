@@ -12,14 +12,17 @@ _ISO_INSTANT = (
     r"(?:[T ](\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?))?"
     r" ?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
+# The usual, complete form, which Spark's cast reads as it stands.
+_FULL_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?[+-]\d\d:\d\d\z"
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: str) -> Column:
     """An ISO date with optional time and offset (default UTC) as an instant; null if unreadable."""
     day, time, offset = (F.regexp_extract(trimmed(text), _ISO_INSTANT, group) for group in (1, 2, 3))
     spelled_out = F.concat(day, F.overlay(F.lit("T00:00:00"), time, 2), F.overlay(F.lit("Z"), offset, 1))
-    return F.when(day != "", spelled_out.try_cast("timestamp_ltz"))
+    as_given = F.when(F.rlike(text, F.lit(_FULL_INSTANT)), F.col(text))
+    return as_given.when(day != "", spelled_out).try_cast("timestamp_ltz")
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -1,18 +1,14 @@
 """A sum of regression trees, evaluated on one batch of feature rows at a time."""
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-_LEAVES_PER_TABLE = 256
 
-
-class _Condition(NamedTuple):
+class Condition(NamedTuple):
     """What a path asks of one feature, ``low <= value < high``, and the share of the cover that complies."""
 
     low: float = -np.inf
@@ -59,37 +55,11 @@ class Forest:
 
     def expected_value(self) -> float:
         """The prediction for a row of which nothing is known: each tree's leaves weighted by their cover."""
-        ends = [*self._roots[1:], len(self._leaf)]
-        weighted = np.nan_to_num(np.array(self._leaf, float)) * self._cover
-        return self.base_score + float(sum(weighted[root:end].sum() / self._cover[root] for root, end in zip(self._roots, ends)))
-
-    def contributions(self, rows: np.ndarray) -> np.ndarray:
-        """Each feature's exact Shapley value per row, unknown features following the cover (Lundberg et al., 2020).
-
-        The game is a sum over leaves, and a leaf's part depends only on which of its path's conditions a row
-        meets. So the values are tabulated per leaf for every such pattern, and rows merely look them up.
-        """
-        columns = np.ascontiguousarray(np.nan_to_num(rows.T, nan=np.finfo(float).max))
-        result = np.zeros_like(columns)
-
-        @lru_cache(maxsize=2048)
-        def meets(feature: int, low: float, high: float) -> np.ndarray:
-            return ((columns[feature] >= low) & (columns[feature] < high)).astype(np.uint16)
+        weighted = (value * math.prod(step.share for step in path.values()) for value, path in self.paths())
+        return self.base_score + math.fsum(weighted)
 
-        by_length = defaultdict(list)
-        for value, path in self._paths():
-            by_length[len(path)].append((value, path))
-        by_length.pop(0, None)
-        for leaves in (group for alike in by_length.values() for group in batched(alike, _LEAVES_PER_TABLE)):
-            shares = np.array([[condition.share for condition in path.values()] for _, path in leaves])
-            for (value, path), table in zip(leaves, _shapley_tables(shares), strict=True):
-                pattern = sum(meets(feature, low, high) << bit for bit, (feature, (low, high, _)) in enumerate(path.items()))
-                pattern = pattern.astype(np.intp)
-                for feature, values in zip(path, value * table, strict=True):
-                    result[feature] += values.take(pattern, mode="wrap")
-        return result.T
-
-    def _paths(self) -> Iterator[tuple[float, dict[int, _Condition]]]:
+    def paths(self) -> Iterator[tuple[float, dict[int, Condition]]]:
+        """Each leaf's value and what its path asks of each feature; leaves that are near in a tree come in turn."""
         pending = [(root, {}) for root in self._roots]
         while pending:
             node, path = pending.pop()
@@ -97,23 +67,8 @@ class Forest:
                 yield self._leaf[node], path
                 continue
             feature, threshold = self._feature[node], self._threshold[node]
-            low, high, share = path.get(feature, _Condition())
-            for child, span in (self._below[node], (low, min(high, threshold))), (self._other[node], (max(low, threshold), high)):
-                pending.append((child, path | {feature: _Condition(*span, share * self._cover[child] / self._cover[node])}))
-
-
-def _shapley_tables(shares: np.ndarray) -> np.ndarray:
-    """Shapley values, by leaf, condition and pattern of met conditions, for leaves of value 1.
-
-    A condition contributes the factor "met or not" if its feature is known, else its share. The Shapley value
-    of such a product is the integral of its gradient along the line from all unknown to all known (Owen, 1972);
-    that is a polynomial, which Gauss-Legendre quadrature integrates exactly.
-    """
-    length = shares.shape[1]
-    met = (np.arange(1 << length) >> np.arange(length)[:, None]) & 1
-    change = met - shares[:, :, None]
-    tables = np.zeros_like(change)
-    for point, weight in zip(*np.polynomial.legendre.leggauss((length + 1) // 2), strict=True):
-        factors = shares[:, :, None] + change * (point + 1) / 2
-        tables += weight / 2 * change * factors.prod(axis=1, keepdims=True) / factors
-    return tables
+            low, high, share = path.get(feature, Condition())
+            spans = {self._below[node]: (low, min(high, threshold)), self._other[node]: (max(low, threshold), high)}
+            for child, span in spans.items():
+                narrowed = Condition(*span, share * self._cover[child] / self._cover[node])
+                pending.append((child, path | {feature: narrowed}))

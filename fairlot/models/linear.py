@@ -5,14 +5,16 @@ once; any number of models and penalties is then solved from that 15 by 15 matri
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlot.models.scoring import as_matrix
 from fairlot.operators.features import TARGET
 from fairlot.schemas import DOUBLE, FEATURES, TEXT, record
 
@@ -35,21 +37,29 @@ class Moments:
 
     @classmethod
     def of(cls, matrix: DataFrame) -> Self:
-        """Aggregate a model matrix. The second pass works on centered values, which avoids cancellation."""
-        names = [*FEATURES, TARGET]
-        n, means, varies = matrix.selectExpr(
-            "count(*)",
-            f"array({', '.join(f'avg({name})' for name in names)})",
-            f"array({', '.join(f'min({name}) < max({name})' for name in names)})",
-        ).first()
-        covariance = np.zeros((len(names), len(names)))
-        if used := [index for index in range(len(names)) if varies[index]]:
-            centered = matrix.selectExpr(*(f"{names[index]} - double('{means[index]!r}') AS x{index}" for index in used))
-            pairs = list(combinations_with_replacement(used, 2))
-            products = centered.selectExpr(*(f"sum(x{a} * x{b})" for a, b in pairs)).first()
-            for (a, b), total in zip(pairs, products, strict=True):
-                covariance[a, b] = covariance[b, a] = total / n
-        return cls(n, means, covariance)
+        """Aggregate a model matrix in one pass: each task multiplies its batches, and Spark adds the products.
+
+        Values are taken relative to one of the rows. That avoids cancellation and leaves constants exactly 0.
+        """
+        rows = matrix.select(F.array(*FEATURES, TARGET))
+        size = len(FEATURES) + 1
+        if (any_row := rows.first()) is None:
+            return cls(0, [None] * size, np.zeros((size, size)))
+        origin = np.array(any_row[0], float)
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            products = np.zeros((size + 1, size + 1))
+            for batch in batches:
+                with_ones = np.c_[np.ones(len(batch)), np.nan_to_num(as_matrix(batch[0]) - origin)]
+                products += with_ones.T @ with_ones
+            yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
+
+        cells = rows.mapInArrow(multiply, "cell long, product double").groupBy("cell").sum("product").collect()
+        products = np.reshape([total for _, total in sorted(cells)], (size + 1, size + 1))
+        n = round(products[0, 0])
+        offsets = products[0, 1:] / n
+        means = [None if np.isnan(mean) else float(mean) for mean in origin + offsets]
+        return cls(n, means, products[1:, 1:] / n - np.outer(offsets, offsets))
 
     @property
     def deviations(self) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fairlot.models.forest import Forest
+from fairlot.models.shapley import Explainer
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -25,10 +26,12 @@ def log_price(forest: Forest, features: Column | str) -> Column:
 
 def contributions(forest: Forest, features: Column | str) -> Column:
     """For an array of feature values, the array of their contributions to ``log_price``."""
+    explainer = Explainer(forest)
 
     @F.arrow_udf("array<double>")
     def explain(batch: pa.Array) -> pa.Array:
-        values = forest.contributions(as_matrix(batch))
+        values = explainer.contributions(as_matrix(batch))
         return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], np.int32), values.ravel())
 
-    return explain(features)
+    # The mark keeps the optimizer from copying the call into every expression that uses its result.
+    return explain.asNondeterministic()(features)

@@ -27,7 +27,7 @@ def exact_quantiles(
     """
     values = rows.select(*by, value).toDF(*by, "_value").where("_value IS NOT NULL")
     counts = values.groupBy(*by, "_value").agg(F.count("*").alias("_ties"))
-    ranked = with_running_sums(counts, by, ["_value"], {"_reached": "_ties"}, totals={"_n": "_reached"})
+    ranked = with_running_sums(counts, by, ["_value"], {"_reached": "_ties"}, totals={"_n": "_ties"})
     return ranked.groupBy(*by).agg(
         F.expr("coalesce(max(_n), 0) AS n"), *(_quantile(p).alias(name) for name, p in quantiles.items())
     )

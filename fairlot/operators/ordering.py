@@ -6,18 +6,21 @@ summary row per group and block carries the state from each block to the next.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairlot.operators.keys import Lookup, look_up
-from fairlot.workspace import materialize
+from fairlot.workspace import materialize, materialize_with
 
 # Up to this limit Spark cuts each task's share of a ranked group before the shuffle.
 MAX_PUSHED_LIMIT = 1000
 
 Order = Sequence[Column | str]
 
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 # How the result of an aggregate over earlier blocks combines with its result within a block.
 _COMBINE = {
     F.sum: lambda earlier, within: F.coalesce(earlier + within, within, earlier),
@@ -26,35 +29,47 @@ _COMBINE = {
 }
 
 
-def _sorted_blocks(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Sort the rows, adding their ``_block`` and ``_place``: rising overall, consecutive within a block.
-
-    Range bounds are sampled anew for each execution, so the checkpoint is what makes all readers agree.
-    """
-    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return materialize(in_order.withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
-
-
-def _accumulate(
-    blocks: DataFrame,
-    by: Sequence[str],
-    running: Mapping[str, tuple[Callable, Column | str]],
-    totals: Mapping[str, str],
-) -> DataFrame:
-    """Add ``running`` aggregates up to each row, and under ``totals`` the group's final value of some."""
-    summaries = blocks.groupBy(*by, "_block").agg(*(fold(value).alias(name) for name, (fold, value) in running.items()))
-    group = Window.partitionBy(*by).orderBy("_block")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    part = F.struct(*by, "_block")
-    carried = summaries.select(
-        part.alias("_part"),
-        *(fold(name).over(earlier).alias(name) for name, (fold, _) in running.items()),
-        *(running[name][0](name).over(whole).alias(total) for total, name in totals.items()),
-    )
-    so_far = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    combined = {name: _COMBINE[fold](F.col(name), fold(value).over(so_far)) for name, (fold, value) in running.items()}
-    return blocks.withColumn("_part", part).join(carried, "_part").withColumns(combined).drop("_part")
+@dataclass(frozen=True)
+class _Blocks:
+    """Sorted rows with their ``_block`` and their ``_place``: rising overall, consecutive within a block."""
+
+    rows: DataFrame
+    several: bool
+
+    @classmethod
+    def sort(cls, rows: DataFrame, by: Sequence[str], order: Order) -> Self:
+        """Range bounds are sampled anew for each execution, so the checkpoint is what makes all readers agree."""
+        in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+        placed = in_order.withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        placed, found = materialize_with(placed, last_block=F.max("_block"))
+        return cls(placed, several=bool(found["last_block"]))
+
+    def accumulate(
+        self,
+        by: Sequence[str],
+        running: Mapping[str, tuple[Callable, Column | str]],
+        totals: Mapping[str, tuple[Callable, Column | str]] | None = None,
+    ) -> DataFrame:
+        """Add aggregates, each a function and its argument: ``running`` up to the row, ``totals`` over its group."""
+        totals = totals or {}
+        part = F.struct(*by, "_block")
+        rows = self.rows.withColumn("_part", part)
+        block = Window.partitionBy("_part").orderBy("_place")
+        within = {name: fold(value).over(block.rowsBetween(_FIRST, 0)) for name, (fold, value) in running.items()}
+        if not self.several:
+            whole = {name: fold(value).over(block.rowsBetween(_FIRST, _LAST)) for name, (fold, value) in totals.items()}
+            return rows.withColumns(within | whole).drop("_part")
+
+        per_block = (fold(value).alias(name) for name, (fold, value) in {**running, **totals}.items())
+        summaries = self.rows.groupBy(*by, "_block").agg(*per_block)
+        group = Window.partitionBy(*by).orderBy("_block")
+        carried = summaries.select(
+            part.alias("_part"),
+            *(fold(name).over(group.rowsBetween(_FIRST, -1)).alias(name) for name, (fold, _) in running.items()),
+            *(fold(name).over(group.rowsBetween(_FIRST, _LAST)).alias(name) for name, (fold, _) in totals.items()),
+        )
+        combined = {name: _COMBINE[fold](F.col(name), within[name]) for name, (fold, _) in running.items()}
+        return rows.join(carried, "_part").withColumns(combined).drop("_part")
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -62,14 +77,15 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -
 
     Without groups the result is also physically in that order.
     """
-    blocks = _sorted_blocks(rows, by, order)
-    sizes = blocks.groupBy(*by, "_block").agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
+    blocks = _Blocks.sort(rows, by, order)
+    if by and not blocks.several:
+        return blocks.accumulate(by, {name: (F.sum, F.lit(1))}).select(*rows.columns, name)
+    sizes = blocks.rows.groupBy(*by, "_block").agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
     last_position = F.sum("_size").over(Window.partitionBy(*by).orderBy("_block"))
     shifts = sizes.select(*by, "_block", (last_position - F.col("_last")).alias("_shift"))
     # Without groups there is one shift per partition.
     lookup = Lookup.measured(shifts) if by else Lookup(shifts, small=True)
-    shifted = lookup.attach(blocks, [*by, "_block"])
-    return shifted.select(*rows.columns, F.expr("_place + _shift").alias(name))
+    return lookup.attach(blocks.rows, [*by, "_block"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
 def with_running_sums(
@@ -79,12 +95,12 @@ def with_running_sums(
     sums: Mapping[str, str],
     totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add, for each ``name: column`` of ``sums``, the column's sum over the group up to and including the row.
+    """Add for each ``name: column`` of ``sums`` the column's sum over the group up to and including the row.
 
-    ``totals`` maps further new columns to the running sums whose final value they are to hold.
+    Each entry of ``totals`` likewise adds a sum over the whole group.
     """
-    running = {name: (F.sum, column) for name, column in sums.items()}
-    return _accumulate(_sorted_blocks(rows, by, order), by, running, totals or {}).drop("_block", "_place")
+    running, whole = ({name: (F.sum, column) for name, column in wanted.items()} for wanted in (sums, totals or {}))
+    return _Blocks.sort(rows, by, order).accumulate(by, running, whole).drop("_block", "_place")
 
 
 def with_shared_rank(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -101,10 +117,10 @@ def streaks(rows: DataFrame, by: Sequence[str], order: Order, hit: Column, label
 
     ``streak`` counts the hits in a row that end at this one; ``streak_start`` is the ``label`` of their first.
     """
-    last_miss = {"_last_miss": (F.max, F.when(~hit, F.col("_place")))}
-    hits = materialize(_accumulate(_sorted_blocks(rows, by, order), by, last_miss, {}).where(hit))
+    blocks = _Blocks.sort(rows, by, order)
+    hits = blocks.accumulate(by, {"_last_miss": (F.max, F.when(~hit, F.col("_place")))}).where(hit)
     running = {"streak": (F.sum, F.lit(1)), "_start": (F.min, F.struct("_place", label))}
-    counted = _accumulate(hits, [*by, "_last_miss"], running, {})
+    counted = replace(blocks, rows=materialize(hits)).accumulate([*by, "_last_miss"], running)
     return counted.select(*rows.columns, F.col("streak").cast("int"), F.col("_start")[label].alias("streak_start"))
 
 

@@ -68,11 +68,8 @@ def daily_quality(curated: DataFrame) -> DataFrame:
 def missing_counts(rows: DataFrame) -> dict[str, Column]:
     """Per column but ``line_no``, the aggregate that counts its nulls, empty texts and non-finite numbers."""
     usable = {"string": "`{}` != ''", "double": "abs(`{}`) < double('inf')"}
-    return {
-        name: F.expr(f"count(*) - count_if({usable.get(kind, '`{}` IS NOT NULL').format(name)})")
-        for name, kind in rows.dtypes
-        if name != "line_no"
-    }
+    tests = {name: usable.get(kind, "`{}` IS NOT NULL").format(name) for name, kind in rows.dtypes if name != "line_no"}
+    return {name: F.expr(f"count(if({test}, NULL, 1))") for name, test in tests.items()}
 
 
 def missing_profile(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,12 @@ def _field(value: Column | str, path: str) -> Column:
     return F.try_variant_get(value, path, "string")
 
 
+def _json(text: str) -> Column:
+    """``text`` as a variant, or null. Spark's parser ignores what follows a value; the end mark shows if anything did."""
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+    return F.when(_field(framed, "$[1]") == "end", F.try_variant_get(framed, "$[0]", "variant"))
+
+
 def daily_rates(history: DataFrame, replies: DataFrame, market: str = DEFAULT_MARKET) -> DataFrame:
     """The selling rate of every day that has one: ``scrape_date``, ``rate``, ``quoted_on`` and ``origin``.
 
@@ -33,7 +39,7 @@ def daily_rates(history: DataFrame, replies: DataFrame, market: str = DEFAULT_MA
         parse_decimal("venta").alias("rate"),
         F.lit(0).alias("reach"),
     )
-    body = F.try_parse_json("body")
+    body = _json("body")
     answered = replies.where((F.col("market") == market) & F.expr("http_status = 200 AND fecha IS NOT NULL")).select(
         F.lit("service"),
         "reply_id",
@@ -58,7 +64,7 @@ def with_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 def series_downloads(replies: DataFrame) -> DataFrame:
     """The replies that hold a whole series, with their ``entries`` and the reason for a ``refusal``, if any."""
-    entries = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    entries = F.try_variant_get(_json("body"), "$", "array<variant>")
     refusal = (
         F.when(F.expr("http_status IS DISTINCT FROM 200"), "failed")
         .when(F.isnull("entries"), "not_a_list")

@@ -7,8 +7,7 @@ from fairlot.operators import evaluation
 from fairlot.operators.distributions import histograms
 from fairlot.plans import score, train
 from fairlot.plans.opportunities import explain_new_good_buys
-from fairlot.queries.folder import path, rate_sources, table
-from fairlot.queries.training import archive_matrix
+from fairlot.queries.folder import archive_matrix, path, rate_sources, table
 from fairlot.schemas import FEATURES
 from fairlot.workspace import new_folder, spread
 

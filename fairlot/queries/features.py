@@ -7,15 +7,10 @@ from fairlot.operators import features
 from fairlot.operators.sampling import split_rows
 from fairlot.plans import curate
 from fairlot.plans.score import load_champion
-from fairlot.queries.folder import path, rate_sources, table
+from fairlot.queries.folder import path, priced_archive, rate_sources, table
 from fairlot.workspace import new_folder
 
 
-def priced_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived ads whose price a model can learn from."""
-    return features.priced(table(spark, data_dir, "listing_archive"))
-
-
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix of the priced archived ads, with codes and medians fitted on all of them."""
     return curate.build_matrix(spark, path(data_dir, "listing_archive"), new_folder(spark, "matrix"))

@@ -1,9 +1,10 @@
-"""Where the tables of a data folder are."""
+"""The tables of a data folder, and the views of them that several queries share."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairlot.operators.features import Preprocessing, priced
 from fairlot.plans.rates import RateSources
 from fairlot.schemas import TABLES
 from fairlot.sources.inputs import read_input
@@ -26,3 +27,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def rate_sources(data_dir: str) -> RateSources:
     """The folder's exchange-rate tables."""
     return RateSources(path(data_dir, "fx_history"), path(data_dir, "fx_replies"))
+
+
+def priced_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived ads whose price a model can learn from."""
+    return priced(table(spark, data_dir, "listing_archive"))
+
+
+def archive_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model matrix of all priced archived ads, unsplit."""
+    ads = priced_archive(spark, data_dir)
+    return Preprocessing.fit(ads).matrix(ads)

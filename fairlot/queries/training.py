@@ -4,23 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlot.models import linear, tuning
 from fairlot.operators import runs
-from fairlot.operators.features import Preprocessing
 from fairlot.operators.frames import local_frame
 from fairlot.plans import release, tracking, train
-from fairlot.queries.features import priced_archive
-from fairlot.queries.folder import RUN_TIME, path, rate_sources, table
+from fairlot.queries.folder import RUN_TIME, archive_matrix, path, rate_sources, table
 from fairlot.schemas import DOUBLE, TEXT, record
 from fairlot.workspace import new_folder
 
 LASSO_ALPHAS = (1.0, 0.1, 0.01, 0.001)
 
 
-def archive_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model matrix of all priced archived ads, unsplit."""
-    ads = priced_archive(spark, data_dir)
-    return Preprocessing.fit(ads).matrix(ads)
-
-
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized ridge model of the log price over the whole matrix."""
     model = linear.fit_ridge(linear.Moments.of(archive_matrix(spark, data_dir)))

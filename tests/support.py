@@ -42,6 +42,11 @@ def land(folder: Path, rows: Iterable[Mapping], schema: StructType) -> str:
     return str(folder)
 
 
+def stop(*_, **__):
+    """Stands in for a step of a job, to stop the job there."""
+    raise InterruptedError
+
+
 def sql_result(data_dir: str, name: str) -> list[dict]:
     """The rows of a stored SQL statement over a data folder."""
     with duckdb.connect() as database:
