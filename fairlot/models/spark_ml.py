@@ -1,0 +1,63 @@
+"""Boosting with Spark ML's ``GBTRegressor``, which searches every split on all rows.
+
+It takes a Spark job per level of each tree, so it is much slower than ``boosting``. It has no leaf penalties,
+draws the features per node and fits its first tree at full weight.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fairlot.models.forest import Forest
+from fairlot.models.settings import Settings
+from fairlot.models.shapes import MAX_THRESHOLDS
+from fairlot.workspace import materialize, new_folder
+
+ROWS_PER_PARTITION = 500_000
+# Spark ML fits each later tree to this multiple of the residuals.
+_GRADIENT_SCALE = 2
+
+
+def fit_with_spark_ml(rows: DataFrame, settings: Settings, seed: int) -> Forest:
+    """Train on rows of ``line_no``, ``feature_values`` and ``label``."""
+    n_rows = rows.count()
+    # Spark ML samples rows by their position, so a fixed layout is what makes the fit repeatable.
+    laid_out = rows.repartition(1 + n_rows // ROWS_PER_PARTITION, "line_no").sortWithinPartitions("line_no")
+    features = array_to_vector(F.transform("feature_values", lambda value: F.coalesce(value, F.lit(0.0))))
+    regressor = GBTRegressor(
+        maxIter=settings.rounds,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate / _GRADIENT_SCALE,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        minInstancesPerNode=settings.min_leaf_rows,
+        minInfoGain=settings.min_gain * _GRADIENT_SCALE**2 / n_rows,
+        maxBins=MAX_THRESHOLDS + 1,
+        seed=seed,
+    )
+    return as_forest(rows.sparkSession, regressor.fit(materialize(laid_out.select("label", features.alias("features")))))
+
+
+def as_forest(spark: SparkSession, model: GBTRegressionModel) -> Forest:
+    """The trees of a model over continuous features, read from its saved form."""
+    folder = new_folder(spark, "trees")
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    is_split = F.col("leftChild") >= 0
+    nodes = saved.select(
+        F.col("treeID").alias("tree_no"),
+        F.col("id").alias("node_no"),
+        F.when(is_split, F.col("split.featureIndex")).alias("feature_no"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.when(is_split, F.col("leftChild")).alias("below_node"),
+        F.when(is_split, F.col("rightChild")).alias("other_node"),
+        F.when(~is_split, F.col("prediction") * F.get(F.lit(model.treeWeights), "treeID")).alias("leaf"),
+        F.get("impurityStats", 0).alias("cover"),
+        F.when(is_split, F.expr(f"gain * impurityStats[0] / if(treeID = 0, 1, {_GRADIENT_SCALE**2})")).alias("gain"),
+    ).toArrow()
+    # Spark ML sends a value that equals the threshold left; a forest sends only lower ones there.
+    raised = pa.array(np.nextafter(nodes["threshold"].to_numpy(), np.inf), from_pandas=True)
+    return Forest(0.0, nodes.set_column(nodes.column_names.index("threshold"), "threshold", raised))

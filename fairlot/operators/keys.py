@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 # With this many keys set apart, no remaining key holds more than a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
+_TASKS_PER_CORE = 4
 
 
 def _one_per_key(
@@ -35,6 +36,15 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by, None)
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows in ``order``.
+
+    Every task hands its own first rows to a final one, so the number of tasks is tied to the cluster's size.
+    """
+    n_tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(n_tasks).orderBy(*order).limit(limit)
+
+
 def identified(ads: DataFrame) -> DataFrame:
     """The ads whose id is neither null nor empty."""
     return ads.where("id != ''")
@@ -65,7 +75,7 @@ class Lookup:
         entries = self.entries.withColumn("_key", F.struct(*key)).drop(*key)
         if self.small:
             return rows.join(F.broadcast(entries), "_key", "left").drop("_key")
-        frequent = rows.groupBy("_key").count().orderBy(F.desc("count")).limit(HOT_KEYS)
+        frequent = first_rows(rows.groupBy("_key").count(), [F.desc("count")], HOT_KEYS)
         hot = F.broadcast(materialize(frequent.select("_key")))
         hot_entries = F.broadcast(entries.join(hot, "_key", "left_semi"))
         hot_rows = rows.join(hot, "_key", "left_semi").join(hot_entries, "_key", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairlot.functions.times import in_utc
-from fairlot.operators.keys import first_per_key, identified
+from fairlot.operators.keys import first_per_key, first_rows, identified
 from fairlot.operators.offers import DEFAULT_THRESHOLD_PCT, classify_by_difference
 from fairlot.operators.ordering import with_position
 from fairlot.schemas import OPPORTUNITIES
@@ -14,7 +14,7 @@ from fairlot.schemas import OPPORTUNITIES
 DEFAULT_PAGE_SIZE = 50
 MAX_PAGE_SIZE = 100
 # Up to this depth a page comes from each task's own best rows; beyond it, from a distributed sort.
-MAX_SHALLOW_DEPTH = 10_000
+MAX_SHALLOW_DEPTH = 2000
 
 
 def as_opportunities(
@@ -58,7 +58,7 @@ def list_page(
             store = store.where(F.col(name) == wanted)
     depth, order = offset + limit, _listing_order()
     if depth <= MAX_SHALLOW_DEPTH:
-        ranked = store.orderBy(order).limit(depth).withColumn("rank_no", F.row_number().over(Window.orderBy(order)))
+        ranked = first_rows(store, order, depth).withColumn("rank_no", F.row_number().over(Window.orderBy(order)))
     else:
         ranked = with_position(store, [], order, "rank_no")
     return ranked.where(F.col("rank_no").between(offset + 1, depth)).select(F.col("rank_no").cast("long"), *store.columns)

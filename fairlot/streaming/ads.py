@@ -29,7 +29,7 @@ def stream_ingest(
 
 def stream_curate(spark: SparkSession, landing: Landing, output: str, rates: RateSources) -> DataFrame:
     """Curate arriving raw ads into the Parquet folder ``output``, each exactly once; return its rows."""
-    curated = curate(landing.read(spark, RAW_LISTINGS), rates.daily_rates(spark))
+    curated = curate(landing.read_spread(spark, RAW_LISTINGS), rates.daily_rates(spark))
     landing.drain(curated.writeStream.format("parquet").option("path", output))
     return spark.read.schema(curated.schema).parquet(output)
 
@@ -39,6 +39,6 @@ def stream_quality(spark: SparkSession, landing: Landing, report: str, rates: Ra
 
     There is no watermark: the state is one row per day, and an ad counts on its own day however late it is.
     """
-    counts = daily_quality(curate(landing.read(spark, RAW_LISTINGS), rates.daily_rates(spark)))
+    counts = daily_quality(curate(landing.read_spread(spark, RAW_LISTINGS), rates.daily_rates(spark)))
     landing.drain(counts.writeStream.outputMode("complete").foreachBatch(lambda days, _: save_table(days, report)))
     return Table(spark, report).create_if_absent(counts.schema).read()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fairlot.sources import files
+from fairlot.workspace import leaves_cores_idle
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,13 @@ class Landing:
         folder, slash, name = self.source.rpartition("/")
         return reader.parquet(f"{folder}{slash}{{{name}}}" if files.is_file(spark, self.source) else self.source)
 
+    def read_spread(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """``read``, shared among all cores while the source is still only a few small files."""
+        stream = self.read(spark, schema)
+        if leaves_cores_idle(spark.read.schema(schema).parquet(self.source)):
+            return stream.repartition(spark.sparkContext.defaultParallelism)
+        return stream
+
     def drain(self, writer: DataStreamWriter) -> None:
         """Run a stream from where it last stopped until the files landed so far are done."""
         writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start().awaitTermination()

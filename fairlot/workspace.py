@@ -50,12 +50,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share an input of a few small files among all cores, ahead of work that is heavy per row.
-
-    A larger input has enough splits already and is not shuffled.
-    """
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether an input is so few and such small files that reading it cannot keep the cluster busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    return rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among all cores, ahead of work that is heavy per row. A large one is not shuffled."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows

@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import functions as F
 
 from fairlot.models import boosting, explanations, linear, shapley, tuning
 from fairlot.models.boosting import Fit, fit_boosted
 from fairlot.models.bundle import Bundle
 from fairlot.models.settings import Settings
+from fairlot.models.spark_ml import as_forest, fit_with_spark_ml
 from fairlot.operators.features import TARGET
 from fairlot.operators.frames import local_frame
 from fairlot.queries import evaluation, training
@@ -111,14 +112,21 @@ def rmse(errors) -> float:
 
 
 def test_boosting_is_as_accurate_on_held_out_rows_as_spark_ml(spark, learnable):
-    rows = training_rows(spark, *learnable)
-    (fitted,) = fit_boosted(rows, [Fit(Settings(rounds=30, depth=3, learning_rate=0.2), held_out=0)], seed=1)
-
-    vectors = rows.withColumn("features", array_to_vector("feature_values")).coalesce(1)
-    # Spark ML's gradient is twice the residual, so half the step is the same learning rate.
-    model = GBTRegressor(maxIter=30, maxDepth=3, stepSize=0.1, seed=1).fit(vectors.where("fold != 0").checkpoint())
-    errors = model.transform(vectors.where("fold = 0")).select(F.expr("prediction - label")).toArrow()[0]
-    assert fitted.held_out_rmse < 1.05 * rmse(errors)
+    values, labels = learnable
+    rows, settings = training_rows(spark, values, labels), Settings(rounds=30, depth=3, learning_rate=0.2)
+    (fitted,) = fit_boosted(rows, [Fit(settings, held_out=0)], seed=1)
+    forest = fit_with_spark_ml(rows.where("fold != 0"), settings, seed=1)
+    assert fitted.held_out_rmse < 1.05 * rmse(forest.predict(values[::3]) - labels[::3]) < 0.4
+
+
+def test_a_spark_ml_model_predicts_the_same_as_a_forest(spark, learnable):
+    values, labels = learnable
+    vectors = training_rows(spark, values, labels).withColumn("features", array_to_vector("feature_values"))
+    model = GBTRegressor(maxIter=3, maxDepth=3).fit(vectors.coalesce(1).checkpoint())
+    # Spark ML puts the thresholds of the whole-numbered feature at the halves.
+    on_thresholds = values[:30] + [0, 0, 0, 0.5, 0]
+    expected = [model.predict(Vectors.dense(row)) for row in on_thresholds]
+    assert list(as_forest(spark, model).predict(on_thresholds)) == pytest.approx(expected)
 
 
 def test_a_fit_depends_on_neither_layout_nor_company(spark, learnable, monkeypatch):
