@@ -9,7 +9,20 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from fairlot.plans import curate, ingest, opportunities, progress, rates, release, score, tables, tracking, train
+from fairlot.plans import (
+    assess,
+    curate,
+    ingest,
+    opportunities,
+    progress,
+    rates,
+    release,
+    score,
+    tables,
+    tracking,
+    train,
+    tune,
+)
 from fairlot.queries.catalog import run_query
 from fairlot.session import build_session
 from fairlot.streaming import ads, crawls, valuations
@@ -30,9 +43,9 @@ COMMANDS = {
     "split": curate.prepare_splits,
     "train": train.train_boosted,
     "train-linear": train.train_linear,
-    "tune": train.tune_boosted,
-    "evaluate": train.evaluate_boosted,
-    "explain-training": train.explain_boosted,
+    "tune": tune.tune_boosted,
+    "evaluate": assess.evaluate_boosted,
+    "explain-training": assess.explain_boosted,
     "export": train.export_bundle,
     "compare-runs": tracking.compare_runs,
     "register": tracking.register_models,

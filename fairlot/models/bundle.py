@@ -70,6 +70,11 @@ class Bundle:
         }
         return local_frame(spark, [stored], MODEL_BUNDLES)
 
+    def feature_importances(self, spark: SparkSession) -> DataFrame:
+        """The rows of ``split_gain_importance`` for this bundle."""
+        trees = {"bundle_no": 0, "features": list(self.features), "nodes": self.forest.nodes.to_pylist()}
+        return split_gain_importance(local_frame(spark, [trees], MODEL_BUNDLES)).drop("bundle_no")
+
     @classmethod
     def champion(cls, bundles: DataFrame) -> Self:
         """Load the bundle with the highest number; raise ``ValueError`` if there is none or it is incomplete."""
@@ -121,16 +126,17 @@ def fingerprint() -> Column:
     return F.sha2(F.to_json(F.struct("tipo_modelo", "fecha_exportacion", *metrics)), 256)
 
 
-def publication_history(bundles: DataFrame, live_fingerprint: str | None = None, live_no: int | None = None) -> DataFrame:
+def publication_history(bundles: DataFrame, live_fingerprint: str | None, live_no: int | None) -> DataFrame:
     """Offer the bundles in order: each is ``published`` if its fingerprint differs from the one before.
 
     The window holds a few words per exported model.
     """
     in_turn = Window.orderBy("bundle_no")
     version = F.concat_ws("-", "tipo_modelo", non_empty(F.substring("fecha_exportacion", 1, 10)))
+    changed = ~F.col("fingerprint").eqNullSafe(F.lag("fingerprint", 1, live_fingerprint).over(in_turn))
     last_published = F.max(F.when(F.col("published"), F.col("bundle_no"))).over(in_turn)
     return (
         bundles.select("bundle_no", version.alias("modelo_version"), fingerprint().alias("fingerprint"))
-        .withColumn("published", ~F.col("fingerprint").eqNullSafe(F.lag("fingerprint", 1, live_fingerprint).over(in_turn)))
+        .withColumn("published", changed)
         .withColumn("live_bundle_no", F.coalesce(last_published, F.lit(live_no)))
     )

@@ -58,12 +58,17 @@ def global_importance(explained: DataFrame, features: Sequence[str]) -> DataFram
         F.max("base_log").alias("base_log"),
         F.max("gap").alias("max_gap"),
     )
-    return summary.withColumns(
-        {
-            "rank_no": F.row_number().over(Window.orderBy(F.desc("mean_abs_contribution"), "feature")),
-            "base_usd": F.exp("base_log"),
-            "additive": F.col("max_gap") <= ADDITIVITY_TOLERANCE,
-        }
+    return summary.select(
+        "feature",
+        "n",
+        "mean_abs_contribution",
+        F.row_number().over(Window.orderBy(F.desc("mean_abs_contribution"), "feature")).alias("rank_no"),
+        "min_contribution",
+        "max_contribution",
+        "base_log",
+        F.exp("base_log").alias("base_usd"),
+        "max_gap",
+        (F.col("max_gap") <= ADDITIVITY_TOLERANCE).alias("additive"),
     )
 
 
@@ -83,9 +88,8 @@ def top_factors(explained: DataFrame, features: Sequence[str], limit: int = 5) -
         {"direction": name, "entries": F.slice(_strongest(features, name == "up"), 1, limit)} for name in ("up", "down")
     )
     listed = explained.select("line_no", directions).select("*", F.posexplode("entries").alias("position", "entry"))
-    return listed.selectExpr(
-        "line_no", "direction", "position + 1 AS rank_no", "entry.feature", "entry.contribution", "exp(entry.contribution) AS factor"
-    )
+    ranked = listed.selectExpr("line_no", "direction", "position + 1 AS rank_no", "entry.feature", "entry.contribution")
+    return ranked.withColumn("factor", F.exp("contribution"))
 
 
 def with_main_factors(explained: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -100,7 +104,8 @@ def with_main_factors(explained: DataFrame, features: Sequence[str]) -> DataFram
 def beeswarm_sample(ads: DataFrame, bundle: Bundle, size: int = 2000, seed: int = DEFAULT_SEED) -> DataFrame:
     """The contributions of a repeatable sample of ads, with each feature's importance over all ads."""
     importance = global_importance(explain(bundle.predict(ads), bundle), bundle.features)
-    points = per_feature(explain(bundle.predict(sample(ads, size, seed)), bundle), bundle.features, "point_no", "line_no")
+    drawn = explain(bundle.predict(sample(ads, size, seed)), bundle)
+    points = per_feature(drawn, bundle.features, "point_no", "line_no")
     return points.join(F.broadcast(importance), "feature").select(
         "point_no", "feature", "line_no", "feature_value", "contribution", "rank_no", "mean_abs_contribution"
     )

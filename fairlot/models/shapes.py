@@ -1,7 +1,6 @@
 """The array arithmetic behind ``boosting``: on one shard of the rows, or on the totals per leaf.
 
-A tree's shape is a pair of arrays, split feature and threshold, in heap order: node ``i`` has the children
-``2i + 1`` and ``2i + 2``. A node that does not split has an infinite threshold, so its rows all go left.
+Nodes are in heap order: node ``i`` has the children ``2i + 1`` and ``2i + 2``.
 """
 
 from collections.abc import Sequence
@@ -14,10 +13,30 @@ from fairlot.models.settings import Settings
 
 # Thresholds tried per feature and shard.
 MAX_THRESHOLDS = 63
+_NO_GAIN = 1e-12
+
+
+class Shape(NamedTuple):
+    """The splits of a full tree. A node that does not split has an infinite threshold: its rows all go left."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+
+    def leaves_of(self, values: np.ndarray) -> np.ndarray:
+        """The leaf, counted from the left, in which each row ends."""
+        row_starts = np.arange(len(values)) * values.shape[1]
+        node = np.zeros(len(values), np.intp)
+        for _ in range(len(self.feature).bit_length()):
+            node = 2 * node + 1 + (values.take(row_starts + self.feature.take(node)) >= self.threshold.take(node))
+        return node - len(self.feature)
 
 
 class BinnedRows:
-    """Rows with each feature cut at its quantiles; the bins of all features are numbered consecutively."""
+    """Rows with each feature cut at its quantiles.
+
+    The bins of all features are numbered consecutively. Each stands for the split at its upper edge, which is
+    infinite for the last bin of a feature.
+    """
 
     def __init__(self, values: np.ndarray):
         self.bins = np.empty(values.shape, np.intp)
@@ -31,41 +50,34 @@ class BinnedRows:
         self.threshold = np.concatenate(upper_edges)
         self.feature = np.repeat(np.arange(len(upper_edges)), list(map(len, upper_edges)))
 
-    def grow(
-        self, rows: np.ndarray, features: np.ndarray, residuals: np.ndarray, settings: Settings
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The shape that greedily lowers the squared ``residuals`` of ``rows``, using the sorted ``features``."""
-        bins = self.bins[rows][:, features]
-        weights = np.repeat(residuals[rows], len(features))
-        candidates = np.flatnonzero(np.isin(self.feature, features))
-        column_of = np.searchsorted(features, self.feature[candidates])
-        node = np.zeros(len(rows), np.intp)
-        chosen = []
+    def grow(self, residuals: np.ndarray, settings: Settings, chance: np.random.Generator) -> Shape:
+        """The shape that greedily lowers the squared ``residuals`` on a random share of rows and features."""
+        n_rows, n_features = self.bins.shape
+        rows = np.flatnonzero(chance.random(n_rows) < settings.row_share)
+        features = np.sort(chance.permutation(n_features)[: max(1, round(settings.feature_share * n_features))])
+        bins, weights = self.bins[rows][:, features], np.repeat(residuals[rows], len(features))
+        splits = np.flatnonzero(np.isin(self.feature, features))
+        column_of_split = np.searchsorted(features, self.feature[splits])
+
+        def left_and_right(cells: np.ndarray, amounts: np.ndarray | None, n_nodes: int) -> tuple[np.ndarray, ...]:
+            per_bin = np.bincount(cells, amounts, n_nodes * len(self.feature)).reshape(n_nodes, -1)
+            # The bins of each feature add up to the node's total, so one running sum serves all features.
+            running = per_bin[:, splits].cumsum(axis=1)
+            total = running[:, -1:] / len(features)
+            left = running - total * column_of_split
+            return left, total - left, total
+
+        node, chosen = np.zeros(len(rows), np.intp), []
         for level in range(settings.depth):
-            cells, size = (node[:, None] * len(self.feature) + bins).ravel(), len(self.feature) << level
-            sides = []
-            for amounts in (weights, None):
-                running = np.bincount(cells, amounts, size).reshape(1 << level, -1)[:, candidates].cumsum(axis=1)
-                total = running[:, -1:] / len(features)
-                left = running - total * column_of
-                sides.append((left, total - left, total))
-            left, right, whole = (sums**2 / np.maximum(count + settings.l2, 1) for sums, count in zip(*sides, strict=True))
-            gain = np.where(np.minimum(*sides[1][:2]) >= settings.min_leaf_rows, left + right - whole, 0)
-            # The last bin of a feature has the infinite threshold.
-            best = np.where(gain.max(axis=1) > 1e-12, gain.argmax(axis=1), len(candidates) - 1)
-            chosen.append(candidates[best])
-            node = 2 * node + (bins[np.arange(len(rows)), column_of[best][node]] > candidates[best][node])
-        splits = np.concatenate(chosen)
-        return self.feature[splits], self.threshold[splits]
-
-
-def leaves_reached(values: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-    """The leaf of one shape, counted from the left, in which each row ends."""
-    row_starts = np.arange(len(values)) * values.shape[1]
-    node = np.zeros(len(values), np.intp)
-    for _ in range(len(feature).bit_length()):
-        node = 2 * node + 1 + (values.take(row_starts + feature.take(node)) >= threshold.take(node))
-    return node - len(feature)
+            cells = (node[:, None] * len(self.feature) + bins).ravel()
+            sums, counts = left_and_right(cells, weights, 1 << level), left_and_right(cells, None, 1 << level)
+            left, right, unsplit = (s**2 / np.maximum(n + settings.l2, 1) for s, n in zip(sums, counts, strict=True))
+            gain = np.where(np.minimum(counts[0], counts[1]) >= settings.min_leaf_rows, left + right - unsplit, 0)
+            best = np.where(gain.max(axis=1) > _NO_GAIN, gain.argmax(axis=1), len(splits) - 1)
+            chosen.append(splits[best])
+            node = 2 * node + (bins[np.arange(len(rows)), column_of_split[best][node]] > splits[best][node])
+        in_heap_order = np.concatenate(chosen)
+        return Shape(self.feature[in_heap_order], self.threshold[in_heap_order])
 
 
 def local_step(leaves: np.ndarray, residuals: np.ndarray, rate: float, settings: Settings) -> tuple[np.ndarray, ...]:
@@ -76,7 +88,7 @@ def local_step(leaves: np.ndarray, residuals: np.ndarray, rate: float, settings:
 
 
 class Trees(NamedTuple):
-    """Finished trees, one per row of each array. Below a node that ``is_split`` no more, its value repeats."""
+    """Finished trees, one per row of each array. Below a node that is not split, its value repeats."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -85,27 +97,29 @@ class Trees(NamedTuple):
     cover: np.ndarray
     value: np.ndarray
 
-    def leaf_values(self) -> np.ndarray:
-        """The values by the leaf numbers of ``leaves_reached``."""
-        return self.value[:, self.feature.shape[1] :]
+    def shapes_with_leaf_values(self) -> list[tuple[Shape, np.ndarray]]:
+        """Each tree's shape, and its values by the numbers of ``Shape.leaves_of``."""
+        n_inner = self.feature.shape[1]
+        return list(zip(map(Shape, self.feature, self.threshold), self.value[:, n_inner:], strict=True))
 
 
-def settle(feature: np.ndarray, threshold: np.ndarray, sums: np.ndarray, counts: np.ndarray, settings: Settings) -> Trees:
+def settle(shapes: Sequence[Shape], sums: np.ndarray, counts: np.ndarray, settings: Settings) -> Trees:
     """Give shapes their values from the residual ``sums`` per leaf, and prune the splits that gain too little."""
-    inner = [(node, 2 * node + 1, 2 * node + 2) for node in range(feature.shape[1])]
+    feature, threshold = map(np.array, zip(*shapes, strict=True))
+    inner = [(node, [2 * node + 1, 2 * node + 2]) for node in range(feature.shape[1])]
     total, cover = (np.pad(per_leaf, ((0, 0), (len(inner), 0))) for per_leaf in (sums, counts))
-    for node, *children in reversed(inner):
+    for node, children in reversed(inner):
         total[:, node], cover[:, node] = total[:, children].sum(axis=1), cover[:, children].sum(axis=1)
     shrunk = np.sign(total) * np.maximum(np.abs(total) - settings.l1, 0)
     value = shrunk / np.maximum(cover + settings.l2, 1)
     benefit = shrunk * value
 
     gain, is_split = np.zeros_like(value), np.zeros(value.shape, bool)
-    for node, *children in reversed(inner):
+    for node, children in reversed(inner):
         gain[:, node] = np.maximum(benefit[:, children].sum(axis=1) - benefit[:, node], 0)
         worthwhile = (gain[:, node] > settings.min_gain) | is_split[:, children].any(axis=1)
         is_split[:, node] = worthwhile & cover[:, children].all(axis=1)
-    for node, *children in inner:
+    for node, children in inner:
         is_split[:, children] &= is_split[:, [node]]
         value[:, children] = np.where(is_split[:, [node]], value[:, children], value[:, [node]])
     return Trees(feature, threshold, is_split, gain, cover, value * settings.learning_rate)

@@ -1,0 +1,111 @@
+"""Training rows dealt at random into shards of bounded size, each packed into one record for repeated passes."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
+
+from fairlot.models.scoring import as_matrix
+from fairlot.operators.sampling import ticket
+from fairlot.schemas import DOUBLES, INT, record
+from fairlot.workspace import materialize
+
+ROWS_PER_SHARD = 100_000
+# Up to this many models share one copy of a shard, called a lane. That bounds the size of a record.
+FITS_PER_LANE = 16
+
+_RECORDS_PER_TASK = 8
+_PACKED = record(shard=INT, lane=INT, values=DOUBLES, folds=ArrayType(INT), fits=ArrayType(INT), residuals=DOUBLES)
+
+Columns = Mapping[str, Any]
+
+
+class Shard(NamedTuple):
+    """What a task sees at a time: a shard's features and folds, and its residuals by the number of the fit."""
+
+    number: int
+    lane: int
+    values: np.ndarray
+    folds: np.ndarray
+    residuals: dict[int, np.ndarray]
+
+    def without_fold(self, fold: int | None, fit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Copies of the features and of a fit's residuals for the rows outside ``fold``."""
+        used = self.folds != fold
+        return self.values[used], self.residuals[fit][used]
+
+    def packed(self) -> Columns:
+        """The shard as a batch of one record."""
+        residuals = np.concatenate(list(self.residuals.values()))
+        fields = (self.number, self.lane, self.values.ravel(), self.folds, list(self.residuals), residuals)
+        return {name: [field] for name, field in zip(_PACKED.names, fields, strict=True)}
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[Shard]:
+    for number, lane, *arrays in zip(*batch.columns, strict=True):
+        values, folds, fits, residuals = (array.values.to_numpy() for array in arrays)
+        by_fit = dict(zip(fits.tolist(), residuals.reshape(len(fits), -1), strict=True))
+        yield Shard(number.as_py(), lane.as_py(), values.reshape(len(folds), -1), folds, by_fit)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """All shards of a training set, as a DataFrame with one record per shard and lane."""
+
+    records: DataFrame
+    count: int
+
+    @classmethod
+    def deal(cls, rows: DataFrame, n_rows: int, at_least: int, starts: Sequence[float], seed: int) -> Self:
+        """Deal the rows by ticket, so that no value can crowd a shard. Fit ``i`` starts by predicting ``starts[i]``."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_shards = max(at_least, math.ceil(n_rows / ROWS_PER_SHARD))
+        n_lanes = max(math.ceil(len(starts) / FITS_PER_LANE), min(len(starts), cores // n_shards))
+        packed_schema = to_arrow_schema(_PACKED)
+
+        def pack(group: pa.Table) -> pa.Table:
+            group = group.sort_by("line_no")
+            values = np.nan_to_num(as_matrix(group["feature_values"].combine_chunks()))
+            folds, labels = group["fold"].to_numpy(), group["label"].to_numpy()
+            lanes = []
+            for lane in range(n_lanes):
+                residuals = {fit: labels - starts[fit] for fit in range(lane, len(starts), n_lanes)}
+                shard = Shard(group["shard"][0].as_py(), lane, values, folds, residuals)
+                lanes.append(pa.table(shard.packed(), packed_schema))
+            return pa.concat_tables(lanes)
+
+        dealt = rows.withColumn("shard", F.pmod(ticket(seed), F.lit(n_shards)))
+        packed = dealt.groupBy("shard").applyInArrow(pack, _PACKED)
+        n_records = n_shards * n_lanes
+        n_tasks = min(n_records, max(4 * cores, n_records // _RECORDS_PER_TASK))
+        return cls(packed.repartitionById(n_tasks, F.col("shard") * n_lanes + F.col("lane")), n_shards)
+
+    def checkpointed(self) -> Self:
+        """The same shards, computed now and stored."""
+        return replace(self, records=materialize(self.records))
+
+    def only(self, numbers: Sequence[int]) -> Self:
+        """The shards with the given numbers."""
+        return replace(self, records=self.records.where(F.col("shard").isin(*numbers)))
+
+    def map(self, work: Callable[[Shard], Iterable[Columns]], schema: StructType) -> DataFrame:
+        """The batches of rows that ``work`` yields for each shard."""
+        arrow_schema = to_arrow_schema(schema)
+
+        def work_on_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in _unpacked(batch):
+                    yield from (pa.record_batch(columns, schema=arrow_schema) for columns in work(shard))
+
+        return self.records.mapInArrow(work_on_all, schema)
+
+    def updated(self, update: Callable[[Shard], Shard]) -> Self:
+        """The shards that ``update`` makes of these."""
+        return replace(self, records=self.map(lambda shard: [update(shard).packed()], _PACKED))

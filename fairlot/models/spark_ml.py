@@ -38,7 +38,8 @@ def fit_with_spark_ml(rows: DataFrame, settings: Settings, seed: int) -> Forest:
         maxBins=MAX_THRESHOLDS + 1,
         seed=seed,
     )
-    return as_forest(rows.sparkSession, regressor.fit(materialize(laid_out.select("label", features.alias("features")))))
+    model = regressor.fit(materialize(laid_out.select("label", features.alias("features"))))
+    return as_forest(rows.sparkSession, model)
 
 
 def as_forest(spark: SparkSession, model: GBTRegressionModel) -> Forest:

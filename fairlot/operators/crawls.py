@@ -103,30 +103,42 @@ def resume_plan(planned: DataFrame, progress: DataFrame, modes: Sequence[bool] =
     A periodic crawl looks for newly published ads, so it reads complete segments again.
     """
     known = planned.join(progress.select(*SEGMENT_KEY, "complete", "resume_page"), SEGMENT_KEY, "left")
-    decided = known.withColumn("periodic", F.explode(F.lit(list(modes)))).withColumn(
-        "decision", F.expr("CASE WHEN NOT complete THEN 'resume' WHEN complete AND NOT periodic THEN 'skip' ELSE 'start' END")
-    )
+    decision = "CASE WHEN NOT complete THEN 'resume' WHEN complete AND NOT periodic THEN 'skip' ELSE 'start' END"
+    decided = known.withColumn("periodic", F.explode(F.lit(list(modes)))).withColumn("decision", F.expr(decision))
     start_page = F.expr("CASE decision WHEN 'start' THEN 1 WHEN 'resume' THEN resume_page END AS start_page")
     return decided.select(*SEGMENT_KEY, "periodic", "decision", start_page)
 
 
-def page_url(site: str = SITE) -> Column:
-    """The address of page ``page_no`` of the search given by ``tipo_slug`` and ``barrio_slug``."""
+def search_url(site: str = SITE) -> Column:
+    """The address of the first page of the search given by ``tipo_slug`` and ``barrio_slug``."""
     search = F.concat_ws("-en-", non_empty("tipo_slug"), F.lit("venta"))
-    path = F.concat_ws("/", F.lit(f"{site}/inmuebles"), search, F.lit("capital-federal"), non_empty("barrio_slug"))
-    return F.concat_ws("?pagina-", path, F.expr("CASE WHEN page_no > 1 THEN string(page_no) END"))
+    return F.concat_ws("/", F.lit(f"{site}/inmuebles"), search, F.lit("capital-federal"), non_empty("barrio_slug"))
 
 
 def missing_pages(fetches: DataFrame, segments: DataFrame, site: str = SITE, page_cap: int = PAGE_CAP) -> DataFrame:
     """The planned pages of incomplete segments that each crawl has not read, with address and tries so far."""
-    complete = segment_states(fetches).where("complete")
-    unfinished = planned_segments(fetches, segments).join(complete, SEGMENT_KEY, "left_anti")
+    fetches = materialize(fetches)
+    tried_pages = (
+        fetches.where(F.col("page_no").between(1, page_cap))
+        .groupBy(*SEGMENT_KEY, "page_no")
+        .agg(F.expr(f"struct(count(*) AS n_tries, bool_or(http_status = {READ}) AS was_read) AS tried"))
+    )
+    # A segment's tries fit one map of at most ``page_cap`` entries, so the joins come before the pages fan out.
+    tries = tried_pages.groupBy(SEGMENT_KEY).agg(F.expr("map_from_entries(collect_list((page_no, tried))) AS tries"))
+    unfinished = (
+        planned_segments(fetches, segments)
+        .join(segment_states(fetches).where("complete"), SEGMENT_KEY, "left_anti")
+        .join(tries, SEGMENT_KEY, "left")
+        .select(*SEGMENT_KEY, "tries", search_url(site).alias("search"))
+        .repartition(fetches.sparkSession.sparkContext.defaultParallelism, *SEGMENT_KEY)
+    )
     pages = unfinished.withColumn("page_no", F.explode(F.sequence(F.lit(1), F.lit(page_cap))))
-    tries = fetches.groupBy(*SEGMENT_KEY, "page_no").agg(
-        F.count("*").alias("n_tries"), F.bool_or(F.col("http_status") == READ).alias("was_read")
+    return pages.where("try_element_at(tries, page_no).was_read IS NOT TRUE").selectExpr(
+        *SEGMENT_KEY,
+        "page_no",
+        "if(page_no = 1, search, search || '?pagina-' || page_no) AS url",
+        "coalesce(try_element_at(tries, page_no).n_tries, 0) AS n_tries",
     )
-    unread = pages.join(tries, [*SEGMENT_KEY, "page_no"], "left").where("was_read IS NOT TRUE")
-    return unread.select(*SEGMENT_KEY, "page_no", page_url(site).alias("url"), F.expr("coalesce(n_tries, 0) AS n_tries"))
 
 
 def running_totals(log: DataFrame) -> DataFrame:

@@ -36,9 +36,8 @@ def curate(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """
     require_columns(raw, REQUIRED_COLUMNS)
     typed = with_parsed_numbers(raw).withColumn("fecha_scrape", parse_instant("fecha_scrape"))
-    rated = with_rate(
-        typed.withColumn("scrape_date", utc_date("fecha_scrape")), rates.select("scrape_date", F.col("rate").alias(RATE))
-    )
+    dated = typed.withColumn("scrape_date", utc_date("fecha_scrape"))
+    rated = with_rate(dated, rates.select("scrape_date", F.col("rate").alias(RATE)))
     price = F.when(currency() == "USD", F.col("precio")).when(currency() == "ARS", F.try_divide("precio", RATE))
     fees = {"expensas_usd": F.try_divide("expensas", RATE)} if "expensas" in raw.columns else {}
     flags = {f"{name}_informado": F.expr(f"int({name} IS NOT NULL)") for name in FLAGGED if name in raw.columns}

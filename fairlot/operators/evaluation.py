@@ -98,16 +98,19 @@ def estimated_error_percentiles(pairs: DataFrame, percents: Sequence[int] = (50,
     """Estimated percentiles of the absolute percent error, overall and per area, in one pass."""
     groups = overall_and_per_area(pairs, F.abs(percent_error()).alias("error")).groupBy("dimension", "category")
     estimates = F.map_from_arrays(F.lit(list(percents)), estimated_quantile("error", [pct / 100 for pct in percents]))
-    return groups.agg(F.count("*").alias("n"), estimates.alias("estimates")).select(
-        "dimension", "category", "n", F.explode("estimates").alias("pct", "error_pct")
-    ).select("dimension", "category", "pct", "n", "error_pct")
+    per_group = groups.agg(F.count("*").alias("n"), estimates.alias("estimates"))
+    per_percent = per_group.select("*", F.explode("estimates").alias("pct", "error_pct"))
+    return per_percent.select("dimension", "category", "pct", "n", "error_pct")
 
 
 def segment_metrics(pairs: DataFrame) -> DataFrame:
     """``error_metrics`` per property type, per area and per number of rooms; null is a segment too."""
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    segments = [{"dimension": name, "category": F.col(name), "rooms": no_number} for name in ("tipo_propiedad", "barrio")]
-    segments.append({"dimension": "ambientes", "category": no_text, "rooms": finite("ambientes")})
+    segments = [
+        {"dimension": "tipo_propiedad", "category": F.col("tipo_propiedad"), "rooms": no_number},
+        {"dimension": "barrio", "category": F.col("barrio"), "rooms": no_number},
+        {"dimension": "ambientes", "category": no_text, "rooms": finite("ambientes")},
+    ]
     return error_metrics(pairs.select(one_row_each(segments), REAL, *RESIDUALS), ["dimension", "category", "rooms"])
 
 
@@ -143,15 +146,17 @@ def price_band_bias(pairs: DataFrame, bands: int = 5) -> DataFrame:
     quantiles = exact_quantiles(pairs, [], REAL, {f"edge_{k}": k / bands for k in range(bands + 1)}).drop("n").first()
     edges = sorted({edge for edge in quantiles if edge is not None})
     filled = _bias_between(pairs, edges * 2 if len(edges) == 1 else edges).where("n > 0")
-    return filled.withColumns({"band": F.row_number().over(Window.orderBy("band")), "overestimates": F.expr("sesgo_pct > 0")})
+    renumbered = filled.withColumn("band", F.row_number().over(Window.orderBy("band")))
+    return renumbered.withColumn("overestimates", F.col("sesgo_pct") > 0)
 
 
 def estimated_price_band_bias(pairs: DataFrame, bands: int = 5) -> DataFrame:
     """The exact bias in ``bands`` price bands whose inner edges are estimated; empty bands are listed."""
     inner = estimated_quantile(REAL, [k / bands for k in range(1, bands)])
     n_pairs, low, inner, high = pairs.agg(F.count("*"), F.min(REAL), inner, F.max(REAL)).first()
-    bias = _bias_between(pairs, [low, *inner, high] if n_pairs else []).withColumn("n_pairs", F.lit(n_pairs).cast("long"))
-    return bias.select(*_BANDS.names, "n", "n_pairs", "sesgo_log", "sesgo_pct", "rmse_log")
+    bias = _bias_between(pairs, [low, *inner, high] if n_pairs else [])
+    total = F.lit(n_pairs).cast("long").alias("n_pairs")
+    return bias.select(*_BANDS.names, "n", total, "sesgo_log", "sesgo_pct", "rmse_log")
 
 
 def scatter_sample(pairs: DataFrame, size: int = 2000, seed: int = DEFAULT_SEED) -> DataFrame:

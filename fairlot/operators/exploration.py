@@ -35,7 +35,8 @@ def near_empty_columns(ads: DataFrame, limit_pct: float = NEAR_EMPTY_PCT) -> Dat
 def category_counts(ads: DataFrame, complete: Sequence[str], largest: Sequence[str], limit: int = 20) -> DataFrame:
     """Rank categories by size: all of the columns ``complete``, null too, and the top of the columns ``largest``."""
     is_complete = F.col("column_name").isin(*complete)
-    values = ads.unpivot([], [*complete, *largest], "column_name", "category").where(is_complete | F.isnotnull("category"))
+    values = ads.unpivot([], [*complete, *largest], "column_name", "category")
+    values = values.where(is_complete | F.isnotnull("category"))
     counts = values.groupBy("column_name", "category").agg(F.count("*").alias("n"))
     ranked = with_position(counts, ["column_name"], [F.desc("n"), F.asc_nulls_last("category")], "rank_no")
     per_column = ranked.groupBy("column_name").agg(F.count("category").alias("n_categories"))
@@ -48,7 +49,9 @@ def describe(ads: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     columns = list(columns or (name for name, kind in ads.dtypes if kind == "double"))
     names = local_frame(ads.sparkSession, ({"column_name": name} for name in columns), record(column_name=TEXT))
     values = ads.unpivot([], columns, "column_name", "value").withColumn("value", finite("value"))
-    moments = values.groupBy("column_name").agg(F.avg("value").alias("mean_value"), F.stddev("value").alias("std_value"))
+    moments = values.groupBy("column_name").agg(
+        F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("std_value")
+    )
     levels = {"min_value": 0, **QUARTILES, "max_value": 1}
     described = side_by_side(["column_name"], names, moments, exact_quantiles(values, ["column_name"], "value", levels))
     return described.fillna({"n": 0}).select("column_name", "n", "mean_value", "std_value", *levels)
@@ -63,7 +66,8 @@ def price_outliers(ads: DataFrame) -> DataFrame:
     """One row counting the prices outside the fences, also as a share of all ads, and those not above 0."""
     prices = ads.select(finite("precio_usd").alias("price"))
     quartiles = exact_quantiles(prices, [], "price", {"q1": 0.25, "q3": 0.75}).drop("n")
-    limits = {name: F.lit(value).cast("double") for name, value in quartiles.withColumns(_fences()).first().asDict().items()}
+    box = quartiles.withColumns(_fences()).first()
+    limits = {name: F.lit(value).cast("double") for name, value in box.asDict().items()}
     n_outliers = F.count_if(~F.col("price").between(limits["lower_fence"], limits["upper_fence"]))
     return prices.agg(
         F.count("price").alias("n"),
@@ -114,9 +118,9 @@ def price_boxes(ads: DataFrame, categories: Sequence[str], amounts: Sequence[str
 def correlations(ads: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every ordered pair of ``columns``, over the rows where both are finite."""
     pairs = list(combinations_with_replacement(columns, 2))
-    values = ads.select([finite(name).alias(name) for name in columns]).selectExpr(
-        f"stack({len(pairs)}, {', '.join(f'{number}, `{a}`, `{b}`' for number, (a, b) in enumerate(pairs))}) AS (pair, a, b)"
-    )
+    stacked = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(pairs))
+    values = ads.select([finite(name).alias(name) for name in columns])
+    values = values.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
     pearson = "greatest(-1, least(1, covar_pop(a, b) / (stddev_pop(a) * stddev_pop(b))))"
     measured = values.dropna().groupBy("pair").agg(
         F.count("*").alias("n"),

@@ -101,7 +101,8 @@ class Preprocessing:
     def with_codes(self, ads: DataFrame) -> DataFrame:
         """Add the code of each category; a null or unknown one gets ``UNKNOWN_CODE``."""
         for name, coded in MODEL_CODES.items():
-            own = self.codes.entries.where(f"column_name = '{name}'").selectExpr(f"category AS {name}", f"code AS {coded}")
+            own = self.codes.entries.where(F.col("column_name") == name)
+            own = own.selectExpr(f"category AS {name}", f"code AS {coded}")
             ads = replace(self.codes, entries=own).attach(ads, [name])
         return ads.fillna(UNKNOWN_CODE, list(MODEL_CODES.values()))
 
@@ -142,7 +143,7 @@ def code_order_check(ads: DataFrame, preprocessing: Preprocessing) -> DataFrame:
 
     Codes whose prices no longer rise show that a model has aged. A window holds one row per code of the model.
     """
-    coded = preprocessing.with_codes(ads).selectExpr("precio_usd", *(f"{code} AS {name}" for name, code in MODEL_CODES.items()))
+    coded = preprocessing.with_codes(ads).withColumns({name: F.col(code) for name, code in MODEL_CODES.items()})
     prices = coded.unpivot("precio_usd", list(MODEL_CODES), "column_name", "code")
     levels = medians(prices, ["column_name", "code"], "precio_usd").withColumnRenamed("median", "median_usd")
     column = Window.partitionBy("column_name")

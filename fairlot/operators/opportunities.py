@@ -61,7 +61,8 @@ def list_page(
         ranked = first_rows(store, order, depth).withColumn("rank_no", F.row_number().over(Window.orderBy(order)))
     else:
         ranked = with_position(store, [], order, "rank_no")
-    return ranked.where(F.col("rank_no").between(offset + 1, depth)).select(F.col("rank_no").cast("long"), *store.columns)
+    page = ranked.where(F.col("rank_no").between(offset + 1, depth))
+    return page.select(F.col("rank_no").cast("long"), *store.columns)
 
 
 def numbered_pages(store: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -70,5 +71,6 @@ def numbered_pages(store: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> Data
     for prefix, by in {"": [], "class_": ["clasificacion"], "area_": ["barrio"]}.items():
         ranked = with_position(ranked, by, _listing_order(), "_rank")
         rank = F.when(F.isnotnull(by[0]), F.col("_rank")) if by else F.col("_rank")
-        ranked = ranked.withColumns({f"{prefix}rank_no": rank, f"{prefix}page_no": F.ceil(rank / page_size)}).drop("_rank")
+        ranked = ranked.withColumns({f"{prefix}rank_no": rank, f"{prefix}page_no": F.ceil(rank / page_size)})
+        ranked = ranked.drop("_rank")
     return ranked

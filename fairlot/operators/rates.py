@@ -21,7 +21,7 @@ def _field(value: Column | str, path: str) -> Column:
 
 
 def _json(text: str) -> Column:
-    """``text`` as a variant, or null. Spark's parser ignores what follows a value; the end mark shows if anything did."""
+    """``text`` as a variant, or null. Spark's parser ignores text after a value; the end mark exposes it."""
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
     return F.when(_field(framed, "$[1]") == "end", F.try_variant_get(framed, "$[0]", "variant"))
 
@@ -48,10 +48,10 @@ def daily_rates(history: DataFrame, replies: DataFrame, market: str = DEFAULT_MA
         F.lit(LOOK_BACK_DAYS),
     )
     served = F.expr("explode(CASE WHEN rate IS NOT NULL AND quoted_on IS NOT NULL THEN sequence(0, reach) END)")
-    offers = saved.union(answered).withColumn("age", served).selectExpr(
-        "date_add(quoted_on, age) AS scrape_date", "rate", "quoted_on", "origin", "origin = 'history' AS saved", "arrival"
-    )
-    return last_per_key(offers, ["scrape_date"], ["saved", "quoted_on", "arrival"]).drop("saved", "arrival")
+    quotes = saved.union(answered).withColumn("age", served)
+    quotes = quotes.selectExpr("*", "date_add(quoted_on, age) AS scrape_date", "origin = 'history' AS saved")
+    best = last_per_key(quotes, ["scrape_date"], ["saved", "quoted_on", "arrival"])
+    return best.select("scrape_date", "rate", "quoted_on", "origin")
 
 
 def with_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:

@@ -46,5 +46,6 @@ def save_crawl_progress(spark: SparkSession, fetch_log: str, progress: str) -> D
 
 def plan_restart(spark: SparkSession, fetch_log: str, segments: str, progress: str) -> DataFrame:
     """Decide from the saved progress whether each logged crawl skips, resumes or starts each planned segment."""
-    planned = crawls.planned_segments(read_input(spark, fetch_log, FETCH_LOG), read_input(spark, segments, CRAWL_SEGMENTS))
+    logged = read_input(spark, fetch_log, FETCH_LOG)
+    planned = crawls.planned_segments(logged, read_input(spark, segments, CRAWL_SEGMENTS))
     return crawls.resume_plan(planned, read_progress(spark, progress, CRAWL_PROGRESS))

@@ -17,7 +17,8 @@ def export_table(spark: SparkSession, table: str, export: str) -> DataFrame:
     """Export any table as CSV, such as the curated ads or the feature matrix. Nested values become JSON."""
     rows = read_input(spark, table)
     nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
-    log.info("%s exported to %s", table, export_csv(rows.withColumns({name: F.to_json(name) for name in nested}), export))
+    flat = rows.withColumns({name: F.to_json(name) for name in nested})
+    log.info("%s exported to %s", table, export_csv(flat, export))
     return rows
 
 

@@ -1,7 +1,6 @@
 """Curated ads and their quality."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fairlot.operators import curation, quality
 from fairlot.plans.curate import curate_ads
@@ -43,9 +42,9 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of every column, before and after curation."""
-    stages = {"raw": table(spark, data_dir, "raw_listings"), "curated": _curated(spark, data_dir)}
-    before, after = (quality.missing_profile(rows).select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
-    return before.union(after)
+    before = quality.missing_profile(table(spark, data_dir, "raw_listings"))
+    after = quality.missing_profile(_curated(spark, data_dir))
+    return before.selectExpr("'raw' AS stage", "*").union(after.selectExpr("'curated' AS stage", "*"))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

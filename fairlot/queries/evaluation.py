@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairlot.models import bundle, explanations, linear, training
 from fairlot.operators import evaluation
 from fairlot.operators.distributions import histograms
-from fairlot.plans import score, train
+from fairlot.plans import assess, score
 from fairlot.plans.opportunities import explain_new_good_buys
 from fairlot.queries.folder import archive_matrix, path, rate_sources, table
 from fairlot.schemas import FEATURES
@@ -17,7 +17,8 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archive_and_champion(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bundle.Bundle]:
-    return spread(table(spark, data_dir, "listing_archive")), score.load_champion(spark, path(data_dir, "model_bundles"))
+    champion = score.load_champion(spark, path(data_dir, "model_bundles"))
+    return spread(table(spark, data_dir, "listing_archive")), champion
 
 
 def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +78,12 @@ def compare_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residuals of a newly trained model on the archived ads that it has not seen."""
-    return train.evaluate_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "evaluation"))
+    return assess.evaluate_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "evaluation"))
 
 
 def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of a newly trained model, ranked by their contributions on validation."""
-    return train.explain_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "contributions"))
+    return assess.explain_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "contributions"))
 
 
 def split_gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +106,8 @@ def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's features, ranked by how far they move its predictions over the archive."""
     ads, champion = _archive_and_champion(spark, data_dir)
-    importance = explanations.global_importance(explanations.explain(champion.predict(ads), champion), champion.features)
-    extremes = ("min_contribution", "max_contribution")
-    return importance.select("feature", "n", "mean_abs_contribution", "rank_no", *extremes, "base_usd", "max_gap", "additive")
+    explained = explanations.explain(champion.predict(ads), champion)
+    return explanations.global_importance(explained, champion.features).drop("base_log")
 
 
 def top_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,8 @@ def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads that ingesting the landed pages adds to the raw table."""
-    raw_table = new_folder(spark, "raw")
-    return ingest.ingest_pages(spark, path(data_dir, "listing_pages"), raw_table, initial=path(data_dir, "raw_listings"))
+    pages, initial = path(data_dir, "listing_pages"), path(data_dir, "raw_listings")
+    return ingest.ingest_pages(spark, pages, new_folder(spark, "raw"), initial=initial)
 
 
 def rescan_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def _valuation(data_dir: str) -> dict:
 
 def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw ad, curated and valued by the champion."""
-    return score.score_ads(spark, path(data_dir, "raw_listings"), new_folder(spark, "evaluated"), **_valuation(data_dir))
+    raw = path(data_dir, "raw_listings")
+    return score.score_ads(spark, raw, new_folder(spark, "evaluated"), **_valuation(data_dir))
 
 
 def value_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def offer_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_by_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valued ad as a good, fair or bad buy, by whether its price is more than ten percent off."""
-    classified = offers.classify_by_difference(table(spark, data_dir, "scored_listings"))
-    return classified.select("line_no", "id", "ratio_precio", "diferencia_usd", "diferencia_porcentual", "clasificacion")
+    ads = table(spark, data_dir, "scored_listings").select("line_no", "id", *offers.PRICES)
+    return offers.classify_by_difference(ads).drop(*offers.PRICES)
 
 
 def batch_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +81,10 @@ def unprocessed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opportunity_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the periodic job has valued, classified and added the backlog."""
-    work, raw, stored = new_folder(spark, "opportunities"), path(data_dir, "raw_listings"), path(data_dir, "opportunities")
-    opportunities.find_opportunities(spark, raw, f"{work}/store", f"{work}/export", initial=stored, **_valuation(data_dir))
-    return Table(spark, f"{work}/store").read()
+    raw, initial = path(data_dir, "raw_listings"), path(data_dir, "opportunities")
+    store, export = new_folder(spark, "store"), new_folder(spark, "export")
+    opportunities.find_opportunities(spark, raw, store, export, initial=initial, **_valuation(data_dir))
+    return Table(spark, store).read()
 
 
 def pages_to_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,10 @@ def rescore_stored_opportunities(spark: SparkSession, data_dir: str) -> DataFram
 def list_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that answer ``LISTING_REQUESTS``."""
     store = table(spark, data_dir, "opportunities")
-    pages = (list_page(store, **wanted).select(F.lit(name).alias("request"), "*") for name, wanted in LISTING_REQUESTS.items())
+    pages = (
+        list_page(store, **wanted).select(F.lit(name).alias("request"), "*")
+        for name, wanted in LISTING_REQUESTS.items()
+    )
     return reduce(DataFrame.union, pages)
 
 

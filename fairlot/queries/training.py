@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairlot.models import linear, tuning
 from fairlot.operators import runs
 from fairlot.operators.frames import local_frame
-from fairlot.plans import release, tracking, train
+from fairlot.plans import release, tracking, train, tune
 from fairlot.queries.folder import RUN_TIME, archive_matrix, path, rate_sources, table
 from fairlot.schemas import DOUBLE, TEXT, record
 from fairlot.workspace import new_folder
@@ -24,7 +24,8 @@ def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     moments, records = linear.Moments.of(archive_matrix(spark, data_dir)), []
     for alpha in LASSO_ALPHAS:
         model = linear.fit_lasso(moments, alpha)
-        records += [{"alpha": alpha, "objective": linear.lasso_objective(model, alpha), **term} for term in model.terms()]
+        fit = {"alpha": alpha, "objective": linear.lasso_objective(model, alpha)}
+        records += [fit | term for term in model.terms()]
     return local_frame(spark, records, record(alpha=DOUBLE, term=TEXT, coefficient=DOUBLE, objective=DOUBLE))
 
 
@@ -40,20 +41,24 @@ def train_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of each cell of the grid, and the best one against the default model."""
-    trials = train.tune_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "tracking"), "grid")
+    trials = tune.tune_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "tracking"), "grid")
     return trials.drop("trial_no", *(name for name in tuning.RANDOM_SPACE if name not in tuning.GRID))
 
 
 def tune_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of thirty random settings, and the best one against the default model."""
-    return train.tune_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "tracking"), "random")
+    return tune.tune_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "tracking"), "random")
 
 
 def export_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of a newly trained model beside those of its exported and reloaded bundle."""
-    work, archive = new_folder(spark, "export"), path(data_dir, "listing_archive")
     return train.export_bundle(
-        spark, archive, f"{work}/bundles", f"{work}/tracking", exported_at=RUN_TIME, initial=path(data_dir, "model_bundles")
+        spark,
+        path(data_dir, "listing_archive"),
+        bundles=new_folder(spark, "bundles"),
+        tracking=new_folder(spark, "tracking"),
+        exported_at=RUN_TIME,
+        initial=path(data_dir, "model_bundles"),
     )
 
 

@@ -22,7 +22,7 @@ def read_input(
     """
     files.require(spark, path)
     table = Table(spark, path)
-    if table.exists:
+    if table.begun:
         rows = table.read()
     elif ".csv" in (files.first_data_file(spark, path) or "").lower():
         rows = read_csv(spark, path)

@@ -52,6 +52,11 @@ class Table:
         """Whether a change has ever been completed."""
         return self.version > 0
 
+    @property
+    def begun(self) -> bool:
+        """Whether the folder is that of a table, if only of one whose first change was never completed."""
+        return self.exists or any(files.exists(self.spark, f"{self.path}/{part}") for part in ("data", "_versions"))
+
     @property
     def source(self) -> str | None:
         """What the last ``replace`` recorded about the origin of the rows."""
@@ -159,10 +164,7 @@ class Table:
 
     def _refuse_foreign_folder(self) -> None:
         """A new table must not hide data that something else has put at its path."""
-        if self.exists or not files.exists(self.spark, self.path):
-            return
-        begun = files.exists(self.spark, f"{self.path}/data") or files.exists(self.spark, self._versions)
-        if not begun and files.first_data_file(self.spark, self.path):
+        if files.exists(self.spark, self.path) and not self.begun and files.first_data_file(self.spark, self.path):
             raise FileExistsError(f"{self.path} holds other files; choose a new folder for the table")
 
     def _start(self, schema: StructType, key: Sequence[str], folders: list[str], source: str | None = None) -> None:

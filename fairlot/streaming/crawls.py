@@ -19,7 +19,9 @@ from fairlot.workspace import materialize, materialize_with
 
 _FETCH = record(fetch_id=LONG, page_no=INT, http_status=INT, has_cards=BOOLEAN)
 _PROGRESS_WITH_FETCHES = StructType([*CRAWL_PROGRESS, *record(decisive=ArrayType(_FETCH))])
-_WATCHED_PAGES = record(fetch_id=LONG, crawl_id=LONG, segment=TEXT, page_no=INT, suspect=BOOLEAN, streak=INT, first_page=INT)
+_WATCHED_PAGES = record(
+    fetch_id=LONG, crawl_id=LONG, segment=TEXT, page_no=INT, suspect=BOOLEAN, streak=INT, first_page=INT
+)
 
 
 def _touched_rows(table: Table, arrived: DataFrame) -> DataFrame:

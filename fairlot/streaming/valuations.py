@@ -28,7 +28,9 @@ from fairlot.sources.table import Table
 from fairlot.streaming.landing import Landing
 from fairlot.workspace import materialize
 
-ANSWERS = record(request_id=LONG, accepted=BOOLEAN, bad_fields=ArrayType(TEXT), log_precio_usd=DOUBLE, precio_usd=DOUBLE)
+ANSWERS = record(
+    request_id=LONG, accepted=BOOLEAN, bad_fields=ArrayType(TEXT), log_precio_usd=DOUBLE, precio_usd=DOUBLE
+)
 RANKINGS = StructType([*record(line_no=LONG, rank_no=LONG), *(OPPORTUNITIES[name] for name in RANKING_COLUMNS)])
 
 

@@ -1,10 +1,14 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Using the cluster: its shared folder, in which intermediate results outlive any executor, and all of its cores."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,11 +55,22 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether an input is so few and such small files that reading it cannot keep the cluster busy."""
+    """Whether an input is so small, or so coarsely stored, that reading it keeps at most half the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
+    busy = rows.rdd.getNumPartitions()
+    if cores / 2 < busy <= cores:
+        # A Parquet file splits only between row groups, so some of these partitions may be empty.
+        busy = rows.select(F.spark_partition_id()).distinct().count()
+    return busy <= cores / 2
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores, ahead of work that is heavy per row. A large one is not shuffled."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Submit independent steps at the same time, so that small Spark jobs overlap; return their results."""
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

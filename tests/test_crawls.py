@@ -36,9 +36,13 @@ def fetch_log() -> list[dict]:
 
 
 def page(page_id: int, *ids: str, crawl_id: int = 1, segment: str = "a") -> dict:
-    markup = "".join(f'<div class="listing__item"><a data-item-card="{ad}" montooperacion="{page_id}"></a></div>' for ad in ids)
+    markup = "".join(
+        f'<div class="listing__item"><a data-item-card="{ad}" montooperacion="{page_id}"></a></div>' for ad in ids
+    )
     fetched_at = datetime(2026, 8, 3, tzinfo=UTC)
-    return dict(zip(LISTING_PAGES.names, (page_id, crawl_id, segment, page_id, fetched_at, markup or None), strict=True))
+    return dict(
+        zip(LISTING_PAGES.names, (page_id, crawl_id, segment, page_id, fetched_at, markup or None), strict=True)
+    )
 
 
 def test_the_last_fetch_decides_the_ending(spark):
@@ -79,7 +83,9 @@ def test_page_addresses(spark):
 
 def test_ingest_resumes_without_losing_or_doubling_ads(spark, tmp_path, monkeypatch, caplog):
     initial = land(tmp_path / "initial", [{"line_no": 9, "id": "7"}, {"line_no": 3}], RAW_LISTINGS)
-    pages = land(tmp_path / "pages", [page(1, "7", "007", "8"), page(2, "8", "9"), page(3), page(4, "10")], LISTING_PAGES)
+    pages = land(
+        tmp_path / "pages", [page(1, "7", "007", "8"), page(2, "8", "9"), page(3), page(4, "10")], LISTING_PAGES
+    )
     table = str(tmp_path / "raw")
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(ingest, "save_table", stop)
@@ -105,7 +111,8 @@ def test_a_rescan_credits_the_earliest_crawl_also_after_a_stop(spark, tmp_path,
     land(tmp_path / "pages", [page(4, "y", "z", crawl_id=3)], LISTING_PAGES)
     expected = [(1, "a", 1, 2, 1, 2, 1), (1, "b", 1, 0, 0, None, 1), (2, "a", 1, 2, 1, 1, 2), (3, "a", 1, 2, 1, 4, 3)]
     for _ in range(2):
-        assert [tuple(row.values()) for row in records(ingest.rescan_pages(spark, *paths), "crawl_id", "segment")] == expected
+        report = records(ingest.rescan_pages(spark, *paths), "crawl_id", "segment")
+        assert [tuple(row.values()) for row in report] == expected
 
 
 def landed_and_new(data_dir: str) -> tuple[list[dict], dict[int, list[dict]]]:

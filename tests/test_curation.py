@@ -136,7 +136,9 @@ def test_preprocessing_codes_by_median_and_fills_gaps(spark):
     assert fitted.orders() == {"barrio": ["Quenal", "quenal", "Irupal"], "tipo_propiedad": ["ph", "casa"]}
 
     matrix = records(fitted.matrix(archive), "line_no")
-    shown = ("barrio_ordinal", "tipo_propiedad_ordinal", "superficie_cubierta", "superficie_cubierta_informado", "banos")
+    shown = (
+        "barrio_ordinal", "tipo_propiedad_ordinal", "superficie_cubierta", "superficie_cubierta_informado", "banos"
+    )
     assert [tuple(row[name] for name in shown) for row in matrix[:5]] == [
         (0, 0, 50, 1, None),
         (0, 0, 65, 0, None),

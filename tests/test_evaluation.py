@@ -48,12 +48,15 @@ def test_equal_prices_stay_in_one_band(spark, thousands, sizes):
 def test_correlations_are_pairwise_complete(spark, small_data):
     columns = ["precio_usd", *MODEL_NUMBERS]
     ads = pd.DataFrame(stored(small_data, "listing_archive"))[columns].replace([np.inf, -np.inf], np.nan)
-    cells = QUERIES["correlation_matrix"](spark, small_data).toArrow().to_pandas().pivot(index="column_a", columns="column_b")
+    cells = QUERIES["correlation_matrix"](spark, small_data).toArrow().to_pandas()
+    cells = cells.pivot(index="column_a", columns="column_b")
     assert np.allclose(cells.correlation.loc[columns, columns], ads.corr())
     assert np.array_equal(cells.n.loc[columns, columns], ads.notna().T.astype(int) @ ads.notna())
 
     flat = local_frame(spark, [{"banos": 0.1, "ambientes": rooms} for rooms in range(30)], LISTING_ARCHIVE)
-    found = column(exploration.correlations(flat, ["ambientes", "banos", "cocheras"]), "correlation", "column_a", "column_b")
+    found = column(
+        exploration.correlations(flat, ["ambientes", "banos", "cocheras"]), "correlation", "column_a", "column_b"
+    )
     assert found == [1, *[None] * 8]
 
 
@@ -68,7 +71,9 @@ def test_estimated_medians_are_within_their_rank_error(spark, small_data):
 
 
 def test_estimated_errors_are_within_their_rank_error(spark, small_data):
-    ads = pd.DataFrame(sql_result(small_data, "residual_table")).merge(pd.DataFrame(stored(small_data, "scored_listings")))
+    ads = pd.DataFrame(sql_result(small_data, "residual_table")).merge(
+        pd.DataFrame(stored(small_data, "scored_listings"))
+    )
     for row in records(QUERIES["approx_error_percentiles"](spark, small_data)):
         own = ads if row["dimension"] == "all" else ads[ads.barrio == row["category"]]
         assert row["n"] == len(own)
@@ -85,7 +90,9 @@ def test_estimated_errors_are_within_their_rank_error(spark, small_data):
 def test_estimated_distinct_ads_are_close(spark, small_data):
     ads = pd.DataFrame(stored(small_data, "raw_listings")).query("id.notna() and id != ''")
     exact = ads.groupby("barrio").id.nunique().to_dict() | {"all": ads.id.nunique()}
-    estimated = {row["category"]: row["distinct_ads"] for row in records(QUERIES["approx_distinct_ads"](spark, small_data))}
+    estimated = {
+        row["category"]: row["distinct_ads"] for row in records(QUERIES["approx_distinct_ads"](spark, small_data))
+    }
     assert estimated == pytest.approx(exact, rel=0.03)
 
 

@@ -25,7 +25,9 @@ def made_rows() -> list[dict]:
         {
             "line_no": line * 1_000_003 - 10**8,
             "group": "hot" if chance.random() < 0.5 else chance.choice([None, "", "Ñ", "z", f"only {line}"]),
-            "value": chance.choice([1.0, 1.0, None, chance.gauss(0, 5), chance.gauss(0, 5), float(chance.randint(0, 9))]),
+            "value": chance.choice(
+                [1.0, 1.0, None, chance.gauss(0, 5), chance.gauss(0, 5), float(chance.randint(0, 9))]
+            ),
             "amount": chance.randint(0, 20),
             "hit": chance.random() < (0.995 if 200 < line < 700 else 0.6),
         }
@@ -55,7 +57,9 @@ def test_a_hot_group_is_shared_among_tasks_and_stays_in_order(spark, many_blocks
 
 def test_running_sums_and_totals(rows):
     group = Window.partitionBy("group")
-    expected = rows.withColumns({"so_far": F.sum("amount").over(group.orderBy("line_no")), "all": F.sum("amount").over(group)})
+    expected = rows.withColumns(
+        {"so_far": F.sum("amount").over(group.orderBy("line_no")), "all": F.sum("amount").over(group)}
+    )
     result = ordering.with_running_sums(rows, ["group"], ["line_no"], {"so_far": "amount"}, {"all": "amount"})
     assert_same_rows(result, records(expected))
 
@@ -116,7 +120,9 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch)
 def test_histogram_of_a_constant_has_a_range_of_one(spark):
     rows = local_frame(spark, [{"value": 3.0}, {"value": 3.0}, {}], SCHEMA)
     bins = histograms(rows, {"constant": F.col("value"), "absent": F.col("amount").cast("double")}, 2)
-    assert [tuple(row.values()) for row in records(bins, "bin_no")] == [("constant", 1, 2.5, 3, 0), ("constant", 2, 3, 3.5, 2)]
+    assert [tuple(row.values()) for row in records(bins, "bin_no")] == [
+        ("constant", 1, 2.5, 3, 0), ("constant", 2, 3, 3.5, 2)
+    ]
 
 
 def test_cuts_hit_every_count_exactly(spark):
@@ -126,7 +132,9 @@ def test_cuts_hit_every_count_exactly(spark):
     assert [bisect_left(tickets, cut) for cut in ticket_cuts(rows, 5, counts)] == counts
 
 
-@pytest.mark.parametrize(("total", "sizes"), [(0, [0, 0, 0]), (1, [0, 0, 1]), (30, [24, 3, 3]), (1999, [1599, 200, 200])])
+@pytest.mark.parametrize(
+    ("total", "sizes"), [(0, [0, 0, 0]), (1, [0, 0, 1]), (30, [24, 3, 3]), (1999, [1599, 200, 200])]
+)
 def test_split_sizes_are_exact(spark, total, sizes):
     split = split_rows(spark.range(total).toDF("line_no"))
     subsets = column(split.rows, "subset")

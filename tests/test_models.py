@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 
-from fairlot.models import boosting, explanations, linear, shapley, tuning
+from fairlot.models import explanations, linear, shapley, shards, tuning
 from fairlot.models.boosting import Fit, fit_boosted
 from fairlot.models.bundle import Bundle
 from fairlot.models.settings import Settings
@@ -69,7 +69,9 @@ def test_unusable_bundles_are_refused(spark):
 def test_the_reports_on_the_champion_agree_with_its_contributions(spark, tiny_data):
     champion = max(stored(tiny_data, "model_bundles"), key=lambda bundle: bundle["bundle_no"])
     rows = evaluation.tree_contributions(spark, tiny_data).toArrow().to_pandas()
-    parts, values = (rows.pivot(index="line_no", columns="feature", values=name) for name in ("contribution", "feature_value"))
+    parts, values = (
+        rows.pivot(index="line_no", columns="feature", values=name) for name in ("contribution", "feature_value")
+    )
     for line in parts.index[:2]:
         expected = shapley_values(champion, list(values.loc[line, champion["features"]]))
         assert list(parts.loc[line, champion["features"]]) == pytest.approx(expected, abs=1e-12)
@@ -82,7 +84,14 @@ def test_the_reports_on_the_champion_agree_with_its_contributions(spark, tiny_da
     assert all(row["additive"] and row["n"] == len(parts) for row in importance)
 
     factors = [
-        {"line_no": line, "direction": direction, "rank_no": rank, "feature": name, "contribution": part, "factor": math.exp(part)}
+        {
+            "line_no": line,
+            "direction": direction,
+            "rank_no": rank,
+            "feature": name,
+            "contribution": part,
+            "factor": math.exp(part),
+        }
         for line, own in parts.iterrows()
         for direction, sign in (("up", -1), ("down", 1))
         for rank, (_, name, part) in enumerate(sorted((sign * part, name, part) for name, part in own.items())[:5], 1)
@@ -103,7 +112,9 @@ def learnable():
 
 def training_rows(spark, values, labels):
     numbers = np.arange(len(labels))
-    columns = {"line_no": numbers, "feature_values": values.tolist(), "label": labels, "fold": (numbers % 3).astype("int32")}
+    columns = {
+        "line_no": numbers, "feature_values": values.tolist(), "label": labels, "fold": (numbers % 3).astype("int32")
+    }
     return spark.createDataFrame(pa.table(columns))
 
 
@@ -130,12 +141,14 @@ def test_a_spark_ml_model_predicts_the_same_as_a_forest(spark, learnable):
 
 
 def test_a_fit_depends_on_neither_layout_nor_company(spark, learnable, monkeypatch):
-    monkeypatch.setattr(boosting, "ROWS_PER_SHARD", 450)
+    monkeypatch.setattr(shards, "ROWS_PER_SHARD", 450)
     values, labels = learnable
     rows, settings = training_rows(spark, values[:4000], labels[:4000]), Settings(rounds=130)
     (alone,) = fit_boosted(rows, [Fit(settings)], seed=1)
     others = [Fit(replace(settings, min_gain=5)), Fit(replace(settings, l1=1e6)), Fit(settings, held_out=1)]
-    pruned, silenced, tested, again = fit_boosted(rows.orderBy("label").repartition(3), [*others, Fit(settings)], seed=1)
+    pruned, silenced, tested, again = fit_boosted(
+        rows.orderBy("label").repartition(3), [*others, Fit(settings)], seed=1
+    )
 
     assert again.forest.nodes.equals(alone.forest.nodes)
     assert rmse(alone.forest.predict(values[4000:]) - labels[4000:]) < 0.35
@@ -161,7 +174,9 @@ def test_the_leaves_of_the_first_tree_are_shrunk_means_over_all_rows(spark, lear
 def test_a_held_out_fold_does_not_reach_the_model(spark, learnable):
     values, _ = learnable
     labels = np.where(np.arange(len(values)) % 3 == 0, 7.0, 2.0)
-    (fitted,) = fit_boosted(training_rows(spark, np.c_[values, labels], labels), [Fit(Settings(rounds=5), held_out=0)], 1)
+    (fitted,) = fit_boosted(
+        training_rows(spark, np.c_[values, labels], labels), [Fit(Settings(rounds=5), held_out=0)], 1
+    )
     assert fitted.held_out_rmse == pytest.approx(5)
 
 
@@ -177,7 +192,8 @@ def test_search_candidates():
 def standardized(matrix: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     values = np.nan_to_num(np.array([[row[name] for name in FEATURES] for row in matrix], float))
     varies = np.ptp(values, axis=0) > 0
-    return (values - values.mean(0)) / np.where(varies, values.std(0), np.inf), np.array([row[TARGET] for row in matrix])
+    target = np.array([row[TARGET] for row in matrix])
+    return (values - values.mean(0)) / np.where(varies, values.std(0), np.inf), target
 
 
 def test_ridge_equals_the_closed_form_and_explains_itself(spark, tiny_data):
@@ -206,7 +222,9 @@ def test_lasso_meets_the_conditions_of_its_minimum(spark, tiny_data):
 
 def test_constant_and_empty_features_get_no_weight(spark, caplog):
     varying = {"ambientes": "id % 7", "dormitorios": "id % 7 + id % 2", "banos": "NULL", TARGET: "id % 7 + id % 2 / 3"}
-    matrix = spark.range(50).selectExpr(*(f"double({varying.get(name, 0.1)}) AS {name}" for name in (*FEATURES, TARGET)))
+    matrix = spark.range(50).selectExpr(
+        *(f"double({varying.get(name, 0.1)}) AS {name}" for name in (*FEATURES, TARGET))
+    )
     moments = linear.Moments.of(matrix)
     for model in linear.fit_ridge(moments), linear.fit_lasso(moments, 0.001):
         terms = {term.pop("term"): tuple(term.values()) for term in model.terms()}

@@ -20,7 +20,10 @@ from tests.support import assert_same_rows, column, land, records, sql_result, s
 
 
 def scored_ads(*prices) -> list[dict]:
-    return [{"line_no": line, "precio_usd": asked, "precio_predicho_usd": worth} for line, (asked, worth) in enumerate(prices)]
+    return [
+        {"line_no": line, "precio_usd": asked, "precio_predicho_usd": worth}
+        for line, (asked, worth) in enumerate(prices)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -64,7 +67,9 @@ def test_the_exported_ranking_is_in_rank_order_across_files(spark, tmp_path, man
 
 def test_the_periodic_job_stores_and_exports_each_ad_once(spark, tmp_path, monkeypatch):
     store, export = str(tmp_path / "store"), tmp_path / "export"
-    setup = (str(tmp_path / "raw"), store, str(export), samples.bundles_in(tmp_path), samples.rates_in(tmp_path), RUN_TIME)
+    setup = (
+        str(tmp_path / "raw"), store, str(export), samples.bundles_in(tmp_path), samples.rates_in(tmp_path), RUN_TIME
+    )
 
     def run():
         return column(opportunities.find_opportunities(spark, *setup), "id")
@@ -84,7 +89,9 @@ def test_the_periodic_job_stores_and_exports_each_ad_once(spark, tmp_path, monke
 
     land(tmp_path / "raw", [RAW_ADS[2] | {"line_no": 7, "id": "03"}], RAW_LISTINGS)
     assert run() == ["03"]
-    assert [column(read_input(spark, str(folder)), "id") for folder in sorted(export.iterdir())] == [["1", "2", "3"], ["03"]]
+    assert [column(read_input(spark, str(folder)), "id") for folder in sorted(export.iterdir())] == [
+        ["1", "2", "3"], ["03"]
+    ]
     kept = records(opportunities.list_opportunities(spark, store), "rank_no")
     assert [(ad["id"], ad["clasificacion"]) for ad in kept] == [("2", GOOD), ("03", FAIR), ("3", FAIR), ("1", BAD)]
     stamps = {(ad["modelo_version"], ad["fecha_prediccion"], ad["actualizado_en"]) for ad in kept}
@@ -96,7 +103,8 @@ def test_a_new_champion_changes_only_the_ads_it_can_value(spark, tmp_path):
     store, initial = str(tmp_path / "store"), land(tmp_path / "initial", earlier, OPPORTUNITIES)
     raw, rates = land(tmp_path / "raw", RAW_ADS, RAW_LISTINGS), samples.rates_in(tmp_path)
     bundles = samples.bundles_in(tmp_path, samples.bundle(2, price=200_000), samples.bundle(1))
-    assert column(opportunities.rescore_store(spark, raw, store, bundles, rates, initial=initial), "changed", "id") == [False, True]
+    rescored = opportunities.rescore_store(spark, raw, store, bundles, rates, initial=initial)
+    assert column(rescored, "changed", "id") == [False, True]
     assert column(read_input(spark, store), "clasificacion", "id") == [GOOD, GOOD, None]
     assert column(opportunities.get_opportunity(spark, store, "3"), "modelo_version") == ["boosted-2026-07-02"]
 

@@ -91,7 +91,9 @@ def test_a_crawlers_csv_gets_line_numbers_and_the_fixed_schema(spark, tmp_path):
     (tmp_path / "b.csv").write_text("precio,id\n3," + "9" * 100 + "\n")
     ads = read_input(spark, str(tmp_path), RAW_LISTINGS)
     assert ads.columns == RAW_LISTINGS.names
-    assert [(ad["line_no"], ad["id"]) for ad in records(ads, "precio")] == [(1, "007"), (2, "two\nlines"), (3, "9" * 100)]
+    assert [(ad["line_no"], ad["id"]) for ad in records(ads, "precio")] == [
+        (1, "007"), (2, "two\nlines"), (3, "9" * 100)
+    ]
     with pytest.raises(ValueError, match="moneda"):
         read_input(spark, str(tmp_path), RAW_LISTINGS, required=["moneda"])
     with pytest.raises(FileNotFoundError, match="absent"):

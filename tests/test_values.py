@@ -44,7 +44,9 @@ INSTANTS = {
     "2026-07-15T10:05Z": datetime(2026, 7, 15, 10, 5, tzinfo=UTC),
     "2026-07-15T01:05+0530": datetime(2026, 7, 14, 19, 35, tzinfo=UTC),
     "1969-12-31T23:59:59.5": datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC),
-    **dict.fromkeys([None, "", "sin fecha", "2026-02-30T09:15:00+00:00", "2026", "now", "10:00:00", "2026-07-15T25:00"]),
+    **dict.fromkeys(
+        [None, "", "sin fecha", "2026-02-30T09:15:00+00:00", "2026", "now", "10:00:00", "2026-07-15T25:00"]
+    ),
 }
 
 
@@ -59,7 +61,9 @@ def test_numbers_as_ads_write_them(spark):
 
 def test_random_texts_parse_as_the_rules_say_step_by_step(spark, tmp_path):
     # The texts are made up: random runs of the pieces that the rules react to.
-    pieces = [*"0123456789", *"...,,, ", "000", "50", "$", "\n", "\t", "\xa0", "&plus;", "&nbsp;", "&nb", "sp;", "m²", "🏠"]
+    pieces = [
+        *"0123456789", *"...,,, ", "000", "50", "$", "\n", "\t", "\xa0", "&plus;", "&nbsp;", "&nb", "sp;", "m²", "🏠"
+    ]
     chance = random.Random(7)
     rows = [
         {"line_no": line, **{name: "".join(chance.choices(pieces, k=chance.randint(0, 9))) for name in RAW_NUMBERS}}
