@@ -11,7 +11,7 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 
 def trimmed(text: Column | str) -> Column:
     """``text`` without Unicode white space at either end; Spark's ``trim`` removes plain spaces only."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def non_empty(text: Column | str) -> Column:

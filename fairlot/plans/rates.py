@@ -39,7 +39,7 @@ def import_rate_series(spark: SparkSession, replies: str, output: str) -> DataFr
 
     The files are ``<output>/<export number>/market=<market>/``; each can serve as ``RateSources.history``.
     """
-    downloads = rates.series_downloads(read_input(spark, replies, FX_REPLIES))
+    downloads = materialize(rates.series_downloads(read_input(spark, replies, FX_REPLIES)))
     refused = downloads.where("refusal IS NOT NULL").drop("entries")
     report_rows(log, "refused download", refused.orderBy(refused.reply_id.desc()), logging.WARNING)
 

@@ -95,7 +95,8 @@ def rank_offers(spark: SparkSession, evaluated: str, export: str) -> DataFrame:
     ranked = offers.ranking(read_input(spark, evaluated, SCORED_LISTINGS, required=offers.PRICES))
     watched, counts = observed(ranked, **offers.class_counts())
     log.info("ranking written to %s; offers per class: %s", export_csv(watched, export), counts.get)
-    report_rows(log, "top offer", ranked.limit(TOP_OFFERS).select("rank_no", "id", "barrio", *offers.PRICES))
+    best = ranked.where(F.col("rank_no") <= TOP_OFFERS).limit(TOP_OFFERS)
+    report_rows(log, "top offer", best.select("rank_no", "id", "barrio", *offers.PRICES))
     return ranked
 
 

@@ -84,13 +84,13 @@ class Table:
 
     def replace(self, rows: DataFrame, key: Sequence[str] = (), source: str | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
-        folder, count = self._write(rows)
+        folder, count = self._write(rows, key)
         self._start(rows.schema, key, [folder], source)
         return count
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows whose keys are not stored yet and return their number; see ``last_append``."""
-        folder, count = self._write(conform(rows, self._schema))
+        folder, count = self._write(conform(rows, self._schema), self._state["key"])
         if count:
             labels = self._state["labels"] | ({label: [self.version + 1, folder]} if label else {})
             self._commit(self._state | {"folders": [*self._state["folders"], folder], "labels": labels})
@@ -107,7 +107,7 @@ class Table:
         """Insert or replace ``rows``, which hold each key once and no null key; return their number."""
         if not self._state["key"]:
             raise ValueError(f"table {self.path} has no key to upsert by")
-        folder, count = self._write(conform(rows, self._schema))
+        folder, count = self._write(conform(rows, self._schema), self._state["key"])
         if count:
             self._commit(self._state | {"updates": [*self._state["updates"], folder]})
             if len(self._state["updates"]) >= MAX_UPDATE_FOLDERS:
@@ -116,7 +116,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table into a single folder. The rows stay the same."""
-        folder, _ = self._write(self.read())
+        folder, _ = self._write(self.read(), self._state["key"])
         self._commit(self._state | {"folders": [folder], "updates": []})
 
     def folders_in_use(self) -> list[str]:
@@ -150,16 +150,19 @@ class Table:
         return last_per_key(reduce(DataFrame.union, in_turn), self._state["key"], ["_turn"]).drop("_turn")
 
     def _combine_updates(self) -> None:
-        folder, count = self._write(self._updated_rows())
+        folder, count = self._write(self._updated_rows(), self._state["key"])
         self._commit(self._state | {"updates": [folder]})
         if count > MAX_UPDATE_SHARE * self._scan(self._state["folders"]).count():
             self.compact()
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, rows: DataFrame, key: Sequence[str]) -> tuple[str, int]:
         self._refuse_foreign_folder()
         folder = f"data/{uuid.uuid4().hex}"
         counted, observation = observed(rows, n=F.count("*"))
-        counted.write.parquet(self._locate(folder))
+        # Bloom filters let a reader who asks for one key skip the row groups without it.
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in key}
+        filters["parquet.bloom.filter.adaptive.enabled"] = True
+        counted.write.options(**filters).parquet(self._locate(folder))
         return folder, observation.get["n"]
 
     def _refuse_foreign_folder(self) -> None:

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fairlot.sources import files
+from fairlot.sources.table import Table
 from fairlot.workspace import leaves_cores_idle
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder or file of arriving rows, and the checkpoint that remembers which files are done.
+    """A folder or file of arriving Parquet rows, and the checkpoint that remembers which files are done.
 
     Files are taken in the order of their modification times, at most ``files_per_batch`` at once.
     """
@@ -25,6 +26,8 @@ class Landing:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The landed rows as a stream with a fixed schema."""
         files.require(spark, self.source)
+        if Table(spark, self.source).begun:
+            raise ValueError(f"{self.source} is a versioned table, not a folder of landed files; use the batch job")
         reader = spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

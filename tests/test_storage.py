@@ -55,6 +55,12 @@ def test_a_failed_change_leaves_the_earlier_table(spark, tmp_path):
     assert content(spark, tmp_path) == {"a": 1}
 
 
+def test_a_table_that_was_never_completed_is_not_an_empty_one(spark, tmp_path):
+    pairs(spark, a=1).write.parquet(str(tmp_path / "data" / "unfinished"))
+    with pytest.raises(FileNotFoundError):
+        read_input(spark, str(tmp_path), PAIRS)
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first = Table(spark, str(tmp_path)).create_if_absent(PAIRS, ["id"])
     second = Table(spark, str(tmp_path))

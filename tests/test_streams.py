@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from fairlot.queries.folder import RUN_TIME, SCORED_BY, path, rate_sources
 from fairlot.schemas import FETCH_LOG, RAW_COLUMNS, TABLES
 from fairlot.sources.inputs import read_input
+from fairlot.sources.table import Table
 from fairlot.streaming import ads, crawls, valuations
 from fairlot.streaming.landing import Landing
 from tests.brute_force import first_sightings
@@ -94,6 +95,12 @@ def test_a_request_log_out_of_order(spark, tiny_data, streamed, output, job, res
     assert_same_rows(table, sql_result(tiny_data, result))
 
 
+def test_a_versioned_table_is_no_landing_folder(spark, tmp_path, output):
+    table = Table(spark, str(tmp_path / "log")).create_if_absent(FETCH_LOG)
+    with pytest.raises(ValueError, match="versioned table"):
+        crawls.stream_progress(spark, Landing(table.path, str(tmp_path / "checkpoint")), output)
+
+
 def test_a_late_fetch_adds_or_withdraws_alerts(spark, tmp_path, output):
     def alerts_after(*fetch_ids: int, any_feature: bool = False):
         read = {
