@@ -1,44 +1,70 @@
 """Exact quantiles and histograms.
 
-Spark's own exact ``percentile`` gathers all distinct values of a group in the memory of one task. Here equal
-values are counted first and the counts are accumulated across blocks, so a group may be of any size.
+Spark's own exact ``percentile`` gathers all distinct values of a group in the memory of one task. Here a first
+pass counts each group's values in narrow buckets, and a second orders only those of the buckets in which a
+quantile lies. Few rows are shuffled, and a group may be of any size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairlot.operators.frames import one_row_each
+from fairlot.operators.keys import look_up
 from fairlot.operators.ordering import with_running_sums
+from fairlot.workspace import observed
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # The rank of an estimated quantile is off by at most one in this many rows.
 SKETCH_ACCURACY = 10_000
+# A bucket with more rows than this is not left to one task.
+MAX_BUCKET_ROWS = 1_000_000
+
+# Rises with the value in steps of 0.4 percent. All doubles together have fewer than 750,000 buckets.
+_BUCKET = "if(_value = 0, 0, int(signum(_value) * floor(256 * (ln(abs(_value)) + 750))))"
 
 
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: Column | str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group with a non-null ``value``: their number ``n`` and a column for each ``name: p``.
+    """Per group with a ``value``, which is finite or null: their number ``n`` and a column for each ``name: p``.
 
-    Quantile ``p`` interpolates linearly at position ``p * (n - 1)`` of the sorted values.
-    Without groups there is always one row.
+    Quantile ``p`` interpolates linearly at position ``p * (n - 1)`` of the sorted values. Without groups there
+    is always one row. The rows are read twice.
     """
+    positions = {name: f"({float(p)!r}D * (_n - 1))" for name, p in quantiles.items()}
     values = rows.select(*by, value).toDF(*by, "_value").where("_value IS NOT NULL")
-    counts = values.groupBy(*by, "_value").agg(F.count("*").alias("_ties"))
-    ranked = with_running_sums(counts, by, ["_value"], {"_reached": "_ties"}, totals={"_n": "_ties"})
-    return ranked.groupBy(*by).agg(
-        F.expr("coalesce(max(_n), 0) AS n"), *(_quantile(p).alias(name) for name, p in quantiles.items())
+    values, bucket = values.withColumn("_bucket", F.expr(_BUCKET)), [*by, "_bucket"]
+
+    wanted, sizes = observed(_buckets_at(values, by, positions.values()), largest=F.max("_size"))
+    candidates = look_up(values, wanted, bucket).where("_n IS NOT NULL")
+    ties = candidates.groupBy(*bucket, "_n", "_before", "_value").agg(F.count("*").alias("_ties"))
+    if (sizes.get["largest"] or 0) <= MAX_BUCKET_ROWS:
+        ranked = ties.withColumn("_reached", F.sum("_ties").over(Window.partitionBy(bucket).orderBy("_value")))
+    else:
+        ranked = with_running_sums(ties, bucket, ["_value"], {"_reached": "_ties"})
+    interpolated = (F.expr(_value_at(position)).alias(name) for name, position in positions.items())
+    return ranked.groupBy(*by).agg(F.expr("coalesce(max(_n), 0) AS n"), *interpolated)
+
+
+def _buckets_at(values: DataFrame, by: Sequence[str], positions: Iterable[str]) -> DataFrame:
+    """The buckets that hold a neighbour of a position, with the rows in and ``_before`` them and in the group."""
+    group = Window.partitionBy(*by)
+    buckets = values.groupBy(*by, "_bucket").agg(F.count("*").alias("_size"))
+    placed = buckets.withColumns(
+        {"_before": F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size"), "_n": F.sum("_size").over(group)}
     )
+    return placed.where(" OR ".join(f"_before <= ceil({at}) AND floor({at}) < _before + _size" for at in positions))
 
 
-def _quantile(p: float) -> Column:
-    position = (F.col("_n") - 1) * float(p)
-    first_position = F.expr("_reached - _ties")
-    lower, upper = (F.max(F.when(first_position <= whole(position), F.col("_value"))) for whole in (F.floor, F.ceil))
-    share = F.max(position - F.floor(position))
-    return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)
+def _value_at(position: str) -> str:
+    """The aggregate that interpolates between the last values to begin at or before the neighbouring positions."""
+    lower, upper = (
+        f"max(if(_before + _reached - _ties <= {whole}({position}), _value, NULL))" for whole in ("floor", "ceil")
+    )
+    share = f"max({position} - floor({position}))"
+    return f"if({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})"
 
 
 def estimated_quantile(value: Column | str, p: float | list[float]) -> Column:

@@ -20,7 +20,6 @@ MAX_PUSHED_LIMIT = 1000
 
 Order = Sequence[Column | str]
 
-_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 # How the result of an aggregate over earlier blocks combines with its result within a block.
 _COMBINE = {
     F.sum: lambda earlier, within: F.coalesce(earlier + within, within, earlier),
@@ -44,32 +43,20 @@ class _Blocks:
         placed, found = materialize_with(placed, last_block=F.max("_block"))
         return cls(placed, several=bool(found["last_block"]))
 
-    def accumulate(
-        self,
-        by: Sequence[str],
-        running: Mapping[str, tuple[Callable, Column | str]],
-        totals: Mapping[str, tuple[Callable, Column | str]] | None = None,
-    ) -> DataFrame:
-        """Add aggregates, each a function and its argument: ``running`` up to the row, ``totals`` over its group."""
-        totals = totals or {}
+    def accumulate(self, by: Sequence[str], running: Mapping[str, tuple[Callable, Column | str]]) -> DataFrame:
+        """Add aggregates, each a function and its argument, over the group's rows up to and including each row."""
         part = F.struct(*by, "_block")
         rows = self.rows.withColumn("_part", part)
-        block = Window.partitionBy("_part").orderBy("_place")
-        within = {name: fold(value).over(block.rowsBetween(_FIRST, 0)) for name, (fold, value) in running.items()}
-        if not self.several:
-            whole = {name: fold(value).over(block.rowsBetween(_FIRST, _LAST)) for name, (fold, value) in totals.items()}
-            return rows.withColumns(within | whole).drop("_part")
-
-        per_block = (fold(value).alias(name) for name, (fold, value) in {**running, **totals}.items())
-        summaries = self.rows.groupBy(*by, "_block").agg(*per_block)
-        group = Window.partitionBy(*by).orderBy("_block")
-        carried = summaries.select(
-            part.alias("_part"),
-            *(fold(name).over(group.rowsBetween(_FIRST, -1)).alias(name) for name, (fold, _) in running.items()),
-            *(fold(name).over(group.rowsBetween(_FIRST, _LAST)).alias(name) for name, (fold, _) in totals.items()),
-        )
-        combined = {name: _COMBINE[fold](F.col(name), within[name]) for name, (fold, _) in running.items()}
-        return rows.join(carried, "_part").withColumns(combined).drop("_part")
+        so_far = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+        results = {name: fold(value).over(so_far) for name, (fold, value) in running.items()}
+        if self.several:
+            per_block = (fold(value).alias(name) for name, (fold, value) in running.items())
+            summaries = self.rows.groupBy(*by, "_block").agg(*per_block)
+            earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+            carried = (fold(name).over(earlier).alias(name) for name, (fold, _) in running.items())
+            rows = rows.join(summaries.select(part.alias("_part"), *carried), "_part")
+            results = {name: _COMBINE[fold](F.col(name), results[name]) for name, (fold, _) in running.items()}
+        return rows.withColumns(results).drop("_part")
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -88,19 +75,10 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -
     return lookup.attach(blocks.rows, [*by, "_block"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
-def with_running_sums(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Order,
-    sums: Mapping[str, str],
-    totals: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add for each ``name: column`` of ``sums`` the column's sum over the group up to and including the row.
-
-    Each entry of ``totals`` likewise adds a sum over the whole group.
-    """
-    running, whole = ({name: (F.sum, column) for name, column in wanted.items()} for wanted in (sums, totals or {}))
-    return _Blocks.sort(rows, by, order).accumulate(by, running, whole).drop("_block", "_place")
+def with_running_sums(rows: DataFrame, by: Sequence[str], order: Order, sums: Mapping[str, str]) -> DataFrame:
+    """Add for each ``name: column`` of ``sums`` the column's sum over the group up to and including the row."""
+    running = {name: (F.sum, column) for name, column in sums.items()}
+    return _Blocks.sort(rows, by, order).accumulate(by, running).drop("_block", "_place")
 
 
 def with_shared_rank(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:

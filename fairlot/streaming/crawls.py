@@ -10,12 +10,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fairlot.operators import crawls
 from fairlot.operators.crawls import SEGMENT_KEY
-from fairlot.operators.keys import look_up
 from fairlot.plans.progress import CRAWL_PROGRESS
 from fairlot.schemas import BOOLEAN, FETCH_LOG, INT, LONG, TEXT, record
 from fairlot.sources.table import Table
-from fairlot.streaming.landing import Landing
-from fairlot.workspace import materialize, materialize_with
+from fairlot.streaming.landing import Landing, touched_rows
+from fairlot.workspace import materialize
 
 _FETCH = record(fetch_id=LONG, page_no=INT, http_status=INT, has_cards=BOOLEAN)
 _PROGRESS_WITH_FETCHES = StructType([*CRAWL_PROGRESS, *record(decisive=ArrayType(_FETCH))])
@@ -24,14 +23,6 @@ _WATCHED_PAGES = record(
 )
 
 
-def _touched_rows(table: Table, arrived: DataFrame) -> DataFrame:
-    """The stored rows of the segments in ``arrived``. The range of its crawls lets older files be skipped."""
-    touched = arrived.select(SEGMENT_KEY).distinct().withColumn("touched", F.lit(True))
-    touched, span = materialize_with(touched, first=F.min("crawl_id"), last=F.max("crawl_id"))
-    stored = table.read().where(F.col("crawl_id").between(span["first"], span["last"]))
-    return look_up(stored, touched, SEGMENT_KEY).where("touched").drop("touched")
-
-
 def stream_progress(spark: SparkSession, landing: Landing, progress: str) -> DataFrame:
     """Keep each crawl's state per segment current in the table ``progress``, and return it.
 
@@ -41,7 +32,7 @@ def stream_progress(spark: SparkSession, landing: Landing, progress: str) -> Dat
 
     def update(log: DataFrame) -> None:
         table = Table(log.sparkSession, progress)
-        known = _touched_rows(table, log).select(*SEGMENT_KEY, F.inline("decisive"))
+        known = touched_rows(table, log, SEGMENT_KEY).select(*SEGMENT_KEY, F.inline("decisive"))
         fetches = materialize(crawls.decisive_fetches(crawls.distinct_fetches(log).unionByName(known).distinct()))
         kept = fetches.groupBy(SEGMENT_KEY).agg(F.collect_list(F.struct(*_FETCH.names)).alias("decisive"))
         table.upsert(crawls.segment_states(fetches).join(kept, SEGMENT_KEY))
@@ -61,7 +52,7 @@ def stream_drift(spark: SparkSession, landing: Landing, alerts: str) -> DataFram
     def update(log: DataFrame) -> None:
         table = Table(log.sparkSession, alerts)
         arrived = crawls.pages_with_cards(log)
-        stored = _touched_rows(table, arrived)
+        stored = touched_rows(table, arrived, SEGMENT_KEY)
         pages = materialize(stored.select(arrived.columns).union(arrived).distinct())
         current = pages.join(crawls.drift_alerts(pages).select("fetch_id", "streak", "first_page"), "fetch_id", "left")
         table.upsert(current.subtract(stored))

@@ -1,15 +1,17 @@
 """Reading landed Parquet files as a stream, and working them off."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from fairlot.operators.keys import Lookup
 from fairlot.sources import files
 from fairlot.sources.table import Table
-from fairlot.workspace import leaves_cores_idle
+from fairlot.workspace import leaves_cores_idle, observed
 
 
 @dataclass(frozen=True)
@@ -49,3 +51,16 @@ class Landing:
     def for_each_batch(self, spark: SparkSession, schema: StructType, handle: Callable[[DataFrame], object]) -> None:
         """Drain the landed rows into ``handle``. After a stop the last batch comes again, which it must bear."""
         self.drain(self.read(spark, schema).writeStream.foreachBatch(lambda batch, _: handle(batch)))
+
+
+def touched_rows(table: Table, arrived: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The stored rows of the groups that occur in ``arrived``.
+
+    The range of the first grouping column, such as the crawl or the date, lets the reader skip older files.
+    """
+    lead = F.col(group[0])
+    touched = arrived.select(*group).distinct().withColumn("touched", F.lit(True))
+    touched, span = observed(touched, first=F.min(lead), last=F.max(lead))
+    lookup = Lookup.measured(touched)
+    nearby = table.read().where(lead.between(span.get["first"], span.get["last"]) | lead.isNull())
+    return lookup.attach(nearby, group).where("touched").drop("touched")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fairlot.operators.keys import look_up
 from fairlot.operators.offers import BATCH, RANKING_COLUMNS, ranking
 from fairlot.operators.requests import checked_requests
 from fairlot.plans.opportunities import open_store, store_new_opportunities, store_valuations
@@ -25,7 +24,7 @@ from fairlot.schemas import (
 )
 from fairlot.sources.csv_files import export_csv
 from fairlot.sources.table import Table
-from fairlot.streaming.landing import Landing
+from fairlot.streaming.landing import Landing, touched_rows
 from fairlot.workspace import materialize
 
 ANSWERS = record(
@@ -98,8 +97,7 @@ def stream_rankings(spark: SparkSession, landing: Landing, rankings: str, export
 
     def rank(arrived: DataFrame, batch_no: int) -> None:
         table = Table(arrived.sparkSession, rankings)
-        touched = arrived.select(BATCH).distinct().withColumn("touched", F.lit(True))
-        earlier = look_up(table.read(), touched, [BATCH]).where("touched").join(arrived, "line_no", "left_anti")
+        earlier = touched_rows(table, arrived, [BATCH]).join(arrived, "line_no", "left_anti")
         ranked = ranking(materialize(earlier.select(carried).union(arrived.select(carried))), [BATCH])
         table.upsert(ranked)
         export_csv(ranked, export, batch_no + 1)
