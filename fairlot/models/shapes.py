@@ -4,6 +4,7 @@ Nodes are in heap order: node ``i`` has the children ``2i + 1`` and ``2i + 2``.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ from fairlot.models.settings import Settings
 # Thresholds tried per feature and shard.
 MAX_THRESHOLDS = 63
 _NO_GAIN = 1e-12
+_KEPT_SPLITS = 1024
 
 
 class Shape(NamedTuple):
@@ -22,13 +24,28 @@ class Shape(NamedTuple):
     feature: np.ndarray
     threshold: np.ndarray
 
-    def leaves_of(self, values: np.ndarray) -> np.ndarray:
+
+class Router:
+    """Sends rows down shapes. Trees share many splits, so the outcome of each is kept."""
+
+    def __init__(self, values: np.ndarray):
+        columns = np.ascontiguousarray(values.T)
+        self._n_rows = len(values)
+        self._goes_right = lru_cache(_KEPT_SPLITS)(lambda feature, at: (columns[feature] >= at).view(np.uint8))
+
+    def leaves(self, shape: Shape) -> np.ndarray:
         """The leaf, counted from the left, in which each row ends."""
-        row_starts = np.arange(len(values)) * values.shape[1]
-        node = np.zeros(len(values), np.intp)
-        for _ in range(len(self.feature).bit_length()):
-            node = 2 * node + 1 + (values.take(row_starts + self.feature.take(node)) >= self.threshold.take(node))
-        return node - len(self.feature)
+        splits = list(zip(shape.feature.tolist(), shape.threshold.tolist(), strict=True))
+        narrow = np.min_scalar_type(len(splits)).type
+
+        def reached(node: int, first_leaf: int, n_leaves: int):
+            if n_leaves == 1 or splits[node][1] == np.inf:
+                return narrow(first_leaf)
+            half = n_leaves // 2
+            left, right = reached(2 * node + 1, first_leaf, half), reached(2 * node + 2, first_leaf + half, half)
+            return left + self._goes_right(*splits[node]) * (right - left)
+
+        return np.full(self._n_rows, reached(0, 0, len(splits) + 1), np.intp)
 
 
 class BinnedRows:
@@ -98,7 +115,7 @@ class Trees(NamedTuple):
     value: np.ndarray
 
     def shapes_with_leaf_values(self) -> list[tuple[Shape, np.ndarray]]:
-        """Each tree's shape, and its values by the numbers of ``Shape.leaves_of``."""
+        """Each tree's shape, and its values by the numbers of ``Router.leaves``."""
         n_inner = self.feature.shape[1]
         return list(zip(map(Shape, self.feature, self.threshold), self.value[:, n_inner:], strict=True))
 
