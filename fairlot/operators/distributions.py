@@ -22,13 +22,13 @@ SKETCH_ACCURACY = 10_000
 MAX_BUCKET_ROWS = 1_000_000
 
 # Rises with the value in steps of 0.4 percent. All doubles together have fewer than 750,000 buckets.
-_BUCKET = "if(_value = 0, 0, int(signum(_value) * floor(256 * (ln(abs(_value)) + 750))))"
+_BUCKET = "if(_value = 0, 0, signum(_value) * floor(256 * (ln(abs(_value)) + 750)))"
 
 
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: Column | str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group with a ``value``, which is finite or null: their number ``n`` and a column for each ``name: p``.
+    """Per group with a non-null ``value``: their number ``n`` and a column for each ``name: p``.
 
     Quantile ``p`` interpolates linearly at position ``p * (n - 1)`` of the sorted values. Without groups there
     is always one row. The rows are read twice.

@@ -97,6 +97,9 @@ def rows_at(rows: DataFrame, chosen: DataFrame, position: str = "line_no") -> Da
     chosen, found = materialize_with(chosen.select(position), n=F.count("*"), low=F.min(position), high=F.max(position))
     if not found["n"]:
         return None
+    in_range = rows.where(F.col(position).between(found["low"], found["high"]))
+    if found["n"] == found["high"] - found["low"] + 1:
+        return in_range
     if found["n"] * _BYTES_PER_FIELD <= MAX_BROADCAST_BYTES:
         chosen = F.broadcast(chosen)
-    return rows.where(F.col(position).between(found["low"], found["high"])).join(chosen, position, "left_semi")
+    return in_range.join(chosen, position, "left_semi")

@@ -1,7 +1,7 @@
 """Telling good buys from bad ones by comparing an ad's predicted price with its published one.
 
 There are two rules. The neutral zone is relative to the spread of a batch and suits a one-off ranking. The
-fixed threshold judges each ad alone, which keeps stored classes comparable from run to run.
+fixed threshold rates each ad alone, which keeps stored classes comparable from run to run.
 """
 
 from collections.abc import Sequence
@@ -36,12 +36,12 @@ def classify_by_difference(scored: DataFrame, threshold_pct: float = DEFAULT_THR
     An ad without a positive price is unclassified; one exactly at the threshold is fair.
     """
     price, difference = F.col("precio_usd"), F.col("diferencia_porcentual")
-    judged = F.when(difference > threshold_pct, GOOD).when(difference < -threshold_pct, BAD).otherwise(FAIR)
+    label = F.when(difference > threshold_pct, GOOD).when(difference < -threshold_pct, BAD).otherwise(FAIR)
     return (
         with_ratio(scored)
         .withColumn("diferencia_usd", F.when(price > 0, finite(F.col("precio_predicho_usd") - price)))
         .withColumn("diferencia_porcentual", finite(F.try_divide("diferencia_usd", price) * 100))
-        .withColumn("clasificacion", F.when(price > 0, judged).otherwise(UNCLASSIFIED))
+        .withColumn("clasificacion", F.when(price > 0, label).otherwise(UNCLASSIFIED))
     )
 
 
@@ -54,8 +54,8 @@ def classify_by_zone(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     offers = with_ratio(scored)
     widths = offers.groupBy(*by).agg(_zone_width())
     offers = look_up(offers, widths, by) if by else offers.withColumn("ratio_std", widths.scalar())
-    judged = F.when(F.expr("ratio_precio > 1 + ratio_std"), GOOD).when(F.expr("ratio_precio < 1 - ratio_std"), BAD)
-    return offers.withColumn("clasificacion", judged.otherwise(UNCLASSIFIED))
+    label = F.when(F.expr("ratio_precio > 1 + ratio_std"), GOOD).when(F.expr("ratio_precio < 1 - ratio_std"), BAD)
+    return offers.withColumn("clasificacion", label.otherwise(UNCLASSIFIED))
 
 
 def _best_first() -> list[Column | str]:

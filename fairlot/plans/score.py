@@ -13,7 +13,7 @@ from fairlot.models import explanations
 from fairlot.models.bundle import Bundle
 from fairlot.operators import offers
 from fairlot.operators.curation import curate
-from fairlot.operators.distributions import estimated_quantile
+from fairlot.operators.distributions import medians
 from fairlot.operators.opportunities import as_opportunities
 from fairlot.operators.quality import violation_counts
 from fairlot.operators.requests import checked_requests, rejections
@@ -82,11 +82,12 @@ def score_ads(
     ads = read_raw(spark, raw)
     valuer = Valuer.load(spark, rates, bundles, run_time)
     valued = valuer.value(valuer.curate(spread(ads.drop("descripcion"))))
-    valued, report = observed(valued, median=estimated_quantile("precio_predicho_usd", 0.5), **violation_counts(valued))
+    valued, violations = observed(valued, **violation_counts(valued))
     table = Table(spark, output)
     n_rows = table.replace(valued.select(*EVALUATED_COLUMNS))
-    report_violations(log, report.get, n_rows)
-    log.info("%d ads valued by %s; the median is about %s USD", n_rows, valuer.bundle.version, report.get["median"])
+    report_violations(log, violations.get, n_rows)
+    median = medians(table.read(), [], "precio_predicho_usd").first()["median"]
+    log.info("%d ads valued by %s; the median prediction is %s USD", n_rows, valuer.bundle.version, median)
     return table.read()
 
 

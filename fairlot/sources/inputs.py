@@ -12,6 +12,10 @@ from fairlot.sources.csv_files import read_csv, with_line_numbers
 from fairlot.sources.table import Table
 
 
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    return not path.endswith(".parquet") and ".csv" in (files.first_data_file(spark, path) or "").lower()
+
+
 def read_input(
     spark: SparkSession, path: str, schema: StructType | None = None, required: Iterable[str] = ()
 ) -> DataFrame:
@@ -24,7 +28,7 @@ def read_input(
     table = Table(spark, path)
     if table.begun:
         rows = table.read()
-    elif ".csv" in (files.first_data_file(spark, path) or "").lower():
+    elif _is_csv(spark, path):
         rows = read_csv(spark, path)
         if schema and "line_no" in schema.names and "line_no" not in rows.columns:
             rows = with_line_numbers(rows)

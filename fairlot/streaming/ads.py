@@ -10,6 +10,7 @@ from fairlot.plans.rates import RateSources
 from fairlot.schemas import LISTING_PAGES, RAW_LISTINGS
 from fairlot.sources.table import Table, save_table
 from fairlot.streaming.landing import Landing
+from fairlot.workspace import spread
 
 
 def stream_ingest(
@@ -21,7 +22,7 @@ def stream_ingest(
     """
 
     def ingest(pages: DataFrame) -> None:
-        store_new_ads(pages, open_raw_table(pages.sparkSession, raw_table, initial), site)
+        store_new_ads(spread(pages), open_raw_table(pages.sparkSession, raw_table, initial), site)
 
     landing.for_each_batch(spark, LISTING_PAGES, ingest)
     return open_raw_table(spark, raw_table, initial).read()
