@@ -1,7 +1,5 @@
 """Numbers. Missing is always null: NaN and infinities are turned to null wherever they could enter."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,16 +14,21 @@ _NOTATIONS = (
 )
 _ANY_NOTATION = rf"(?s)\A(?:{'|'.join(_NOTATIONS)})?.*"
 _WHOLE_COMMA_DECIMALS = "$1$3$5$7,$2$4$6$8"
-# Most texts are a bare integer, perhaps with a unit, and need none of the above.
-_BARE_INTEGER = r"\A(\d{1,15})(?: \p{L}|\z)"
+# Nearly all texts are a count with its unit or a sum of money without decimals, which are quicker to read.
+_COUNT = r"\A\d++(?: \p{L}|\z)"
+_MONEY = r"\A(?:&plus; )?\$?\d{1,3}(?:\.\d{3})++(?:\n[a-z]++)?\z"
 
 _PLAIN_DECIMAL = r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 
 
 def finite(value: Column | str) -> Column:
-    """``value``, or null if it is NaN or infinite. Spark orders NaN above infinity."""
+    """``value``, or null if it is NaN or infinite.
+
+    Infinity times 0 is NaN. Unlike a conditional, this form has Spark evaluate a costly ``value`` once, in a
+    generated method of its own. That keeps a wide projection small enough for the JVM to compile it.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(value) < math.inf, value)
+    return F.nanvl(value + value * 0.0, F.lit(None))
 
 
 def parse_number(text: Column | str) -> Column:
@@ -39,8 +42,12 @@ def parse_number(text: Column | str) -> Column:
     # A unit after the number must not count: the dot of "cubie." is no separator.
     figure = F.regexp_extract(bare, r"(?s)\d[\d.,]*|.*", 0)
     parts = F.regexp_replace(figure, _ANY_NOTATION, _WHOLE_COMMA_DECIMALS)
-    plain = F.coalesce(captured(text, _BARE_INTEGER), F.translate(parts, ",.", "."))
-    return F.nullif(plain.try_cast("double"), F.lit(math.inf))
+    plain = (
+        F.when(F.rlike(text, F.lit(_COUNT)), F.substring_index(text, " ", 1))
+        .when(F.rlike(text, F.lit(_MONEY)), F.regexp_replace(text, r"\D+", ""))
+        .otherwise(F.translate(parts, ",.", "."))
+    )
+    return finite(plain.try_cast("double"))
 
 
 def parse_decimal(text: Column | str) -> Column:
