@@ -65,6 +65,10 @@ class Lookup:
         entries, size = materialize_with(entries, n_bytes=F.sum(row_bytes))
         return cls(entries, (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES)
 
+    def hinted(self) -> DataFrame:
+        """The entries, marked for broadcast if they are small: enough for a join in which no key is frequent."""
+        return F.broadcast(self.entries) if self.small else self.entries
+
     def attach(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Left-join the entries to ``rows``; a null key matches a null key.
 

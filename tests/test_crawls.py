@@ -95,7 +95,7 @@ def test_ingest_resumes_without_losing_or_doubling_ads(spark, tmp_path, monkeypa
     land(tmp_path / "pages", [page(5, "9", "11"), page(6, "12", segment="b")], LISTING_PAGES)
     assert column(ingest.ingest_pages(spark, pages, table, segments=["a"]), "id") == ["11"]
     assert column(ingest.ingest_pages(spark, pages, table), "id") == ["12"]
-    monkeypatch.setattr(ingest, "parse_cards", stop)
+    monkeypatch.setattr(ingest, "split_cards", stop)
     assert column(ingest.ingest_pages(spark, pages, table), "id") == []
     lines = [(ad["line_no"], ad["id"], ad["precio"]) for ad in records(Table(spark, table).read(), "line_no")]
     added = [("007", "1"), ("8", "1"), ("9", "2"), ("10", "4"), ("11", "5"), ("12", "6")]
