@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairlot.operators.keys import Lookup, look_up
+from fairlot.operators.keys import look_up
 from fairlot.workspace import materialize, materialize_with
 
 # Up to this limit Spark cuts each task's share of a ranked group before the shuffle.
@@ -65,14 +65,15 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -
     Without groups the result is also physically in that order.
     """
     blocks = _Blocks.sort(rows, by, order)
-    if by and not blocks.several:
-        return blocks.accumulate(by, {name: (F.sum, F.lit(1))}).select(*rows.columns, name)
+    if not blocks.several:
+        in_block = Window.partitionBy(*by, "_block").orderBy("_place")
+        position = F.row_number().over(in_block).cast("long") if by else F.col("_place") + 1
+        return blocks.rows.select(*rows.columns, position.alias(name))
     sizes = blocks.rows.groupBy(*by, "_block").agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
     last_position = F.sum("_size").over(Window.partitionBy(*by).orderBy("_block"))
     shifts = sizes.select(*by, "_block", (last_position - F.col("_last")).alias("_shift"))
-    # Without groups there is one shift per partition.
-    lookup = Lookup.measured(shifts) if by else Lookup(shifts, small=True)
-    return lookup.attach(blocks.rows, [*by, "_block"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
+    # Without groups there is one shift per partition, so they are broadcast and the rows stay where they are.
+    return look_up(blocks.rows, shifts, [*by, "_block"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
 def with_running_sums(rows: DataFrame, by: Sequence[str], order: Order, sums: Mapping[str, str]) -> DataFrame:

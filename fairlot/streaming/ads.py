@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairlot.operators.cards import SITE
 from fairlot.operators.curation import curate
 from fairlot.operators.quality import daily_quality
-from fairlot.plans.ingest import open_raw_table, store_new_ads
+from fairlot.plans.ingest import open_raw_table, store_new_ads, warn_of_drift
 from fairlot.plans.rates import RateSources
 from fairlot.schemas import LISTING_PAGES, RAW_LISTINGS
 from fairlot.sources.table import Table, save_table
@@ -22,7 +22,8 @@ def stream_ingest(
     """
 
     def ingest(pages: DataFrame) -> None:
-        store_new_ads(spread(pages), open_raw_table(pages.sparkSession, raw_table, initial), site)
+        table = open_raw_table(pages.sparkSession, raw_table, initial)
+        warn_of_drift(store_new_ads(spread(pages), table, site).yields)
 
     landing.for_each_batch(spark, LISTING_PAGES, ingest)
     return open_raw_table(spark, raw_table, initial).read()
