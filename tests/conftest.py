@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from fairlot.session import build_session
+from tests.samples import build_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +44,13 @@ def tiny_data() -> str:
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def built_data(tmp_path_factory) -> str:
+    return build_data_folder(tmp_path_factory.mktemp("data"))
+
+
+@pytest.fixture(params=["small_data", "built_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)

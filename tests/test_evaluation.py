@@ -19,8 +19,11 @@ def pairs(spark, *prices):
     return evaluation.scored_pairs(local_frame(spark, rows, SCORED_LISTINGS))
 
 
-def assert_estimates(estimate: float, p: float, values) -> None:
+def assert_estimates(estimate: float | None, p: float, values) -> None:
     values = np.asarray(values)
+    if not values.size:
+        assert estimate is None
+        return
     assert values.min() <= estimate <= values.max()
     assert (values < estimate).sum() <= (p + 0.001) * len(values) + 1
     assert (values > estimate).sum() <= (1.001 - p) * len(values) + 1
@@ -60,26 +63,26 @@ def test_correlations_are_pairwise_complete(spark, small_data):
     assert found == [1, *[None] * 8]
 
 
-def test_estimated_medians_are_within_their_rank_error(spark, small_data):
-    ads = pd.DataFrame(stored(small_data, "listing_archive")).query("1000 <= precio_usd < inf")
-    for row in records(QUERIES["approx_imputation_medians"](spark, small_data)):
-        values = ads[row["column_name"]][np.isfinite]
+def test_estimated_medians_are_within_their_rank_error(spark, any_data):
+    ads = pd.DataFrame(stored(any_data, "listing_archive")).query("1000 <= precio_usd < inf")
+    for row in records(QUERIES["approx_imputation_medians"](spark, any_data)):
+        values = ads[row["column_name"]].astype(float)[np.isfinite]
         assert (row["n"], row["n_missing"]) == (len(values), len(ads) - len(values))
         assert_estimates(row["median_estimate"], 0.5, values)
-    for row in records(QUERIES["approx_category_price_order"](spark, small_data)):
+    for row in records(QUERIES["approx_category_price_order"](spark, any_data)):
         assert_estimates(row["median_estimate"], 0.5, ads.precio_usd[ads[row["column_name"]] == row["category"]])
 
 
-def test_estimated_errors_are_within_their_rank_error(spark, small_data):
-    ads = pd.DataFrame(sql_result(small_data, "residual_table")).merge(
-        pd.DataFrame(stored(small_data, "scored_listings"))
+def test_estimated_errors_are_within_their_rank_error(spark, any_data):
+    ads = pd.DataFrame(sql_result(any_data, "residual_table")).merge(
+        pd.DataFrame(stored(any_data, "scored_listings"))
     )
-    for row in records(QUERIES["approx_error_percentiles"](spark, small_data)):
+    for row in records(QUERIES["approx_error_percentiles"](spark, any_data)):
         own = ads if row["dimension"] == "all" else ads[ads.barrio == row["category"]]
         assert row["n"] == len(own)
         assert_estimates(row["error_pct"], row["pct"] / 100, abs(100 * own.error_relativo))
 
-    bands, counted = records(QUERIES["approx_price_band_bias"](spark, small_data), "band"), 0
+    bands, counted = records(QUERIES["approx_price_band_bias"](spark, any_data), "band"), 0
     for band in bands:
         counted += band["n"]
         assert_estimates(band["upper_usd"], band["band"] / 5, ads.precio_usd)
@@ -87,18 +90,18 @@ def test_estimated_errors_are_within_their_rank_error(spark, small_data):
     assert (len(bands), counted) == (5, len(ads))
 
 
-def test_estimated_distinct_ads_are_close(spark, small_data):
-    ads = pd.DataFrame(stored(small_data, "raw_listings")).query("id.notna() and id != ''")
+def test_estimated_distinct_ads_are_close(spark, any_data):
+    ads = pd.DataFrame(stored(any_data, "raw_listings")).query("id.notna() and id != ''")
     exact = ads.groupby("barrio").id.nunique().to_dict() | {"all": ads.id.nunique()}
     estimated = {
-        row["category"]: row["distinct_ads"] for row in records(QUERIES["approx_distinct_ads"](spark, small_data))
+        row["category"]: row["distinct_ads"] for row in records(QUERIES["approx_distinct_ads"](spark, any_data))
     }
     assert estimated == pytest.approx(exact, rel=0.03)
 
 
-def test_the_scatter_sample_knows_the_axis_of_all_pairs(spark, small_data):
-    everything = {row["line_no"]: row for row in sql_result(small_data, "residual_table")}
-    points = records(QUERIES["real_vs_predicted_sample"](spark, small_data), "line_no")
+def test_the_scatter_sample_knows_the_axis_of_all_pairs(spark, any_data):
+    everything = {row["line_no"]: row for row in sql_result(any_data, "residual_table")}
+    points = records(QUERIES["real_vs_predicted_sample"](spark, any_data), "line_no")
     assert [point["point_no"] for point in points] == list(range(1, 2001))
     assert all(point["precio_pred_usd"] == everything[point["line_no"]]["precio_pred_usd"] for point in points)
     greatest = max(max(row["precio_real_usd"], row["precio_pred_usd"]) for row in everything.values())
