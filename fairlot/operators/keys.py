@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 # With this many keys set apart, no remaining key holds more than a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
+_VARIABLE_SIZE = ("string", "binary", "array", "map", "struct")
 _TASKS_PER_CORE = 4
 
 
@@ -59,8 +60,8 @@ class Lookup:
 
     @classmethod
     def measured(cls, entries: DataFrame) -> Self:
-        """Compute ``entries``, whose columns are scalars, and measure their size."""
-        texts = [name for name, kind in entries.dtypes if kind == "string"]
+        """Compute ``entries`` and measure their size; nested values count with the length of their text form."""
+        texts = [F.col(name).cast("string") for name, kind in entries.dtypes if kind.startswith(_VARIABLE_SIZE)]
         row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(entries.columns)
         entries, size = materialize_with(entries, n_bytes=F.sum(row_bytes))
         return cls(entries, (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES)

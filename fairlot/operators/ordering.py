@@ -19,6 +19,7 @@ from fairlot.workspace import materialize, materialize_with
 MAX_PUSHED_LIMIT = 1000
 
 Order = Sequence[Column | str]
+Running = Mapping[str, tuple[Callable, Column | str]]
 
 # How the result of an aggregate over earlier blocks combines with its result within a block.
 _COMBINE = {
@@ -43,7 +44,7 @@ class _Blocks:
         placed, found = materialize_with(placed, last_block=F.max("_block"))
         return cls(placed, several=bool(found["last_block"]))
 
-    def accumulate(self, by: Sequence[str], running: Mapping[str, tuple[Callable, Column | str]]) -> DataFrame:
+    def accumulate(self, by: Sequence[str], running: Running) -> DataFrame:
         """Add aggregates, each a function and its argument, over the group's rows up to and including each row."""
         part = F.struct(*by, "_block")
         rows = self.rows.withColumn("_part", part)
@@ -76,10 +77,14 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -
     return look_up(blocks.rows, shifts, [*by, "_block"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
+def with_running(rows: DataFrame, by: Sequence[str], order: Order, running: Running) -> DataFrame:
+    """Add aggregates over the group up to and including the row: each a sum, max or min and its argument."""
+    return _Blocks.sort(rows, by, order).accumulate(by, running).drop("_block", "_place")
+
+
 def with_running_sums(rows: DataFrame, by: Sequence[str], order: Order, sums: Mapping[str, str]) -> DataFrame:
     """Add for each ``name: column`` of ``sums`` the column's sum over the group up to and including the row."""
-    running = {name: (F.sum, column) for name, column in sums.items()}
-    return _Blocks.sort(rows, by, order).accumulate(by, running).drop("_block", "_place")
+    return with_running(rows, by, order, {name: (F.sum, column) for name, column in sums.items()})
 
 
 def with_shared_rank(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:

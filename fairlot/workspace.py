@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -54,6 +57,33 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """``stage``, laid out so that joins and groupings on ``key`` read the rows in place instead of shuffling them."""
+    spark, name = rows.sparkSession, f"staged_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "staged"), compression="zstd")
+    staged = spark.table(name)
+    # The DataFrame keeps the layout, and the files of an external table outlive its name.
+    spark.sql(f"DROP TABLE {name}")
+    return staged
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each enclosed action when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether an input is so small, or so coarsely stored, that reading it keeps at most half the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
