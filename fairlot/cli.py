@@ -3,10 +3,11 @@
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from fairlot.plans import (
@@ -43,6 +44,7 @@ COMMANDS = {
     "split": curate.prepare_splits,
     "train": train.train_boosted,
     "train-linear": train.train_linear,
+    "compare-targets": train.compare_targets,
     "tune": tune.tune_boosted,
     "evaluate": assess.evaluate_boosted,
     "explain-training": assess.explain_boosted,
@@ -51,6 +53,7 @@ COMMANDS = {
     "register": tracking.register_models,
     "log-batches": tracking.log_batch_evaluations,
     "publish": release.publish_bundles,
+    "tune-and-release": release.tune_and_release,
     "retrain": release.retrain_and_value,
     "score": score.score_ads,
     "rank": score.rank_offers,
@@ -96,6 +99,8 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
             reading = {"action": argparse.BooleanOptionalAction}
         elif typing.get_origin(kind) is Sequence:
             reading = {"nargs": "+"}
+        elif typing.get_origin(kind) is Mapping:
+            reading = {"type": json.loads, "metavar": "JSON"}
         else:
             reading = {"type": datetime.fromisoformat if kind is datetime else kind}
         if parameter.default is parameter.empty:

@@ -18,8 +18,11 @@ from fairlot.models.scoring import log_price
 from fairlot.operators.features import Preprocessing
 from fairlot.operators.frames import local_frame
 from fairlot.schemas import FEATURES, MODEL_BUNDLES, MODEL_CODES
+from fairlot.sources import files
+from fairlot.sources.table import Table, save_table
 
 BOOSTED = "boosted"
+_CODES_TABLE = "codes_table"
 
 # What a bundle cannot predict without; all else is optional metadata.
 REQUIRED_PARTS = ("features", "barrio_orden", "tipo_propiedad_orden", "imputador", "base_score", "nodes")
@@ -43,6 +46,10 @@ class Bundle:
         """The kind of model and its export date, such as ``boosted-2026-08-27``."""
         return "-".join(filter(None, (self.kind, (self.exported_at or "")[:10])))
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.preprocessing.codes.entries.sparkSession
+
     def with_features(self, ads: DataFrame) -> DataFrame:
         """Add ``feature_values``, the ad's features in this model's order. Other columns stay as they are."""
         features = self.preprocessing.feature_columns(ads)
@@ -54,26 +61,35 @@ class Bundle:
         predicted = self.with_features(ads).withColumn("pred_log", log_price(self.forest, "feature_values"))
         return predicted.withColumn("precio_predicho_usd", F.exp("pred_log"))
 
-    def as_row(self, spark: SparkSession) -> DataFrame:
-        """The bundle as it is stored."""
+    def as_row(self, codes_table: str) -> DataFrame:
+        """The bundle as it is stored.
+
+        Categories that are too many for one row are saved to ``codes_table``, which the row's details then name.
+        """
+        spark, details = self._spark, dict(self.details or {})
+        if self.preprocessing.codes.small:
+            orders = self.preprocessing.orders()
+        else:
+            save_table(self.preprocessing.as_table(), codes_table)
+            orders, details[_CODES_TABLE] = dict.fromkeys(MODEL_CODES, ()), files.absolute(spark, codes_table)
         stored = {
             "bundle_no": self.number,
             "tipo_modelo": self.kind,
             "fecha_exportacion": self.exported_at,
             "metricas_test": self.test_metrics,
             "features": list(self.features),
-            **{f"{name}_orden": order for name, order in self.preprocessing.orders().items()},
+            **{f"{name}_orden": order for name, order in orders.items()},
             "imputador": dict(self.preprocessing.fill_values),
             "base_score": self.forest.base_score,
             "nodes": self.forest.nodes.to_pylist(),
-            "details": json.dumps(self.details) if self.details else None,
+            "details": json.dumps(details) if details else None,
         }
         return local_frame(spark, [stored], MODEL_BUNDLES)
 
-    def feature_importances(self, spark: SparkSession) -> DataFrame:
+    def feature_importances(self) -> DataFrame:
         """The rows of ``split_gain_importance`` for this bundle."""
         trees = {"bundle_no": 0, "features": list(self.features), "nodes": self.forest.nodes.to_pylist()}
-        return split_gain_importance(local_frame(spark, [trees], MODEL_BUNDLES)).drop("bundle_no")
+        return split_gain_importance(local_frame(self._spark, [trees], MODEL_BUNDLES)).drop("bundle_no")
 
     @classmethod
     def champion(cls, bundles: DataFrame) -> Self:
@@ -86,16 +102,21 @@ class Bundle:
             raise ValueError(f"bundle {stored['bundle_no']} is incomplete: it has no {', '.join(absent)}")
         if unknown := set(stored["features"]) - set(FEATURES):
             raise ValueError(f"bundle {stored['bundle_no']} needs unknown features: {', '.join(sorted(unknown))}")
-        orders = {name: stored[f"{name}_orden"] for name in MODEL_CODES}
+        spark, details = bundles.sparkSession, json.loads(stored.get("details") or "{}")
+        if _CODES_TABLE in details:
+            preprocessing = Preprocessing.from_table(Table(spark, details[_CODES_TABLE]).read())
+        else:
+            orders = {name: stored[f"{name}_orden"] for name in MODEL_CODES}
+            preprocessing = Preprocessing.from_orders(spark, orders, stored["imputador"])
         return cls(
             forest=Forest(stored["base_score"], pa.Table.from_struct_array(row["nodes"][0].values)),
-            preprocessing=Preprocessing.from_orders(bundles.sparkSession, orders, stored["imputador"]),
+            preprocessing=preprocessing,
             features=stored["features"],
             number=stored["bundle_no"],
             kind=stored["tipo_modelo"],
             exported_at=stored["fecha_exportacion"],
             test_metrics=stored["metricas_test"],
-            details=json.loads(stored["details"]) if stored.get("details") else None,
+            details=details or None,
         )
 
     @classmethod

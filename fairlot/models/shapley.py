@@ -2,9 +2,10 @@
 
 The game is a sum over leaves, and a leaf's part depends only on the side of a few thresholds on which a row
 lies. So the values are tabulated for every such pattern, for several leaves at once, and rows look them up.
+A path with too many patterns for a table is worked out for the rows themselves.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from fairlot.models.forest import Condition, Forest
 
 # Neighbouring leaves share a table while they have at most this many thresholds between them.
 _SHARED_THRESHOLDS = 8
-_MAX_THRESHOLDS = 20
+MAX_TABULATED_THRESHOLDS = 12
 # Tables up to this size are built once and travel with the tasks; beyond it each batch builds them in turn.
 MAX_KEPT_BYTES = 64 << 20
 
@@ -31,6 +32,7 @@ class Explainer:
 
     def __init__(self, forest: Forest):
         self._forest = forest
+        self._long_paths = [leaf for leaf in forest.paths() if len(_thresholds(leaf[1])) > MAX_TABULATED_THRESHOLDS]
         self._kept: list[_Table] | None = []
         n_bytes = 0
         for table in _tables(forest):
@@ -57,16 +59,24 @@ class Explainer:
             pattern = pattern.astype(np.intp)
             for feature, values in table.contributions.items():
                 result[feature] += values.take(pattern)
+        quadratures = lru_cache(np.polynomial.legendre.leggauss)
+        for value, path in self._long_paths:
+            sides = {threshold: below(*threshold) for threshold in _thresholds(path)}
+            result[list(path)] += _leaf_contributions(value, path, sides, quadratures)
         return result.T
 
 
+def _thresholds(path: dict[int, Condition]) -> set[tuple[int, float]]:
+    return {(feature, end) for feature, (*ends, _) in path.items() for end in ends if abs(end) < np.inf}
+
+
 def _tables(forest: Forest) -> Iterator[_Table]:
     quadratures = lru_cache(np.polynomial.legendre.leggauss)
     leaves, thresholds = [], set()
     for value, path in forest.paths():
-        own = {(feature, end) for feature, (*ends, _) in path.items() for end in ends if abs(end) < np.inf}
-        if len(own) > _MAX_THRESHOLDS:
-            raise ValueError(f"trees deeper than {_MAX_THRESHOLDS} cannot be explained")
+        own = _thresholds(path)
+        if len(own) > MAX_TABULATED_THRESHOLDS:
+            continue
         if len(thresholds | own) > max(_SHARED_THRESHOLDS, len(own)):
             yield _tabulate(leaves, sorted(thresholds), quadratures)
             leaves, thresholds = [], set()
@@ -77,21 +87,24 @@ def _tables(forest: Forest) -> Iterator[_Table]:
 
 
 def _tabulate(leaves: list[tuple[float, dict[int, Condition]]], thresholds: list, quadratures: Callable) -> _Table:
-    """A leaf is worth its value times one factor per feature: "complies or not" if known, else the cover's share.
-
-    The Shapley value of such a product is the integral of its gradient along the line from all unknown to all
-    known (Owen, 1972). That is a polynomial, which Gauss-Legendre quadrature integrates exactly.
-    """
     patterns = np.arange(1 << len(thresholds))
     below = {threshold: patterns >> bit & 1 for bit, threshold in enumerate(reversed(thresholds))}
     contributions = {feature: np.zeros(len(patterns)) for feature, _ in thresholds}
     for value, path in leaves:
-        complies = [below.get((own, step.high), 1) > below.get((own, step.low), 0) for own, step in path.items()]
-        shares = np.array([[condition.share] for condition in path.values()])
-        change = complies - shares
-        points, weights = quadratures((len(path) + 1) // 2)
-        factors = shares + change * ((points + 1) / 2)[:, None, None]
-        gradient = np.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, 1)
-        for feature, values in zip(path, value * change * gradient, strict=True):
+        for feature, values in zip(path, _leaf_contributions(value, path, below, quadratures), strict=True):
             contributions[feature] += values
     return _Table(thresholds, contributions)
+
+
+def _leaf_contributions(value: float, path: dict[int, Condition], below: Mapping, quadratures: Callable) -> np.ndarray:
+    """A leaf is worth its value times one factor per feature: "complies or not" if known, else the cover's share.
+
+    The Shapley value of such a product is the integral of its gradient along the line from all unknown to all
+    known (Owen, 1972). That is a polynomial, which Gauss-Legendre quadrature integrates exactly.
+    """
+    complies = [below.get((own, step.high), 1) > below.get((own, step.low), 0) for own, step in path.items()]
+    shares = np.array([[condition.share] for condition in path.values()])
+    change = complies - shares
+    points, weights = quadratures((len(path) + 1) // 2)
+    factors = shares + change * ((points + 1) / 2)[:, None, None]
+    return value * change * np.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, 1)

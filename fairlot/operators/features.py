@@ -92,9 +92,7 @@ class Preprocessing:
         return cls(Lookup(local_frame(spark, codes, _CODES), n_bytes <= MAX_BROADCAST_BYTES), fill_values)
 
     def orders(self) -> dict[str, list[str]]:
-        """Each column's categories, cheapest first, as an exported model lists them."""
-        if not self.codes.small:
-            raise ValueError("there are too many distinct areas or property types to export with a model")
+        """Each column's categories, cheapest first, as an exported model lists them if its codes are small."""
         codes = sorted(self.codes.entries.collect(), key=lambda entry: entry.code)
         return {name: [entry.category for entry in codes if entry.column_name == name] for name in MODEL_CODES}
 

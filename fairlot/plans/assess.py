@@ -48,6 +48,6 @@ def explain_boosted(
     """Train the boosted model, save the contributions of every validation ad and return the features' ranking."""
     trained = train(load_dataset(spark, curated, seed), settings)
     explained = save_contributions(trained.data.split.part("val"), trained.bundle, output)
-    gains = trained.bundle.feature_importances(spark).selectExpr("feature", "importance AS split_importance")
+    gains = trained.bundle.feature_importances().selectExpr("feature", "importance AS split_importance")
     ranked = global_importance(explained, trained.bundle.features).join(gains, "feature")
     return ranked.select("feature", "n", "mean_abs_contribution", "rank_no", "split_importance", "base_log", "max_gap")

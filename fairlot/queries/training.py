@@ -11,6 +11,7 @@ from fairlot.schemas import DOUBLE, TEXT, record
 from fairlot.workspace import new_folder
 
 LASSO_ALPHAS = (1.0, 0.1, 0.01, 0.001)
+RELEASE_SPACE = {"rounds": (50, 100), "depth": (3, 4)}
 
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,11 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "tracking"))
 
 
+def compare_price_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived ad's price by trees trained on the log price and on the plain price, and which target wins."""
+    return train.compare_targets(spark, path(data_dir, "listing_archive"))
+
+
 def train_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of lasso and ridge trained on the archive."""
     return train.train_linear(spark, path(data_dir, "listing_archive"), new_folder(spark, "tracking"))
@@ -42,7 +48,7 @@ def train_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of each cell of the grid, and the best one against the default model."""
     trials = tune.tune_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "tracking"), "grid")
-    return trials.drop("trial_no", *(name for name in tuning.RANDOM_SPACE if name not in tuning.GRID))
+    return trials.drop("trial_no", "l1", "l2", *(name for name in tuning.RANDOM_SPACE if name not in tuning.GRID))
 
 
 def tune_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +73,23 @@ def publish_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.publish_bundles(spark, path(data_dir, "model_bundles"), new_folder(spark, "release"))
 
 
+def tune_and_release_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of a small grid and of the default model, and of the published copy of the better one."""
+    work = new_folder(spark, "release")
+    contenders = release.tune_and_release(
+        spark,
+        path(data_dir, "listing_archive"),
+        RELEASE_SPACE,
+        bundles=f"{work}/bundles",
+        release=f"{work}/live",
+        tracking=f"{work}/tracking",
+        folds=2,
+        exported_at=RUN_TIME,
+        initial=path(data_dir, "model_bundles"),
+    )
+    return contenders.drop(*(name for name in tune.SETTING_COLUMNS if name not in RELEASE_SPACE))
+
+
 def retrain_to_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new ads on the landed pages, valued and classified by a model trained on the raw ads."""
     raw, pages = path(data_dir, "raw_listings"), path(data_dir, "listing_pages")
