@@ -14,6 +14,7 @@ from fairlot.plans import (
     assess,
     curate,
     ingest,
+    offer_report,
     opportunities,
     progress,
     rates,
@@ -36,9 +37,12 @@ COMMANDS = {
     "plan-restart": progress.plan_restart,
     "ingest": ingest.ingest_pages,
     "rescan": ingest.rescan_pages,
+    "audit-pages": ingest.audit_pages,
     "import-rates": rates.import_rate_series,
     "check-rates": rates.check_rate_coverage,
     "curate": curate.curate_ads,
+    "curate-csv": curate.curate_csv,
+    "reprice": curate.reprice,
     "features": curate.build_matrix,
     "refresh": curate.refresh,
     "split": curate.prepare_splits,
@@ -57,6 +61,7 @@ COMMANDS = {
     "retrain": release.retrain_and_value,
     "score": score.score_ads,
     "rank": score.rank_offers,
+    "report-offers": offer_report.report_offers,
     "explain": score.explain_ads,
     "value-requests": score.value_requests,
     "reject-requests": score.reject_requests,

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlot.functions.text import non_empty
-from fairlot.operators.cards import SITE, new_cards
+from fairlot.operators.cards import SITE, TELLING_FEATURES, new_cards
 from fairlot.operators.frames import local_frame, side_by_side
-from fairlot.operators.ordering import streaks, top_per_group, with_running_sums
+from fairlot.operators.ordering import Blocks, streaks, top_per_group
 from fairlot.schemas import CRAWL_SEGMENTS
 from fairlot.workspace import materialize
 
@@ -23,12 +23,8 @@ PAGE_CAP = 100
 READ, BLOCKED, NOT_FOUND = 200, 202, 404
 COMPLETE_ENDINGS = ("not_found", "page_cap", "empty_pages")
 
-# This many pages in a row whose new ads lack both of these features suggest that the layout has changed.
+# This many pages in a row whose new ads lack the telling features suggest that the layout has changed.
 DRIFT_STREAK = 3
-DRIFT_FEATURES = ("superficie_cubierta", "dormitorios")
-
-# The list of segments is configuration and travels whole with every task.
-MAX_PLANNED_SEGMENTS = 100_000
 
 
 def distinct_fetches(log: DataFrame, *columns: str) -> DataFrame:
@@ -89,12 +85,16 @@ def plan_segments(spark: SparkSession, areas: Sequence[str] = (), types: Sequenc
     return local_frame(spark, records, CRAWL_SEGMENTS)
 
 
+def chosen_segments(segments: DataFrame, areas: Sequence[str] = (), property_type: str | None = None) -> DataFrame:
+    """The names of the segments that search one of ``areas``, or any single area, for the type or for all types."""
+    in_area = F.col("barrio_slug").isin(*areas) if areas else F.col("barrio_slug") != ""
+    of_type = non_empty("tipo_slug").eqNullSafe(property_type or None)
+    return segments.where(in_area & of_type).select("segment").distinct()
+
+
 def planned_segments(crawls: DataFrame, segments: DataFrame) -> DataFrame:
-    """The planned ``segments`` for each distinct ``crawl_id`` of ``crawls``."""
-    if segments.limit(MAX_PLANNED_SEGMENTS + 1).count() > MAX_PLANNED_SEGMENTS:
-        raise ValueError(f"a crawl can plan at most {MAX_PLANNED_SEGMENTS} segments; split the plan")
-    plan = segments.agg(F.collect_list(F.struct(*CRAWL_SEGMENTS.names))).scalar()
-    return crawls.select("crawl_id").distinct().withColumn("plan", plan).select("crawl_id", F.inline("plan"))
+    """The planned ``segments`` for each distinct ``crawl_id`` of ``crawls``: every crawl plans every segment."""
+    return crawls.select("crawl_id").distinct().crossJoin(segments.select(CRAWL_SEGMENTS.names))
 
 
 def resume_plan(planned: DataFrame, progress: DataFrame, modes: Sequence[bool] = (False, True)) -> DataFrame:
@@ -144,9 +144,11 @@ def missing_pages(fetches: DataFrame, segments: DataFrame, site: str = SITE, pag
 def running_totals(log: DataFrame) -> DataFrame:
     """Each page read, with the cards seen and ads stored so far in its segment and in its whole crawl."""
     counts = (F.coalesce(name, F.lit(0)).alias(name) for name in ("n_cards", "n_new"))
-    reads = log.where(F.col("http_status") == READ).select("fetch_id", *SEGMENT_KEY, "page_no", *counts).distinct()
-    in_segment = with_running_sums(reads, SEGMENT_KEY, ["fetch_id"], {"cards_so_far": "n_cards", "new_so_far": "n_new"})
-    return with_running_sums(in_segment, ["crawl_id"], ["fetch_id"], {"crawl_new_so_far": "n_new"})
+    reads = log.where(F.col("http_status") == READ).select("fetch_id", *SEGMENT_KEY, "page_no", *counts)
+    in_segment = SEGMENT_KEY, {"cards_so_far": (F.sum, "n_cards"), "new_so_far": (F.sum, "n_new")}
+    in_crawl = ["crawl_id"], {"crawl_new_so_far": (F.sum, "n_new")}
+    totals = Blocks.sort(reads, ["crawl_id"], ["fetch_id"], distinct=True).accumulate(in_segment, in_crawl)
+    return totals.select(*reads.columns, "cards_so_far", "new_so_far", "crawl_new_so_far")
 
 
 def pages_with_cards(log: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def drift_alerts(pages: DataFrame) -> DataFrame:
 
 def page_yields(pages: DataFrame, cards: DataFrame, new: DataFrame) -> DataFrame:
     """Each page with its number of ``cards``, of ``new`` cards, and of new cards that have features."""
-    has_features = F.isnotnull(F.coalesce(*DRIFT_FEATURES))
+    has_features = F.isnotnull(F.coalesce(*TELLING_FEATURES))
     marks = cards.select("page_id", F.lit(False).alias("is_new"), F.lit(False).alias("has_features")).union(
         new.select("page_id", F.lit(True), has_features)
     )
@@ -183,7 +185,7 @@ def suspect_pages(yields: DataFrame) -> DataFrame:
 
 def layout_drift(pages: DataFrame, cards: DataFrame, stored: DataFrame) -> DataFrame:
     """Each page's yield of ads that are not ``stored``, its streak of suspect pages and whether that alerts."""
-    cards = materialize(cards.select("page_id", "card_no", "id", *DRIFT_FEATURES))
+    cards = materialize(cards.select("page_id", "card_no", "id", *TELLING_FEATURES))
     yields = materialize(page_yields(pages, cards, new_cards(cards, stored)))
     return yields.join(suspect_pages(yields).select("page_id", "streak"), "page_id", "left").withColumns(
         {

@@ -16,6 +16,7 @@ from fairlot.workspace import materialize
 
 REQUIRED_COLUMNS = ("precio", "moneda", "fecha_scrape")
 RATE = "tipo_cambio_ars_usd"
+USD_COLUMNS = (RATE, "precio_usd", "expensas_usd")
 FLAGGED = ("expensas", *AD_ATTRIBUTES)
 
 
@@ -29,19 +30,32 @@ def with_parsed_numbers(raw: DataFrame, columns: Sequence[str] = RAW_NUMBERS) ->
     return raw.withColumns({name: parse_number(name) for name in columns if name in raw.columns})
 
 
-def curate(raw: DataFrame, rates: DataFrame) -> DataFrame:
-    """Curate raw ads with the given ``daily_rates``. No row is dropped or shuffled; a stream works too.
+def with_usd_amounts(typed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add or replace the rate of each ad's day and its price and fees in USD.
 
     Prices in currencies other than USD and ARS get no ``precio_usd``. Fees are always in ARS.
     """
-    require_columns(raw, REQUIRED_COLUMNS)
-    typed = with_parsed_numbers(raw).withColumn("fecha_scrape", parse_instant("fecha_scrape"))
-    dated = typed.withColumn("scrape_date", utc_date("fecha_scrape"))
+    dated = typed.drop(RATE).withColumn("scrape_date", utc_date("fecha_scrape"))
     rated = with_rate(dated, rates.select("scrape_date", F.col("rate").alias(RATE)))
     price = F.when(currency() == "USD", F.col("precio")).when(currency() == "ARS", F.try_divide("precio", RATE))
-    fees = {"expensas_usd": F.try_divide("expensas", RATE)} if "expensas" in raw.columns else {}
+    fees = {"expensas_usd": F.try_divide("expensas", RATE)} if "expensas" in typed.columns else {}
+    return rated.drop("scrape_date").withColumns({"precio_usd": price, **fees})
+
+
+def curate(raw: DataFrame, rates: DataFrame) -> DataFrame:
+    """Curate raw ads with the given ``daily_rates``. No row is dropped or shuffled; a stream works too."""
+    require_columns(raw, REQUIRED_COLUMNS)
+    typed = with_parsed_numbers(raw).withColumn("fecha_scrape", parse_instant("fecha_scrape"))
     flags = {f"{name}_informado": F.expr(f"int({name} IS NOT NULL)") for name in FLAGGED if name in raw.columns}
-    return rated.drop("scrape_date").withColumns({"precio_usd": price, **fees, **flags})
+    return with_usd_amounts(typed, rates).withColumns(flags)
+
+
+def rate_changes(curated: DataFrame, rates: DataFrame) -> DataFrame:
+    """The curated ads to which ``rates`` give another rate, with their amounts in USD before and after."""
+    before = curated.withColumns({f"old_{name}": F.col(name) for name in USD_COLUMNS})
+    changed = with_usd_amounts(before, rates).where(f"{RATE} IS DISTINCT FROM old_{RATE}")
+    amounts = (f"{age}{name}" for name in USD_COLUMNS for age in ("old_", ""))
+    return changed.select("line_no", "id", utc_date("fecha_scrape").alias("scrape_date"), *amounts)
 
 
 def rates_of_scrape_dates(raw: DataFrame, rates: DataFrame) -> DataFrame:

@@ -4,17 +4,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairlot.workspace import materialize, materialize_with
 
 MAX_BROADCAST_BYTES = 64 << 20
-# With this many keys set apart, no remaining key holds more than a ten-thousandth of the rows.
+# Keys with more than one in this many rows are set apart; there cannot be more of them than that.
 HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
 _VARIABLE_SIZE = ("string", "binary", "array", "map", "struct")
-_TASKS_PER_CORE = 4
 
 
 def _one_per_key(
@@ -37,15 +36,6 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by, None)
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` rows in ``order``.
-
-    Every task hands its own first rows to a final one, so the number of tasks is tied to the cluster's size.
-    """
-    n_tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(n_tasks).orderBy(*order).limit(limit)
-
-
 def identified(ads: DataFrame) -> DataFrame:
     """The ads whose id is neither null nor empty."""
     return ads.where("id != ''")
@@ -80,8 +70,8 @@ class Lookup:
         entries = self.entries.withColumn("_key", F.struct(*key)).drop(*key)
         if self.small:
             return rows.join(F.broadcast(entries), "_key", "left").drop("_key")
-        frequent = first_rows(rows.groupBy("_key").count(), [F.desc("count")], HOT_KEYS)
-        hot = F.broadcast(materialize(frequent.select("_key")))
+        counts, found = materialize_with(rows.groupBy("_key").count().where("count > 1"), n=F.sum("count"))
+        hot = F.broadcast(materialize(counts.where(F.col("count") > (found["n"] or 0) / HOT_KEYS).select("_key")))
         hot_entries = F.broadcast(entries.join(hot, "_key", "left_semi"))
         hot_rows = rows.join(hot, "_key", "left_semi").join(hot_entries, "_key", "left")
         other_rows = rows.join(hot, "_key", "left_anti").join(entries, "_key", "left")
@@ -93,6 +83,17 @@ def look_up(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFram
     return Lookup.measured(entries).attach(rows, key)
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows``, which hold each ``key`` once, whose key is not among the ``stored``.
+
+    A batch that measures small is broadcast to the scan of the stored keys, which are then not shuffled.
+    """
+    batch, known = Lookup.measured(rows), stored.select(key)
+    if batch.small:
+        known = F.broadcast(known.join(batch.hinted(), key, "left_semi").distinct())
+    return batch.entries.join(known if batch.small else known.distinct(), key, "left_anti")
+
+
 def rows_at(rows: DataFrame, chosen: DataFrame, position: str = "line_no") -> DataFrame | None:
     """The ``rows`` whose ``position``, a unique integer, is among the ``chosen``; None if none is chosen.
 

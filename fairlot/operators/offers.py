@@ -58,14 +58,17 @@ def classify_by_zone(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return offers.withColumn("clasificacion", label.otherwise(UNCLASSIFIED))
 
 
-def _best_first() -> list[Column | str]:
-    return [F.desc_nulls_last("ratio_precio"), "line_no"]
+def _best_first(tie_breaker: str = "line_no") -> list[Column | str]:
+    return [F.desc_nulls_last("ratio_precio"), tie_breaker]
 
 
-def ranking(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def ranking(
+    scored: DataFrame, by: Sequence[str] = (), tie_breaker: str = "line_no", carried: Sequence[str] = ()
+) -> DataFrame:
     """Every offer with its class by the neutral zone and its ``rank_no`` in its group, the best first."""
-    offers = classify_by_zone(scored, by).select("line_no", *RANKING_COLUMNS)
-    return with_position(offers, by, _best_first(), "rank_no").select("line_no", "rank_no", *RANKING_COLUMNS)
+    offers = classify_by_zone(scored, by).select("line_no", *RANKING_COLUMNS, *carried)
+    ranked = with_position(offers, by, _best_first(tie_breaker), "rank_no")
+    return ranked.select("line_no", "rank_no", *RANKING_COLUMNS, *carried)
 
 
 def top_offers(scored: DataFrame, by: Sequence[str], limit: int = 10) -> DataFrame:

@@ -1,12 +1,15 @@
 """The opportunity store's rows: what goes in, what is still missing, and how readers page through it."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairlot.functions.times import in_utc
-from fairlot.operators.keys import first_per_key, first_rows, identified
+from fairlot.operators.keys import first_per_key, identified
 from fairlot.operators.offers import DEFAULT_THRESHOLD_PCT, classify_by_difference
 from fairlot.operators.ordering import with_position
 from fairlot.schemas import OPPORTUNITIES
@@ -41,28 +44,59 @@ def _listing_order() -> list[Column | str]:
     return [F.nanvl("diferencia_porcentual", F.lit(None)).desc_nulls_last(), "id"]
 
 
-def list_page(
-    store: DataFrame,
-    clasificacion: str | None = None,
-    barrio: str | None = None,
-    limit: int = DEFAULT_PAGE_SIZE,
-    offset: int = 0,
-) -> DataFrame:
-    """A page of the store, most undervalued first, optionally of one class or area, with each ``rank_no``."""
-    if not 1 <= limit <= MAX_PAGE_SIZE:
-        raise ValueError(f"limit must be between 1 and {MAX_PAGE_SIZE}, not {limit}")
-    if offset < 0:
-        raise ValueError(f"offset must not be negative, but is {offset}")
-    for name, wanted in {"clasificacion": clasificacion, "barrio": barrio}.items():
-        if wanted is not None:
-            store = store.where(F.col(name) == wanted)
-    depth, order = offset + limit, _listing_order()
-    if depth <= MAX_SHALLOW_DEPTH:
-        ranked = first_rows(store, order, depth).withColumn("rank_no", F.row_number().over(Window.orderBy(order)))
-    else:
-        ranked = with_position(store, [], order, "rank_no")
-    page = ranked.where(F.col("rank_no").between(offset + 1, depth))
-    return page.select(F.col("rank_no").cast("long"), *store.columns)
+@dataclass(frozen=True)
+class PageRequest:
+    """Which page of the listing is wanted, optionally of one class or area."""
+
+    clasificacion: str | None = None
+    barrio: str | None = None
+    limit: int = DEFAULT_PAGE_SIZE
+    offset: int = 0
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.limit <= MAX_PAGE_SIZE:
+            raise ValueError(f"limit must be between 1 and {MAX_PAGE_SIZE}, not {self.limit}")
+        if self.offset < 0:
+            raise ValueError(f"offset must not be negative, but is {self.offset}")
+
+    @property
+    def filters(self) -> tuple[tuple[str, str], ...]:
+        """The columns that must have a given value, with those values."""
+        wanted = {"clasificacion": self.clasificacion, "barrio": self.barrio}
+        return tuple((name, value) for name, value in wanted.items() if value is not None)
+
+    @property
+    def depth(self) -> int:
+        """The rank of the page's last row."""
+        return self.offset + self.limit
+
+
+def _ranked(store: DataFrame, depth: int) -> DataFrame:
+    order = _listing_order()
+    if depth > MAX_SHALLOW_DEPTH:
+        return with_position(store, [], order, "rank_no")
+    return store.orderBy(order).limit(depth).withColumn("rank_no", F.row_number().over(Window.orderBy(order)))
+
+
+def list_pages(store: DataFrame, requests: Mapping[str, PageRequest]) -> DataFrame:
+    """The page of each named ``request``, most undervalued first, with each ``rank_no``.
+
+    Requests with the same filters share one scan.
+    """
+    listings = []
+    for filters in dict.fromkeys(request.filters for request in requests.values()):
+        own = {name: request for name, request in requests.items() if request.filters == filters}
+        matching = reduce(DataFrame.where, (F.col(name) == value for name, value in filters), store)
+        ranked = _ranked(matching, max(request.depth for request in own.values()))
+        rank = F.col("rank_no").cast("long")
+        wanted_by = F.array(*(F.when(rank.between(page.offset + 1, page.depth), name) for name, page in own.items()))
+        listings.append(ranked.select(F.explode(F.array_compact(wanted_by)).alias("request"), rank, *store.columns))
+    return reduce(DataFrame.union, listings)
+
+
+def list_page(store: DataFrame, **wanted) -> DataFrame:
+    """One page of the store, given by the fields of ``PageRequest``."""
+    return list_pages(store, {"page": PageRequest(**wanted)}).drop("request")
 
 
 def numbered_pages(store: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:

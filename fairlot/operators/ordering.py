@@ -30,34 +30,38 @@ _COMBINE = {
 
 
 @dataclass(frozen=True)
-class _Blocks:
+class Blocks:
     """Sorted rows with their ``_block`` and their ``_place``: rising overall, consecutive within a block."""
 
     rows: DataFrame
-    several: bool
+    n_blocks: int
 
     @classmethod
-    def sort(cls, rows: DataFrame, by: Sequence[str], order: Order) -> Self:
-        """Range bounds are sampled anew for each execution, so the checkpoint is what makes all readers agree."""
-        in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    def sort(cls, rows: DataFrame, by: Sequence[str], order: Order, distinct: bool = False) -> Self:
+        """Range bounds are sampled anew for each execution, so the checkpoint is what makes all readers agree.
+
+        Equal rows meet in one range, so making them ``distinct`` takes no further shuffle.
+        """
+        in_ranges = rows.repartitionByRange(*by, *order)
+        in_order = (in_ranges.distinct() if distinct else in_ranges).sortWithinPartitions(*by, *order)
         placed = in_order.withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         placed, found = materialize_with(placed, last_block=F.max("_block"))
-        return cls(placed, several=bool(found["last_block"]))
-
-    def accumulate(self, by: Sequence[str], running: Running) -> DataFrame:
-        """Add aggregates, each a function and its argument, over the group's rows up to and including each row."""
-        part = F.struct(*by, "_block")
-        rows = self.rows.withColumn("_part", part)
-        so_far = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-        results = {name: fold(value).over(so_far) for name, (fold, value) in running.items()}
-        if self.several:
-            per_block = (fold(value).alias(name) for name, (fold, value) in running.items())
-            summaries = self.rows.groupBy(*by, "_block").agg(*per_block)
-            earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-            carried = (fold(name).over(earlier).alias(name) for name, (fold, _) in running.items())
-            rows = rows.join(summaries.select(part.alias("_part"), *carried), "_part")
-            results = {name: _COMBINE[fold](F.col(name), results[name]) for name, (fold, _) in running.items()}
-        return rows.withColumns(results).drop("_part")
+        return cls(placed, (found["last_block"] or 0) + 1)
+
+    def accumulate(self, *levels: tuple[Sequence[str], Running]) -> DataFrame:
+        """Add aggregates over each group's rows up to and including each row; all groupings share one shuffle."""
+        rows, results = self.rows, {}
+        for by, running in levels:
+            so_far = Window.partitionBy("_block", *by).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+            results |= {name: fold(value).over(so_far) for name, (fold, value) in running.items()}
+            if self.n_blocks > 1:
+                per_block = (fold(value).alias(name) for name, (fold, value) in running.items())
+                summaries = self.rows.groupBy(*by, "_block").agg(*per_block)
+                earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+                carried = (fold(name).over(earlier).alias(name) for name, (fold, _) in running.items())
+                rows = look_up(rows, summaries.select(*by, "_block", *carried), [*by, "_block"])
+                results |= {name: _COMBINE[fold](F.col(name), results[name]) for name, (fold, _) in running.items()}
+        return rows.repartitionById(self.n_blocks, "_block").withColumns(results)
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -65,8 +69,8 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -
 
     Without groups the result is also physically in that order.
     """
-    blocks = _Blocks.sort(rows, by, order)
-    if not blocks.several:
+    blocks = Blocks.sort(rows, by, order)
+    if blocks.n_blocks == 1:
         in_block = Window.partitionBy(*by, "_block").orderBy("_place")
         position = F.row_number().over(in_block).cast("long") if by else F.col("_place") + 1
         return blocks.rows.select(*rows.columns, position.alias(name))
@@ -79,7 +83,7 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -
 
 def with_running(rows: DataFrame, by: Sequence[str], order: Order, running: Running) -> DataFrame:
     """Add aggregates over the group up to and including the row: each a sum, max or min and its argument."""
-    return _Blocks.sort(rows, by, order).accumulate(by, running).drop("_block", "_place")
+    return Blocks.sort(rows, by, order).accumulate((by, running)).drop("_block", "_place")
 
 
 def with_running_sums(rows: DataFrame, by: Sequence[str], order: Order, sums: Mapping[str, str]) -> DataFrame:
@@ -101,13 +105,19 @@ def streaks(rows: DataFrame, by: Sequence[str], order: Order, hit: Column, label
 
     ``streak`` counts the hits in a row that end at this one; ``streak_start`` is the ``label`` of their first.
     """
-    blocks = _Blocks.sort(rows, by, order)
-    hits = blocks.accumulate(by, {"_last_miss": (F.max, F.when(~hit, F.col("_place")))}).where(hit)
+    blocks = Blocks.sort(rows, by, order)
+    hits = blocks.accumulate((by, {"_last_miss": (F.max, F.when(~hit, F.col("_place")))})).where(hit)
     running = {"streak": (F.sum, F.lit(1)), "_start": (F.min, F.struct("_place", label))}
-    counted = replace(blocks, rows=materialize(hits)).accumulate([*by, "_last_miss"], running)
+    counted = replace(blocks, rows=materialize(hits)).accumulate(([*by, "_last_miss"], running))
     return counted.select(*rows.columns, F.col("streak").cast("int"), F.col("_start")[label].alias("streak_start"))
 
 
+def at_most(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows in ``order``, themselves in no order: for limits too high for one task to merge."""
+    rows, found = materialize_with(rows, n=F.count("*"))
+    return rows if found["n"] <= limit else top_per_group(rows, [], order, limit, "_rank").drop("_rank")
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows of each group, with their position from 1 as an int."""
     if limit <= MAX_PUSHED_LIMIT:

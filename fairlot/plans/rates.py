@@ -1,7 +1,7 @@
 """Saving the exchange-rate history, and naming where a job finds its rates."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,25 +34,45 @@ class RateSources:
         return "; ".join([self.market, input_signature(spark, self.history), input_signature(spark, self.replies)])
 
 
+def _newest_series(replies: DataFrame) -> DataFrame:
+    """Each market's newest good series; refused downloads and repeated dates are reported."""
+    downloads = materialize(rates.series_downloads(replies))
+    refused = downloads.where("refusal IS NOT NULL").drop("entries")
+    report_rows(log, "refused download", refused.orderBy(refused.reply_id.desc()), logging.WARNING)
+    series = materialize(rates.newest_series(downloads))
+    summary = materialize(rates.series_summary(series))
+    report_rows(log, "newest series", summary)
+    repeating = summary.where("n_repeated > 0").select("market", "n_repeated")
+    report_rows(log, "entries that share their date with another", repeating, logging.WARNING)
+    return series
+
+
+def _as_history(series: DataFrame) -> DataFrame:
+    """A market's series came in one reply, so one task can write it."""
+    in_order = series.repartition("market").sortWithinPartitions("market", "entry_no")
+    return in_order.select("market", "fecha", "compra", "venta")
+
+
 def import_rate_series(spark: SparkSession, replies: str, output: str) -> DataFrame:
     """Save each market's newest good download of the whole series as a CSV history, and return its entries.
 
     The files are ``<output>/<export number>/market=<market>/``; each can serve as ``RateSources.history``.
     """
-    downloads = materialize(rates.series_downloads(read_input(spark, replies, FX_REPLIES)))
-    refused = downloads.where("refusal IS NOT NULL").drop("entries")
-    report_rows(log, "refused download", refused.orderBy(refused.reply_id.desc()), logging.WARNING)
-
-    series = materialize(rates.newest_series(downloads))
-    # A market's series came in one reply, so one task can write it.
-    in_order = series.repartition("market").sortWithinPartitions("market", "entry_no")
-    path = export_csv(in_order.select("market", "fecha", "compra", "venta"), output, split_by=["market"])
-    for market in report_rows(log, f"saved in {path}", rates.series_summary(series)):
-        if market.n_repeated:
-            log.warning("market %s: %d entries share their date with another", market.market, market.n_repeated)
+    series = _newest_series(read_input(spark, replies, FX_REPLIES))
+    log.info("series saved in %s", export_csv(_as_history(series), output, split_by=["market"]))
     return series
 
 
+def with_imported_history(spark: SparkSession, sources: RateSources, output: str) -> RateSources:
+    """``sources`` with their market's newest good series, saved as CSV under ``output``, as the history, if any."""
+    replies = read_optional(spark, sources.replies, FX_REPLIES)
+    series = _newest_series(replies.where(replies.market == sources.market))
+    if series.isEmpty():
+        log.warning("market %s has no good download, so its history stays", sources.market)
+        return sources
+    return replace(sources, history=export_csv(_as_history(series).drop("market"), output))
+
+
 def check_rate_coverage(spark: SparkSession, raw: str, sources: RateSources) -> DataFrame:
     """The rate of every date on which raw ads were read; the dates without one are reported."""
     ads = spread(read_input(spark, raw, RAW_LISTINGS).select("fecha_scrape"))

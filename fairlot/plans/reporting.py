@@ -1,23 +1,30 @@
-"""What jobs tell their operator. A log is for reading: it shows the head of a long report, never its whole."""
+"""What jobs tell their operator. A report that is too long for a log is saved whole as a table."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from fairlot.operators.quality import RULES
+from fairlot.sources.table import Table
+from fairlot.workspace import shared_folder
 
 MAX_LOGGED_ROWS = 50
+# The Spark setting that names the folder of long reports; without it they go to the shared folder.
+REPORTS_SETTING = "spark.fairlot.reports.dir"
 
 
-def report_rows(log: logging.Logger, title: str, rows: DataFrame, level: int = logging.INFO) -> list[Row]:
-    """Log the first rows of a report, say so if there are more, and return those logged."""
+def report_rows(log: logging.Logger, title: str, rows: DataFrame, level: int = logging.INFO) -> None:
+    """Log the rows of a report; of a long one the first rows, its length and the table that holds all of it."""
     head = rows.take(MAX_LOGGED_ROWS + 1)
     for row in head[:MAX_LOGGED_ROWS]:
         log.log(level, "%s: %s", title, row.asDict())
     if len(head) > MAX_LOGGED_ROWS:
-        log.log(level, "%s: there are more than these %d", title, MAX_LOGGED_ROWS)
-    return head[:MAX_LOGGED_ROWS]
+        spark = rows.sparkSession
+        folder = spark.conf.get(REPORTS_SETTING, None) or shared_folder(spark)
+        table = Table(spark, f"{folder}/report-{uuid.uuid4().hex}")
+        log.log(level, "%s: all %d rows are in the table %s", title, table.replace(rows, source=title), table.path)
 
 
 def report_violations(log: logging.Logger, counts: Mapping[str, int], n_rows: int) -> None:

@@ -91,13 +91,18 @@ def score_ads(
     return table.read()
 
 
-def rank_offers(spark: SparkSession, evaluated: str, export: str) -> DataFrame:
-    """Classify evaluated ads by their neutral zone and export them as CSV, from the best offer to the worst."""
-    ranked = offers.ranking(read_input(spark, evaluated, SCORED_LISTINGS, required=offers.PRICES))
+def export_ranking(ranked: DataFrame, export: str) -> None:
+    """Export a ranking as CSV, and report its counts per class and its best offers."""
     watched, counts = observed(ranked, **offers.class_counts())
     log.info("ranking written to %s; offers per class: %s", export_csv(watched, export), counts.get)
     best = ranked.where(F.col("rank_no") <= TOP_OFFERS).limit(TOP_OFFERS)
     report_rows(log, "top offer", best.select("rank_no", "id", "barrio", *offers.PRICES))
+
+
+def rank_offers(spark: SparkSession, evaluated: str, export: str) -> DataFrame:
+    """Classify evaluated ads by their neutral zone and export them as CSV, from the best offer to the worst."""
+    ranked = offers.ranking(read_input(spark, evaluated, SCORED_LISTINGS, required=offers.PRICES))
+    export_ranking(ranked, export)
     return ranked
 
 

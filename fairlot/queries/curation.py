@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fairlot.operators import curation, quality
-from fairlot.plans.curate import curate_ads
+from fairlot.plans.curate import curate_ads, reprice
 from fairlot.plans.rates import check_rate_coverage
 from fairlot.plans.score import reject_requests
 from fairlot.queries.folder import path, rate_sources, table
@@ -20,6 +20,13 @@ def curate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate_ads(spark, path(data_dir, "raw_listings"), new_folder(spark, "curated"), rate_sources(data_dir))
 
 
+def reprice_after_fx_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated ads whose rate changes when the newest downloaded series replaces the saved history."""
+    work, rates = new_folder(spark, "reprice"), rate_sources(data_dir)
+    curate_ads(spark, path(data_dir, "raw_listings"), f"{work}/curated", rates)
+    return reprice(spark, f"{work}/curated", rates, f"{work}/history")
+
+
 def parse_listing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten numeric texts of every raw ad as numbers."""
     return curation.with_parsed_numbers(spread(table(spark, data_dir, "raw_listings").select("line_no", *RAW_NUMBERS)))

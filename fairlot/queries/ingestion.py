@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fairlot.operators import crawls, rates
-from fairlot.operators.cards import parse_cards
+from fairlot.operators.cards import TELLING_FEATURES, parse_cards
 from fairlot.plans import ingest, progress
 from fairlot.plans.rates import import_rate_series
 from fairlot.queries.folder import path, table
@@ -53,7 +53,7 @@ def rescan_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed page's yield of new ads, and whether it ends a run of pages whose new ads lack features."""
-    cards = _cards(spark, data_dir, crawls.DRIFT_FEATURES)
+    cards = _cards(spark, data_dir, TELLING_FEATURES)
     return crawls.layout_drift(table(spark, data_dir, "listing_pages"), cards, table(spark, data_dir, "raw_listings"))
 
 

@@ -1,25 +1,28 @@
 """Valuing, classifying, storing and listing offers."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlot.operators import offers
-from fairlot.operators.opportunities import list_page, look_up_ads, numbered_pages, unprocessed
+from fairlot.operators.opportunities import PageRequest, list_pages, look_up_ads, numbered_pages, unprocessed
 from fairlot.plans import opportunities, score
+from fairlot.plans.offer_report import report_offers
 from fairlot.queries.folder import RUN_TIME, SCORED_BY, path, rate_sources, table
 from fairlot.sources.table import Table
-from fairlot.workspace import new_folder
+from fairlot.workspace import concurrently, new_folder
 
 # Typical requests of the store's readers.
 LISTING_REQUESTS = {
-    "default": {},
-    "good": {"clasificacion": offers.GOOD, "limit": 100},
-    "area": {"barrio": "Brumales", "offset": 10},
-    "bad_area": {"clasificacion": offers.BAD, "barrio": "Brumales"},
-    "deep": {"limit": 100, "offset": 200},
+    "default": PageRequest(),
+    "good": PageRequest(clasificacion=offers.GOOD, limit=100),
+    "area": PageRequest(barrio="Brumales", offset=10),
+    "bad_area": PageRequest(clasificacion=offers.BAD, barrio="Brumales"),
+    "deep": PageRequest(limit=100, offset=200),
 }
+# The areas that each offer report covers; none stands for all.
+REPORT_SCOPES = {"all": (), "chosen": ("almiren", "brumales", "espumal")}
 
 
 def _valuation(data_dir: str) -> dict:
@@ -102,6 +105,18 @@ def pages_to_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pages_to_ranked_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of the offers on the landed pages, for each of the ``REPORT_SCOPES``."""
+    pages, segments = path(data_dir, "listing_pages"), path(data_dir, "crawl_segments")
+
+    def report(scope: str) -> DataFrame:
+        output = new_folder(spark, "offer-report")
+        ranked = report_offers(spark, pages, segments, output, areas=REPORT_SCOPES[scope], **_valuation(data_dir))
+        return ranked.select(F.lit(scope).alias("scope"), "id", "segment", "rank_no", *offers.RANKING_COLUMNS[1:])
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(report, scope) for scope in REPORT_SCOPES)))
+
+
 def upsert_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging the valued ads into it."""
     scored, stored = path(data_dir, "scored_listings"), path(data_dir, "opportunities")
@@ -116,12 +131,7 @@ def rescore_stored_opportunities(spark: SparkSession, data_dir: str) -> DataFram
 
 def list_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that answer ``LISTING_REQUESTS``."""
-    store = table(spark, data_dir, "opportunities")
-    pages = (
-        list_page(store, **wanted).select(F.lit(name).alias("request"), "*")
-        for name, wanted in LISTING_REQUESTS.items()
-    )
-    return reduce(DataFrame.union, pages)
+    return list_pages(table(spark, data_dir, "opportunities"), LISTING_REQUESTS)
 
 
 def opportunity_pages(spark: SparkSession, data_dir: str) -> DataFrame:

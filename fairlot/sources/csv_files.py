@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fairlot.functions.text import non_empty
 from fairlot.operators.frames import conform
-from fairlot.operators.ordering import with_position
 from fairlot.sources import files
 
 _DIALECT = {
@@ -20,18 +20,18 @@ _DIALECT = {
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files at ``path`` with every column as text. Files with differing headers are refused."""
-    files.require(spark, path)
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-
+    """The CSV files at ``path`` with every column as text. Files with differing headers or line ends are refused.
 
-def with_line_numbers(rows: DataFrame) -> DataFrame:
-    """Number the rows of ``read_csv`` from 1 as ``line_no``, by file name and position in the file.
-
-    A file with quoted line breaks is read by a single task, so its rows get rising ids.
+    Spark's parser rewrites the record separator inside quotes too. So records are parted at LF alone, and in files
+    with CRLF the last field loses its CR afterwards.
     """
-    placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.monotonically_increasing_id()})
-    return with_position(placed, [], ["_file", "_row"], "line_no").drop("_file", "_row")
+    files.require(spark, path)
+    rows = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, lineSep="\n").csv(path)
+    if not rows.columns or not rows.columns[-1].endswith("\r"):
+        return rows
+    last = rows.columns[-1].removesuffix("\r")
+    rows = rows.withColumnRenamed(rows.columns[-1], last)
+    return rows.withColumn(last, non_empty(F.regexp_replace(rows[len(rows.columns) - 1], r"\r\z", "")))
 
 
 def append_csv(rows: DataFrame, folder: str, schema: StructType) -> None:

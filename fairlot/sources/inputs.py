@@ -3,12 +3,14 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairlot import schemas
 from fairlot.operators.frames import conform, local_frame, require_columns
+from fairlot.operators.ordering import with_position
 from fairlot.sources import files
-from fairlot.sources.csv_files import read_csv, with_line_numbers
+from fairlot.sources.csv_files import read_csv
 from fairlot.sources.table import Table
 
 
@@ -16,12 +18,18 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
     return not path.endswith(".parquet") and ".csv" in (files.first_data_file(spark, path) or "").lower()
 
 
+def with_line_numbers(rows: DataFrame) -> DataFrame:
+    """Number rows that come straight from files from 1 as ``line_no``, by file name and position in the file."""
+    place = {"_file": F.input_file_name(), "_split": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
+    return with_position(rows.withColumns(place), [], list(place), "line_no").drop(*place)
+
+
 def read_input(
     spark: SparkSession, path: str, schema: StructType | None = None, required: Iterable[str] = ()
 ) -> DataFrame:
     """The rows at ``path``, in exactly the columns and types of ``schema`` if one is given.
 
-    Columns that the input lacks are null, except that CSV files get their ``line_no`` by position.
+    Columns that the input lacks are null, except ``line_no``, which is given by position.
     Raises ``FileNotFoundError`` for an absent input and ``ValueError`` for an absent ``required`` column.
     """
     files.require(spark, path)
@@ -30,13 +38,13 @@ def read_input(
         rows = table.read()
     elif _is_csv(spark, path):
         rows = read_csv(spark, path)
-        if schema and "line_no" in schema.names and "line_no" not in rows.columns:
-            rows = with_line_numbers(rows)
     elif schema and not required:
         return spark.read.schema(schema).parquet(path)
     else:
         rows = spark.read.parquet(path)
     require_columns(rows, required, path)
+    if schema and "line_no" in schema.names and "line_no" not in rows.columns:
+        rows = with_line_numbers(rows)
     return conform(rows, schema) if schema else rows
 
 
@@ -47,6 +55,14 @@ def read_optional(spark: SparkSession, path: str | None, schema: StructType) ->
     return local_frame(spark, [], schema)
 
 
+def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The HTML file at ``path``, or each one in that folder, whole: its ``file_name`` and its ``html``."""
+    files.require(spark, path)
+    saved = spark.read.text(path, wholetext=True, pathGlobFilter="*.{html,htm}")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return saved.select(name.alias("file_name"), F.col("value").alias("html"))
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """Curated ads as models take them. Presence flags that the input lacks are null, to be derived."""
     flags = schemas.record(**dict.fromkeys(schemas.MODEL_FLAGS.values(), schemas.INT))

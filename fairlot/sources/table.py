@@ -2,29 +2,35 @@
 
 A change writes its rows to a new folder under ``data/``, then publishes a small numbered file under
 ``_versions/`` that lists the folders making up the table. Readers follow the highest number, so a job that
-stops midway leaves the earlier table intact, and a change costs as much as its own rows, not as the table.
-No file is ever changed or removed.
+stops midway leaves the earlier table intact. No file is ever changed or removed.
+
+A table with a key is partitioned by a hash of it. An upsert rewrites the buckets that it touches, so readers have
+nothing to merge, and a lookup reads one bucket.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from typing import Any, NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairlot.operators.frames import conform, local_frame
-from fairlot.operators.keys import last_per_key
+from fairlot.schemas import INT, record
 from fairlot.sources import files
-from fairlot.workspace import observed
+from fairlot.workspace import materialize_with, observed
 
-# Upserted rows are merged on reading. Their folders are combined when there are this many ...
-MAX_UPDATE_FOLDERS = 8
-# ... and folded into the table once they amount to this share of it.
-MAX_UPDATE_SHARE = 0.25
+BUCKET = "key_bucket"
+MIN_BUCKETS = 4
+ROWS_PER_BUCKET = 1_000_000
+# A table is dealt into more buckets once they have grown to this multiple of their intended size.
+MAX_BUCKET_GROWTH = 4
+# When appends have left this many folders, the smaller half of them is combined.
+MAX_FOLDERS = 16
 
 
 class Change(NamedTuple):
@@ -34,6 +40,18 @@ class Change(NamedTuple):
     rows: DataFrame
 
 
+class _Part(NamedTuple):
+    """A folder, those of its buckets that still count, and about how many rows they hold. A plain folder has None."""
+
+    folder: str
+    buckets: list[int] | None
+    n_rows: int | None
+
+    def without(self, buckets: set[int]) -> Self:
+        left = [bucket for bucket in self.buckets if bucket not in buckets]
+        return self._replace(buckets=left, n_rows=self.n_rows * len(left) // len(self.buckets))
+
+
 class Table:
     """A table as of the version that was current on opening, plus the changes made through this object.
 
@@ -63,66 +81,77 @@ class Table:
         return self._state["source"] if self.exists else None
 
     def create_if_absent(self, schema: StructType, key: Sequence[str] = (), initial: str | None = None) -> Self:
-        """Start the table, empty or from the plain Parquet at ``initial``, which is linked, not copied."""
+        """Start the table, empty or from the plain Parquet at ``initial``, which stays linked until an upsert."""
         if not self.exists:
             if initial:
                 files.require(self.spark, initial)
-            self._start(schema, key, [files.absolute(self.spark, initial)] if initial else [])
+            linked = [_Part(files.absolute(self.spark, initial), None, None)] if initial else []
+            self._commit(self._new_state(schema, key), linked)
         return self
 
     def read(self) -> DataFrame:
         """The rows of the table."""
-        rows = self._scan(self._state["folders"])
-        if not self._state["updates"]:
-            return rows
-        updated = self._updated_rows()
-        return rows.join(updated, self._state["key"], "left_anti").unionByName(updated).select(rows.columns)
+        return self._scan(self._parts)
 
-    def keys(self) -> DataFrame:
-        """The key of every row, some perhaps repeated: cheaper than ``read`` for telling what is stored."""
-        return self._scan(self._state["folders"] + self._state["updates"]).select(self._state["key"])
+    def get(self, *key: Any) -> DataFrame:
+        """The row with the given values in the key columns, or no row."""
+        names = self._state["key"]
+        values = [F.lit(value).cast(self._schema[name].dataType) for name, value in zip(names, key, strict=True)]
+        rows = self._scan(self._parts, F.col(BUCKET) == _bucket_of(values, self._state["n_buckets"]))
+        return reduce(DataFrame.where, (F.col(name) == value for name, value in zip(names, values, strict=True)), rows)
 
     def replace(self, rows: DataFrame, key: Sequence[str] = (), source: str | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
-        folder, count = self._write(rows, key)
-        self._start(rows.schema, key, [folder], source)
-        return count
+        state = self._new_state(rows.schema, key, source)
+        written = self._write(rows, state)
+        self._commit(state, [written])
+        return written.n_rows
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows whose keys are not stored yet and return their number; see ``last_append``."""
-        folder, count = self._write(conform(rows, self._schema), self._state["key"])
-        if count:
-            labels = self._state["labels"] | ({label: [self.version + 1, folder]} if label else {})
-            self._commit(self._state | {"folders": [*self._state["folders"], folder], "labels": labels})
-        return count
+        if len(self._parts) >= MAX_FOLDERS:
+            self._combine_small_parts()
+        written = self._write(conform(rows, self._schema), self._state)
+        if written.n_rows:
+            labels = self._state["labels"] | ({label: [self.version + 1, written]} if label else {})
+            self._commit(self._state | {"labels": labels}, [*self._parts, written])
+        return written.n_rows
 
     def last_append(self, label: str) -> Change | None:
         """The latest ``append`` made under ``label``, for work that has to follow it."""
         if label not in self._state["labels"]:
             return None
-        version, folder = self._state["labels"][label]
-        return Change(version, self._scan([folder]))
+        version, part = self._state["labels"][label]
+        return Change(version, self._scan([_Part(*part)]))
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace ``rows``, which hold each key once and no null key; return their number."""
-        if not self._state["key"]:
+        key, n_buckets = self._state["key"], self._state["n_buckets"]
+        if not key:
             raise ValueError(f"table {self.path} has no key to upsert by")
-        folder, count = self._write(conform(rows, self._schema), self._state["key"])
-        if count:
-            self._commit(self._state | {"updates": [*self._state["updates"], folder]})
-            if len(self._state["updates"]) >= MAX_UPDATE_FOLDERS:
-                self._combine_updates()
-        return count
+        touched = F.collect_set(_bucket_of(key, n_buckets))
+        rows, found = materialize_with(conform(rows, self._schema), n=F.count("*"), touched=touched)
+        if not found["n"]:
+            return 0
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return rows.unionByName(stored.join(rows, key, "left_anti"))
+
+        if any(part.buckets is None for part in self._parts) or self._outgrown(found["n"]):
+            self._rewrite(merged(self.read()), found["n"])
+        else:
+            written = self._write(merged(self._scan(self._parts, F.col(BUCKET).isin(found["touched"]))), self._state)
+            self._commit(self._state, [*(part.without(set(found["touched"])) for part in self._parts), written])
+        return found["n"]
 
     def compact(self) -> None:
         """Rewrite the table into a single folder. The rows stay the same."""
-        folder, _ = self._write(self.read(), self._state["key"])
-        self._commit(self._state | {"folders": [folder], "updates": []})
+        self._rewrite(self.read())
 
     def folders_in_use(self) -> list[str]:
         """The folders that this version needs; others under ``data/`` are left to a retention policy."""
-        labelled = [folder for _, folder in self._state["labels"].values()]
-        return sorted(map(self._locate, {*self._state["folders"], *self._state["updates"], *labelled}))
+        labelled = [_Part(*part) for _, part in self._state["labels"].values()]
+        return sorted({self._locate(part.folder) for part in self._parts + labelled})
 
     @cached_property
     def _state(self) -> dict[str, Any]:
@@ -134,53 +163,70 @@ class Table:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._state["schema"])
 
+    @property
+    def _parts(self) -> list[_Part]:
+        return [_Part(*part) for part in self._state["parts"]]
+
     def _locate(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*map(self._locate, folders))
-
-    def _updated_rows(self) -> DataFrame:
-        updates = self._state["updates"]
-        if len(updates) == 1:
-            return self._scan(updates)
-        in_turn = (self._scan([folder]).withColumn("_turn", F.lit(turn)) for turn, folder in enumerate(updates))
-        return last_per_key(reduce(DataFrame.union, in_turn), self._state["key"], ["_turn"]).drop("_turn")
-
-    def _combine_updates(self) -> None:
-        folder, count = self._write(self._updated_rows(), self._state["key"])
-        self._commit(self._state | {"updates": [folder]})
-        if count > MAX_UPDATE_SHARE * self._scan(self._state["folders"]).count():
+    def _scan(self, parts: list[_Part], in_buckets: Column | str = "true") -> DataFrame:
+        scans = []
+        if plain := [self._locate(part.folder) for part in parts if part.buckets is None]:
+            scans.append(self.spark.read.schema(self._schema).parquet(*plain))
+        if buckets := [f"{self._locate(part.folder)}/{BUCKET}={n}" for part in parts for n in part.buckets or ()]:
+            reader = self.spark.read.schema(StructType([*self._schema, *record(**{BUCKET: INT})]))
+            rows = reader.option("basePath", f"{self.path}/data").parquet(*buckets)
+            scans.append(rows.where(in_buckets).select(self._schema.names))
+        return reduce(DataFrame.union, scans) if scans else local_frame(self.spark, [], self._schema)
+
+    def _outgrown(self, n_more_rows: int = 0) -> bool:
+        n_rows = n_more_rows + sum(part.n_rows for part in self._parts if part.buckets)
+        return n_rows > MAX_BUCKET_GROWTH * ROWS_PER_BUCKET * self._state["n_buckets"]
+
+    def _rewrite(self, rows: DataFrame, n_more_rows: int = 0) -> None:
+        n_buckets = max(MIN_BUCKETS, math.ceil((self.read().count() + n_more_rows) / ROWS_PER_BUCKET))
+        state = self._state | {"n_buckets": n_buckets}
+        self._commit(state, [self._write(rows, state)])
+
+    def _combine_small_parts(self) -> None:
+        if self._outgrown():
             self.compact()
-
-    def _write(self, rows: DataFrame, key: Sequence[str]) -> tuple[str, int]:
-        self._refuse_foreign_folder()
-        folder = f"data/{uuid.uuid4().hex}"
-        counted, observation = observed(rows, n=F.count("*"))
-        # Bloom filters let a reader who asks for one key skip the row groups without it.
-        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in key}
-        filters["parquet.bloom.filter.adaptive.enabled"] = True
-        counted.write.options(**filters).parquet(self._locate(folder))
-        return folder, observation.get["n"]
-
-    def _refuse_foreign_folder(self) -> None:
+            return
+        own = sorted((part for part in self._parts if part.n_rows is not None), key=lambda part: part.n_rows)
+        small = own[: MAX_FOLDERS // 2]
+        written = self._write(self._scan(small), self._state)
+        self._commit(self._state, [*(part for part in self._parts if part not in small), written])
+
+    def _write(self, rows: DataFrame, state: dict[str, Any]) -> _Part:
+        folder, key = f"data/change=c{uuid.uuid4().hex}", state["key"]
+        if not key:
+            rows, found = observed(rows, n=F.count("*"))
+            rows.write.parquet(self._locate(folder))
+            return _Part(folder, None, found.get["n"])
+        dealt = rows.withColumn(BUCKET, _bucket_of(key, state["n_buckets"])).hint("rebalance", BUCKET)
+        dealt, found = observed(dealt, n=F.count("*"), buckets=F.collect_set(BUCKET))
+        dealt.write.partitionBy(BUCKET).parquet(self._locate(folder))
+        return _Part(folder, sorted(found.get["buckets"]), found.get["n"])
+
+    def _new_state(self, schema: StructType, key: Sequence[str], source: str | None = None) -> dict[str, Any]:
         """A new table must not hide data that something else has put at its path."""
         if files.exists(self.spark, self.path) and not self.begun and files.first_data_file(self.spark, self.path):
             raise FileExistsError(f"{self.path} holds other files; choose a new folder for the table")
+        layout = {"schema": schema.toNullable().jsonValue(), "key": list(key), "n_buckets": MIN_BUCKETS}
+        return layout | {"source": source, "labels": {}}
 
-    def _start(self, schema: StructType, key: Sequence[str], folders: list[str], source: str | None = None) -> None:
-        self._refuse_foreign_folder()
-        layout = {"schema": schema.toNullable().jsonValue(), "key": list(key), "source": source}
-        self._commit(layout | {"folders": folders, "updates": [], "labels": {}})
-
-    def _commit(self, state: dict[str, Any]) -> None:
+    def _commit(self, state: dict[str, Any], parts: list[_Part]) -> None:
+        state = state | {"parts": [part for part in parts if part.buckets != []]}
         files.create_text(self.spark, files.numbered(self._versions, self.version + 1), json.dumps(state))
         self.version += 1
         self._state = state
 
 
+def _bucket_of(key: Sequence[Column | str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), n_buckets).cast("int")
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the table at ``path`` and return them as read from there."""
     table = Table(rows.sparkSession, path)

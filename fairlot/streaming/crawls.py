@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fairlot.operators import crawls
 from fairlot.operators.crawls import SEGMENT_KEY
+from fairlot.operators.keys import look_up
 from fairlot.plans.progress import CRAWL_PROGRESS
 from fairlot.schemas import BOOLEAN, FETCH_LOG, INT, LONG, TEXT, record
 from fairlot.sources.table import Table
@@ -41,18 +42,27 @@ def stream_progress(spark: SparkSession, landing: Landing, progress: str) -> Dat
     return Table(spark, progress).read().select(CRAWL_PROGRESS.names)
 
 
+def _affected(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored fetches after the last one that is not suspect and precedes all that ``arrived`` in its segment."""
+    earliest = arrived.groupBy(SEGMENT_KEY).agg(F.min("fetch_id").alias("earliest"))
+    settled = look_up(stored.where("NOT suspect"), earliest, SEGMENT_KEY).where("fetch_id < earliest")
+    restarts = settled.groupBy(SEGMENT_KEY).agg(F.max("fetch_id").alias("restart"))
+    later = look_up(stored, restarts, SEGMENT_KEY).where("(fetch_id <= restart) IS NOT TRUE")
+    return materialize(later.select(stored.columns))
+
+
 def stream_drift(spark: SparkSession, landing: Landing, alerts: str) -> DataFrame:
     """Keep the layout alerts current in the table ``alerts``, and return them.
 
     The table lists every fetch with cards, as a late one may join or break any streak; its alerts are the rows
-    with a ``streak``. Only rows that are new or have changed are written.
+    with a ``streak``. Only what a batch can affect is counted again, and only new or changed rows are written.
     """
     Table(spark, alerts).create_if_absent(_WATCHED_PAGES, ["crawl_id", "fetch_id"])
 
     def update(log: DataFrame) -> None:
         table = Table(log.sparkSession, alerts)
         arrived = crawls.pages_with_cards(log)
-        stored = touched_rows(table, arrived, SEGMENT_KEY)
+        stored = _affected(touched_rows(table, arrived, SEGMENT_KEY), arrived)
         pages = materialize(stored.select(arrived.columns).union(arrived).distinct())
         current = pages.join(crawls.drift_alerts(pages).select("fetch_id", "streak", "first_page"), "fetch_id", "left")
         table.upsert(current.subtract(stored))

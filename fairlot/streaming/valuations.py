@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from fairlot.operators.keys import Lookup, identified, last_per_key, not_stored
 from fairlot.operators.offers import BATCH, RANKING_COLUMNS, ranking
 from fairlot.operators.requests import checked_requests
 from fairlot.plans.opportunities import open_store, store_new_opportunities, store_valuations
@@ -22,6 +23,7 @@ from fairlot.schemas import (
     VALUATION_REQUESTS,
     record,
 )
+from fairlot.sources import files
 from fairlot.sources.csv_files import export_csv
 from fairlot.sources.table import Table
 from fairlot.streaming.landing import Landing, touched_rows
@@ -30,6 +32,8 @@ from fairlot.workspace import materialize
 ANSWERS = record(
     request_id=LONG, accepted=BOOLEAN, bad_fields=ArrayType(TEXT), log_precio_usd=DOUBLE, precio_usd=DOUBLE
 )
+_LATEST_LINES = record(id=TEXT, line_no=LONG)
+_ARRIVED = "arrived ads"
 RANKINGS = StructType([*record(line_no=LONG, rank_no=LONG), *(OPPORTUNITIES[name] for name in RANKING_COLUMNS)])
 
 
@@ -61,10 +65,19 @@ def stream_upserts(
     run_time: datetime | None = None,
     initial: str | None = None,
 ) -> DataFrame:
-    """Upsert arriving valued ads, the latest valuation of each replacing earlier ones; return the store."""
+    """Upsert arriving valued ads, the highest ``line_no`` of each winning whenever it lands; return the store.
+
+    The winning lines are noted beside the stream's checkpoint, after the store, so a replayed batch wins again.
+    """
 
     def store_batch(valued: DataFrame) -> None:
-        store_valuations(valued, open_store(valued.sparkSession, store, initial), model_version, run_time)
+        session = valued.sparkSession
+        winners = Table(session, f"{landing.checkpoint}/latest_lines").create_if_absent(_LATEST_LINES, ["id"])
+        arrived = Lookup.measured(identified(valued).groupBy("id").agg(F.max("line_no").alias("arrived")))
+        outdated = materialize(winners.read().join(arrived.hinted(), "id").where("line_no > arrived").select("id"))
+        latest = last_per_key(identified(valued), ["id"], ["line_no"]).join(outdated, "id", "left_anti")
+        store_valuations(latest, open_store(session, store, initial), model_version, run_time)
+        winners.upsert(arrived.entries.join(outdated, "id", "left_anti").withColumnRenamed("arrived", "line_no"))
 
     landing.for_each_batch(spark, SCORED_LISTINGS, store_batch)
     return open_store(spark, store, initial).read()
@@ -77,7 +90,7 @@ def stream_requests(spark: SparkSession, landing: Landing, answers: str, bundles
 
     def answer(requests: DataFrame) -> None:
         table = Table(requests.sparkSession, answers)
-        waiting = materialize(checked_requests(requests).join(table.keys(), "request_id", "left_anti"))
+        waiting = materialize(not_stored(checked_requests(requests), table.read(), "request_id"))
         valued = request_valuations(waiting, bundle).withColumns({"accepted": F.lit(True), "bad_fields": F.array()})
         refused = waiting.where("NOT accepted").select("request_id", "accepted", "bad_fields")
         table.append(valued.unionByName(refused, allowMissingColumns=True))
@@ -89,18 +102,29 @@ def stream_requests(spark: SparkSession, landing: Landing, answers: str, bundles
 def stream_rankings(spark: SparkSession, landing: Landing, rankings: str, export: str) -> DataFrame:
     """Keep the ranking of every scoring batch, by its own neutral zone, in the table ``rankings``; return it.
 
-    A scoring batch is the ads of one ``fecha_prediccion``. Those that get new ads, late ones too, are ranked
-    again and exported as CSV, so the outcome does not depend on how the ads were cut into files.
+    A scoring batch is the ads of one ``fecha_prediccion``. Arriving ads are only appended to a table. Once the stream
+    has drained, each scoring batch that got ads, late ones too, is ranked again and exported as CSV. So the
+    outcome does not depend on how the ads were cut into files.
     """
-    Table(spark, rankings).create_if_absent(RANKINGS, ["line_no"])
     carried = [name for name in RANKINGS.names if name in SCORED_LISTINGS.names]
-
-    def rank(arrived: DataFrame, batch_no: int) -> None:
-        table = Table(arrived.sparkSession, rankings)
-        earlier = touched_rows(table, arrived, [BATCH]).join(arrived, "line_no", "left_anti")
-        ranked = ranking(materialize(earlier.select(carried).union(arrived.select(carried))), [BATCH])
+    schema = StructType([*(SCORED_LISTINGS[name] for name in carried), *record(turn=LONG)])
+    arrivals = Table(spark, f"{landing.checkpoint}/arrivals").create_if_absent(schema)
+
+    def last_turn() -> int:
+        latest = arrivals.last_append(_ARRIVED)
+        return latest.rows.first().turn if latest else 0
+
+    def keep(arrived: DataFrame, batch_no: int) -> None:
+        if batch_no + 1 > last_turn():
+            arrivals.append(arrived.withColumn("turn", F.lit(batch_no + 1)), _ARRIVED)
+
+    landing.drain(landing.read(spark, SCORED_LISTINGS).writeStream.foreachBatch(keep))
+    table = Table(spark, rankings).create_if_absent(RANKINGS, ["line_no"])
+    # An export is numbered by the last turn that it covers, and is written last, so it also marks what is done.
+    exported, reached = files.highest_number(spark, export), last_turn()
+    if reached > exported:
+        touched = touched_rows(arrivals, arrivals.read().where(F.col("turn") > exported), [BATCH])
+        ranked = ranking(materialize(last_per_key(touched, ["line_no"], ["turn"])), [BATCH])
         table.upsert(ranked)
-        export_csv(ranked, export, batch_no + 1)
-
-    landing.drain(landing.read(spark, SCORED_LISTINGS).writeStream.foreachBatch(rank))
-    return Table(spark, rankings).read()
+        export_csv(ranked, export, reached)
+    return table.read()

@@ -1,18 +1,23 @@
 """Crawl states and plans from a request log, and ingesting landed pages."""
 
+import math
+import statistics
 from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
 
 import pytest
 
-from fairlot.operators import crawls
+from fairlot.operators import crawls, keys
 from fairlot.operators.frames import local_frame
-from fairlot.plans import ingest, progress
+from fairlot.operators.offers import GOOD
+from fairlot.plans import ingest, opportunities, progress
 from fairlot.queries import ingestion, streams
+from fairlot.queries.opportunities import REPORT_SCOPES, pages_to_ranked_offers
 from fairlot.schemas import FETCH_LOG, LISTING_PAGES, RAW_LISTINGS
 from fairlot.sources.table import Table
 from tests.brute_force import cards_of, first_sightings
+from tests.samples import RAW_ADS, bundles_in, rates_in
 from tests.support import assert_same_rows, column, land, records, stop, stored
 
 # Per segment, its fetches as page, status and cards; then its ending and the page to resume at.
@@ -88,25 +93,72 @@ def test_ingest_resumes_without_losing_or_doubling_ads(spark, tmp_path, monkeypa
     )
     table = str(tmp_path / "raw")
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(ingest, "save_table", stop)
+        patched.setattr(ingest, "save_progress", stop)
         ingest.ingest_pages(spark, pages, table, initial=initial)
     assert "the layout may have changed" in caplog.text
 
     land(tmp_path / "pages", [page(5, "9", "11"), page(6, "12", segment="b")], LISTING_PAGES)
     assert column(ingest.ingest_pages(spark, pages, table, segments=["a"]), "id") == ["11"]
     assert column(ingest.ingest_pages(spark, pages, table), "id") == ["12"]
-    monkeypatch.setattr(ingest, "split_cards", stop)
+    monkeypatch.setattr(ingest, "parse_cards", stop)
     assert column(ingest.ingest_pages(spark, pages, table), "id") == []
     lines = [(ad["line_no"], ad["id"], ad["precio"]) for ad in records(Table(spark, table).read(), "line_no")]
     added = [("007", "1"), ("8", "1"), ("9", "2"), ("10", "4"), ("11", "5"), ("12", "6")]
     assert lines == [(3, None, None), (9, "7", None), *((line, *ad) for line, ad in enumerate(added, 10))]
 
 
+def test_a_page_that_lands_after_later_ones_is_ingested_once(spark, tmp_path):
+    def ingested(*pages):
+        return column(ingest.ingest_pages(spark, land(tmp_path / "pages", pages, LISTING_PAGES), f"{tmp_path}/raw"), "id")
+
+    assert [ingested(page(5, "a")), ingested(page(3, "a", "late")), ingested()] == [["a"], ["late"], []]
+
+
+def test_new_ads_that_are_too_many_to_broadcast_are_ingested_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
+    pages = land(tmp_path / "pages", [page(1, "7", "8"), page(2, "8", "9")], LISTING_PAGES)
+    initial = land(tmp_path / "initial", [{"line_no": 1, "id": "7"}], RAW_LISTINGS)
+    added = records(ingest.ingest_pages(spark, pages, f"{tmp_path}/raw", initial=initial), "id")
+    assert [(ad["id"], ad["precio"]) for ad in added] == [("8", "1"), ("9", "2")]
+
+
+def test_a_crawl_may_plan_any_number_of_segments(spark):
+    segments = spark.range(120_000).selectExpr("string(id) AS segment", "'x' AS barrio_slug", "'y' AS tipo_slug")
+    assert crawls.planned_segments(spark.range(4).selectExpr("id % 2 AS crawl_id"), segments).count() == 240_000
+
+
+def test_the_origin_of_an_ad_outlives_a_stop_and_segments_can_be_chosen(spark, tmp_path, monkeypatch):
+    pages = land(tmp_path / "pages", [page(1, "1", "paged"), page(2, "elsewhere", segment="b")], LISTING_PAGES)
+    setup = (pages, f"{tmp_path}/raw", f"{tmp_path}/store", f"{tmp_path}/csv", bundles_in(tmp_path), rates_in(tmp_path))
+    options = {"segments": ["a"], "initial_raw": land(tmp_path / "initial", RAW_ADS[:1], RAW_LISTINGS)}
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(opportunities, "find_opportunities", stop)
+        opportunities.pages_to_opportunities(spark, *setup, **options)
+    added = records(opportunities.pages_to_opportunities(spark, *setup, **options), "id")
+    assert [(ad["id"], ad["origin"]) for ad in added] == [("1", "raw"), ("paged", "page")]
+
+
+def test_the_offer_report_ranks_the_first_cards_of_the_chosen_areas(spark, small_data):
+    untyped = [segment for segment in stored(small_data, "crawl_segments") if not segment["tipo_slug"]]
+    area_of = {segment["segment"]: segment["barrio_slug"] for segment in untyped if segment["barrio_slug"]}
+    pages = sorted(stored(small_data, "listing_pages"), key=itemgetter("crawl_id", "page_id"))
+    report = records(pages_to_ranked_offers(spark, small_data), "rank_no")
+    for scope, areas in REPORT_SCOPES.items():
+        own = [landed for landed in pages if area_of.get(landed["segment"]) in (areas or area_of.values())]
+        new, offers = first_sightings(own, set()), [offer for offer in report if offer["scope"] == scope]
+        expected = {ad["id"]: landed["segment"] for landed in own for ad in new[landed["page_id"]]}
+        assert {offer["id"]: offer["segment"] for offer in offers} == expected != {}
+        assert [offer["rank_no"] for offer in offers] == list(range(1, len(expected) + 1))
+        assert offers == sorted(offers, key=lambda offer: (-(offer["ratio_precio"] or -math.inf), offer["id"]))
+        width = statistics.stdev(offer["ratio_precio"] for offer in offers if offer["ratio_precio"])
+        assert all(((offer["ratio_precio"] or 0) > 1 + width) == (offer["clasificacion"] == GOOD) for offer in offers)
+
+
 def test_a_rescan_credits_the_earliest_crawl_also_after_a_stop(spark, tmp_path, monkeypatch):
     landed = [page(1, "x", "y", crawl_id=2), page(2, "x", "x"), page(3, segment="b")]
     paths = land(tmp_path / "pages", landed, LISTING_PAGES), str(tmp_path / "ads"), str(tmp_path / "progress")
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(ingest, "save_table", stop)
+        patched.setattr(ingest, "save_progress", stop)
         ingest.rescan_pages(spark, *paths)
     land(tmp_path / "pages", [page(4, "y", "z", crawl_id=3)], LISTING_PAGES)
     expected = [(1, "a", 1, 2, 1, 2, 1), (1, "b", 1, 0, 0, None, 1), (2, "a", 1, 2, 1, 1, 2), (3, "a", 1, 2, 1, 4, 3)]

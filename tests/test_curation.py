@@ -1,7 +1,11 @@
 """Exchange rates, curation and the feature matrix, on rows small enough to work out by hand."""
 
+import csv
+import io
+import json
 import logging
 import math
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -13,6 +17,7 @@ from fairlot.operators.frames import local_frame
 from fairlot.operators.rates import daily_rates
 from fairlot.plans import curate as jobs
 from fairlot.plans.rates import RateSources, import_rate_series
+from fairlot.queries.features import refresh_curated_and_features
 from fairlot.schemas import FX_HISTORY, FX_REPLIES, LISTING_ARCHIVE, RAW_LISTINGS
 from fairlot.sources.inputs import read_input
 from fairlot.sources.table import Table
@@ -78,18 +83,18 @@ def test_an_imported_series_serves_as_history(spark, tmp_path, caplog):
 def test_curation_converts_flags_and_reports(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "fairlot")
     odd = [
-        {"line_no": 4, "precio": "5", "moneda": "EUR", "ambientes": "0", "fecha_scrape": "2026-07-15"},
-        {"line_no": 5, "precio": "5", "moneda": "ARS", "expensas": "5", "fecha_scrape": "2026-07-15T22:00:00-03:00"},
+        {"line_no": 4, "precio": "5", "moneda": "EUR", "ambientes": "0", "fecha_scrape": "2026-05-04"},
+        {"line_no": 5, "precio": "5", "moneda": "ARS", "expensas": "5", "fecha_scrape": "2026-05-04T22:00:00-03:00"},
         {"line_no": 6, "precio": "0", "moneda": "\tusd\xa0", "fecha_scrape": "ayer"},
     ]
     raw = land(tmp_path / "raw", RAW_ADS + odd, RAW_LISTINGS)
     curated = jobs.curate_ads(spark, raw, str(tmp_path / "curated"), rates_in(tmp_path))
     assert len(curated.columns) == 33
-    assert column(curated, "precio_usd", "line_no") == [250_000, 1000, 90_000, None, None, 0]
-    assert column(curated, "expensas_usd", "line_no") == [None, 20, None, None, None, None]
+    assert column(curated, "precio_usd", "line_no") == [318_500, 62_000, 101_300, None, None, 0]
+    assert column(curated, "expensas_usd", "line_no") == [None, 45, None, None, None, None]
     assert column(curated, "expensas_informado", "line_no") == [0, 1, 0, 0, 1, 0]
-    assert column(curated, "superficie_cubierta", "line_no")[:3] == [120, 300, None]
-    assert "no exchange rate for 2026-07-16" in caplog.text
+    assert column(curated, "superficie_cubierta", "line_no")[:3] == [104.5, 1040, None]
+    assert "no exchange rate for 2026-05-05" in caplog.text
     assert "3 ads are in USD and 2 in ARS; 4 have a price in USD" in caplog.text
     report = [(row["registros_invalidos"], row["porcentaje"]) for row in records(quality.rule_report(curated), "regla")]
     assert report == [(1, 16.67), (1, 16.67), (0, 0)]
@@ -120,6 +125,69 @@ def test_refresh_runs_only_stale_stages(spark, tmp_path, monkeypatch):
     assert refreshed() == (3, 2, 2)
 
 
+def test_the_refreshed_matrix_fills_gaps_and_keeps_the_curated_flags(spark, tmp_path):
+    land(tmp_path / "raw_listings.parquet", RAW_ADS, RAW_LISTINGS)
+    (tmp_path / "fx_history.parquet").symlink_to(rates_in(tmp_path).history)
+    matrix = refresh_curated_and_features(spark, str(tmp_path)).toArrow().sort_by("line_no").to_pydict()
+    expected = {
+        "superficie_cubierta": [104.5, 1040, 572.25],
+        "superficie_cubierta_informado": [1, 1, 0],
+        "expensas_usd": [45, 45, 45],
+        "expensas_informado": [0, 1, 0],
+        "banos_informado": [1, 0, 0],
+        "dormitorios_informado": [0, 1, 0],
+        "ambientes": [None, None, None],
+        "ambientes_informado": [0, 0, 0],
+        "antiguedad_informado": [0, 0, 0],
+        "barrio_ordinal": [1, 0, -1],
+        "log_precio_usd": pytest.approx([math.log(price) for price in (318_500, 62_000, 101_300)]),
+    }
+    assert {name: matrix[name] for name in expected} == expected
+
+
+def test_crawler_files_are_curated_in_their_order_with_their_texts_intact(spark, tmp_path):
+    # The titles are made up of what is special to CSV.
+    titles = ["a\r\nb", "c\nd\re", ' "e", \\', "null", "", "titulo", "007 ", "007 "]
+    (tmp_path / "raw").mkdir()
+    for name, part in {"b.csv": titles[3:], "a.csv": titles[:3]}.items():
+        with open(tmp_path / "raw" / name, "w", newline="") as file:
+            ads = [(title, "2750", "ARS", "2026-05-04" if title else "") for title in part]
+            csv.writer(file).writerows([("titulo", "precio", "moneda", "fecha_scrape"), *ads])
+
+    curated = jobs.curate_csv(spark, str(tmp_path / "raw"), str(tmp_path / "out"), rates_in(tmp_path))
+    assert [(ad["record_no"], ad["titulo"], ad["precio_usd"]) for ad in records(curated, "record_no")] == [
+        (number, title or None, 2 if title else None) for number, title in enumerate(titles, 1)
+    ]
+    parts = sorted(tmp_path.glob("out/00000001/*.csv"))
+    written = [ad for part in parts for ad in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))]
+    assert [(ad["titulo"], len(ad)) for ad in written] == [(title, 32) for title in titles]
+
+    (tmp_path / "bare.csv").write_text("precio,moneda\n1,USD\n")
+    with pytest.raises(ValueError, match="fecha_scrape"):
+        jobs.curate_csv(spark, str(tmp_path / "bare.csv"), str(tmp_path / "out"), RateSources())
+
+
+def test_an_imported_series_replaces_the_history_of_the_curated_table(spark, tmp_path):
+    ads = [RAW_ADS[1] | {"line_no": day, "fecha_scrape": f"2026-05-0{day}"} for day in (4, 5, 6)] + RAW_ADS[:1]
+    history = rows_of(FX_HISTORY, *((f"2026-05-0{day}", "1", "1375") for day in (4, 5, 6)))
+    series = [{"fecha": f"2026-05-0{day}", "venta": rate} for day, rate in ((4, 9), (4, 2750), (4, None), (5, 1375))]
+    replies = rows_of(FX_REPLIES, ("blue", None, 200, json.dumps(series)), ("blue", None, 500, "[]"))
+    rates = RateSources(land(tmp_path / "history", history, FX_HISTORY), land(tmp_path / "replies", replies, FX_REPLIES))
+    table, saved = str(tmp_path / "curated"), str(tmp_path / "series")
+    columns = jobs.curate_ads(spark, land(tmp_path / "raw", ads, RAW_LISTINGS), table, rates).columns
+
+    assert records(jobs.reprice(spark, table, replace(rates, market="bolsa"), saved)) == []
+    assert [tuple(row.values())[2:] for row in records(jobs.reprice(spark, table, rates, saved), "line_no")] == [
+        (date(2026, 5, 4), 1375, 2750, 318_500, 318_500, None, None),
+        (date(2026, 5, 4), 1375, 2750, 62_000, 31_000, 45, 22.5),
+        (date(2026, 5, 6), 1375, None, 62_000, None, 45, None),
+    ]
+    assert records(jobs.reprice(spark, table, rates, saved)) == []
+    updated = Table(spark, table)
+    assert (updated.version, updated.read().columns) == (2, columns)
+    assert column(updated.read(), "precio_usd", "line_no") == [318_500, 31_000, 62_000, None]
+
+
 def test_preprocessing_codes_by_median_and_fills_gaps(spark):
     names = ("barrio", "tipo_propiedad", "precio_usd", "superficie_cubierta")
     ads = [

@@ -65,19 +65,27 @@ def test_correlations_are_pairwise_complete(spark, small_data):
 
 def test_estimated_medians_are_within_their_rank_error(spark, any_data):
     ads = pd.DataFrame(stored(any_data, "listing_archive")).query("1000 <= precio_usd < inf")
-    for row in records(QUERIES["approx_imputation_medians"](spark, any_data)):
+    fill_values = records(QUERIES["approx_imputation_medians"](spark, any_data), "column_name")
+    assert [row["column_name"] for row in fill_values] == sorted(MODEL_NUMBERS)
+    for row in fill_values:
         values = ads[row["column_name"]].astype(float)[np.isfinite]
         assert (row["n"], row["n_missing"]) == (len(values), len(ads) - len(values))
         assert_estimates(row["median_estimate"], 0.5, values)
-    for row in records(QUERIES["approx_category_price_order"](spark, any_data)):
-        assert_estimates(row["median_estimate"], 0.5, ads.precio_usd[ads[row["column_name"]] == row["category"]])
+    categories = records(QUERIES["approx_category_price_order"](spark, any_data), "median_estimate", "category")
+    for name in ("barrio", "tipo_propiedad"):
+        own = [row for row in categories if row["column_name"] == name]
+        assert [row["code"] for row in own] == list(range(ads[name].nunique()))
+        for row in own:
+            assert_estimates(row["median_estimate"], 0.5, ads.precio_usd[ads[name] == row["category"]])
 
 
 def test_estimated_errors_are_within_their_rank_error(spark, any_data):
     ads = pd.DataFrame(sql_result(any_data, "residual_table")).merge(
         pd.DataFrame(stored(any_data, "scored_listings"))
     )
-    for row in records(QUERIES["approx_error_percentiles"](spark, any_data)):
+    percentiles = records(QUERIES["approx_error_percentiles"](spark, any_data))
+    assert len(percentiles) == len({row["pct"] for row in percentiles}) * (1 + ads.barrio.nunique()) > 0
+    for row in percentiles:
         own = ads if row["dimension"] == "all" else ads[ads.barrio == row["category"]]
         assert row["n"] == len(own)
         assert_estimates(row["error_pct"], row["pct"] / 100, abs(100 * own.error_relativo))

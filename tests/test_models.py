@@ -11,11 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 
-from fairlot.models import explanations, linear, shapley, shards, tuning
-from fairlot.models.boosting import Fit, fit_boosted
+from fairlot.models import explanations, linear, shapley, tuning
+from fairlot.models.boosting import TrainingSet, as_forest
 from fairlot.models.bundle import Bundle
 from fairlot.models.settings import Settings
-from fairlot.models.spark_ml import as_forest, fit_with_spark_ml
 from fairlot.operators.features import TARGET
 from fairlot.operators.frames import local_frame
 from fairlot.queries import evaluation, training
@@ -38,9 +37,10 @@ def random_tree(chance: random.Random, tree: int, node: int = 0, depth: int = 6)
     return [samples.split(tree, node, chance.randrange(6), chance.randint(1, 4), cover), *below, *other]
 
 
-@pytest.mark.parametrize("kept_bytes", [0, shapley.MAX_KEPT_BYTES])
-def test_predictions_and_contributions_follow_their_definitions(spark, monkeypatch, kept_bytes):
-    monkeypatch.setattr(shapley, "MAX_KEPT_BYTES", kept_bytes)
+@pytest.mark.parametrize("limits", [{}, {"MAX_KEPT_BYTES": 0}, {"MAX_TABULATED_THRESHOLDS": 2}])
+def test_predictions_and_contributions_follow_their_definitions(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(shapley, name, limit)
     chance = random.Random(5)
     nodes = [node for tree in range(6) for node in random_tree(chance, tree)] + [samples.leaf(9, 0, 0.5, 1)]
     stored_bundle = samples.bundle(nodes=nodes[::-1], imputador=dict.fromkeys(MODEL_NUMBERS))
@@ -102,6 +102,18 @@ def test_the_reports_on_the_champion_agree_with_its_contributions(spark, tiny_da
     assert_same_rows(evaluation.contribution_sample(spark, tiny_data).select(shown), rows[shown].to_dict("records"))
 
 
+def test_the_beeswarm_samples_ads_but_ranks_features_over_all(spark, built_data):
+    points = evaluation.contribution_sample(spark, built_data).toArrow().to_pandas()
+    assert len(points) == 2000 * len(FEATURES)
+    surface = points[points.feature == "superficie_cubierta"].sort_values("line_no")
+    assert list(surface.point_no) == list(range(1, 2001))
+    # The champion doubles the price from 100 m² on, where a quarter of its cover lies.
+    large = [100 <= (ad["superficie_cubierta"] or 0) < math.inf for ad in stored(built_data, "listing_archive")]
+    assert np.allclose(surface.mean_abs_contribution, math.log(2) * np.where(large, 0.75, 0.25).mean())
+    assert set(surface.rank_no) == {1}
+    assert sorted(set(points.rank_no)) == list(range(1, 15))
+
+
 @pytest.fixture(scope="module")
 def learnable():
     """Features and a noisy, non-linear label; one feature is constant and one is noise."""
@@ -111,23 +123,34 @@ def learnable():
 
 
 def training_rows(spark, values, labels):
-    numbers = np.arange(len(labels))
-    columns = {
-        "line_no": numbers, "feature_values": values.tolist(), "label": labels, "fold": (numbers % 3).astype("int32")
-    }
-    return spark.createDataFrame(pa.table(columns))
+    return spark.createDataFrame(
+        pa.table({"line_no": np.arange(len(labels)), "feature_values": values.tolist(), "label": labels})
+    )
+
+
+def training_set(spark, values, labels) -> TrainingSet:
+    return TrainingSet.of(training_rows(spark, values, labels), len(labels))
 
 
 def rmse(errors) -> float:
     return math.sqrt(np.mean(np.square(errors)))
 
 
-def test_boosting_is_as_accurate_on_held_out_rows_as_spark_ml(spark, learnable):
+def test_one_fit_gives_the_held_out_error_of_all_shorter_ones(spark, learnable):
     values, labels = learnable
-    rows, settings = training_rows(spark, values, labels), Settings(rounds=30, depth=3, learning_rate=0.2)
-    (fitted,) = fit_boosted(rows, [Fit(settings, held_out=0)], seed=1)
-    forest = fit_with_spark_ml(rows.where("fold != 0"), settings, seed=1)
-    assert fitted.held_out_rmse < 1.05 * rmse(forest.predict(values[::3]) - labels[::3]) < 0.4
+    kept, held_out = training_set(spark, values[:4000], labels[:4000]), training_set(spark, values[4000:], labels[4000:])
+    settings = Settings(rounds=12, depth=4, learning_rate=0.4)
+    errors = kept.errors_by_round(settings, 1, held_out)
+    shorter = kept.fit(replace(settings, rounds=3), 1)
+    assert errors[2] == pytest.approx(rmse(shorter.predict(values[4000:]) - labels[4000:]))
+    assert 0.29 < errors[11] < 0.36 < errors[0]
+
+
+def test_a_signal_in_very_few_rows_is_learned(spark, learnable):
+    flagged = np.arange(4000) % 500 == 0
+    values = np.c_[learnable[0][:4000], flagged]
+    forest = training_set(spark, values, 3.0 * flagged).fit(Settings(rounds=8, depth=2, learning_rate=0.5), 1)
+    assert forest.predict(values[flagged]) == pytest.approx(3, abs=0.2)
 
 
 def test_a_spark_ml_model_predicts_the_same_as_a_forest(spark, learnable):
@@ -140,44 +163,25 @@ def test_a_spark_ml_model_predicts_the_same_as_a_forest(spark, learnable):
     assert list(as_forest(spark, model).predict(on_thresholds)) == pytest.approx(expected)
 
 
-def test_a_fit_depends_on_neither_layout_nor_company(spark, learnable, monkeypatch):
-    monkeypatch.setattr(shards, "ROWS_PER_SHARD", 450)
-    values, labels = learnable
-    rows, settings = training_rows(spark, values[:4000], labels[:4000]), Settings(rounds=130)
-    (alone,) = fit_boosted(rows, [Fit(settings)], seed=1)
-    others = [Fit(replace(settings, min_gain=5)), Fit(replace(settings, l1=1e6)), Fit(settings, held_out=1)]
-    pruned, silenced, tested, again = fit_boosted(
-        rows.orderBy("label").repartition(3), [*others, Fit(settings)], seed=1
-    )
-
-    assert again.forest.nodes.equals(alone.forest.nodes)
-    assert rmse(alone.forest.predict(values[4000:]) - labels[4000:]) < 0.35
-    assert 0.29 < tested.held_out_rmse < 0.36
-    assert 130 == len(silenced.forest.nodes) < len(pruned.forest.nodes) < len(alone.forest.nodes)
-
-    nodes = alone.forest.nodes.to_pandas()
-    assert list(nodes[nodes.node_no == 0].cover) == [4000] * 130
-    assert nodes.cover.min() >= settings.min_leaf_rows
+def test_a_fit_uses_all_rows_and_does_not_depend_on_their_layout(spark, learnable):
+    rows, settings = training_rows(spark, *learnable), Settings(rounds=4, min_leaf_rows=7)
+    forest = TrainingSet.of(rows, 6000).fit(settings, 1)
+    assert TrainingSet.of(rows.orderBy("label").repartition(3), 6000).fit(settings, 1).nodes.equals(forest.nodes)
+    nodes = forest.nodes.to_pandas()
+    assert list(nodes[nodes.node_no == 0].cover) == pytest.approx([0.8 * 6000] * 4, rel=0.03)
+    assert nodes.cover.min() >= 7
     assert nodes.node_no.max() < 2 ** (settings.depth + 1) - 1
-    assert alone.forest.expected_value() == pytest.approx(labels[:4000].mean(), abs=0.01)
+    assert len(TrainingSet.of(rows, 6000).fit(replace(settings, min_gain=500), 1).nodes) < len(nodes) / 2
 
 
-def test_the_leaves_of_the_first_tree_are_shrunk_means_over_all_rows(spark, learnable):
+def test_a_later_tree_adds_the_shrunk_mean_residual_of_each_leaf(spark, learnable):
     values, labels = learnable
-    (fitted,) = fit_boosted(training_rows(spark, values, labels), [Fit(Settings(rounds=1, l2=10))], seed=1)
-    steps = fitted.forest.predict(values) - labels.mean()
+    rows = training_set(spark, values, labels)
+    before, after = (rows.fit(Settings(rounds=rounds, row_share=1), 1).predict(values) for rounds in (2, 3))
+    steps = np.round(after - before, 10)
+    assert len(np.unique(steps)) > 8
     for step in np.unique(steps):
-        residuals = labels[steps == step] - labels.mean()
-        assert step == pytest.approx(0.05 * residuals.sum() / (len(residuals) + 10), abs=1e-8)
-
-
-def test_a_held_out_fold_does_not_reach_the_model(spark, learnable):
-    values, _ = learnable
-    labels = np.where(np.arange(len(values)) % 3 == 0, 7.0, 2.0)
-    (fitted,) = fit_boosted(
-        training_rows(spark, np.c_[values, labels], labels), [Fit(Settings(rounds=5), held_out=0)], 1
-    )
-    assert fitted.held_out_rmse == pytest.approx(5)
+        assert step == pytest.approx(0.05 * (labels - before)[steps == step].mean(), abs=1e-8)
 
 
 def test_search_candidates():
@@ -187,6 +191,11 @@ def test_search_candidates():
     assert drawn == tuning.candidates("random", 30, 42) != tuning.candidates("random", 30, 43)
     with pytest.raises(ValueError, match="bayes"):
         tuning.candidates("bayes", 30, 42)
+    own = [Settings(depth=2, min_gain=1), Settings(depth=5, min_gain=1)]
+    assert tuning.candidates("grid", 0, 42, {"depth": [2, 5, 2], "min_gain": [1]}) == own
+    assert set(tuning.candidates("random", 30, 42, {"depth": [2, 5], "min_gain": [1]})) == set(own)
+    with pytest.raises(ValueError, match="height"):
+        tuning.candidates("grid", 0, 42, {"height": [2]})
 
 
 def standardized(matrix: list[dict]) -> tuple[np.ndarray, np.ndarray]:

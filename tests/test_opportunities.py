@@ -4,6 +4,7 @@ import csv
 import math
 
 import pytest
+from pyspark.sql.types import StructType
 
 from fairlot.operators import offers
 from fairlot.operators import opportunities as listing
@@ -98,6 +99,22 @@ def test_the_periodic_job_stores_and_exports_each_ad_once(spark, tmp_path, monke
     assert stamps == {("boosted-2026-07-01", "2026-07-20", RUN_TIME)}
 
 
+def test_raw_parquet_without_line_numbers_is_taken_in_its_own_order(spark, tmp_path):
+    unnumbered = StructType(RAW_LISTINGS.fields[1:])
+    land(tmp_path / "raw", [RAW_ADS[2], RAW_ADS[0], RAW_ADS[2] | {"precio": "5"}], unnumbered)
+    raw = land(tmp_path / "raw", [RAW_ADS[0] | {"precio": "5"}] * 9, unnumbered)
+    setup = (f"{tmp_path}/store", f"{tmp_path}/export", samples.bundles_in(tmp_path), samples.rates_in(tmp_path))
+    assert column(opportunities.find_opportunities(spark, raw, *setup), "precio_usd", "id") == [318_500, 101_300]
+
+
+def test_the_explained_good_buys_are_those_that_the_periodic_job_would_add(spark, tiny_data):
+    known = {ad["id"] for ad in stored(tiny_data, "opportunities")}
+    added = [ad for ad in sql_result(tiny_data, "opportunity_etl") if ad["id"] not in known]
+    explained = records(QUERIES["explain_good_buys"](spark, tiny_data), "id")
+    assert [ad["id"] for ad in explained] == sorted(ad["id"] for ad in added if ad["clasificacion"] == GOOD) != []
+    assert all(ad["up_factor"] > ad["down_factor"] and ad["up_feature"] != ad["down_feature"] for ad in explained)
+
+
 def test_a_new_champion_changes_only_the_ads_it_can_value(spark, tmp_path):
     earlier = [{"id": "1", "clasificacion": GOOD}, {"id": "3", "clasificacion": FAIR}, {"id": "gone"}]
     store, initial = str(tmp_path / "store"), land(tmp_path / "initial", earlier, OPPORTUNITIES)

@@ -31,8 +31,7 @@ def content(spark, path) -> dict:
     return {row["id"]: row["value"] for row in rows}
 
 
-def test_changes_apply_in_turn_and_leave_the_linked_files_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPDATE_FOLDERS", 3)
+def test_changes_apply_in_turn_and_leave_the_linked_files_alone(spark, tmp_path):
     expected = {f"k{number}": number for number in range(20)}
     initial = land(tmp_path / "initial", [{"id": key, "value": value} for key, value in expected.items()], PAIRS)
     table = Table(spark, str(tmp_path / "table")).create_if_absent(PAIRS, ["id"], initial)
@@ -42,10 +41,34 @@ def test_changes_apply_in_turn_and_leave_the_linked_files_alone(spark, tmp_path,
         assert table.upsert(pairs(spark, **change)) == len(change)
         expected |= change
         assert content(spark, table.path) == expected
-    assert len(table.folders_in_use()) == 1
+    table.compact()
+    assert (len(table.folders_in_use()), content(spark, table.path)) == (1, expected)
     assert spark.read.parquet(initial).count() == 20
 
 
+def test_an_upsert_rewrites_only_the_bucket_that_it_touches(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(pairs(spark, **{f"k{number}": number for number in range(40)}), ["id"])
+    before = set(tmp_path.rglob("*.parquet"))
+    table.upsert(pairs(spark, k7=-7))
+    assert (len(before), len(set(tmp_path.rglob("*.parquet")) - before)) == (table_module.MIN_BUCKETS, 1)
+    assert [records(table.get(key)) for key in ("k7", "absent")] == [[{"id": "k7", "value": -7}], []]
+
+
+def test_a_growing_table_gets_more_buckets_and_keeps_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 4)
+    monkeypatch.setattr(table_module, "ROWS_PER_BUCKET", 1)
+    table, expected = Table(spark, str(tmp_path)).create_if_absent(PAIRS, ["id"]), {}
+    for turn in range(7):
+        added = {f"{turn}-{number}": number for number in range(3)}
+        table.append(pairs(spark, **added))
+        expected |= added
+        assert len(table.folders_in_use()) <= 4
+    assert content(spark, tmp_path) == expected
+    assert len({folder.name for folder in tmp_path.glob("data/*/*=*")}) > table_module.MIN_BUCKETS
+    assert records(table.get("0-2")) == [{"id": "0-2", "value": 2}]
+
+
 def test_a_failed_change_leaves_the_earlier_table(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(pairs(spark, a=1), ["id"])

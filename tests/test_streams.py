@@ -115,3 +115,21 @@ def test_a_late_fetch_adds_or_withdraws_alerts(spark, tmp_path, output):
     assert alerts_after(2, 3, 5) == [(5, 3, 2)]
     assert alerts_after(1, 5) == [(3, 3, 1), (5, 4, 1)]
     assert alerts_after(4, any_feature=True) == [(3, 3, 1)]
+
+
+def test_the_highest_line_wins_whenever_it_lands(spark, tmp_path, output):
+    for lines in {"a": 2, "b": 3}, {"a": 1, "b": 4}:
+        valued = [{"line_no": line, "id": ad, "precio_usd": line} for ad, line in lines.items()]
+        source = land(tmp_path / "valued", valued, TABLES["scored_listings"])
+    store = valuations.stream_upserts(spark, Landing(source, str(tmp_path / "checkpoint"), 1), output, SCORED_BY)
+    assert column(store, "precio_usd", "id") == [2, 4]
+
+
+def test_a_drain_of_several_batches_ranks_and_exports_once(spark, tmp_path, output):
+    for line, worth in enumerate([90, 130, 110]):
+        valued = {"line_no": line, "precio_usd": 100, "precio_predicho_usd": worth, "fecha_prediccion": "2026-05-04"}
+        source = land(tmp_path / "valued", [valued], TABLES["scored_listings"])
+    for _ in range(2):
+        ranked = valuations.stream_rankings(spark, Landing(source, f"{tmp_path}/checkpoint", 1), output, f"{output}-csv")
+        assert column(ranked, "rank_no", "line_no") == [3, 1, 2]
+        assert [folder.name for folder in (tmp_path / "output-csv").iterdir()] == ["00000003"]
