@@ -1,7 +1,6 @@
 """Column helpers that keep an operator's working columns apart from those of its caller."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +18,6 @@ def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Spark would compute it again at each use inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def digest(text: Column) -> Column:
     """A key that equal texts share; null counts as empty."""
     return F.sha2(F.coalesce(text, F.lit("")), 256)

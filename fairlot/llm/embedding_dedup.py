@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fairlot.llm.batches import as_lists, as_matrix, list_lengths, portions
 from fairlot.llm.components import connected_components, smallest_reachable
 from fairlot.llm.proximity_graph import Graph, build_edges, centroids, cosines, directions, nearest
-from fairlot.operators.keys import Lookup, first_rows, look_up
+from fairlot.operators.keys import Lookup, look_up
 from fairlot.workspace import materialize, materialize_with, shuffle_partitions
 
 _LOG = logging.getLogger(__name__)
@@ -123,9 +123,10 @@ def _audited_findings(
         return nodes.selectExpr("node", "weight AS n_links", "node AS peer"), 1.0
     # Clusters are aimed at half a shard, so that most of them need no cutting.
     n_clusters = min(math.ceil(2 * settings.overlap * n_nodes / settings.shard_size), settings.max_clusters)
-    # The keys are hashes, so the first ones are a random sample.
     n_sampled = max(min(settings.sample_size, 64 * n_clusters), settings.audit_size)
-    sample = first_rows(nodes.select("key", "node", "vector"), ["key"], n_sampled).toArrow()
+    # The keys are hashes, so the lowest are a random sample. The filter leaves little more than it for the final task.
+    lowest = nodes.where(F.col("key.a") / 2.0**64 + 0.5 <= (1.1 * n_sampled + 100) / n_nodes)
+    sample = lowest.orderBy("key").limit(n_sampled).select("node", "vector").toArrow()
     centres = centroids(directions(_vectors(sample["vector"][: settings.sample_size])), n_clusters, threshold)
     truth = _true_link_counts(nodes, sample[: settings.audit_size], threshold)
     while True:

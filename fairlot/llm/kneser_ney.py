@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlot.operators.keys import first_rows
+from fairlot.operators.ordering import at_most
 from fairlot.workspace import materialize
 
 DISCOUNT = 0.75
@@ -58,7 +58,7 @@ class ClassModels:
 
         totals = per_token(f"bigram div {n_tokens}", "sum({})")
         contexts = per_token(f"bigram % {n_tokens}", "count_if({} > 0)")
-        listed = first_rows(counts, [F.expr("-ordinary - toxic"), "bigram"], max_bigrams).toArrow().sort_by("bigram")
+        listed = at_most(counts, [F.expr("-ordinary - toxic"), "bigram"], max_bigrams).toArrow().sort_by("bigram")
 
         bigrams = listed["bigram"].to_numpy()
         histories = bigrams // n_tokens

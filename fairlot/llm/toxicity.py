@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from fairlot.llm.batches import as_lists, list_lengths, offsets_of, portions
 from fairlot.llm.columns import packed, unpacked
 from fairlot.llm.kneser_ney import CLASSES, ClassModels
-from fairlot.operators.keys import first_rows, look_up
+from fairlot.operators.keys import look_up
+from fairlot.operators.ordering import at_most
 from fairlot.workspace import materialize, materialize_with, short_lived_shuffles
 
 THRESHOLD = 0.7
@@ -67,7 +68,7 @@ def _telling_expressions(examples: DataFrame, limit: int) -> list[str]:
     ordinary, toxic = (F.col(name) / totals[name] + 2 / sum(totals.values()) for name in CLASSES)
     counts = counts.select("expression", evidence.alias("evidence"), F.abs(F.log(toxic / ordinary)).alias("lean"))
     telling = counts.where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("lean") >= math.log(MIN_RATIO)))
-    chosen = first_rows(telling, [F.desc("evidence"), "expression"], limit).toArrow()
+    chosen = at_most(telling, [F.desc("evidence"), "expression"], limit).toArrow()
     return chosen.sort_by([("lean", "descending"), ("expression", "ascending")])["expression"].to_pylist()
 
 
