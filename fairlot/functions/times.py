@@ -34,7 +34,8 @@ def iso_text(instant: Column) -> Column:
     """``instant`` written like ``2026-08-03T09:05:00.000000+00:00``."""
     micros_of_day = F.pmod(F.unix_micros(instant), F.lit(_SECONDS_PER_DAY * 1_000_000))
     wall_clock = F.timestamp_add("MICROSECOND", micros_of_day, utc_date(instant).cast("timestamp_ntz"))
-    return F.to_csv(F.struct(wall_clock), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"})
+    written = F.to_csv(F.struct(wall_clock), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"})
+    return F.when(instant.isNotNull(), written)
 
 
 def in_utc(moment: datetime | None = None) -> datetime:

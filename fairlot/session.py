@@ -12,7 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams and boosting run the same plans again and again; the default keeps only 100 compiled classes.
+    # Every broadcast allocates a whole block, and boosting makes thousands of tiny ones.
+    "spark.broadcast.blockSize": "512k",
+    # Streams run the same plans again and again; the default keeps only 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs a millisecond for every column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -150,7 +150,9 @@ def test_a_signal_in_very_few_rows_is_learned(spark, learnable):
     flagged = np.arange(4000) % 500 == 0
     values = np.c_[learnable[0][:4000], flagged]
     forest = training_set(spark, values, 3.0 * flagged).fit(Settings(rounds=8, depth=2, learning_rate=0.5), 1)
-    assert forest.predict(values[flagged]) == pytest.approx(3, abs=0.2)
+    predicted = forest.predict(values)
+    assert predicted[flagged].mean() == pytest.approx(3, abs=0.1)
+    assert predicted[flagged].min() > 2.5 > predicted[~flagged].max()
 
 
 def test_a_spark_ml_model_predicts_the_same_as_a_forest(spark, learnable):
