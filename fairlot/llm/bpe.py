@@ -17,11 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from fairlot.llm.batches import as_binaries, as_lists, from_binaries, list_lengths, offsets_of, portions, regrouped
 from fairlot.llm.columns import unpacked
 from fairlot.llm.vocabulary import Vocabulary
+from fairlot.schemas import INT, TEXT, record
 from fairlot.workspace import materialize, short_lived_shuffles, shuffle_partitions, stage_in_buckets
 
 # Words end only where Java and the tokenizer cannot disagree, whatever their versions of Unicode: at blanks and
@@ -30,7 +31,7 @@ _TRAILING_MARK = "[.,](?<=[a-zA-ZÀ-ÖØ-öø-ÿ].)"
 # A text, and the words that Spark makes of it. A tokenizer must give both the same ids.
 _PROBE = (["One,  two.\nIt's 42 cafés..."], ["One", ",", "", "two", ".", "It's", "42", "cafés", "..."])
 
-_SLOT = np.dtype("<u4")
+_NUMBER = np.dtype("<i4")
 _WORDS_PER_CALL = 512
 _ROWS_PER_PORTION = 1 << 18
 # A row costs far more than a lookup, so decoding joins this many consecutive ids in each.
@@ -74,29 +75,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 48 << 20,
     whole, by_word = (tokenizer.encode(each, is_pretokenized=True, add_special_tokens=False).ids for each in _PROBE)
     if whole != by_word:
         raise ValueError("this tokenizer does not encode words independently of their surroundings")
-    id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
 
     rows = _beside_row(docs, text, words_of(text).alias("words"))
     blocks = stage_in_buckets(_blocks(rows, block_bytes), "block")
     listed = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     with short_lived_shuffles(docs.sparkSession):
         table = stage_in_buckets(encode_words(listed, vocabulary), "word")
-    parcels = _parcels(listed.join(table.hint("shuffle_hash"), "word").select("block", "slot", "ids"), id_type)
-
-    def assemble(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        slots, counts = (from_binaries(parcels[name], _SLOT)[0] for name in ("slots", "counts"))
-        by_slot = as_binaries(from_binaries(parcels["ids"], id_type)[0], offsets_of(counts)).take(np.argsort(slots))
-        carried, n_words = block["rows"][0].values, block["n_words"][0].values.to_numpy()
-        layout = from_binaries(block["layout"], np.uint8)[0].reshape(_SLOT.itemsize, -1).T.copy().view(_SLOT).ravel()
-        starts, batches = offsets_of(n_words), []
-        for some in portions(n_words, _ROWS_PER_PORTION):
-            ids, offsets = from_binaries(by_slot.take(layout[starts[some.start] : starts[some.stop]]), id_type)
-            lists = as_lists(ids.astype(np.int32), offsets[offsets_of(n_words[some])])
-            batches.append(pa.record_batch({"row": carried[some], "ids": lists}))
-        return pa.Table.from_batches(batches)
-
-    schema = StructType([rows.schema["row"]]).add("ids", ArrayType(IntegerType())).toNullable()
-    encoded = blocks.drop("words").groupBy("block").cogroup(parcels.groupBy("block")).applyInArrow(assemble, schema)
+    parcels = _parcels(listed.join(table.hint("shuffle_hash"), "word").select("block", "slot", "ids"))
+    schema = record(row=rows.schema["row"].dataType, ids=ArrayType(INT)).toNullable()
+    encoded = blocks.drop("words").groupBy("block").cogroup(parcels.groupBy("block")).applyInArrow(_assemble, schema)
     return _out_of_row(encoded, text, "ids")
 
 
@@ -123,7 +110,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Data
     for lane in lanes:
         joined = joined.join(pieces.toDF(f"id_{lane}", f"piece_{lane}"), f"id_{lane}", "left").drop(f"id_{lane}")
     joined = joined.select("row", F.concat_ws(" ", *(f"piece_{lane}" for lane in lanes)).alias("pieces"))
-    schema = StructType([rows.schema["row"]]).add("decoded", StringType()).toNullable()
+    schema = record(row=rows.schema["row"].dataType, decoded=TEXT).toNullable()
     return _out_of_row(joined.mapInArrow(_concatenate, schema), ids, "decoded")
 
 
@@ -137,49 +124,78 @@ def _out_of_row(rows: DataFrame, consumed: str, result: str) -> DataFrame:
     return rows if consumed == result else rows.drop(consumed)
 
 
+def _compressed(numbers: np.ndarray) -> bytes:
+    """Small numbers compress well once their first bytes stand together, then their second bytes, and so on."""
+    planes = numbers.astype(_NUMBER, copy=False).view(np.uint8).reshape(-1, _NUMBER.itemsize).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _expanded(compressed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(compressed[8:], int.from_bytes(compressed[:8]), "zstd", asbytes=True), np.uint8)
+    return planes.reshape(_NUMBER.itemsize, -1).T.copy().view(_NUMBER).ravel()
+
+
+def _block_of(docs: pa.Table) -> pa.RecordBatch:
+    words = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
+    numbers = words.indices.to_numpy()
+    # Frequent words get the low slots.
+    by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
+    lists = {
+        "rows": docs["row"].combine_chunks(),
+        "n_words": pa.array(list_lengths(docs["words"])),
+        "words": words.dictionary.take(by_frequency),
+    }
+    lists = {name: as_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
+    return pa.record_batch({"layout": [_compressed(np.argsort(by_frequency).astype(_NUMBER)[numbers])], **lists})
+
+
 def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
     def sizes_of(batch: pa.RecordBatch) -> np.ndarray:
-        shares = list_lengths(batch["words"]) + 1
+        shares = list_lengths(batch["words"])
         return np.ceil(shares * (batch.nbytes / shares.sum()))
 
     def build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in regrouped(batches, sizes_of, block_bytes):
-            words = pc.list_flatten(docs["words"]).combine_chunks().dictionary_encode()
-            numbers = words.indices.to_numpy()
-            # With frequent words in low slots, and the slots stored byte by byte, the layout compresses well.
-            by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
-            layout = np.argsort(by_frequency).astype(_SLOT)[numbers].view(np.uint8).reshape(-1, _SLOT.itemsize)
-            lists = {
-                "rows": docs["row"].combine_chunks(),
-                "n_words": pa.array(list_lengths(docs["words"])),
-                "words": words.dictionary.take(by_frequency),
-            }
-            lists = {name: as_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
-            yield pa.record_batch({"layout": [layout.T.tobytes()], **lists})
-
-    schema = StructType().add("layout", "binary").add("rows", ArrayType(rows.schema["row"].dataType))
-    schema = schema.add("n_words", ArrayType(IntegerType())).add("words", ArrayType(StringType()))
+        yield from map(_block_of, regrouped(batches, sizes_of, block_bytes))
+        # The worker lives on, beside those that later steps start.
+        pa.default_memory_pool().release_unused()
+
+    lists = {"rows": rows.schema["row"].dataType, "n_words": INT, "words": TEXT}
+    schema = record(layout=BinaryType(), **{name: ArrayType(kind) for name, kind in lists.items()})
     return rows.mapInArrow(build_blocks, schema.toNullable()).withColumn("block", F.monotonically_increasing_id())
 
 
-def _parcels(found: DataFrame, id_type: np.dtype) -> DataFrame:
-    """Pack what a task found for each block into a few rows, which are far smaller to shuffle than one per word."""
+def _parcels(found: DataFrame) -> DataFrame:
+    """Pack what a task found for each block into a few rows, which are far smaller to shuffle than one per word.
+
+    A parcel of ``n`` words holds the steps between their slots, then their numbers of ids, then the ids.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in regrouped(batches, lambda batch: list_lengths(batch["ids"]) + 1, _ROWS_PER_PORTION):
-            words = words.sort_by("block")
+            words = words.sort_by([("block", "ascending"), ("slot", "ascending")])
             blocks, sizes = np.unique(words["block"].to_numpy(), return_counts=True)
-            offsets, counts = offsets_of(sizes), list_lengths(words["ids"])
-            ids = pc.list_flatten(words["ids"]).to_numpy().astype(id_type)
-            parcels = {
-                "block": blocks,
-                "slots": as_binaries(words["slot"].to_numpy().astype(_SLOT), offsets),
-                "counts": as_binaries(counts.astype(_SLOT), offsets),
-                "ids": as_binaries(ids, offsets_of(counts)[offsets]),
-            }
-            yield pa.record_batch(parcels)
-
-    return found.mapInArrow(pack, "block long, slots binary, counts binary, ids binary")
+            cuts, counts = offsets_of(sizes)[1:-1], list_lengths(words["ids"])
+            steps = (np.diff(slots, prepend=0) for slots in np.split(words["slot"].to_numpy(), cuts))
+            ids = np.split(pc.list_flatten(words["ids"]).to_numpy(), offsets_of(counts)[cuts])
+            contents = [_compressed(np.concatenate(own)) for own in zip(steps, np.split(counts, cuts), ids, strict=True)]
+            yield pa.record_batch({"block": blocks, "n": sizes, "content": contents})
+
+    return found.mapInArrow(pack, "block long, n long, content binary")
+
+
+def _assemble(block: pa.Table, parcels: pa.Table) -> pa.Table:
+    """The documents of a block, each with the ids of the words that the layout puts at its positions."""
+    opened = (np.split(_expanded(parcel["content"]), [parcel["n"], 2 * parcel["n"]]) for parcel in parcels.to_pylist())
+    steps, counts, word_ids = zip(*opened, strict=True)
+    slots = np.concatenate([np.cumsum(own) for own in steps])
+    by_slot = as_binaries(np.concatenate(word_ids), offsets_of(np.concatenate(counts))).take(np.argsort(slots))
+
+    carried, n_words = block["rows"][0].values, block["n_words"][0].values.to_numpy()
+    layout, starts, batches = _expanded(block["layout"][0].as_py()), offsets_of(n_words), []
+    for some in portions(n_words, _ROWS_PER_PORTION):
+        ids, offsets = from_binaries(by_slot.take(layout[starts[some.start] : starts[some.stop]]), _NUMBER)
+        batches.append(pa.record_batch({"row": carried[some], "ids": as_lists(ids, offsets[offsets_of(n_words[some])])}))
+    return pa.Table.from_batches(batches)
 
 
 def _texts(documents: list[pa.RecordBatch]) -> pa.RecordBatch:
