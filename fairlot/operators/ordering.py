@@ -81,6 +81,19 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str) -
     return look_up(blocks.rows, shifts, [*by, "_block"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
+def place_in_files() -> dict[str, Column]:
+    """For rows that come straight from files: their file, where their split of it starts, and their order in that."""
+    return {"_file": F.input_file_name(), "_split": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
+
+
+def with_line_numbers(rows: DataFrame) -> DataFrame:
+    """Rows that come straight from files with a ``line_no``: their own, or else from 1 by file name and position."""
+    if "line_no" in rows.columns:
+        return rows
+    place = place_in_files()
+    return with_position(rows.withColumns(place), [], list(place), "line_no").drop(*place)
+
+
 def with_running(rows: DataFrame, by: Sequence[str], order: Order, running: Running) -> DataFrame:
     """Add aggregates over the group up to and including the row: each a sum, max or min and its argument."""
     return Blocks.sort(rows, by, order).accumulate((by, running)).drop("_block", "_place")

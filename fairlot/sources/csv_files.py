@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairlot.functions.text import non_empty
 from fairlot.operators.frames import conform
+from fairlot.operators.keys import look_up
+from fairlot.operators.ordering import place_in_files, with_line_numbers, with_running_sums
 from fairlot.sources import files
+from fairlot.workspace import materialize
+
+# Spark reads a file with quoted line breaks in one task. Files that average more than this are split among many.
+MAX_UNSPLIT_BYTES = 512 << 20
 
 _DIALECT = {
     "header": True,
@@ -17,15 +23,72 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_FIELD = r'''(?:"(?:[^"]++|"")*+"|[^",]*+)'''
+_SPLIT = ["_file", "_split"]
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """The CSV files at ``path`` with every column as text. Files with differing headers or line ends are refused.
 
-    Spark's parser rewrites the record separator inside quotes too. So records are parted at LF alone, and in files
-    with CRLF the last field loses its CR afterwards.
+    If ``numbered``, records without a ``line_no`` get one, from 1 by file name and position.
     """
     files.require(spark, path)
+    rows = _read_file_by_file(spark, path)
+    if files.total_bytes(spark, path) <= MAX_UNSPLIT_BYTES * len(rows.inputFiles()):
+        return with_line_numbers(rows) if numbered else rows
+    number = ["line_no"] if numbered and "line_no" not in rows.columns else []
+    fields = F.from_csv("record", ", ".join(f"c{n} string" for n in range(len(rows.columns))), _DIALECT)
+    parsed = _records_in_splits(spark, path).withColumn("fields", fields)
+    return parsed.select(*(F.col(f"fields.c{n}").alias(name) for n, name in enumerate(rows.columns)), *number)
+
+
+def _joined_lines(order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "value")))["value"], "\n").alias("value")
+
+
+def _record_pieces(lines: DataFrame) -> DataFrame:
+    """The lines of each split joined as far as they belong to one record, with the piece's number ``_piece`` in it.
+
+    A line ``closes`` its record if the file has had an even number of quotes by its end.
+    """
+    lines = lines.withColumn("quotes", F.regexp_count("value", F.lit('"')))
+    per_split = lines.groupBy(_SPLIT).agg(F.sum("quotes").alias("own"))
+    earlier = with_running_sums(per_split, ["_file"], ["_split"], {"seen": "own"})
+    lines = look_up(lines, earlier.select(*_SPLIT, F.expr("seen - own AS earlier")), _SPLIT)
+
+    so_far = Window.partitionBy(_SPLIT).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("closes", 1 - (F.col("earlier") + F.sum("quotes").over(so_far)) % 2)
+    lines = lines.where(r"closes = 0 OR value NOT IN ('', '\r')")
+    lines = lines.withColumn("_piece", F.sum("closes").over(so_far) - F.col("closes"))
+    return materialize(lines.groupBy(*_SPLIT, "_piece").agg(_joined_lines("_row"), F.max("closes").alias("closes")))
+
+
+def _records_in_splits(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` but the headers, as text, with its ``line_no``. A stray quote would shift them, so it fails."""
+    pieces = _record_pieces(spark.read.text(path, lineSep="\n").withColumns(place_in_files()))
+    is_header = F.expr("_split = 0 AND _piece = 0")
+    if pieces.where(is_header).select("value").distinct().count() > 1:
+        raise ValueError(f"the files of {path} have different headers")
+    pieces = pieces.where(~is_header)
+    per_split = pieces.groupBy(_SPLIT).agg(F.sum("closes").alias("own"), F.min("_piece").alias("first"))
+    shifts = with_running_sums(per_split, [], _SPLIT, {"seen": "own"})
+    pieces = look_up(pieces, shifts.select(*_SPLIT, F.expr("seen - own - first + 1 AS shift")), _SPLIT)
+    pieces = pieces.withColumn("line_no", F.expr("_piece + shift"))
+
+    at_border = F.expr("_piece = 0 OR closes = 0")
+    mended = pieces.where(at_border).groupBy("line_no").agg(_joined_lines("_split"))
+    record = F.regexp_replace("value", r"\r\z", "")
+    stray = F.raise_error(F.concat(F.lit(f"{path} has a stray quote in record "), "line_no"))
+    record = F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), record).otherwise(stray)
+    return pieces.where(~at_border).select("line_no", "value").union(mended).select("line_no", record.alias("record"))
+
+
+def _read_file_by_file(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's own reader.
+
+    Its parser rewrites the record separator inside quotes too. So records are parted at LF alone, and in files
+    with CRLF the last field loses its CR afterwards.
+    """
     rows = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, lineSep="\n").csv(path)
     if not rows.columns or not rows.columns[-1].endswith("\r"):
         return rows
@@ -45,10 +108,7 @@ def export_csv(rows: DataFrame, folder: str, number: int | None = None, split_by
     An export appears whole or not at all. One that is there already is kept, so a job that derives ``number``
     from its input can repeat the call after a stop. Files sort by name in the order of the rows' partitions.
     """
-    spark = rows.sparkSession
+    spark, writer = rows.sparkSession, rows.write.options(**_DIALECT, emptyValue="").partitionBy(*split_by)
     path = files.numbered(folder, files.highest_number(spark, folder) + 1 if number is None else number)
-    if not files.exists(spark, path):
-        draft = files.draft_of(path)
-        rows.write.options(**_DIALECT, emptyValue="").partitionBy(*split_by).csv(draft)
-        files.publish(spark, draft, path)
+    files.create_once(spark, path, writer.csv)
     return path

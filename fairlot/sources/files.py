@@ -4,10 +4,14 @@ Nothing here deletes or overwrites.
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# The pattern of the names that ``numbered`` gives.
+NUMBERED = "[0-9]" * 8
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +36,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, independent of the working directory."""
     system, location = _locate(spark, path)
@@ -40,7 +50,7 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 def highest_number(spark: SparkSession, folder: str) -> int:
     """The highest number that names an entry of ``folder`` (see ``numbered``); 0 without one."""
-    system, pattern = _locate(spark, f"{folder}/{'[0-9]' * 8}")
+    system, pattern = _locate(spark, f"{folder}/{NUMBERED}")
     matches = system.globStatus(pattern)
     return int(matches[len(matches) - 1].getPath().getName()) if matches else 0
 
@@ -83,6 +93,14 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"another job has written {path}")
 
 
+def create_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Unless ``path`` exists, have ``write`` fill a draft and publish that."""
+    if not exists(spark, path):
+        draft = draft_of(path)
+        write(draft)
+        publish(spark, draft, path)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all."""
     draft = draft_of(path)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from fairlot import schemas
 from fairlot.operators.frames import conform, local_frame, require_columns
-from fairlot.operators.ordering import with_position
+from fairlot.operators.ordering import with_line_numbers
 from fairlot.sources import files
 from fairlot.sources.csv_files import read_csv
 from fairlot.sources.table import Table
@@ -18,12 +18,6 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
     return not path.endswith(".parquet") and ".csv" in (files.first_data_file(spark, path) or "").lower()
 
 
-def with_line_numbers(rows: DataFrame) -> DataFrame:
-    """Number rows that come straight from files from 1 as ``line_no``, by file name and position in the file."""
-    place = {"_file": F.input_file_name(), "_split": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
-    return with_position(rows.withColumns(place), [], list(place), "line_no").drop(*place)
-
-
 def read_input(
     spark: SparkSession, path: str, schema: StructType | None = None, required: Iterable[str] = ()
 ) -> DataFrame:
@@ -33,18 +27,17 @@ def read_input(
     Raises ``FileNotFoundError`` for an absent input and ``ValueError`` for an absent ``required`` column.
     """
     files.require(spark, path)
-    table = Table(spark, path)
+    table, numbered = Table(spark, path), bool(schema) and "line_no" in schema.names
     if table.begun:
         rows = table.read()
     elif _is_csv(spark, path):
-        rows = read_csv(spark, path)
+        rows = read_csv(spark, path, numbered)
     elif schema and not required:
         return spark.read.schema(schema).parquet(path)
     else:
         rows = spark.read.parquet(path)
     require_columns(rows, required, path)
-    if schema and "line_no" in schema.names and "line_no" not in rows.columns:
-        rows = with_line_numbers(rows)
+    rows = with_line_numbers(rows) if numbered else rows
     return conform(rows, schema) if schema else rows
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairlot.operators.cards import SITE
 from fairlot.operators.curation import curate
 from fairlot.operators.quality import daily_quality
-from fairlot.plans.ingest import open_raw_table, store_new_ads, warn_of_drift
+from fairlot.plans.ingest import feed_last_ads, open_raw_table, store_new_ads, warn_of_drift
 from fairlot.plans.rates import RateSources
 from fairlot.schemas import LISTING_PAGES, RAW_LISTINGS
 from fairlot.sources.table import Table, save_table
@@ -14,16 +14,24 @@ from fairlot.workspace import spread
 
 
 def stream_ingest(
-    spark: SparkSession, landing: Landing, raw_table: str, initial: str | None = None, site: str = SITE
+    spark: SparkSession,
+    landing: Landing,
+    raw_table: str,
+    initial: str | None = None,
+    site: str = SITE,
+    feed: str | None = None,
 ) -> DataFrame:
     """Append each ad on landing pages to the raw table the first time it is seen; return the table.
 
-    The table itself is the memory of what was seen, so there is no stream state to grow or expire.
+    The table itself is the memory of what was seen, so there is no stream state to grow or expire. New ads also land
+    in the folder ``feed``, if one is given, which the streams of raw ads take as their source.
     """
 
     def ingest(pages: DataFrame) -> None:
         table = open_raw_table(pages.sparkSession, raw_table, initial)
         warn_of_drift(store_new_ads(spread(pages), table, site).yields)
+        if feed:
+            feed_last_ads(table, feed)
 
     landing.for_each_batch(spark, LISTING_PAGES, ingest)
     return open_raw_table(spark, raw_table, initial).read()

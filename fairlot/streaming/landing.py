@@ -16,7 +16,7 @@ from fairlot.workspace import leaves_cores_idle, observed
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder or file of arriving Parquet rows, and the checkpoint that remembers which files are done.
+    """A file, folder or feed of arriving Parquet rows, and the checkpoint that remembers which files are done.
 
     Files are taken in the order of their modification times, at most ``files_per_batch`` at once.
     """
@@ -29,18 +29,23 @@ class Landing:
         """The landed rows as a stream with a fixed schema."""
         files.require(spark, self.source)
         if Table(spark, self.source).begun:
-            raise ValueError(f"{self.source} is a versioned table, not a folder of landed files; use the batch job")
+            raise ValueError(f"{self.source} is a versioned table, not a folder of landed files; follow its feed")
         reader = spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # The file source takes a folder or a pattern, so a single file is named by a pattern that only it fits.
-        folder, slash, name = self.source.rpartition("/")
-        return reader.parquet(f"{folder}{slash}{{{name}}}" if files.is_file(spark, self.source) else self.source)
+        return reader.parquet(self._pattern(spark))
+
+    def _pattern(self, spark: SparkSession) -> str:
+        """The file source takes a folder or a pattern. One names a single file, or the finished folders of a feed."""
+        if files.is_file(spark, self.source):
+            folder, slash, name = self.source.rpartition("/")
+            return f"{folder}{slash}{{{name}}}"
+        return f"{self.source}/{files.NUMBERED}" if files.highest_number(spark, self.source) else self.source
 
     def read_spread(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """``read``, shared among all cores while the source is still only a few small files."""
         stream = self.read(spark, schema)
-        if leaves_cores_idle(spark.read.schema(schema).parquet(self.source)):
+        if leaves_cores_idle(spark.read.schema(schema).parquet(self._pattern(spark))):
             return stream.repartition(spark.sparkContext.defaultParallelism)
         return stream
 

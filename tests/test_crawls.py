@@ -109,7 +109,8 @@ def test_ingest_resumes_without_losing_or_doubling_ads(spark, tmp_path, monkeypa
 
 def test_a_page_that_lands_after_later_ones_is_ingested_once(spark, tmp_path):
     def ingested(*pages):
-        return column(ingest.ingest_pages(spark, land(tmp_path / "pages", pages, LISTING_PAGES), f"{tmp_path}/raw"), "id")
+        landed = land(tmp_path / "pages", pages, LISTING_PAGES)
+        return column(ingest.ingest_pages(spark, landed, f"{tmp_path}/raw"), "id")
 
     assert [ingested(page(5, "a")), ingested(page(3, "a", "late")), ingested()] == [["a"], ["late"], []]
 

@@ -172,7 +172,7 @@ def test_an_imported_series_replaces_the_history_of_the_curated_table(spark, tmp
     history = rows_of(FX_HISTORY, *((f"2026-05-0{day}", "1", "1375") for day in (4, 5, 6)))
     series = [{"fecha": f"2026-05-0{day}", "venta": rate} for day, rate in ((4, 9), (4, 2750), (4, None), (5, 1375))]
     replies = rows_of(FX_REPLIES, ("blue", None, 200, json.dumps(series)), ("blue", None, 500, "[]"))
-    rates = RateSources(land(tmp_path / "history", history, FX_HISTORY), land(tmp_path / "replies", replies, FX_REPLIES))
+    rates = RateSources(land(tmp_path / "old", history, FX_HISTORY), land(tmp_path / "replies", replies, FX_REPLIES))
     table, saved = str(tmp_path / "curated"), str(tmp_path / "series")
     columns = jobs.curate_ads(spark, land(tmp_path / "raw", ads, RAW_LISTINGS), table, rates).columns
 

@@ -138,7 +138,7 @@ def rmse(errors) -> float:
 
 def test_one_fit_gives_the_held_out_error_of_all_shorter_ones(spark, learnable):
     values, labels = learnable
-    kept, held_out = training_set(spark, values[:4000], labels[:4000]), training_set(spark, values[4000:], labels[4000:])
+    kept, held_out = (training_set(spark, values[part], labels[part]) for part in (slice(4000), slice(4000, None)))
     settings = Settings(rounds=12, depth=4, learning_rate=0.4)
     errors = kept.errors_by_round(settings, 1, held_out)
     shorter = kept.fit(replace(settings, rounds=3), 1)

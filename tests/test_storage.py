@@ -1,5 +1,6 @@
 """Versioned tables, CSV folders and the shared workspace."""
 
+import csv
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from fairlot.operators.frames import local_frame
 from fairlot.queries.ingestion import raw_csv_round_trip
 from fairlot.schemas import LONG, RAW_COLUMNS, RAW_LISTINGS, TEXT, record
+from fairlot.sources import csv_files
 from fairlot.sources import table as table_module
 from fairlot.sources.csv_files import export_csv
 from fairlot.sources.inputs import read_input
@@ -100,15 +102,39 @@ def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
     assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
-def test_csv_round_trip_loses_nothing(spark, tmp_path):
-    # The texts are made up of everything that is special to CSV.
+def awkward_text(chance: random.Random) -> str | None:
+    """A text made up of everything that is special to CSV."""
     pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', " ", "\t", "#", "null", "\\N", "007", "ñ🏠", "id", "'"]
-    chance = random.Random(11)
+    return None if chance.random() < 0.1 else "".join(chance.choices(pieces, k=chance.randint(0, 4)))
+
+
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    """Treat every CSV file as a large one, and cut it into splits of a few records."""
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
 
-    def text():
-        return None if chance.random() < 0.1 else "".join(chance.choices(pieces, k=chance.randint(0, 4)))
+def test_large_csv_files_are_read_in_splits_that_cut_through_records(spark, tmp_path, small_splits):
+    chance, names = random.Random(12), ("id", "titulo", "descripcion")
+    rows = [[awkward_text(chance) for _ in names] for _ in range(600)]
+    rows[100][1] = 'several splits "long",\n\n' * 300
+    for name, part in {"a.csv": rows[:400], "b.csv": [], "c.csv": rows[400:]}.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([names, *part, []])
+    ads = records(read_input(spark, str(tmp_path), RAW_LISTINGS).select("line_no", *names), "line_no")
+    assert [list(ad.values()) for ad in ads] == [[n, *(text or None for text in row)] for n, row in enumerate(rows, 1)]
 
-    rows = [{"line_no": line, **{name: text() for name in RAW_COLUMNS}} for line in range(-5, 400)]
+    (tmp_path / "stray.csv").write_text('id,titulo\n1,5" wide\n2,6" wide\n')
+    with pytest.raises(PySparkException, match="stray quote"):
+        read_input(spark, str(tmp_path / "stray.csv")).collect()
+
+
+def test_csv_round_trip_loses_nothing(spark, tmp_path):
+    chance = random.Random(11)
+    rows = [{"line_no": line, **{name: awkward_text(chance) for name in RAW_COLUMNS}} for line in range(-5, 400)]
     rows += [{"line_no": 400, **{name: name for name in RAW_COLUMNS}, "descripcion": "largo, \n" * 20_000}]
     land(tmp_path / "raw_listings.parquet", rows, RAW_LISTINGS)
     expected = [{name: None if value == "" else value for name, value in row.items()} for row in rows]

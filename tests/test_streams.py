@@ -42,12 +42,16 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
-def test_ingest(spark, tiny_data, streamed, output):
-    table = streamed("listing_pages", lambda landing: ads.stream_ingest(spark, landing, output))
+def test_ingest_and_a_stream_that_follows_it(spark, tiny_data, streamed, output):
+    table = streamed("listing_pages", lambda landing: ads.stream_ingest(spark, landing, output, feed=f"{output}-feed"))
     pages = sorted(stored(tiny_data, "listing_pages"), key=lambda page: page["page_id"])
     expected = [ad for page in first_sightings(pages, set()).values() for ad in page]
     assert records(table.orderBy("line_no").select(*RAW_COLUMNS)) == expected
 
+    feed = Landing(f"{output}-feed", f"{output}-followed")
+    curated = ads.stream_curate(spark, feed, f"{output}-curated", rate_sources(tiny_data))
+    assert column(curated, "id", "line_no") == [ad["id"] for ad in expected]
+
 
 @pytest.mark.parametrize(
     ("job", "result"), [(ads.stream_curate, "curate_listings"), (ads.stream_quality, "stream_daily_quality")]
@@ -129,7 +133,8 @@ def test_a_drain_of_several_batches_ranks_and_exports_once(spark, tmp_path, outp
     for line, worth in enumerate([90, 130, 110]):
         valued = {"line_no": line, "precio_usd": 100, "precio_predicho_usd": worth, "fecha_prediccion": "2026-05-04"}
         source = land(tmp_path / "valued", [valued], TABLES["scored_listings"])
+    landing = Landing(source, f"{tmp_path}/checkpoint", files_per_batch=1)
     for _ in range(2):
-        ranked = valuations.stream_rankings(spark, Landing(source, f"{tmp_path}/checkpoint", 1), output, f"{output}-csv")
+        ranked = valuations.stream_rankings(spark, landing, output, f"{output}-csv")
         assert column(ranked, "rank_no", "line_no") == [3, 1, 2]
         assert [folder.name for folder in (tmp_path / "output-csv").iterdir()] == ["00000003"]
