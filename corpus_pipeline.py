@@ -37,6 +37,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources, null among them, get their shares. Copies keep their id."""
     rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
+    # The text is in both the packed row and the working column, and only one of them needs to be shuffled.
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     return unpacked(mix_sources(rows, queries.SOURCE_WEIGHTS), text=F.col("text"))
 
