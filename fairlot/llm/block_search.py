@@ -116,7 +116,8 @@ def top_k(
         kind, query_ids = _exact_type(weights, asked), batch["id"].to_numpy()
         index = BlockIndex(shard["id"].to_numpy(), weights.astype(kind), block_size)
         pairs = zip(query_ids, asked.astype(kind), strict=True)
-        ids, scores, _ = zip(*(index.search(query, k, own if skip_own_id else None) for own, query in pairs), strict=True)
+        answers = (index.search(query, k, own if skip_own_id else None) for own, query in pairs)
+        ids, scores, _ = zip(*answers, strict=True)
         query_ids = np.repeat(query_ids, list(map(len, ids)))
         return pa.table({"query_id": query_ids, "id": np.concatenate(ids), "score": np.concatenate(scores)})
 

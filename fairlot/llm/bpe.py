@@ -131,8 +131,8 @@ def _compressed(numbers: np.ndarray) -> bytes:
 
 
 def _expanded(compressed: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(compressed[8:], int.from_bytes(compressed[:8]), "zstd", asbytes=True), np.uint8)
-    return planes.reshape(_NUMBER.itemsize, -1).T.copy().view(_NUMBER).ravel()
+    planes = pa.decompress(compressed[8:], int.from_bytes(compressed[:8]), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(_NUMBER.itemsize, -1).T.copy().view(_NUMBER).ravel()
 
 
 def _block_of(docs: pa.Table) -> pa.RecordBatch:
@@ -177,8 +177,8 @@ def _parcels(found: DataFrame) -> DataFrame:
             cuts, counts = offsets_of(sizes)[1:-1], list_lengths(words["ids"])
             steps = (np.diff(slots, prepend=0) for slots in np.split(words["slot"].to_numpy(), cuts))
             ids = np.split(pc.list_flatten(words["ids"]).to_numpy(), offsets_of(counts)[cuts])
-            contents = [_compressed(np.concatenate(own)) for own in zip(steps, np.split(counts, cuts), ids, strict=True)]
-            yield pa.record_batch({"block": blocks, "n": sizes, "content": contents})
+            contents = map(np.concatenate, zip(steps, np.split(counts, cuts), ids, strict=True))
+            yield pa.record_batch({"block": blocks, "n": sizes, "content": list(map(_compressed, contents))})
 
     return found.mapInArrow(pack, "block long, n long, content binary")
 
@@ -194,7 +194,8 @@ def _assemble(block: pa.Table, parcels: pa.Table) -> pa.Table:
     layout, starts, batches = _expanded(block["layout"][0].as_py()), offsets_of(n_words), []
     for some in portions(n_words, _ROWS_PER_PORTION):
         ids, offsets = from_binaries(by_slot.take(layout[starts[some.start] : starts[some.stop]]), _NUMBER)
-        batches.append(pa.record_batch({"row": carried[some], "ids": as_lists(ids, offsets[offsets_of(n_words[some])])}))
+        lists = as_lists(ids, offsets[offsets_of(n_words[some])])
+        batches.append(pa.record_batch({"row": carried[some], "ids": lists}))
     return pa.Table.from_batches(batches)
 
 

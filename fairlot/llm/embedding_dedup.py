@@ -176,18 +176,20 @@ def _placed(nodes: DataFrame, centres: np.ndarray, threshold: float, overlap: in
 
 def _findings(nodes: DataFrame, centres: np.ndarray, threshold: float, settings: GraphSettings) -> DataFrame:
     placed = _placed(nodes, centres, threshold, settings.overlap)
-    cores = placed.groupBy("core").agg(F.count("*").alias("n"), F.sum("weight").alias("total"), F.min("node").alias("peer"))
+    figures = F.count("*").alias("n"), F.sum("weight").alias("total"), F.min("node").alias("peer")
+    cores = placed.where("core IS NOT NULL").groupBy("core").agg(*figures)
     # There is at most one crowd per centroid.
     crowds = F.broadcast(materialize(cores.where(F.col("n") > settings.shard_size).drop("n")))
     placed = placed.join(crowds, "core", "left")
     in_crowds = placed.where("peer IS NOT NULL").selectExpr("node", "total - weight AS n_links", "peer")
 
     crowd = F.when(F.isnotnull("peer"), F.col("core")).otherwise(_NO_CROWD).alias("crowd")
-    members = placed.select("node", "draw", "weight", "vector", "clusters", crowd, F.explode("clusters").alias("cluster"))
+    members = placed.select("node", "draw", "weight", "vector", "clusters", crowd)
+    members = members.withColumn("cluster", F.explode("clusters"))
     sections = members.groupBy("cluster", "crowd").agg(F.ceil(F.count("*") / settings.shard_size).alias("n_shards"))
     sections = Lookup.measured(sections)
-    members = sections.attach(members, ["cluster", "crowd"])
-    members = members.withColumn("shard", F.expr("shiftleft(bigint(crowd), 32) + pmod(draw, n_shards)")).drop("n_shards")
+    shard = F.expr("shiftleft(bigint(crowd), 32) + pmod(draw, n_shards)")
+    members = sections.attach(members, ["cluster", "crowd"]).withColumn("shard", shard).drop("n_shards")
 
     partners = sections.hinted().toDF("cluster", "other_crowd", "n_shards")
     visits = members.join(_united_lists(members, settings.degree), "node").join(partners, "cluster")

@@ -91,9 +91,11 @@ def _findings(templates: Sequence[dict], threshold: float) -> str:
         cues += bigrams[least_overlap - 1 :]
 
     def best_per_license(matches: str) -> str:
-        return f"transform(array_distinct({matches}.license), name -> array_max(filter({matches}, m -> m.license = name)))"
+        best = f"array_max(filter({matches}, m -> m.license = name))"
+        return f"transform(array_distinct({matches}.license), name -> {best})"
 
-    ranked = "struct(m.overlap * m.dice AS strength, m.dice AS dice, m.license AS license, m.head AS head, m.tail AS tail)"
+    ranked = """struct(m.overlap * m.dice AS strength, m.dice AS dice, m.license AS license,
+                       m.head AS head, m.tail AS tail)"""
     outdone = "other.strength > m.strength AND other.head <= m.tail AND m.head <= other.tail"
     found = _let(
         f"sort_array({best_per_license('standing')}, false)",

@@ -107,7 +107,7 @@ class Graph:
         return hits | hits.T if queries is None else hits
 
     def _greedy(self, queries: np.ndarray, frontier: np.ndarray, least: float, beam: int) -> np.ndarray:
-        """All queries in step: read the list of the best unread node among the ``beam`` best seen, while there is one."""
+        """All queries in step: read the list of the best unread node among the ``beam`` best seen, if there is one."""
         seen, hits = np.zeros((2, len(queries), len(self._units)), bool)
         active = np.arange(len(queries))
         nodes, closeness = np.zeros((len(queries), beam), int), np.full((len(queries), beam), -np.inf, np.float32)

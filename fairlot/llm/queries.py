@@ -66,7 +66,8 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def round_trip_digests(docs: DataFrame, tokenizer: Vocabulary) -> DataFrame:
     """Encode and decode the texts: ``doc_id``, ``n_tokens`` and the SHA-256 of the ids and of the decoded text."""
-    figures = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.expr("sha2(concat_ws(' ', ids::array<string>), 256)")}
+    spelled = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    figures = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
     decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer).withColumns(figures), tokenizer)
     return decoded.select("doc_id", *figures, F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -102,7 +103,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files and read them back: each document's start, length and checksum."""
-    files = write_token_files(table(spark, data_dir, "documents"), new_folder(spark, "tokens"), vocabulary(BYTE_TOKENIZER))
+    docs = table(spark, data_dir, "documents")
+    files = write_token_files(docs, new_folder(spark, "tokens"), vocabulary(BYTE_TOKENIZER))
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -28,7 +28,9 @@ WITH RECURSIVE worded AS (
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL
 ), links AS MATERIALIZED (
     SELECT one, other
     FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
@@ -48,7 +50,8 @@ WITH rules(rule_host, rule_path, verdict) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
            ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ), rests AS (
-    SELECT page_id, if(contains(url, '://'), split_part(split_part(url[instr(url, '://') + 3:], '#', 1), '?', 1), '') AS rest
+    SELECT page_id,
+           if(contains(url, '://'), split_part(split_part(url[instr(url, '://') + 3:], '#', 1), '?', 1), '') AS rest
     FROM pages
 ), parts AS (
     SELECT page_id,

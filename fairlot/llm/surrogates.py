@@ -131,7 +131,8 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     passes_for_given_name = (F.col("kind") == SURNAME) & F.isnotnull(_given_name_swaps(key)[F.col("surrogate")])
     surrogate, n_waiting, settled = _surrogate(key), left["n"], []
     for attempt in count():
-        drawn = materialize(waiting.withColumn("attempt", F.lit(attempt)).select(*_ENTITY, surrogate.alias("surrogate")))
+        drawing = waiting.withColumn("attempt", F.lit(attempt))
+        drawn = materialize(drawing.select(*_ENTITY, surrogate.alias("surrogate")))
         free = drawn.where(~passes_for_given_name).join(taken, ["kind", "surrogate"], "left_anti")
         winners = free.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
         winners, won = materialize_with(winners, n=F.count("*"))

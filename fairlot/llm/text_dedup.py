@@ -90,7 +90,8 @@ def _sketches(rows: DataFrame, shingle_words: int, threshold: float) -> DataFram
 def _groups(rows: DataFrame, sketches: DataFrame, shingle_words: int, threshold: float) -> Lookup:
     """By ``digest``, for texts with a copy or a link: their component's ``first_id``, and whether it has this text."""
     shared = (F.any_value(name).alias(name) for name in ("n_bytes", "n_shingles", "registers"))
-    nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n"), *shared)
+    copies = sketches.where("n_shingles > 0").groupBy("digest")
+    nodes = copies.agg(F.min("id").alias("id"), F.count("*").alias("n"), *shared)
     nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     confirmed = _confirmed_components(rows, nodes, _candidate_clusters(nodes, threshold), shingle_words, threshold)
@@ -98,7 +99,8 @@ def _groups(rows: DataFrame, sketches: DataFrame, shingle_words: int, threshold:
     grouped = materialize(grouped.select("id", "digest", F.coalesce("component", "node").alias("component")))
     first = F.min(F.struct(F.isnull("id"), "id", "digest")).alias("first")
     grouped = look_up(grouped, grouped.groupBy("component").agg(first), ["component"])
-    return Lookup.measured(grouped.selectExpr("digest", "first.id AS first_id", "digest = first.digest AS is_first_text"))
+    grouped = grouped.selectExpr("digest", "first.id AS first_id", "digest = first.digest AS is_first_text")
+    return Lookup.measured(grouped)
 
 
 def _candidate_clusters(nodes: DataFrame, threshold: float) -> DataFrame:

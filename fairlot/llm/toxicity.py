@@ -46,7 +46,8 @@ def _words(text: str) -> Column:
 
 
 def _sums_by_class(value: Column) -> list[Column]:
-    return [F.sum(F.when(F.col("label") == label, value).otherwise(0)).alias(name) for label, name in enumerate(CLASSES)]
+    shares = {name: F.when(F.col("label") == label, value).otherwise(0) for label, name in enumerate(CLASSES)}
+    return [F.sum(share).alias(name) for name, share in shares.items()]
 
 
 def _telling_expressions(examples: DataFrame, limit: int) -> list[str]:

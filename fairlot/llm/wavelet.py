@@ -51,7 +51,8 @@ class BitPlane:
         for width in (32, 16, 8, 4, 2, 1):
             below = np.bitwise_count(words & ((1 << width) - 1))
             beyond = left >= below
-            words, left, places = np.where(beyond, words >> width, words), left - beyond * below, places + beyond * width
+            words = np.where(beyond, words >> width, words)
+            left, places = left - beyond * below, places + beyond * width
         return places
 
     def descend(self, places: np.ndarray, bits: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns.
-CLASHING_NAMES = ("row", "id", "key", "digest", "node", "label", "words", "block", "rate", "kind", "found", "_key", "_block")
+CLASHING_NAMES = "row id key digest node label words block rate kind found _key _block".split()
 
 # What tokenizers treat specially: kinds of white space, contractions, marks, case rules and special tokens.
 TRICKY_PIECES = [
@@ -30,7 +30,7 @@ def prose(chance: random.Random, n_words: int) -> list[str]:
     return [f"w{int(5000 ** chance.random())}" for _ in range(n_words)]
 
 
-def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None, **more) -> DataFrame:
+def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] = (), **more) -> DataFrame:
     """Texts with their ids, by default their positions, and any further columns, in three partitions."""
     columns = {"doc_id": pa.array(ids or range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string()), **more}
     return spark.createDataFrame(pa.table(columns)).repartition(3)

@@ -10,7 +10,8 @@ from tests.support import column, records
 
 
 def test_ids_and_decoded_texts_equal_the_tokenizers(spark, word_vocabulary):
-    texts = [None, "", " \n", "Twice.", "Twice.", "A long text, again. " * 9000, "x" * 5000, *tricky_texts(3000), "no id"]
+    texts = [None, "", " \n", "Twice.", "Twice.", "A long text, again. " * 9000, "x" * 5000]
+    texts += [*tricky_texts(3000), "no id"]
     docs = with_clashes(documents(spark, texts, [0, 1, 2, 3, 3, *range(4, 3006), None]), "ids", "decoded")
     encoded = bpe.encode(docs, word_vocabulary, block_bytes=40_000).withColumn("copy", F.col("ids"))
     found = records(bpe.decode(encoded, word_vocabulary), "doc_id")

@@ -46,7 +46,8 @@ def test_notices_are_found_however_they_are_set(spark):
     }
     found = records(scan_licenses(with_clashes(documents(spark, [*cases] * 2), "license", "templates")), "doc_id")
     assert [row["licenses"] for row in found] == [*cases.values()] * 2
-    assert all((row["license"] in row["licenses"]) == (row["dice"] is not None) == bool(row["licenses"]) for row in found)
+    for row in found:
+        assert (row["license"] in row["licenses"]) == (row["dice"] is not None) == bool(row["licenses"])
     assert all(map(kept_clashes, found))
 
 

@@ -18,7 +18,7 @@ LABELS = record(doc_id=LONG, toxic=INT)
 def folder(tmp_path) -> str:
     """Documents below 40 are toxic; from 200 on come a near copy, an address and odd rows."""
     chance = random.Random(6)
-    texts = {doc: " ".join(prose(chance, 90) + ["grumb", *prose(chance, 9), "grumb"] * (doc < 40)) for doc in range(200)}
+    texts = {doc: " ".join(prose(chance, 90) + ["grumb", "w1", "grumb"] * (doc < 40)) for doc in range(200)}
     texts |= {200: f"{texts[50]} more", 201: "write to jo@example.org", 202: None, 203: "", None: "no id"}
     texts[204] = " ".join(prose(chance, 40_000))
     rows = [
@@ -44,7 +44,8 @@ def test_each_stage_takes_effect(spark, folder):
     assert [after["doc_id"] for before, after in zip(unique, private, strict=True) if before != after] == [201]
     assert all(row in private and kept_clashes(row) for row in mixed)
     assert len({row["doc_id"] for row in mixed}) < len(mixed)
-    assert [(row["doc_id"], row["n_tokens"] > 0) for row in tokenized] == [(row["doc_id"], bool(row["text"])) for row in mixed]
+    for row, encoded in zip(mixed, tokenized, strict=True):
+        assert (encoded["doc_id"], encoded["n_tokens"] > 0) == (row["doc_id"], bool(row["text"]))
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):

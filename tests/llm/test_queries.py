@@ -92,7 +92,8 @@ def test_unrelated_embeddings_are_all_kept(spark, small_data):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.mixed_documents, queries.document_licenses, queries.documents_with_surrogates, queries.url_verdicts]
+    "query",
+    [queries.mixed_documents, queries.document_licenses, queries.documents_with_surrogates, queries.url_verdicts],
 )
 def test_these_queries_run_no_python_in_tasks(spark, tiny_data, capsys, query):
     query(spark, tiny_data).explain()

@@ -84,7 +84,7 @@ def test_estimates_are_close_to_the_similarity(n_words):
 def test_the_correction_removes_chance_agreement():
     sizes, registers = hyperminhash.sketch(pa.array([numbered(n, n + 3000) for n in range(0, 600_000, 3000)]), 1)
     agreeing = np.concatenate([(registers[:row] == registers[row]).mean(axis=1) for row in range(1, 200)])
-    estimates = [hyperminhash.estimate_jaccard(registers[row], 3000, registers[:row], sizes[:row]) for row in range(200)]
+    estimates = [hyperminhash.estimate_jaccard(registers[n], 3000, registers[:n], sizes[:n]) for n in range(200)]
     assert abs(np.concatenate(estimates).mean()) < agreeing.mean() / 5
 
 

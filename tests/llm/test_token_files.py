@@ -31,7 +31,9 @@ def test_the_matrix_answers_like_the_array(size, n_bits):
 @pytest.mark.parametrize("name", ["byte_vocabulary", "word_vocabulary"])
 def test_batches_are_encoded_as_the_tokenizer_encodes_each_text(request, name):
     vocabulary, texts = request.getfixturevalue(name), tricky_texts(10_000)
-    ids, offsets = TextEncoder(vocabulary).encode(pa.array(texts))
+    encoder = TextEncoder(vocabulary)
+    encoder.encode(pa.array(texts[::7]))
+    ids, offsets = encoder.encode(pa.array(texts))
     expected = vocabulary.tokenizer().encode_batch(texts, add_special_tokens=False)
     assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [encoding.ids for encoding in expected]
 
@@ -39,7 +41,8 @@ def test_batches_are_encoded_as_the_tokenizer_encodes_each_text(request, name):
 def test_files_give_back_documents_tokens_counts_and_occurrences(spark, tmp_path, byte_vocabulary, many_blocks):
     texts = ["no id", None, "", "twice", "twice", "A long text, again. " * 5000, *tricky_texts(300)]
     ids = [None, -5, 0, 1, 1, *range(10, 311)]
-    write_token_files(with_clashes(documents(spark, texts, ids), "ids"), f"{tmp_path}/out", byte_vocabulary, shard_bytes=900)
+    docs = with_clashes(documents(spark, texts, ids), "ids")
+    write_token_files(docs, f"{tmp_path}/out", byte_vocabulary, shard_bytes=900)
     assert len(list(tmp_path.glob("out/*.zstd.parquet"))) > 8
 
     files, tokenizer = TokenFiles(spark, f"{tmp_path}/out"), byte_vocabulary.tokenizer()
@@ -52,7 +55,8 @@ def test_files_give_back_documents_tokens_counts_and_occurrences(spark, tmp_path
     flat = [(position, *token) for position, token in enumerate(flat)]
     last = records(files.tokens_between(len(flat) - 900, len(flat) + 5), "position")
     assert [tuple(row.values()) for row in last] == flat[-900:]
-    assert [tuple(row.values()) for row in records(files.occurrences(13), "position")] == [t for t in flat if t[1] == 13]
+    points = records(files.occurrences(13), "position")
+    assert [tuple(row.values()) for row in points] == [token for token in flat if token[1] == 13]
     counts = Counter(token for _, token, _, _ in flat)
     assert {row["token_id"]: row["n"] for row in records(files.counts([*counts, 49_999]))} == {**counts, 49_999: 0}
 

@@ -43,7 +43,8 @@ def test_nested_rules_across_ranges_equal_brute_force(spark, many_blocks):
 
 def test_odd_urls_and_rules(spark):
     long = "/en/" + "x" * 100_000
-    rules = [("NET", "/", BLOCK), ("example.net", "/en/", ALLOW), ("org", None, ALLOW), (None, "/", ALLOW), ("com", "", "")]
+    rules = [("NET", "/", BLOCK), ("example.net", "/en/", ALLOW), ("org", None, ALLOW)]
+    rules += [(None, "/", ALLOW), ("com", "", "")]
     cases = {
         None: ("", "", None, BLOCK),
         "": ("", "", None, BLOCK),
