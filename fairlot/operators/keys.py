@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlot.workspace import materialize, materialize_with
@@ -41,6 +41,13 @@ def identified(ads: DataFrame) -> DataFrame:
     return ads.where("id != ''")
 
 
+def fits_broadcast(rows: DataFrame) -> Column:
+    """The aggregate that tells whether ``rows`` are small. Nested values count with the length of their text form."""
+    texts = [F.col(name).cast("string") for name, kind in rows.dtypes if kind.startswith(_VARIABLE_SIZE)]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= MAX_BROADCAST_BYTES
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, and whether it is known to be small enough to broadcast."""
@@ -50,11 +57,9 @@ class Lookup:
 
     @classmethod
     def measured(cls, entries: DataFrame) -> Self:
-        """Compute ``entries`` and measure their size; nested values count with the length of their text form."""
-        texts = [F.col(name).cast("string") for name, kind in entries.dtypes if kind.startswith(_VARIABLE_SIZE)]
-        row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(entries.columns)
-        entries, size = materialize_with(entries, n_bytes=F.sum(row_bytes))
-        return cls(entries, (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES)
+        """Compute ``entries`` and measure their size."""
+        entries, found = materialize_with(entries, small=fits_broadcast(entries))
+        return cls(entries, found["small"])
 
     def hinted(self) -> DataFrame:
         """The entries, marked for broadcast if they are small: enough for a join in which no key is frequent."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairlot.operators.frames import conform, local_frame
+from fairlot.operators.keys import Lookup, fits_broadcast
 from fairlot.schemas import INT, record
 from fairlot.sources import files
 from fairlot.workspace import materialize_with, observed
@@ -129,13 +130,14 @@ class Table:
         key, n_buckets = self._state["key"], self._state["n_buckets"]
         if not key:
             raise ValueError(f"table {self.path} has no key to upsert by")
-        touched = F.collect_set(_bucket_of(key, n_buckets))
-        rows, found = materialize_with(conform(rows, self._schema), n=F.count("*"), touched=touched)
+        rows, touched = conform(rows, self._schema), F.collect_set(_bucket_of(key, n_buckets))
+        rows, found = materialize_with(rows, n=F.count("*"), touched=touched, few_keys=fits_broadcast(rows.select(key)))
         if not found["n"]:
             return 0
+        replaced = Lookup(rows.select(key), found["few_keys"]).hinted()
 
         def merged(stored: DataFrame) -> DataFrame:
-            return rows.unionByName(stored.join(rows, key, "left_anti"))
+            return rows.unionByName(stored.join(replaced, key, "left_anti"))
 
         if any(part.buckets is None for part in self._parts) or self._outgrown(found["n"]):
             self._rewrite(merged(self.read()), found["n"])
