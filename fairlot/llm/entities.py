@@ -26,7 +26,7 @@ _HEXTET = r"\p{XDigit}{1,4}"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|[sr]k_live_)"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 
-# Where two forms fit at one place, the earlier one counts. Every mention holds a digit, an at sign or a key prefix.
+# Where two forms fit at one place, the earlier one counts.
 FORMS = {
     "secret": Form(rf"""{_ASSIGNMENT}(?=[^\s"',;]{{0,63}}\d)[^\s"',;]{{6,}}+""", label=_ASSIGNMENT),
     "email": Form(r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
@@ -72,7 +72,9 @@ def matches(text: Column, pattern: str) -> Column:
 
 def mentions(text: Column) -> Column:
     """The distinct mentions in a text. A name, known by a title or a listed given name, gives one for each word."""
-    forms = F.when(text.rlike("[0-9@_]") | text.contains("IA"), matches(text, _ANY_FORM)).otherwise(F.array())
+    # Every form holds one of these, and looking for them is far cheaper than trying the forms.
+    may_hold_forms = text.rlike("[0-9@_]") | text.contains("AKIA") | text.contains("ASIA")
+    forms = F.when(may_hold_forms, matches(text, _ANY_FORM)).otherwise(F.array())
     name_words = matches(F.array_join(matches(text, _PERSON), " "), f"{_START}(?!{_TITLES}{_END}){_NAME_WORD}")
     return F.array_distinct(F.concat(forms, name_words))
 

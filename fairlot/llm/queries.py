@@ -64,10 +64,15 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(docs, table(docs.sparkSession, data_dir, "labels").where(~held_out()))
 
 
-def round_trip_digests(docs: DataFrame, tokenizer: Vocabulary) -> DataFrame:
-    """Encode and decode the texts: ``doc_id``, ``n_tokens`` and the SHA-256 of the ids and of the decoded text."""
+def round_trip_digests(docs: DataFrame, tokenizer: Vocabulary, keep_ids: bool = False) -> DataFrame:
+    """Encode and decode the texts: ``doc_id``, ``n_tokens`` and the SHA-256 of the ids and of the decoded text.
+
+    With ``keep_ids`` the ids themselves come along as ``token_ids``.
+    """
     spelled = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     figures = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
+    if keep_ids:
+        figures["token_ids"] = F.col("ids")
     decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer).withColumns(figures), tokenizer)
     return decoded.select("doc_id", *figures, F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -20,7 +20,7 @@ from fairlot.llm import entities
 from fairlot.llm.columns import digest, packed, unpacked
 from fairlot.llm.entities import GIVEN_NAME, SURNAME, by_kind, matches
 from fairlot.llm.names import ALPHABETS, GENDER_ENDINGS, GIVEN_NAMES
-from fairlot.operators.keys import look_up
+from fairlot.operators.keys import look_up, not_stored
 from fairlot.workspace import materialize, materialize_with
 
 # A value that collides this often has a format with few free values left. Each further draw is longer by one.
@@ -127,21 +127,21 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     they change places within their list, as any list of real names may be used up.
     """
     waiting, left = materialize_with(found.select(_ENTITY).distinct(), n=F.count("*"))
-    taken = waiting.where(F.col("kind") != GIVEN_NAME).toDF("kind", "surrogate")
+    claim = F.struct("kind", "surrogate").alias("claim")
+    taken = waiting.where(F.col("kind") != GIVEN_NAME).toDF("kind", "surrogate").select(claim)
     passes_for_given_name = (F.col("kind") == SURNAME) & F.isnotnull(_given_name_swaps(key)[F.col("surrogate")])
     surrogate, n_waiting, settled = _surrogate(key), left["n"], []
     for attempt in count():
-        drawing = waiting.withColumn("attempt", F.lit(attempt))
-        drawn = materialize(drawing.select(*_ENTITY, surrogate.alias("surrogate")))
-        free = drawn.where(~passes_for_given_name).join(taken, ["kind", "surrogate"], "left_anti")
+        drawn = waiting.withColumn("attempt", F.lit(attempt)).select(*_ENTITY, surrogate.alias("surrogate"))
+        free = not_stored(drawn.select("*", claim), taken, "claim").where(~passes_for_given_name)
         winners = free.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
         winners, won = materialize_with(winners, n=F.count("*"))
         settled.append(winners)
         n_waiting -= won["n"]
         if not n_waiting:
             break
-        waiting = drawn.select(_ENTITY).join(winners, _ENTITY, "left_anti")
-        taken = taken.union(winners.select("kind", "surrogate"))
+        waiting = materialize(waiting.join(winners, _ENTITY, "left_anti"))
+        taken = taken.union(winners.select(claim))
     return reduce(DataFrame.union, settled)
 
 

@@ -30,7 +30,7 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect(spark, folder):
+def test_each_stage_takes_effect(spark, folder, word_vocabulary):
     docs, kept = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), "score", "n_entities", "copy_no"), []
     columns = docs.dtypes
     for _, step in corpus_pipeline.STAGES:
@@ -44,12 +44,15 @@ def test_each_stage_takes_effect(spark, folder):
     assert [after["doc_id"] for before, after in zip(unique, private, strict=True) if before != after] == [201]
     assert all(row in private and kept_clashes(row) for row in mixed)
     assert len({row["doc_id"] for row in mixed}) < len(mixed)
-    for row, encoded in zip(mixed, tokenized, strict=True):
-        assert (encoded["doc_id"], encoded["n_tokens"] > 0) == (row["doc_id"], bool(row["text"]))
+    tokenizer = word_vocabulary.tokenizer()
+    assert [(row["doc_id"], row["token_ids"]) for row in tokenized] == [
+        (row["doc_id"], tokenizer.encode(row["text"] or "").ids) for row in mixed
+    ]
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     land(tmp_path / "documents.parquet", [], DOCUMENTS)
     land(tmp_path / "labels.parquet", [], LABELS)
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"], 0)
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "token_ids", "decoded_sha256"]
+    assert result.isEmpty()
