@@ -43,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode every row, repeats included, into token counts and digests. A null text counts as empty."""
-    return queries.round_trip_digests(spread(docs), queries.vocabulary(queries.WORD_TOKENIZER))
+    """Give every row, repeats included, its token ids and a digest of their decoding. A null text counts as empty."""
+    return queries.round_trip_digests(spread(docs), queries.vocabulary(queries.WORD_TOKENIZER), keep_ids=True)
 
 
 STAGES = [
