@@ -45,15 +45,17 @@ def write_token_files(
     if not 0 <= end_id < 2**31:
         raise ValueError("the end id must be an int that is not negative")
     highest = max(vocabulary.highest_id(), end_id, 1)
+    # A worker keeps a broadcast value from task to task, and with it an encoder and the words that it remembers.
+    per_worker = docs.sparkSession.sparkContext.broadcast([])
 
     def sizes_of(batch: pa.RecordBatch) -> np.ndarray:
         return pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _BYTES_PER_DOCUMENT
 
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for rows in regrouped(batches, sizes_of, shard_bytes):
-            encoder = encoder or TextEncoder(vocabulary)
-            ids, offsets = encoder.encode(rows["text"])
+            if not per_worker.value:
+                per_worker.value.append(TextEncoder(vocabulary))
+            ids, offsets = per_worker.value[0].encode(rows["text"])
             ids = np.insert(ids.astype(np.min_scalar_type(highest), copy=False), offsets[1:], end_id)
             planes = WaveletMatrix.build(ids, highest.bit_length()).planes
             lists = {

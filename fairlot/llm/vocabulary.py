@@ -8,12 +8,15 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from fairlot.llm.batches import as_binaries, from_binaries, offsets_of
 
+# An encoder remembers the ids of the first words that it meets, which are mostly the frequent ones, up to this size.
+REMEMBERED_BYTES = 48 << 20
 _PIECES_PER_CALL = 256
 
 
@@ -57,7 +60,7 @@ class _ByteLevelCuts:
 
     def __init__(self) -> None:
         # Older versions of Unicode count U+180E as white space.
-        spaces = [*filter(str.isspace, map(chr, range(0x3001))), "᠎"]
+        spaces = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e"]
         letters = [*filter(str.isalpha, map(chr, range(0x100)))]
         self._allowed_after = np.stack([~_endings(spaces), _endings(letters)])
 
@@ -81,7 +84,7 @@ class _ByteLevelCuts:
 class TextEncoder:
     """Encodes many texts at a time exactly as the tokenizer does without special tokens added.
 
-    A plain byte-level tokenizer is given each distinct word of the batch only once, which is several times faster.
+    A plain byte-level tokenizer is given only the distinct words that are new, which is many times faster.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -94,6 +97,7 @@ class TextEncoder:
         self._n_bytes[list(pieces.values())] = list(map(len, pieces))
         self._n_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
         self._by_word = self._is_plain_byte_level()
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the offsets between the texts. Null counts as empty."""
@@ -106,9 +110,18 @@ class TextEncoder:
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = as_binaries(data, word_offsets).dictionary_encode()
-        ids, id_offsets = from_binaries(self._encode_words(words.dictionary).take(words.indices), self._dtype)
+        ids, id_offsets = from_binaries(self._ids_by_word(words.dictionary).take(words.indices), self._dtype)
         return ids, id_offsets[np.searchsorted(word_offsets, text_offsets)]
 
+    def _ids_by_word(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """Words that meet at a cut are passed as one string, and their ids are parted again by counting bytes."""
         data, offsets = from_binaries(words, np.uint8)
