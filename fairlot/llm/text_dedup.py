@@ -59,9 +59,16 @@ def drop_near_duplicates(
     """
     rows = _keyed(docs, doc_id, text)
     sketches = _sketches(rows, shingle_words, threshold)
-    judged = _groups(rows, sketches, shingle_words, threshold).attach(rows, ["digest"])
-    firsts = judged.where("is_first_text AND id <=> first_id").dropDuplicates(["digest"])
-    return unpacked(judged.where("is_first_text IS NULL")).union(unpacked(firsts))
+    key = ["id", "digest"]
+    judged = _groups(rows, sketches, shingle_words, threshold).attach(sketches.groupBy(key).count(), ["digest"])
+    judged = judged.where("is_first_text IS NOT NULL").withColumn("stays", F.expr("is_first_text AND id <=> first_id"))
+    # Only rows that go, or that stay but are repeated, need a second look; and mostly there are none of the latter.
+    special = Lookup.measured(judged.where("NOT stays OR count > 1").select(*key, "stays"))
+    kept = unpacked(special.attach(rows, key).where("stays IS NULL"))
+    repeated = special.entries.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(unpacked(look_up(rows, repeated, key).where("stays").dropDuplicates(["digest"])))
 
 
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
