@@ -77,7 +77,7 @@ class Lookup:
             return rows.join(F.broadcast(entries), "_key", "left").drop("_key")
         counts, found = materialize_with(rows.groupBy("_key").count().where("count > 1"), n=F.sum("count"))
         hot = F.broadcast(materialize(counts.where(F.col("count") > (found["n"] or 0) / HOT_KEYS).select("_key")))
-        hot_entries = F.broadcast(entries.join(hot, "_key", "left_semi"))
+        hot_entries = Lookup.measured(entries.join(hot, "_key", "left_semi")).hinted()
         hot_rows = rows.join(hot, "_key", "left_semi").join(hot_entries, "_key", "left")
         other_rows = rows.join(hot, "_key", "left_anti").join(entries, "_key", "left")
         return hot_rows.unionByName(other_rows).drop("_key")
