@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType
 from fairlot.llm.batches import as_binaries, as_lists, from_binaries, list_lengths, offsets_of, portions, regrouped
 from fairlot.llm.columns import unpacked
 from fairlot.llm.vocabulary import Vocabulary
+from fairlot.operators.keys import Lookup
 from fairlot.schemas import INT, TEXT, record
 from fairlot.workspace import materialize, short_lived_shuffles, shuffle_partitions, stage_in_buckets
 
@@ -47,7 +48,7 @@ def words_of(text: str) -> Column:
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` of ``words`` with its ``ids``."""
+    """Each distinct ``word`` of ``words`` with its ``count`` and its ``ids``."""
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = vocabulary.tokenizer()
@@ -60,8 +61,8 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield batch.append_column("ids", pa.concat_arrays(lists))
 
     # Encoding is much work on few bytes, so Spark must not merge these partitions by their size.
-    distinct = words.select("word").repartition(shuffle_partitions(words.sparkSession), "word").distinct()
-    return distinct.mapInArrow(encode_batches, "word string, ids array<int>")
+    dealt = words.select("word").repartition(shuffle_partitions(words.sparkSession), "word")
+    return dealt.groupBy("word").count().mapInArrow(encode_batches, "word string, count long, ids array<int>")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 48 << 20, text: str = "text") -> DataFrame:
@@ -81,7 +82,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 48 << 20,
     listed = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     with short_lived_shuffles(docs.sparkSession):
         table = stage_in_buckets(encode_words(listed, vocabulary), "word")
-    parcels = _parcels(listed.join(table.hint("shuffle_hash"), "word").select("block", "slot", "ids"))
+    # At most twice as many words as an average block lists can be in most blocks. Those need no shuffle.
+    common = Lookup.measured(table.where(F.col("count") > blocks.count() / 2)).hinted()
+    rare = listed.join(common, "word", "left_anti").join(table.hint("shuffle_hash"), "word")
+    parcels = _parcels(listed.join(common, "word").union(rare).select("block", "slot", "ids"))
     schema = record(row=rows.schema["row"].dataType, ids=ArrayType(INT)).toNullable()
     encoded = blocks.drop("words").groupBy("block").cogroup(parcels.groupBy("block")).applyInArrow(_assemble, schema)
     return _out_of_row(encoded, text, "ids")
