@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from fairlot.operators import keys
 from fairlot.schemas import INT, LONG, TEXT, record
 from fairlot.workspace import stage
 from tests.llm.corpora import kept_clashes, prose, with_clashes
@@ -30,7 +31,8 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect(spark, folder, word_vocabulary):
+def test_each_stage_takes_effect_without_broadcast_lookups(spark, folder, word_vocabulary, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
     docs, kept = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), "score", "n_entities", "copy_no"), []
     columns = docs.dtypes
     for _, step in corpus_pipeline.STAGES:
