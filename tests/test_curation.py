@@ -11,18 +11,19 @@ from datetime import date
 import pytest
 
 from fairlot.operators import quality
-from fairlot.operators.curation import curate
+from fairlot.operators.curation import RATE, USD_COLUMNS, curate
 from fairlot.operators.features import Preprocessing, priced
 from fairlot.operators.frames import local_frame
 from fairlot.operators.rates import daily_rates
 from fairlot.plans import curate as jobs
 from fairlot.plans.rates import RateSources, import_rate_series
+from fairlot.queries.curation import reprice_after_fx_import
 from fairlot.queries.features import refresh_curated_and_features
 from fairlot.schemas import FX_HISTORY, FX_REPLIES, LISTING_ARCHIVE, RAW_LISTINGS
 from fairlot.sources.inputs import read_input
 from fairlot.sources.table import Table
 from tests.samples import RAW_ADS, rates_in
-from tests.support import assert_same_rows, column, land, records, stop
+from tests.support import assert_same_rows, column, land, records, sql_result, stop
 
 
 def rows_of(schema, *rows):
@@ -188,6 +189,23 @@ def test_an_imported_series_replaces_the_history_of_the_curated_table(spark, tmp
     assert column(updated.read(), "precio_usd", "line_no") == [318_500, 31_000, 62_000, None]
 
 
+def test_repricing_lists_what_curating_with_the_new_history_changes(spark, tiny_data, tmp_path):
+    series = [entry for entry in sql_result(tiny_data, "import_fx_series") if entry["market"] == "blue"]
+    history = [{"line_no": row["entry_no"], "fecha": row["fecha"], "venta": str(row["venta"])} for row in series]
+    land(tmp_path / "fx_history.parquet", history, FX_HISTORY)
+    for name in "raw_listings", "fx_replies":
+        (tmp_path / f"{name}.parquet").symlink_to(f"{tiny_data}/{name}.parquet")
+    before = {ad["line_no"]: ad for ad in sql_result(tiny_data, "curate_listings")}
+    changed = [ad for ad in sql_result(str(tmp_path), "curate_listings") if ad[RATE] != before[ad["line_no"]][RATE]]
+    expected = [
+        {name: ad[name] for name in ("line_no", "id", *USD_COLUMNS)}
+        | {f"old_{name}": before[ad["line_no"]][name] for name in USD_COLUMNS}
+        for ad in changed
+    ]
+    assert expected
+    assert_same_rows(reprice_after_fx_import(spark, tiny_data).drop("scrape_date"), expected)
+
+
 def test_preprocessing_codes_by_median_and_fills_gaps(spark):
     names = ("barrio", "tipo_propiedad", "precio_usd", "superficie_cubierta")
     ads = [
