@@ -7,72 +7,132 @@
 ``contexts_c(w)`` is the number of different tokens that precede ``w`` in class ``c``, and each rest is the
 probability that the discounts left over. A token that one class has seldom or never seen thus gets its
 probability from the shared counts.
+
+The models are tables that hold every bigram seen. Tables that measure small are sent to the tasks that score, and
+larger ones are joined; the scores are the same.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairlot.operators.ordering import at_most
-from fairlot.workspace import materialize
+from fairlot.llm.batches import list_lengths
+from fairlot.llm.columns import digest
+from fairlot.operators.keys import Lookup, look_up
+from fairlot.workspace import materialize_with, stage
 
 DISCOUNT = 0.75
 CLASSES = ("ordinary", "toxic")
 
 
-def _discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    return np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)
+def _per_class(prefix: str) -> list[str]:
+    return [prefix + name for name in CLASSES]
+
+
+def _discounted(count: Column, total: Column) -> Column:
+    return F.greatest(count - DISCOUNT, F.lit(0)) / F.greatest(total, F.lit(1))
+
+
+def _rest(n_discounts: Column, total: Column) -> Column:
+    return F.coalesce(F.try_divide(DISCOUNT * n_discounts, total), F.lit(1.0))
+
+
+def _token_table(counts: DataFrame, n_tokens: int) -> DataFrame:
+    """For every ``token`` and class: its ``total_`` count and its ``rest_`` as a history, and its ``unigram_``."""
+    seen = [(F.col(name) > 0).cast("long") for name in CLASSES]
+    as_history = counts.select(F.expr(f"bigram div {n_tokens}"), *CLASSES, *seen)
+    as_follower = counts.select(F.col("bigram") % n_tokens, *seen)
+    uses = (
+        counts.sparkSession.range(n_tokens)
+        .toDF("token")
+        .unionByName(as_history.toDF("token", *_per_class("total_"), *_per_class("followers_")), True)
+        .unionByName(as_follower.toDF("token", *_per_class("contexts_")), True)
+    )
+    tokens, overall = materialize_with(
+        uses.fillna(0).groupBy("token").agg(*(F.sum(name).alias(name) for name in uses.columns[1:])),
+        **{f"contexts_{name}": F.sum(f"contexts_{name}") for name in CLASSES},
+        **{f"tokens_{name}": F.count_if(F.col(f"contexts_{name}") > 0) for name in CLASSES},
+    )
+    contexts = _per_class("contexts_")
+    shared = (sum(map(F.col, contexts)) + 1) / (sum(overall[name] for name in contexts) + n_tokens)
+    figures = []
+    for name in CLASSES:
+        n_contexts, n_seen = F.lit(overall[f"contexts_{name}"]), F.lit(overall[f"tokens_{name}"])
+        unigram = _discounted(F.col(f"contexts_{name}"), n_contexts) + _rest(n_seen, n_contexts) * shared
+        rest = _rest(F.col(f"followers_{name}"), F.col(f"total_{name}"))
+        figures += [f"total_{name}", rest.alias(f"rest_{name}"), unigram.alias(f"unigram_{name}")]
+    return tokens.select("token", *figures)
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """Both models over tokens from 0 to ``n_tokens - 1``. A bigram is the number ``history * n_tokens + token``.
-
-    Every array but the sorted ``bigrams`` has one row per class.
-    """
+    """Both models over tokens from 0 to ``n_tokens - 1``. A bigram is the number ``history * n_tokens + token``."""
 
     n_tokens: int
-    bigrams: np.ndarray
-    discounted: np.ndarray
-    rests: np.ndarray
-    unigrams: np.ndarray
+    bigrams: Lookup
+    tokens: Lookup
 
     @classmethod
-    def fit(cls, counts: DataFrame, n_tokens: int, max_bigrams: int) -> Self:
-        """Estimate from one row per ``bigram`` with its ``ordinary`` and its ``toxic`` count.
-
-        Totals and context counts cover all rows. The ``max_bigrams`` commonest bigrams are listed in the
-        model; the probability of the others goes to the rest of their history.
+    def fit(cls, counts: DataFrame, n_tokens: int) -> Self:
+        """Estimate from one row per ``bigram`` with its ``ordinary`` and its ``toxic`` count."""
+        bigrams = Lookup.measured(counts)
+        return cls(n_tokens, bigrams, Lookup.measured(_token_table(bigrams.entries, n_tokens)))
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Add ``ordinary`` and ``toxic``: that model's probability of the ``bigram``'s token after its history."""
+        as_history = self.tokens.entries.select("token", *_per_class("total_"), *_per_class("rest_"))
+        as_follower = self.tokens.entries.select("token", *_per_class("unigram_"))
+        known = self.bigrams.attach(rows, ["bigram"])
+        for entries, operator in ((as_history, "div"), (as_follower, "%")):
+            known = stage(known.withColumn("token", F.expr(f"bigram {operator} {self.n_tokens}")))
+            known = Lookup(entries, self.tokens.small).attach(known, ["token"])
+
+        def probability(name: str) -> Column:
+            backoff = F.col(f"rest_{name}") * F.col(f"unigram_{name}")
+            return (_discounted(F.col(name), F.col(f"total_{name}")) + backoff).alias(name)
+
+        return known.select(*rows.columns, *map(probability, CLASSES))
+
+    def with_log_ratio(self, texts: DataFrame) -> DataFrame:
+        """Replace each text's counted ``bigrams`` by ``log_ratio``, which is null for a text without words.
+
+        That is the text's toxic less its ordinary log-likelihood, per word.
         """
-        counts = materialize(counts)
-
-        def per_token(token: str, figure: str) -> np.ndarray:
-            figures = (F.expr(figure.format(name)).alias(name) for name in CLASSES)
-            found = counts.groupBy(F.expr(token).alias("token")).agg(*figures).toArrow()
-            table = np.zeros((len(CLASSES), n_tokens))
-            table[:, found["token"].to_numpy()] = [found[name].to_numpy() for name in CLASSES]
-            return table
-
-        totals = per_token(f"bigram div {n_tokens}", "sum({})")
-        contexts = per_token(f"bigram % {n_tokens}", "count_if({} > 0)")
-        listed = at_most(counts, [F.expr("-ordinary - toxic"), "bigram"], max_bigrams).toArrow().sort_by("bigram")
-
-        bigrams = listed["bigram"].to_numpy()
-        histories = bigrams // n_tokens
-        discounted = _discounted(np.array([listed[name].to_numpy() for name in CLASSES]), totals[:, histories])
-        rests = 1 - np.array([np.bincount(histories, shares, n_tokens) for shares in discounted])
-        shared = (contexts.sum(axis=0) + 1) / (contexts.sum() + n_tokens)
-        own = _discounted(contexts, contexts.sum(axis=1, keepdims=True))
-        return cls(n_tokens, bigrams, discounted, rests, own + (1 - own.sum(axis=1, keepdims=True)) * shared)
-
-    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's token after its history, in a row per class."""
-        histories, tokens = np.divmod(bigrams, self.n_tokens)
-        probabilities = self.rests[:, histories] * self.unigrams[:, tokens]
-        places = np.searchsorted(self.bigrams, bigrams)
-        listed = places < np.searchsorted(self.bigrams, bigrams, "right")
-        probabilities[:, listed] += self.discounted[:, places[listed]]
-        return probabilities
+        if self.bigrams.small and self.tokens.small:
+            return texts.withColumn("log_ratio", self._log_ratio_in_tasks()("bigrams")).drop("bigrams")
+        texts = stage(texts.withColumn("profile", digest(F.to_json(F.sort_array("bigrams")))))
+        uses = stage(texts.dropDuplicates(["profile"]).select("profile", F.inline("bigrams")))
+        log_ratio = F.expr("sum(n * ln(toxic / ordinary)) / sum(n) AS log_ratio")
+        ratios = self.with_probabilities(uses).groupBy("profile").agg(log_ratio)
+        return look_up(texts.drop("bigrams"), ratios, ["profile"]).drop("profile")
+
+    def _log_ratio_in_tasks(self) -> Callable[[str], Column]:
+        def by_class(table: pa.Table, prefix: str = "") -> np.ndarray:
+            return np.array([table[name].to_numpy() for name in _per_class(prefix)])
+
+        seen, per_token = self.bigrams.entries.toArrow().sort_by("bigram"), self.tokens.entries.toArrow()
+        per_token, listed, n_tokens = per_token.sort_by("token"), seen["bigram"].to_numpy(), self.n_tokens
+        totals, rests, unigrams = (by_class(per_token, prefix) for prefix in ("total_", "rest_", "unigram_"))
+        discounted = np.maximum(by_class(seen) - DISCOUNT, 0) / np.maximum(totals[:, listed // n_tokens], 1)
+
+        @F.arrow_udf("double")
+        def log_ratio(texts: pa.Array) -> pa.Array:
+            bigrams, counts = (field.to_numpy() for field in texts.flatten().flatten())
+            histories, tokens = np.divmod(bigrams, n_tokens)
+            probabilities = rests[:, histories] * unigrams[:, tokens]
+            places = np.searchsorted(listed, bigrams)
+            is_listed = places < np.searchsorted(listed, bigrams, "right")
+            probabilities[:, is_listed] += discounted[:, places[is_listed]]
+            ordinary, toxic = probabilities
+            owners = np.repeat(np.arange(len(texts)), list_lengths(texts))
+            n_words = np.bincount(owners, counts, len(texts))
+            sums = np.bincount(owners, counts * np.log(toxic / ordinary), len(texts))
+            return pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
+
+        # The mark keeps the optimizer from scoring again for a filter on the result.
+        return log_ratio.asNondeterministic()

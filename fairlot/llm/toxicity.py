@@ -3,113 +3,32 @@
 A text's evidence is its log-likelihood under the toxic model less that under the ordinary one, per word. A
 logistic curve turns it into a score.
 
-Chance differences in the counts of the many neutral words would drown the few telling ones. So the models have
-tokens of their own only for the expressions, whole words or stems, that the classes clearly use differently; all
-other words share one token. Use is counted as Kneser and Ney do, by the number of different preceding words, so a
-thousand copies of a text weigh no more than one. Spark counts over all labelled rows; only the model, whose size
-the parameters bound, reaches the tasks that score.
+Spark counts over all labelled rows, and the models keep all that was counted: ``lexicon`` tells what their tokens
+are, and ``kneser_ney`` how they are smoothed.
 """
 
-import math
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairlot.llm.batches import as_lists, list_lengths, offsets_of, portions
 from fairlot.llm.columns import packed, unpacked
 from fairlot.llm.kneser_ney import CLASSES, ClassModels
+from fairlot.llm.lexicon import Lexicon, sums_by_class
 from fairlot.operators.keys import look_up
-from fairlot.operators.ordering import at_most
-from fairlot.workspace import materialize, materialize_with, short_lived_shuffles
+from fairlot.workspace import materialize
 
 THRESHOLD = 0.7
-STEM_LENGTHS = range(4, 9)
-# An expression is telling if one class uses it this many times as much, and the G statistic rules out chance.
-MIN_RATIO = 3
-MIN_EVIDENCE = 15
 
-_OTHER_WORD = 0
-_WORDS_AT_A_TIME = 1 << 20
 # The score is logistic in asinh(evidence / _EVIDENCE_UNIT), which keeps extreme short texts from ruling the fit.
 _EVIDENCE_UNIT = 0.01
 _NEWTON_STEPS = 50
 _RIDGE = 0.1
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
-def _sums_by_class(value: Column) -> list[Column]:
-    shares = {name: F.when(F.col("label") == label, value).otherwise(0) for label, name in enumerate(CLASSES)}
-    return [F.sum(share).alias(name) for name, share in shares.items()]
-
-
-def _telling_expressions(examples: DataFrame, limit: int) -> list[str]:
-    """Words, and stems with a star, that tell the classes apart; the most one-sided come first."""
-    pairs = F.arrays_zip(F.col("words").alias("word"), F.array_prepend("words", "").alias("before"))
-    uses = examples.select("label", F.inline(pairs)).select("label", "word", F.hash("before")).dropna().distinct()
-    with short_lived_shuffles(examples.sparkSession):
-        by_word = uses.groupBy("word").agg(*_sums_by_class(F.lit(1)))
-        by_word, totals = materialize_with(by_word, **{name: F.sum(name) for name in CLASSES})
-    if not all(totals.get(name) for name in CLASSES):
-        return []
-
-    stems = (F.expr(f"if(length(word) > {n}, concat(left(word, {n}), '*'), NULL)") for n in STEM_LENGTHS)
-    listed = by_word.withColumn("expression", F.explode(F.array("word", *stems))).dropna()
-    counts = listed.groupBy("expression").agg(*(F.sum(name).alias(name) for name in CLASSES))
-    pooled_rate = F.expr("ordinary + toxic") / sum(totals.values())
-    evidence = 2 * sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / totals[name] / pooled_rate) for name in CLASSES)
-    # Two more uses, dealt out in proportion to the classes' sizes, keep the ratio finite.
-    ordinary, toxic = (F.col(name) / totals[name] + 2 / sum(totals.values()) for name in CLASSES)
-    counts = counts.select("expression", evidence.alias("evidence"), F.abs(F.log(toxic / ordinary)).alias("lean"))
-    telling = counts.where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("lean") >= math.log(MIN_RATIO)))
-    chosen = at_most(telling, [F.desc("evidence"), "expression"], limit).toArrow()
-    return chosen.sort_by([("lean", "descending"), ("expression", "ascending")])["expression"].to_pylist()
-
-
-def _tokens(words: pa.Array, expressions: pa.Array) -> np.ndarray:
-    """For each word, 1 plus the position of the first expression that fits it, or else ``_OTHER_WORD``."""
-    encoded = words.dictionary_encode()
-    distinct, lengths = encoded.dictionary, pc.utf8_length(encoded.dictionary)
-    places = [pc.index_in(distinct, expressions)]
-    for n in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, n), "*", "")
-        places.append(pc.if_else(pc.greater(lengths, n), pc.index_in(stems, expressions), None))
-    tokens = pc.add(pc.min_element_wise(*places), 1).fill_null(_OTHER_WORD)
-    return tokens.to_numpy()[encoded.indices.to_numpy()]
-
-
-def _bigram_counts(texts: pa.ListArray, expressions: pa.Array) -> pa.ListArray:
-    """For each list of words, its distinct bigrams with their counts. A text starts as if after another word."""
-    n_tokens, parts = len(expressions) + 1, []
-    for rows in portions(list_lengths(texts) + 1, _WORDS_AT_A_TIME):
-        lengths, tokens = list_lengths(texts[rows]), _tokens(texts[rows].flatten(), expressions)
-        histories = np.roll(tokens, 1)
-        histories[offsets_of(lengths)[:-1][lengths > 0]] = _OTHER_WORD
-        owners = np.repeat(np.arange(len(lengths)), lengths)
-        keys, counts = np.unique((owners * n_tokens + histories) * n_tokens + tokens, return_counts=True)
-        owners, bigrams = np.divmod(keys, n_tokens**2)
-        counted = pa.StructArray.from_arrays([pa.array(bigrams), pa.array(counts)], ["bigram", "n"])
-        parts.append(as_lists(counted, np.searchsorted(owners, np.arange(len(lengths) + 1))))
-    return pa.concat_arrays(parts)
-
-
-def _mean_log_ratios(texts: pa.ListArray, models: ClassModels) -> pa.Array:
-    """From ``_bigram_counts``, each text's toxic less its ordinary log-likelihood per word; null without words."""
-    bigrams, counts = (field.to_numpy() for field in texts.flatten().flatten())
-    owners = np.repeat(np.arange(len(texts)), list_lengths(texts))
-    ordinary, toxic = models.probabilities(bigrams)
-    n_words = np.bincount(owners, counts, len(texts))
-    totals = np.bincount(owners, counts * np.log(toxic / ordinary), len(texts))
-    return pa.array(totals / np.maximum(n_words, 1), mask=n_words == 0)
-
-
 def _level(log_ratio: Column) -> Column:
     return F.asinh(log_ratio / _EVIDENCE_UNIT)
 
@@ -131,49 +50,33 @@ def _logistic_fit(levels: pa.Table) -> tuple[float, float]:
 class ToxicityModel:
     """The telling expressions, both language models over them, and the curve from evidence to score."""
 
-    expressions: list[str]
+    lexicon: Lexicon
     models: ClassModels
     intercept: float
     slope: float
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_expressions: int = 50_000,
-        max_bigrams: int = 500_000,
-        doc_id: str = "doc_id",
-        text: str = "text",
-        label: str = "toxic",
+        cls, docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic"
     ) -> Self:
         """Learn from the whole texts of all ``docs`` whose id has a ``label`` of 0 or 1 in ``labels``.
 
-        The model holds at most ``max_expressions`` tokens and ``max_bigrams`` bigrams; whatever is rarer is
-        scored through the shared token and the backoff. Null ids and labels teach nothing, and an id with both
-        labels is toxic. Without examples of both classes, all texts with words score alike.
+        Null ids and labels teach nothing, and an id with both labels is toxic. Without examples of both classes,
+        all texts with words score alike.
         """
         marks = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
         marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
         examples = look_up(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), marks, ["id"])
-        examples = examples.where("label IS NOT NULL").select("label", _words("text").alias("words"))
-        expressions = _telling_expressions(examples, max_expressions)
-
-        @F.arrow_udf("array<struct<bigram: long, n: long>>")
-        def count_bigrams(texts: pa.Array) -> pa.Array:
-            return _bigram_counts(texts, pa.array(expressions, pa.string()))
-
-        counted = materialize(examples.select("label", count_bigrams("words").alias("bigrams")))
-        counts = counted.select("label", F.inline("bigrams")).groupBy("bigram").agg(*_sums_by_class(F.col("n")))
-        models = ClassModels.fit(counts, len(expressions) + 1, max_bigrams)
+        examples = examples.where("label IS NOT NULL").select("label", "text")
+        lexicon = Lexicon.fit(examples)
+        counted = materialize(lexicon.with_bigrams(examples))
+        counts = counted.select("label", F.inline("bigrams")).groupBy("bigram").agg(*sums_by_class(F.col("n")))
+        models = ClassModels.fit(counts, lexicon.n_tokens)
 
-        @F.arrow_udf("double")
-        def log_ratio(texts: pa.Array) -> pa.Array:
-            return _mean_log_ratios(texts, models)
-
-        levels = counted.select("label", F.round(_level(log_ratio("bigrams")), 2).alias("level"))
-        levels = levels.groupBy("level").agg(*_sums_by_class(F.lit(1))).toArrow().drop_null().sort_by("level")
-        return cls(expressions, models, *_logistic_fit(levels))
+        # Rounded, the logarithmic levels number a few thousand at most.
+        levels = models.with_log_ratio(counted).select("label", F.round(_level(F.col("log_ratio")), 2).alias("level"))
+        levels = levels.groupBy("level").agg(*sums_by_class(F.lit(1))).toArrow().drop_null().sort_by("level")
+        return cls(lexicon, models, *_logistic_fit(levels))
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
         """Add ``log_ratio``, ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
@@ -181,14 +84,7 @@ class ToxicityModel:
         Only the text counts, whole at any length, so equal texts score alike. A text that is null or without
         words has a null ratio and the score 0. Every row stays; columns of these three names are replaced.
         """
-        expressions, models = self.expressions, self.models
-
-        @F.arrow_udf("double")
-        def log_ratio(texts: pa.Array) -> pa.Array:
-            return _mean_log_ratios(_bigram_counts(texts, pa.array(expressions, pa.string())), models)
-
-        # The mark keeps the optimizer from scoring again for a filter on the result.
-        rows = packed(docs, log_ratio=log_ratio.asNondeterministic()(_words(text)))
+        rows = self.models.with_log_ratio(self.lexicon.with_bigrams(packed(docs, text=F.col(text))))
         odds_against = F.exp(-self.intercept - self.slope * _level(F.col("log_ratio")))
         score = F.coalesce(1 / (1 + odds_against), F.lit(0.0))
         return unpacked(rows, log_ratio=F.col("log_ratio"), score=score, predicted=(score >= threshold).cast("int"))

@@ -8,8 +8,9 @@ import pytest
 
 from fairlot.llm.kneser_ney import ClassModels
 from fairlot.llm.toxicity import ToxicityModel
+from fairlot.operators import keys
 from tests.llm.corpora import documents, kept_clashes, prose, with_clashes
-from tests.support import column, records
+from tests.support import assert_same_rows, column, records
 
 
 def corpus(count: int, seed: int) -> list[str]:
@@ -29,8 +30,7 @@ def labels(spark, marks: list[tuple]):
     return spark.createDataFrame(pa.Table.from_pylist([{"doc_id": doc, "toxic": mark} for doc, mark in marks], schema))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark) -> ToxicityModel:
     """Learned from a corpus, two hundred copies of one toxic text, and odd texts and labels."""
     texts = [*corpus(300, 1), *["grumb1 grumb2 teapot w1 w2"] * 200, None, ""]
     marks = [(doc, int(doc % 5 == 0 or doc >= 300)) for doc in range(502)]
@@ -38,6 +38,11 @@ def model(spark):
     return ToxicityModel.fit(with_clashes(documents(spark, texts), "toxic"), with_clashes(labels(spark, marks), "text"))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark)
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     scored = model.score(documents(spark, corpus(200, 2)))
     assert column(scored, "predicted", "doc_id") == [int(doc % 5 == 0) for doc in range(200)]
@@ -61,12 +66,34 @@ def test_without_labels_nothing_is_rejected(spark):
     assert column(ToxicityModel.fit(docs, labels(spark, [])).score(docs), "score", "doc_id") == [0.5, 0]
 
 
-@pytest.mark.parametrize("max_bigrams", [2, 100])
-def test_the_models_are_distributions_and_follow_their_formula(spark, max_bigrams):
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, monkeypatch):
+    texts = [*corpus(40, 4), None, "", "?!", "grumbish", "grumbish", "w1 GRUMBLER " * 5000]
+    docs = with_clashes(documents(spark, texts), "digest", "bigrams", "profile")
+    expected = records(model.score(docs))
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
+    joined = fitted(spark)
+    assert not (joined.lexicon.expressions.small or joined.models.bigrams.small or joined.models.tokens.small)
+    assert_same_rows(joined.score(docs), expected)
+
+
+def test_the_model_keeps_every_telling_expression_and_bigram(spark):
+    # Each class has 26,003 words of its own, too short for stems, and each text takes them in other strides.
+    word = "lpad(conv(pmod(place * (2 * (id div 2) + 1), 26003) + id % 2 * 26003, 10, 36), 4, '0')"
+    docs = spark.range(40).selectExpr(
+        "id AS doc_id", f"array_join(transform(sequence(1, 26003), place -> {word}), ' ') AS text", "id % 2 AS toxic"
+    )
+    large = ToxicityModel.fit(docs, docs)
+    assert large.lexicon.n_tokens == 2 * 26_003 + 1
+    assert large.models.bigrams.entries.count() == 40 * 26_003
+    assert column(large.score(docs), "predicted", "doc_id") == [0, 1] * 20
+
+
+def test_the_models_are_distributions_and_follow_their_formula(spark):
     # Over three tokens: the bigrams (0, 0), (0, 1), (1, 0), (0, 2) and (1, 2).
     counts = pa.table({"bigram": [0, 1, 3, 2, 5], "ordinary": [6, 2, 1, 0, 0], "toxic": [3, 0, 0, 4, 1]})
-    probabilities = ClassModels.fit(spark.createDataFrame(counts), 3, max_bigrams).probabilities(np.arange(9))
+    models = ClassModels.fit(spark.createDataFrame(counts), 3)
+    rows = records(models.with_probabilities(spark.range(9).toDF("bigram")), "bigram")
+    probabilities = np.array([[row[name] for row in rows] for name in ("ordinary", "toxic")])
     assert np.allclose(probabilities.reshape(2, 3, 3).sum(axis=2), 1)
     # The ordinary class never saw token 2, so all of its probability comes from the shared context counts.
-    rest = (0.75 + (0.75 if max_bigrams == 100 else 2)) / 8
-    assert probabilities[0, 2] == pytest.approx(rest * (2 * 0.75 / 3) * (2 + 1) / (6 + 3))
+    assert probabilities[0, 2] == pytest.approx((2 * 0.75 / 8) * (2 * 0.75 / 3) * (2 + 1) / (6 + 3))
