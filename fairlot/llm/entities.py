@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fairlot.llm.names import FULL_TITLES, GIVEN_NAMES, SHORT_TITLES
+from fairlot.llm.names import FULL_TITLES, GIVEN_NAMES, SHORT_TITLES, STREET_PARTICLES, STREET_WORDS
 
 GIVEN_NAME, SURNAME = "given_name", "surname"
 
@@ -25,6 +25,21 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|[sr]k_live_)"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_NAME_WORD = r"(?:\p{Lu}\p{Ll}++){1,3}"
+
+_STREET = {language: f"(?:{'|'.join(words)})" for language, words in STREET_WORDS.items()}
+_PARTICLE = f"(?:{'|'.join(STREET_PARTICLES)})"
+_STREET_NAME = f"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}"
+_HOUSE = r"\d{1,5}+[A-Za-z]?"
+_STREET_ADDRESSES = (
+    f"{_HOUSE} {_STREET_NAME} {_STREET['English']}",
+    rf"\p{{Lu}}\p{{Ll}}{{4,}}+(?<={_STREET['German']}) {_HOUSE}",
+    f"{_HOUSE},? {_STREET['French']} (?:{_PARTICLE} ){{0,2}}{_STREET_NAME}",
+    f"{_STREET['Spanish']} (?:{_PARTICLE} ){{0,2}}{_STREET_NAME},? {_HOUSE}",
+)
+# The parts of a street address that tell nothing of where it is.
+STREET_FRAME = f"(?:{_STREET['German']}|{_START}(?:{'|'.join(_STREET.values())}|{_PARTICLE})){_END}"
 
 # Where two forms fit at one place, the earlier one counts.
 FORMS = {
@@ -42,16 +57,15 @@ FORMS = {
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+\d(?:\)?[ .-]?\(?\d){7,14}",
         label=r"(?:\+\d{1,3}(?!\d)|\+\d)?",
     ),
+    "street": Form("|".join(_STREET_ADDRESSES)),
 }
 # Kinds whose spellings differ in separators, and kinds whose spellings differ in case.
 GROUPED = ("iban", "card", "ssn", "phone")
 CASELESS = ("email", "ipv6", GIVEN_NAME, SURNAME)
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # Scripts without blanks between words run straight into a number, so only these characters rule a form out.
 _ADJOINING = r"[\p{Lu}\p{Ll}\p{N}]"
 _ANY_FORM = f"(?<!{_ADJOINING})(?:{'|'.join(form.pattern for form in FORMS.values())})(?!{_ADJOINING})"
-_NAME_WORD = r"(?:\p{Lu}\p{Ll}++){1,3}"
 _GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
 _TITLES = f"(?:{'|'.join(SHORT_TITLES + FULL_TITLES)})"
 _ADDRESS = rf"(?:(?:{'|'.join(SHORT_TITLES)})\.?|{'|'.join(FULL_TITLES)}) "

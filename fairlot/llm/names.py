@@ -1,4 +1,4 @@
-"""Word lists for recognising people's names and making up new ones."""
+"""Word lists for recognising the names of people and streets, and making up new ones."""
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -22,6 +22,16 @@ GIVEN_NAMES = {
 SHORT_TITLES = "Mr Mrs Ms Dr Prof Mme Mlle Sr Sra Srta".split()
 FULL_TITLES = "Miss Sir Herr Herrn Frau Monsieur Madame Señor Señora Doña".split()
 
+# Words for kinds of street: after the name in English, joined to it in German, before it in French and Spanish.
+STREET_WORDS = {
+    "English": "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive Terrace".split(),
+    "German": "straße strasse weg gasse platz allee".split(),
+    "French": "rue avenue boulevard impasse chemin quai".split(),
+    "Spanish": "Calle Avenida Paseo Plaza".split(),
+}
+# Words between the kind of a street and its name.
+STREET_PARTICLES = "de del des du la las los".split()
+
 # Endings that show the gender of a name's bearer, in Latin, Cyrillic and Greek script.
 GENDER_ENDINGS = "ová ova ov eva ev ska ski dóttir son a o ова ов ева ев ина ин ская ский ος ης ου".split()
 

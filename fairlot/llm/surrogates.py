@@ -75,6 +75,16 @@ def _address(value: Column, seed: Column, attempt: Column) -> Column:
     return F.when(attempt < 2 * ATTEMPTS_IN_FORMAT, narrow).otherwise(wide)
 
 
+def _street(value: Column, seed: Column) -> Column:
+    """Another name and house number around the same word for the kind of street."""
+
+    def other(part: Column, place: Column) -> Column:
+        return _scrambled(part, F.concat_ws(":", seed, place), F.lit(False))
+
+    parts = F.transform(F.split(value, entities.STREET_FRAME), other)
+    return F.regexp_replace(entities.interleaved(parts, matches(value, entities.STREET_FRAME)), r"(?<!\d)0", "1")
+
+
 def _with_luhn_digit(number: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         product = digit.cast("int") * (2 - place % 2)
@@ -114,7 +124,11 @@ def _surrogate(key: str) -> Column:
 
     def drawn(seed: Column) -> Column:
         new = let(is_hexadecimal, lambda hexadecimal: _scrambled(F.concat(filler, body), seed, hexadecimal))
-        whole = {GIVEN_NAME: _given_name_swaps(key)[value], "ipv4": _address(value, seed, attempt)}
+        whole = {
+            GIVEN_NAME: _given_name_swaps(key)[value],
+            "ipv4": _address(value, seed, attempt),
+            "street": _street(F.concat(filler, value), seed),
+        }
         return by_kind(kind, whole, let(new, completed))
 
     return let(keyed_hash(key, F.concat_ws(":", kind, attempt, value)), drawn)
