@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by range search in a robust-pruned flat graph.
 
-1. Equal vectors become one node with a weight. Each node joins the clusters of its few nearest centroids, and
-   clusters are cut into shards of bounded size.
+1. Equal vectors become one node with a weight. Each node joins the clusters of its few nearest centroids.
+   Clusters of many shards are clustered again, each on its own, and all are cut into shards of bounded size.
 2. Every shard gets a pruned graph, and a node's lists from its shards are united.
 3. Every node searches the shards of its clusters greedily from their medoids, and expands whatever is in range.
    Hits are verified in double precision. A pair counts only in the first cluster that both ends share, so a task
@@ -35,6 +35,8 @@ _ROUNDING = 1e-4
 _NO_CROWD = -1
 _FINDINGS = "node long, n_links long, peer long"
 _AUDITED_AT_A_TIME = 1024
+# A cluster is divided once its members search this many times as many shards as they would in its parts.
+_GAIN_FROM_DIVIDING = 4
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,7 @@ class GraphSettings:
     """How to build and search the graph.
 
     Centroids, ``max_clusters`` at most, are fitted on ``sample_size`` vectors at most; all vectors are indexed.
+    The same bounds hold for the parts of each divided cluster, so the index has room for their square.
     The audit compares ``audit_size`` vectors with all others.
     """
 
@@ -174,6 +177,58 @@ def _placed(nodes: DataFrame, centres: np.ndarray, threshold: float, overlap: in
     return materialize(placed.select("node", F.col("key.a").alias("draw"), "weight", "vector", "place.*"))
 
 
+def _divided(members: DataFrame, n_clusters: int, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Replace each of the members' ``clusters`` that holds many shards by the nearest few of its parts.
+
+    Every member searches every shard of its clusters, so this keeps the work per node level when the input
+    outgrows the centroids that one task can hold. Crowds are not searched, and so do not count.
+    """
+    places = members.select("node", "draw", "vector", "crowd", F.explode("clusters").alias("cluster"))
+    loose = F.col("crowd") == _NO_CROWD
+    sizes = places.groupBy("cluster").agg(F.count_if(loose).alias("n_loose"), F.count("*").alias("n"))
+    n_parts = F.ceil(2 * settings.overlap * F.col("n_loose") / settings.shard_size)
+    large = sizes.where(F.col("n_loose") > _GAIN_FROM_DIVIDING * settings.overlap * settings.shard_size).select(
+        "cluster",
+        "n_loose",
+        F.least(n_parts, F.lit(settings.max_clusters)).alias("n_parts"),
+        F.ceil(F.col("n") / settings.sample_size).alias("n_blocks"),
+    )
+    large, found = materialize_with(large, n=F.count("*"))
+    if not found["n"]:
+        return members
+    _LOG.info("dividing %d of %d clusters", found["n"], n_clusters)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        units = directions(_vectors(sample.sort_by("draw")["vector"][: settings.sample_size]))
+        centres = centroids(units, sample["n_parts"][0].as_py(), threshold)
+        lists = as_lists(centres.ravel(), np.arange(len(centres) + 1) * centres.shape[1])
+        parts = n_clusters + sample["cluster"][0].as_py() * settings.max_clusters + np.arange(len(centres))
+        described = sample.select(["cluster", "n_blocks"])[: len(centres)]
+        return described.append_column("part", pa.array(parts)).append_column("centre", lists)
+
+    def place(block: pa.Table, parts: pa.Table) -> pa.Table:
+        if not (len(block) and len(parts)):
+            return pa.table({"node": block["node"], "cluster": block["cluster"].cast(pa.int64())})
+        parts = parts.sort_by("part")
+        centres = _vectors(parts["centre"])
+        units = directions(_vectors(block["vector"], centres.shape[1]))[:, : centres.shape[1]]
+        chosen = parts["part"].to_numpy()[nearest(units, centres, settings.overlap)]
+        return pa.table({"node": np.repeat(block["node"].to_numpy(), chosen.shape[1]), "cluster": chosen.ravel()})
+
+    # There is at most one large cluster per centroid.
+    staying = places.join(F.broadcast(large), "cluster", "left_anti").select("node", "cluster")
+    moving = places.join(F.broadcast(large), "cluster")
+    share = F.least(64 * F.col("n_parts"), F.lit(settings.sample_size)) / F.col("n_loose")
+    samples = _in_groups(moving.where(loose & (F.col("draw") / 2.0**64 + 0.5 <= share)), "cluster")
+    parts = materialize(samples.applyInArrow(fit, "cluster int, n_blocks long, part long, centre array<float>"))
+    parts = parts.selectExpr("cluster", "explode(sequence(0, n_blocks - 1)) AS block", "part", "centre")
+    blocks = moving.selectExpr("cluster", "pmod(draw, n_blocks) AS block", "node", "vector")
+    paired = _in_groups(blocks, "cluster", "block").cogroup(_in_groups(parts, "cluster", "block"))
+    places = staying.union(paired.applyInArrow(place, "node long, cluster long"))
+    lists = places.groupBy("node").agg(F.collect_list("cluster").alias("clusters"))
+    return materialize(members.drop("clusters").join(lists, "node"))
+
+
 def _findings(nodes: DataFrame, centres: np.ndarray, threshold: float, settings: GraphSettings) -> DataFrame:
     placed = _placed(nodes, centres, threshold, settings.overlap)
     figures = F.count("*").alias("n"), F.sum("weight").alias("total"), F.min("node").alias("peer")
@@ -185,7 +240,7 @@ def _findings(nodes: DataFrame, centres: np.ndarray, threshold: float, settings:
 
     crowd = F.when(F.isnotnull("peer"), F.col("core")).otherwise(_NO_CROWD).alias("crowd")
     members = placed.select("node", "draw", "weight", "vector", "clusters", crowd)
-    members = members.withColumn("cluster", F.explode("clusters"))
+    members = _divided(members, len(centres), threshold, settings).withColumn("cluster", F.explode("clusters"))
     sections = members.groupBy("cluster", "crowd").agg(F.ceil(F.count("*") / settings.shard_size).alias("n_shards"))
     sections = Lookup.measured(sections)
     shard = F.expr("shiftleft(bigint(crowd), 32) + pmod(draw, n_shards)")
@@ -234,6 +289,8 @@ def _graph_of(shard: pa.Table, units: np.ndarray) -> Graph:
 def _met_earlier(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Whether the rows at ``left`` share a cluster before the tile's own with those at ``right``."""
     clusters = _vectors(tile["clusters"])
+    # Shorter lists are filled up with the tile's own cluster, which does not count.
+    clusters[np.arange(clusters.shape[1]) >= list_lengths(tile["clusters"])[:, None]] = tile["cluster"][0].as_py()
     met = np.zeros((len(left), len(right)), bool)
     for cluster in np.intersect1d(clusters[left], clusters[right]):
         if cluster < tile["cluster"][0].as_py():
