@@ -125,12 +125,6 @@ def streaks(rows: DataFrame, by: Sequence[str], order: Order, hit: Column, label
     return counted.select(*rows.columns, F.col("streak").cast("int"), F.col("_start")[label].alias("streak_start"))
 
 
-def at_most(rows: DataFrame, order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows in ``order``, themselves in no order: for limits too high for one task to merge."""
-    rows, found = materialize_with(rows, n=F.count("*"))
-    return rows if found["n"] <= limit else top_per_group(rows, [], order, limit, "_rank").drop("_rank")
-
-
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows of each group, with their position from 1 as an int."""
     if limit <= MAX_PUSHED_LIMIT:
