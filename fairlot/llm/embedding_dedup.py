@@ -1,12 +1,14 @@
 """Near-duplicate embeddings by range search in a robust-pruned flat graph.
 
-1. Equal vectors become one node with a weight. Each node joins the clusters of its few nearest centroids.
+1. Equal vectors become one node with a weight. Each node joins the clusters of its nearest centroids: as many
+   as it takes for probe pairs planted at the threshold to share one.
    Clusters of many shards are clustered again, each on its own, and all are cut into shards of bounded size.
 2. Every shard gets a pruned graph, and a node's lists from its shards are united.
 3. Every node searches the shards of its clusters greedily from their medoids, and expands whatever is in range.
    Hits are verified in double precision. A pair counts only in the first cluster that both ends share, so a task
    returns one count and one edge per node instead of pairs.
-4. Recall is audited against brute force. If it is too low, overlap and beam are doubled and the work is redone.
+4. Recall is audited against brute force, for nodes with few links apart from those of large groups, which would hide
+   their losses. If either is too low, overlap and beam are doubled and the work is redone.
 
 A crowd, more nodes than a shard holds within half the threshold's angle of one centroid, is not searched within
 itself: the triangle inequality links all its members, so those links are counted by a sum.
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fairlot.llm.batches import as_lists, as_matrix, list_lengths, portions
 from fairlot.llm.components import connected_components, smallest_reachable
-from fairlot.llm.proximity_graph import Graph, build_edges, centroids, cosines, directions, nearest
+from fairlot.llm.proximity_graph import Graph, build_edges, centroids, cosines, directions, nearest, overlap_needed
 from fairlot.operators.keys import Lookup, look_up
 from fairlot.workspace import materialize, materialize_with, shuffle_partitions
 
@@ -35,6 +37,10 @@ _ROUNDING = 1e-4
 _NO_CROWD = -1
 _FINDINGS = "node long, n_links long, peer long"
 _AUDITED_AT_A_TIME = 1024
+# A node that is linked with more nodes than this belongs to a large group.
+_FEW_LINKS = 4
+# A sample tells the recall once it holds this many linked nodes outside large groups.
+_ENOUGH_AUDITED = 200
 # A cluster is divided once its members search this many times as many shards as they would in its parts.
 _GAIN_FROM_DIVIDING = 4
 
@@ -45,7 +51,8 @@ class GraphSettings:
 
     Centroids, ``max_clusters`` at most, are fitted on ``sample_size`` vectors at most; all vectors are indexed.
     The same bounds hold for the parts of each divided cluster, so the index has room for their square.
-    The audit compares ``audit_size`` vectors with all others.
+    ``overlap`` is the least number of clusters that a vector joins. The audit compares ``audit_size`` vectors with all
+    others, and up to ``max_audit_size`` while it has seen too few links.
     """
 
     shard_size: int = 2048
@@ -56,14 +63,23 @@ class GraphSettings:
     sample_size: int = 50_000
     audit_size: int = 2048
     min_recall: float = 0.95
+    max_audit_size: int = 32_768
+
+    def overlap_for(self, units: np.ndarray, centres: np.ndarray, threshold: float) -> int:
+        """The overlap at which ``centres`` part at most half as many pairs at the threshold as may be lost in all."""
+        return max(self.overlap, overlap_needed(units, centres, threshold, (1 + self.min_recall) / 2))
 
 
 @dataclass(frozen=True)
 class EmbeddingDuplicates:
-    """The result ``rows``, and the mean share of their true links that the audited vectors got; 1 if they have none."""
+    """The result ``rows``, and the mean share of their true links that the audited vectors got.
+
+    ``recall`` is the lower of the means over vectors with few links and over those of large groups. It is None if the
+    audit saw no link between different vectors, or if it left vectors out and saw too few links to tell.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
 
 
 def near_duplicates(
@@ -114,51 +130,96 @@ def _vectors(lists: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.ndar
     return as_matrix(lists, max(least_width, int(list_lengths(lists).max())))
 
 
+def _units(lists: pa.Array | pa.ChunkedArray, centres: np.ndarray) -> np.ndarray:
+    return directions(_vectors(lists, centres.shape[1]))[:, : centres.shape[1]]
+
+
 def _link_counts(findings: DataFrame) -> DataFrame:
     return findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
+def _sample(nodes: DataFrame, n_nodes: int, size: int, by: str) -> pa.Table:
+    """The nodes with the lowest hashes ``by``, a random sample. The filter leaves little more for the final task."""
+    lowest = nodes.where(F.col(by) / 2.0**64 + 0.5 <= (1.1 * size + 100) / n_nodes)
+    return lowest.orderBy(by, "key").limit(size).select("node", "vector").toArrow()
+
+
 def _audited_findings(
     nodes: DataFrame, n_nodes: int, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     """Rows that each add ``n_links`` to a ``node`` and connect it with a ``peer``, and their recall."""
     if not n_nodes:
-        return nodes.selectExpr("node", "weight AS n_links", "node AS peer"), 1.0
-    # Clusters are aimed at half a shard, so that most of them need no cutting.
+        return nodes.selectExpr("node", "weight AS n_links", "node AS peer"), None
+    # Clusters are aimed at half a shard, so that most of them need no cutting at the least overlap.
     n_clusters = min(math.ceil(2 * settings.overlap * n_nodes / settings.shard_size), settings.max_clusters)
-    n_sampled = max(min(settings.sample_size, 64 * n_clusters), settings.audit_size)
-    # The keys are hashes, so the lowest are a random sample. The filter leaves little more than it for the final task.
-    lowest = nodes.where(F.col("key.a") / 2.0**64 + 0.5 <= (1.1 * n_sampled + 100) / n_nodes)
-    sample = lowest.orderBy("key").limit(n_sampled).select("node", "vector").toArrow()
-    centres = centroids(directions(_vectors(sample["vector"][: settings.sample_size])), n_clusters, threshold)
-    truth = _true_link_counts(nodes, sample[: settings.audit_size], threshold)
+    n_sampled = min(max(64 * n_clusters, settings.audit_size), settings.sample_size)
+    sample = _sample(nodes, n_nodes, n_sampled, "key.a")
+    centres = centroids(directions(_vectors(sample["vector"])), n_clusters, threshold)
+
+    audited = _audit(nodes, n_nodes, threshold, settings)
+    kinds = (audited.filter(pc.field("in_group") == in_group)["vector"] for in_group in (False, True))
+    overlap = max(settings.overlap_for(_units(kind, centres), centres, threshold) for kind in kinds if len(kind))
+    settings = replace(settings, overlap=overlap)
+    truth = nodes.sparkSession.createDataFrame(audited.drop_columns("vector")).where("n_true > 0")
     while True:
         findings = materialize(_findings(nodes, centres, threshold, settings))
-        audited = truth.join(_link_counts(findings), "node", "left")
-        recall = audited.selectExpr("coalesce(avg(coalesce(n_links, 0) / n_true), 1D)").first()[0]
-        if recall >= settings.min_recall or (settings.overlap >= len(centres) and settings.beam >= settings.shard_size):
+        compared = truth.join(_link_counts(findings), "node", "left")
+        recalls = compared.groupBy("in_group").agg(F.expr("avg(coalesce(n_links, 0) / n_true) AS recall"))
+        recall = recalls.agg(F.min("recall")).first()[0]
+        enough = recall is None or recall >= settings.min_recall
+        if enough or (settings.overlap >= len(centres) and settings.beam >= settings.shard_size):
             break
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    level = logging.INFO if recall >= settings.min_recall else logging.WARNING
-    _LOG.log(level, "recall %.4f with overlap %d and beam %d", recall, settings.overlap, settings.beam)
+    if not _conclusive(audited, n_nodes):
+        recall = None
+    level, shown = logging.INFO if enough else logging.WARNING, "unknown" if recall is None else f"{recall:.4f}"
+    _LOG.log(level, "recall %s with overlap %d and beam %d", shown, settings.overlap, settings.beam)
     return findings, recall
 
 
-def _true_link_counts(nodes: DataFrame, audited: pa.Table, threshold: float) -> DataFrame:
-    """By brute force, ``n_true`` for each audited ``node`` that has links to other nodes."""
+def _conclusive(audited: pa.Table, n_nodes: int) -> bool:
+    with_few_links = audited.filter((pc.field("n_true") > 0) & ~pc.field("in_group"))
+    return len(audited) == n_nodes or len(with_few_links) >= _ENOUGH_AUDITED
+
+
+def _audit(nodes: DataFrame, n_nodes: int, threshold: float, settings: GraphSettings) -> pa.Table:
+    """A sample of nodes with their true links, enlarged while these are too few.
+
+    It is drawn by another hash than the centroids' sample, whose nodes lie closer to them and so lose fewer links.
+    """
+    size = settings.audit_size
+    audited = _with_true_links(nodes, _sample(nodes, n_nodes, size, "key.b"), threshold)
+    while size < settings.max_audit_size and not _conclusive(audited, n_nodes):
+        size = min(4 * size, settings.max_audit_size)
+        more = _sample(nodes, n_nodes, size, "key.b")[len(audited) :]
+        audited = pa.concat_tables([audited, _with_true_links(nodes, more, threshold)])
+    return audited
+
+
+def _with_true_links(nodes: DataFrame, audited: pa.Table, threshold: float) -> pa.Table:
+    """Add by brute force each node's ``n_true`` links to other nodes, and whether it is ``in_group``, a large one."""
+    audited = audited.sort_by("node")
     own, probes = audited["node"].to_numpy(), _vectors(audited["vector"])
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(own), np.int64)
-        for batch in batches:
-            for rows in portions(np.ones(len(batch)), _AUDITED_AT_A_TIME):
-                others = _vectors(batch["vector"][rows], probes.shape[1])
-                near = cosines(np.pad(probes, ((0, 0), (0, others.shape[1] - probes.shape[1]))), others) >= threshold
-                counts += (near & (own[:, None] != batch["node"][rows].to_numpy())) @ batch["weight"][rows].to_numpy()
-        yield pa.record_batch({"node": own[counts > 0], "n": counts[counts > 0]})
-
-    counted = nodes.select("node", "weight", "vector").mapInArrow(count_links, "node long, n long")
-    return materialize(counted.groupBy("node").agg(F.sum("n").alias("n_true")))
+        units, (counts, peers) = directions(probes), np.zeros((2, len(own)), np.int64)
+        for block in (batch[rows] for batch in batches for rows in portions(np.ones(len(batch)), _AUDITED_AT_A_TIME)):
+            others = _vectors(block["vector"], probes.shape[1])
+            towards, padding = directions(others)[:, : probes.shape[1]].T, (0, others.shape[1] - probes.shape[1])
+            for some in portions(np.ones(len(own)), _AUDITED_AT_A_TIME):
+                close = some.start + np.flatnonzero((units[some] @ towards).max(axis=1) >= threshold - _ROUNDING)
+                if len(close):
+                    near = cosines(np.pad(probes[close], ((0, 0), padding)), others) >= threshold
+                    near &= own[close, None] != block["node"].to_numpy()
+                    counts[close] += near @ block["weight"].to_numpy()
+                    peers[close] += near.sum(axis=1)
+        yield pa.record_batch({"node": own, "n": counts, "peers": peers}).filter(counts > 0)
+
+    counted = nodes.select("node", "weight", "vector").mapInArrow(count_links, "node long, n long, peers long")
+    sums = counted.groupBy("node").agg(F.sum("n").alias("n"), F.sum("peers").alias("peers")).toArrow()
+    places, (n_true, n_peers) = np.searchsorted(own, sums["node"].to_numpy()), np.zeros((2, len(own)), np.int64)
+    n_true[places], n_peers[places] = sums["n"].to_numpy(), sums["peers"].to_numpy()
+    return audited.append_column("n_true", pa.array(n_true)).append_column("in_group", pa.array(n_peers > _FEW_LINKS))
 
 
 def _placed(nodes: DataFrame, centres: np.ndarray, threshold: float, overlap: int) -> DataFrame:
@@ -167,7 +228,7 @@ def _placed(nodes: DataFrame, centres: np.ndarray, threshold: float, overlap: in
 
     @F.arrow_udf("clusters array<int>, core int")
     def place(vectors: pa.Array) -> pa.Array:
-        units = directions(_vectors(vectors, centres.shape[1]))[:, : centres.shape[1]]
+        units = _units(vectors, centres)
         clusters = nearest(units, centres, overlap).astype(np.int32)
         core = pa.array(clusters[:, 0], mask=np.einsum("nd,nd->n", units, centres[clusters[:, 0]]) < half_angle)
         lists = as_lists(clusters.ravel(), np.arange(len(units) + 1) * clusters.shape[1])
@@ -199,11 +260,13 @@ def _divided(members: DataFrame, n_clusters: int, threshold: float, settings: Gr
     _LOG.info("dividing %d of %d clusters", found["n"], n_clusters)
 
     def fit(sample: pa.Table) -> pa.Table:
-        units = directions(_vectors(sample.sort_by("draw")["vector"][: settings.sample_size]))
-        centres = centroids(units, sample["n_parts"][0].as_py(), threshold)
+        units, count = directions(_vectors(sample.sort_by("draw")["vector"])), sample["n_parts"][0].as_py()
+        centres = centroids(units[: min(64 * count, settings.sample_size)], count, threshold)
+        overlap = settings.overlap_for(units[-settings.audit_size :], centres, threshold)
         lists = as_lists(centres.ravel(), np.arange(len(centres) + 1) * centres.shape[1])
         parts = n_clusters + sample["cluster"][0].as_py() * settings.max_clusters + np.arange(len(centres))
         described = sample.select(["cluster", "n_blocks"])[: len(centres)]
+        described = described.append_column("overlap", pa.array([overlap] * len(centres)))
         return described.append_column("part", pa.array(parts)).append_column("centre", lists)
 
     def place(block: pa.Table, parts: pa.Table) -> pa.Table:
@@ -211,17 +274,19 @@ def _divided(members: DataFrame, n_clusters: int, threshold: float, settings: Gr
             return pa.table({"node": block["node"], "cluster": block["cluster"].cast(pa.int64())})
         parts = parts.sort_by("part")
         centres = _vectors(parts["centre"])
-        units = directions(_vectors(block["vector"], centres.shape[1]))[:, : centres.shape[1]]
-        chosen = parts["part"].to_numpy()[nearest(units, centres, settings.overlap)]
+        units = _units(block["vector"], centres)
+        chosen = parts["part"].to_numpy()[nearest(units, centres, parts["overlap"][0].as_py())]
         return pa.table({"node": np.repeat(block["node"].to_numpy(), chosen.shape[1]), "cluster": chosen.ravel()})
 
     # There is at most one large cluster per centroid.
     staying = places.join(F.broadcast(large), "cluster", "left_anti").select("node", "cluster")
     moving = places.join(F.broadcast(large), "cluster")
-    share = F.least(64 * F.col("n_parts"), F.lit(settings.sample_size)) / F.col("n_loose")
+    # Probe pairs are planted at further nodes than those on which the centres are fitted.
+    share = (F.least(64 * F.col("n_parts"), F.lit(settings.sample_size)) + settings.audit_size) / F.col("n_loose")
     samples = _in_groups(moving.where(loose & (F.col("draw") / 2.0**64 + 0.5 <= share)), "cluster")
-    parts = materialize(samples.applyInArrow(fit, "cluster int, n_blocks long, part long, centre array<float>"))
-    parts = parts.selectExpr("cluster", "explode(sequence(0, n_blocks - 1)) AS block", "part", "centre")
+    schema = "cluster int, n_blocks long, overlap long, part long, centre array<float>"
+    parts = materialize(samples.applyInArrow(fit, schema))
+    parts = parts.selectExpr("cluster", "explode(sequence(0, n_blocks - 1)) AS block", "overlap", "part", "centre")
     blocks = moving.selectExpr("cluster", "pmod(draw, n_blocks) AS block", "node", "vector")
     paired = _in_groups(blocks, "cluster", "block").cogroup(_in_groups(parts, "cluster", "block"))
     places = staying.union(paired.applyInArrow(place, "node long, cluster long"))

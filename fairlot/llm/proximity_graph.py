@@ -1,5 +1,7 @@
 """The flat proximity graph of one shard of unit vectors: robust pruning (Subramanya et al., 2019) and range search."""
 
+import math
+
 import numpy as np
 
 # A candidate is pruned if a chosen neighbour is nearer to it, by this factor, than the node is.
@@ -8,6 +10,7 @@ N_MEDOIDS = 8
 
 _CANDIDATES_PER_EDGE = 2
 _LLOYD_STEPS = 5
+_PROBE_PAIRS = 4096
 _CELLS_AT_A_TIME = 1 << 22
 
 
@@ -54,6 +57,26 @@ def centroids(units: np.ndarray, count: int, max_cosine: float = 1.0) -> np.ndar
     return centres
 
 
+def overlap_needed(units: np.ndarray, centres: np.ndarray, cosine: float, share: float) -> int:
+    """How many nearest ``centres`` each vector must join for that ``share`` of the pairs at ``cosine`` to meet in one.
+
+    Each probe pair is one of ``units`` and a copy turned towards another, so it varies in the ways that they do.
+    """
+    ends, aside = units[np.random.default_rng(0).integers(len(units), size=(2, _PROBE_PAIRS))]
+    aside = directions(aside - np.einsum("nd,nd->n", aside, ends)[:, None] * ends)
+    pairs = ends, cosine * ends + math.sqrt(1 - cosine**2) * aside
+    met, n_ranked = np.zeros(_PROBE_PAIRS, bool), 0
+    for overlap in range(1, len(centres)):
+        if overlap > n_ranked:
+            n_ranked = 16 * overlap
+            left, right = (nearest(side, centres, n_ranked) for side in pairs)
+        for own, other in (left, right), (right, left):
+            met |= (own[:, [overlap - 1]] == other[:, :overlap]).any(axis=1)
+        if met.mean() >= share:
+            return overlap
+    return len(centres)
+
+
 def _robust_prune(own: np.ndarray, candidates: np.ndarray, usable: np.ndarray, degree: int) -> np.ndarray:
     """For each node, which of its candidate vectors to link: nearest first, skipping those that a link leads to."""
     nodes = np.arange(len(own))

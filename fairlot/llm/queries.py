@@ -131,6 +131,6 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's links and group at a cosine of 0.9, with the recall that the audit measured."""
+    """Each embedding's links and group at a cosine of 0.9, with the audited recall: null if too few links tell it."""
     found = embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"), threshold=0.9)
-    return found.rows.withColumn("audited_recall", F.lit(found.recall))
+    return found.rows.withColumn("audited_recall", F.lit(found.recall).cast("double"))
