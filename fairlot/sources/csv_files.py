@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from fairlot.operators.ordering import place_in_files, with_line_numbers, with_r
 from fairlot.sources import files
 from fairlot.workspace import materialize
 
-# Spark reads a file with quoted line breaks in one task. Files that average more than this are split among many.
+# Spark reads a file with quoted line breaks in one task. If any file is larger than this, all are read in splits.
 MAX_UNSPLIT_BYTES = 512 << 20
 
 _DIALECT = {
@@ -23,51 +23,88 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FIELD = r'''(?:"(?:[^"]++|"")*+"|[^",]*+)'''
+# As in Spark's parser, a quote opens a field only at its start, and what follows the closing one runs to the comma.
+_REST_OF_QUOTED = r'(?:[^"]++|"")*+"[^,]*+'
+_FIELD = rf'(?:"{_REST_OF_QUOTED}|(?!")[^,]*+)'
 _SPLIT = ["_file", "_split"]
 
 
 def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """The CSV files at ``path`` with every column as text. Files with differing headers or line ends are refused.
 
-    If ``numbered``, records without a ``line_no`` get one, from 1 by file name and position.
+    If ``numbered``, records without a ``line_no`` get one, from 1 by file name and position. A quote inside an
+    unquoted field, as in ``5" wide``, is text in files of any size.
     """
     files.require(spark, path)
     rows = _read_file_by_file(spark, path)
-    if files.total_bytes(spark, path) <= MAX_UNSPLIT_BYTES * len(rows.inputFiles()):
+    if not files.has_file_over(spark, path, MAX_UNSPLIT_BYTES):
         return with_line_numbers(rows) if numbered else rows
     number = ["line_no"] if numbered and "line_no" not in rows.columns else []
-    fields = F.from_csv("record", ", ".join(f"c{n} string" for n in range(len(rows.columns))), _DIALECT)
-    parsed = _records_in_splits(spark, path).withColumn("fields", fields)
-    return parsed.select(*(F.col(f"fields.c{n}").alias(name) for n, name in enumerate(rows.columns)), *number)
+    lines = spark.read.schema("_line string").text(path, lineSep="\n")
+    # Columns that come from the names of folders follow those of the files.
+    names, folders = rows.columns[: len(rows.columns) - len(lines.columns) + 1], F.struct(*lines.columns[1:])
+    lines = lines.select(F.col("_line").alias("value"), folders.alias("folders")).withColumns(place_in_files())
+    records = _records_in_splits(lines, len(names), path)
+    return records.select(*(F.col(f"fields.c{n}").alias(name) for n, name in enumerate(names)), "folders.*", *number)
 
 
-def _joined_lines(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "value")))["value"], "\n").alias("value")
+def _fields(record: Column, count: int) -> Column:
+    return F.from_csv(F.regexp_replace(record, r"\r\z", ""), ", ".join(f"c{n} string" for n in range(count)), _DIALECT)
 
 
-def _record_pieces(lines: DataFrame) -> DataFrame:
-    """The lines of each split joined as far as they belong to one record, with the piece's number ``_piece`` in it.
+def _joined_lines(order: str) -> list[Column]:
+    value = F.array_join(F.sort_array(F.collect_list(F.struct(order, "value")))["value"], "\n")
+    return [value.alias("value"), F.any_value("folders").alias("folders")]
+
+
+def _ends_in_quotes(first_field: str) -> Column:
+    return (~F.col("value").rlike(rf"\A{first_field}(?:,{_FIELD})*+\z")).cast("int")
 
-    A line ``closes`` its record if the file has had an even number of quotes by its end.
+
+def _with_record_ends(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``closes`` its record: it ends outside quotes, or its file is ``cut_off`` within them.
+
+    A line ``opens`` quotes if it ends inside them after starting outside. If it ends alike after starting inside, it
+    ``resets``: earlier lines do not matter. So the parity of ``opens`` since the last reset tells the state, and a
+    split can be summed up in the same two figures without knowing how it starts.
     """
-    lines = lines.withColumn("quotes", F.regexp_count("value", F.lit('"')))
-    per_split = lines.groupBy(_SPLIT).agg(F.sum("quotes").alias("own"))
-    earlier = with_running_sums(per_split, ["_file"], ["_split"], {"seen": "own"})
-    lines = look_up(lines, earlier.select(*_SPLIT, F.expr("seen - own AS earlier")), _SPLIT)
 
+    def since_reset(window: WindowSpec) -> dict[str, Column]:
+        return {"opened": F.sum("opens").over(window), "forgotten": F.max("dropped").over(window)}
+
+    def dropped(window: WindowSpec) -> Column:
+        return F.when(F.col("resets"), F.sum("opens").over(window) - F.col("opens"))
+
+    in_split, in_file = Window.partitionBy(_SPLIT).orderBy("_row"), Window.partitionBy("_file").orderBy("_split")
+    state = F.expr("coalesce(opened, 0) - coalesce(forgotten, 0)")
+    lines = lines.withColumn("opens", _ends_in_quotes(_FIELD))
+    lines = lines.withColumn("resets", F.col("opens") == _ends_in_quotes(_REST_OF_QUOTED))
+    lines = lines.withColumn("dropped", dropped(in_split)).withColumns(since_reset(in_split))
+    lines = lines.withColumn("last_line", F.lead("_row").over(in_split).isNull())
+
+    figures = F.max_by(state, "_row").alias("opens"), F.max("resets").alias("resets")
+    splits = lines.groupBy(_SPLIT).agg(*figures).withColumn("dropped", dropped(in_file))
+    splits = splits.withColumns(since_reset(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+    last = F.lead("_split").over(in_file).isNull()
+    lines = look_up(lines, splits.select(*_SPLIT, state.alias("earlier"), last.alias("last_split")), _SPLIT)
+    inside = (state + F.expr("if(forgotten IS NULL, earlier, 0)")) % 2 == 1
+    cut_off = inside & F.col("last_line") & F.col("last_split")
+    return lines.withColumns({"cut_off": cut_off, "closes": (~inside | cut_off).cast("int")})
+
+
+def _record_pieces(lines: DataFrame) -> DataFrame:
+    """The lines of each split joined as far as they belong to one record, with the piece's number ``_piece`` in it."""
+    lines = _with_record_ends(lines).where(r"closes = 0 OR value NOT IN ('', '\r') OR cut_off")
     so_far = Window.partitionBy(_SPLIT).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("closes", 1 - (F.col("earlier") + F.sum("quotes").over(so_far)) % 2)
-    lines = lines.where(r"closes = 0 OR value NOT IN ('', '\r')")
     lines = lines.withColumn("_piece", F.sum("closes").over(so_far) - F.col("closes"))
-    return materialize(lines.groupBy(*_SPLIT, "_piece").agg(_joined_lines("_row"), F.max("closes").alias("closes")))
+    return materialize(lines.groupBy(*_SPLIT, "_piece").agg(*_joined_lines("_row"), F.max("closes").alias("closes")))
 
 
-def _records_in_splits(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` but the headers, as text, with its ``line_no``. A stray quote would shift them, so it fails."""
-    pieces = _record_pieces(spark.read.text(path, lineSep="\n").withColumns(place_in_files()))
+def _records_in_splits(lines: DataFrame, n_fields: int, path: str) -> DataFrame:
+    """The ``fields`` of each record but the headers, with its ``line_no`` and the columns of its ``folders``."""
+    pieces = _record_pieces(lines)
     is_header = F.expr("_split = 0 AND _piece = 0")
-    if pieces.where(is_header).select("value").distinct().count() > 1:
+    if pieces.where(is_header).select(_fields(F.lower("value"), n_fields + 1)).distinct().count() > 1:
         raise ValueError(f"the files of {path} have different headers")
     pieces = pieces.where(~is_header)
     per_split = pieces.groupBy(_SPLIT).agg(F.sum("closes").alias("own"), F.min("_piece").alias("first"))
@@ -76,11 +113,9 @@ def _records_in_splits(spark: SparkSession, path: str) -> DataFrame:
     pieces = pieces.withColumn("line_no", F.expr("_piece + shift"))
 
     at_border = F.expr("_piece = 0 OR closes = 0")
-    mended = pieces.where(at_border).groupBy("line_no").agg(_joined_lines("_split"))
-    record = F.regexp_replace("value", r"\r\z", "")
-    stray = F.raise_error(F.concat(F.lit(f"{path} has a stray quote in record "), "line_no"))
-    record = F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), record).otherwise(stray)
-    return pieces.where(~at_border).select("line_no", "value").union(mended).select("line_no", record.alias("record"))
+    mended = pieces.where(at_border).groupBy("line_no").agg(*_joined_lines("_split"))
+    records = pieces.where(~at_border).select(mended.columns).union(mended)
+    return records.select("line_no", "folders", _fields(F.col("value"), n_fields).alias("fields"))
 
 
 def _read_file_by_file(spark: SparkSession, path: str) -> DataFrame:
@@ -90,11 +125,12 @@ def _read_file_by_file(spark: SparkSession, path: str) -> DataFrame:
     with CRLF the last field loses its CR afterwards.
     """
     rows = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, lineSep="\n").csv(path)
-    if not rows.columns or not rows.columns[-1].endswith("\r"):
+    place = next((n for n, name in enumerate(rows.columns) if name.endswith("\r")), None)
+    if place is None:
         return rows
-    last = rows.columns[-1].removesuffix("\r")
-    rows = rows.withColumnRenamed(rows.columns[-1], last)
-    return rows.withColumn(last, non_empty(F.regexp_replace(rows[len(rows.columns) - 1], r"\r\z", "")))
+    last = rows.columns[place].removesuffix("\r")
+    rows = rows.withColumnRenamed(rows.columns[place], last)
+    return rows.withColumn(last, non_empty(F.regexp_replace(rows[place], r"\r\z", "")))
 
 
 def append_csv(rows: DataFrame, folder: str, schema: StructType) -> None:

@@ -6,7 +6,7 @@ Nothing here deletes or overwrites.
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The pattern of the names that ``numbered`` gives.
@@ -42,6 +42,15 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def has_file_over(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    """Whether any data file at or below ``path`` is larger than ``n_bytes``."""
+    return total_bytes(spark, path) > n_bytes and not _listing(spark, path).where(F.col("length") > n_bytes).isEmpty()
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, independent of the working directory."""
     system, location = _locate(spark, path)
@@ -115,6 +124,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def signature(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of the files at or below ``path``."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    listing = _listing(spark, path)
     count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count} files, digest {digest}"

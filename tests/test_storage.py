@@ -4,6 +4,7 @@ import csv
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -128,8 +129,39 @@ def test_large_csv_files_are_read_in_splits_that_cut_through_records(spark, tmp_
     assert [list(ad.values()) for ad in ads] == [[n, *(text or None for text in row)] for n, row in enumerate(rows, 1)]
 
     (tmp_path / "stray.csv").write_text('id,titulo\n1,5" wide\n2,6" wide\n')
-    with pytest.raises(PySparkException, match="stray quote"):
-        read_input(spark, str(tmp_path / "stray.csv")).collect()
+    assert [ad["titulo"] for ad in records(read_input(spark, str(tmp_path / "stray.csv")), "id")] == [
+        '5" wide', '6" wide'
+    ]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_stray_quotes_are_read_alike_whole_and_in_splits(spark, tmp_path, small_splits, monkeypatch, end):
+    # Made-up fields, some of them badly quoted on purpose.
+    fields = ['5" wide', 'a""b', 'c"', "plain", "", '"x"y', '"x" y', '"a,""b"""', '"two\nlines"', '"\n,""\n\n,"', '""']
+    chance = random.Random(13)
+    lines = [",".join([*chance.choices(fields, k=2), chance.choice(fields[:5] + fields[7:])]) for _ in range(900)]
+    lines[50] = '6" wide,"' + "several splits long\n" * 300 + '",7"'
+    texts = {
+        "zone=a": ["id,titulo,barrio", *lines[:500], '1,2,"cut\noff'],
+        "zone=b": ['"id",titulo,barrio', *lines[500:], ""],
+    }
+    for folder, text in texts.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "ads.csv").write_text(end.join(text), newline="")
+    in_splits = records(csv_files.read_csv(spark, str(tmp_path), numbered=True), "line_no")
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1 << 30)
+    assert len(in_splits) == 901
+    assert in_splits == records(csv_files.read_csv(spark, str(tmp_path), numbered=True), "line_no")
+
+
+def test_one_large_csv_file_among_small_ones_is_read_in_splits(spark, tmp_path, small_splits, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 3000)
+    monkeypatch.setattr(csv_files, "_record_pieces", splitter := Mock(wraps=csv_files._record_pieces))
+    for number, n_rows in enumerate([1, 1, 1, 3000, 1, 1]):
+        (tmp_path / f"{number}.csv").write_text("id\n" + "7\n" * n_rows)
+    assert csv_files.read_csv(spark, str(tmp_path)).count() == 3005
+    splitter.assert_called_once()
+    assert splitter.call_args.args[0].where("_file LIKE '%/3.csv'").select("_split").distinct().count() > 1
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
