@@ -26,3 +26,13 @@ def digest(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and all other characters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def ascii_trimmed(text: Column | str) -> Column:
+    """The text without blanks, tabs and line or page breaks at either end."""
+    return F.btrim(text, F.lit(string.whitespace))
+
+
+def short_digest(text: Column) -> Column:
+    """Sixteen bytes that equal texts share: too many to collide by chance, even among trillions."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)

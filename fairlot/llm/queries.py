@@ -1,7 +1,7 @@
 """Ready-made queries that apply each corpus operator, with its usual settings, to the tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``embeddings``
-(vec_id, embedding) and ``pages`` (page_id, url) as ``<name>.parquet``.
+(vec_id, embedding), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text) as ``<name>.parquet``.
 """
 
 import os
@@ -10,19 +10,25 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairlot.llm import block_search, bpe, embedding_dedup, text_dedup
+from fairlot.llm import alignment, block_search, bpe, embedding_dedup, text_dedup
+from fairlot.llm.columns import digest
+from fairlot.llm.conversation_repair import FIGURES, repair_conversations
 from fairlot.llm.licenses import scan_licenses
+from fairlot.llm.line_dedup import drop_shared_lines
 from fairlot.llm.mixing import mix_sources, tempered
+from fairlot.llm.spelling import ByteLevelTokenizer, PieceTokenizer
 from fairlot.llm.surrogates import replace_personal_data
 from fairlot.llm.token_files import write_token_files
 from fairlot.llm.toxicity import ToxicityModel
+from fairlot.llm.transcripts import transcript_digests
 from fairlot.llm.url_filter import ALLOW, BLOCK, filter_urls
 from fairlot.llm.vocabulary import Vocabulary
-from fairlot.operators.frames import one_row_each
+from fairlot.operators.frames import one_row_each, side_by_side
 from fairlot.workspace import new_folder, spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 # Each source's share follows the square root of its size, which lifts small sources without levelling all.
 SOURCE_WEIGHTS = tempered(0.5)
 URL_RULES = (
@@ -44,9 +50,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "documents"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A file of ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """A tokenizer file of ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
-    return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], name))
+    """The content of a ``tokenizer_file``."""
+    return Vocabulary.from_file(tokenizer_file(name, folder))
 
 
 def surrogate_key(spark: SparkSession) -> str:
@@ -77,6 +88,17 @@ def round_trip_digests(docs: DataFrame, tokenizer: Vocabulary, keep_ids: bool =
     return decoded.select("doc_id", *figures, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The repair report of ``turns``, with the SHA-256 of each repaired transcript.
+
+    Every ``conv_id`` of ``conversations`` gets a row too; without turns it has no faults and an empty transcript.
+    """
+    repairs = repair_conversations(turns)
+    rows = side_by_side(["conv_id"], conversations.select("conv_id"), repairs.report, transcript_digests(repairs.turns))
+    rows = rows.fillna(dict.fromkeys(FIGURES, 0) | {"audit": ""})
+    return rows.withColumn("repaired_sha256", F.coalesce("sha256", digest(F.lit("")))).drop("sha256")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and whether its label was held out from learning."""
     docs = documents(spark, data_dir).select("doc_id", "text")
@@ -134,3 +156,20 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and group at a cosine of 0.9, with the audited recall: null if too few links tell it."""
     found = embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"), threshold=0.9)
     return found.rows.withColumn("audited_recall", F.lit(found.recall).cast("double"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens fall into groups, and how usual their links are."""
+    a = ByteLevelTokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    b = PieceTokenizer.from_file(tokenizer_file(PIECE_TOKENIZER))
+    counts = ("n_a", "n_b", "n_groups", "n_links")
+    aligned = alignment.align(documents(spark, data_dir), a, b, alignment.SAME_END, [*counts, "groups", "id_pairs"])
+    groups_sha256 = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = alignment.with_link_support(aligned.withColumn("groups_sha256", groups_sha256).drop("groups"))
+    return supported.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses for sharing them with four others or more, and a digest of what stays."""
+    shortened = drop_shared_lines(documents(spark, data_dir).select("doc_id", "text"), min_documents=5, min_length=40)
+    return shortened.select("doc_id", "n_lines", "n_dropped", digest(F.col("text")).alias("kept_sha256"))

@@ -25,8 +25,9 @@ def texts(small_data) -> list[str]:
         (queries.top_inner_products, sql.TOP_INNER_PRODUCTS),
         (queries.near_duplicate_documents, sql.NEAR_DUPLICATE_DOCUMENTS),
         (queries.url_verdicts, sql.URL_VERDICTS),
+        (queries.deduplicated_lines, sql.DEDUPLICATED_LINES),
     ],
-    ids=["search", "duplicates", "urls"],
+    ids=["search", "duplicates", "urls", "lines"],
 )
 def test_query_equals_its_sql(spark, small_data, query, statement):
     with duckdb.connect() as database:
