@@ -1,4 +1,8 @@
-"""CSV as crawlers and spreadsheets write it: UTF-8, a header, quotes doubled, line breaks inside quotes."""
+"""CSV as crawlers and spreadsheets write it: UTF-8, a header, quotes doubled, line breaks inside quotes.
+
+Spark's own reader gives such a file to one task. Here files of every size are read as lines, in splits, and the lines
+are joined into records by following the quotes from split to split.
+"""
 
 from collections.abc import Sequence
 
@@ -6,15 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairlot.functions.text import non_empty
 from fairlot.operators.frames import conform
 from fairlot.operators.keys import look_up
-from fairlot.operators.ordering import place_in_files, with_line_numbers, with_running_sums
+from fairlot.operators.ordering import place_in_files, with_running_sums
 from fairlot.sources import files
 from fairlot.workspace import materialize
 
-# Spark reads a file with quoted line breaks in one task. If any file is larger than this, all are read in splits.
-MAX_UNSPLIT_BYTES = 512 << 20
+# No ad is this long: such a record comes of a quote that was never closed, and would swallow the rest of its file.
+MAX_RECORD_BYTES = 64 << 20
 
 _DIALECT = {
     "header": True,
@@ -30,21 +33,20 @@ _SPLIT = ["_file", "_split"]
 
 
 def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """The CSV files at ``path`` with every column as text. Files with differing headers or line ends are refused.
+    """The records of the CSV files at ``path``, in no particular order, with every column as text.
 
-    If ``numbered``, records without a ``line_no`` get one, from 1 by file name and position. A quote inside an
-    unquoted field, as in ``5" wide``, is text in files of any size.
+    If ``numbered``, records without a ``line_no`` get one, from 1 by file name and position. Lines may end in LF or
+    CRLF, blank ones are skipped, and a quote inside an unquoted field, as in ``5" wide``, is text. Raises
+    ``ValueError`` if the headers differ or a record is longer than ``MAX_RECORD_BYTES``.
     """
     files.require(spark, path)
-    rows = _read_file_by_file(spark, path)
-    if not files.has_file_over(spark, path, MAX_UNSPLIT_BYTES):
-        return with_line_numbers(rows) if numbered else rows
-    number = ["line_no"] if numbered and "line_no" not in rows.columns else []
+    header = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n").csv(path).columns
     lines = spark.read.schema("_line string").text(path, lineSep="\n")
     # Columns that come from the names of folders follow those of the files.
-    names, folders = rows.columns[: len(rows.columns) - len(lines.columns) + 1], F.struct(*lines.columns[1:])
-    lines = lines.select(F.col("_line").alias("value"), folders.alias("folders")).withColumns(place_in_files())
-    records = _records_in_splits(lines, len(names), path)
+    names = [name.strip("\ufeff\r") for name in header[: len(header) - len(lines.columns) + 1]]
+    number = ["line_no"] if numbered and "line_no" not in (*names, *lines.columns) else []
+    lines = lines.select(F.col("_line").alias("value"), F.struct(*lines.columns[1:]).alias("folders"))
+    records = _records_in_splits(lines.withColumns(place_in_files()), max(len(names), 1), path)
     return records.select(*(F.col(f"fields.c{n}").alias(name) for n, name in enumerate(names)), "folders.*", *number)
 
 
@@ -112,27 +114,15 @@ def _records_in_splits(lines: DataFrame, n_fields: int, path: str) -> DataFrame:
     pieces = look_up(pieces, shifts.select(*_SPLIT, F.expr("seen - own - first + 1 AS shift")), _SPLIT)
     pieces = pieces.withColumn("line_no", F.expr("_piece + shift"))
 
-    at_border = F.expr("_piece = 0 OR closes = 0")
+    at_border, n_bytes = F.expr("_piece = 0 OR closes = 0"), F.octet_length("value")
+    sizes = pieces.where(at_border | (n_bytes > MAX_RECORD_BYTES)).groupBy("_file", "line_no")
+    if runaway := sizes.agg((F.sum(n_bytes + 1) - 1).alias("size")).where(F.col("size") > MAX_RECORD_BYTES).first():
+        raise ValueError(f"{runaway['_file']} has a record of {runaway.size} bytes; is a quote left open?")
     mended = pieces.where(at_border).groupBy("line_no").agg(*_joined_lines("_split"))
     records = pieces.where(~at_border).select(mended.columns).union(mended)
     return records.select("line_no", "folders", _fields(F.col("value"), n_fields).alias("fields"))
 
 
-def _read_file_by_file(spark: SparkSession, path: str) -> DataFrame:
-    """Spark's own reader.
-
-    Its parser rewrites the record separator inside quotes too. So records are parted at LF alone, and in files
-    with CRLF the last field loses its CR afterwards.
-    """
-    rows = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, lineSep="\n").csv(path)
-    place = next((n for n, name in enumerate(rows.columns) if name.endswith("\r")), None)
-    if place is None:
-        return rows
-    last = rows.columns[place].removesuffix("\r")
-    rows = rows.withColumnRenamed(rows.columns[place], last)
-    return rows.withColumn(last, non_empty(F.regexp_replace(rows[place], r"\r\z", "")))
-
-
 def append_csv(rows: DataFrame, folder: str, schema: StructType) -> None:
     """Add ``rows`` to a CSV folder, made if absent, in the column order of ``schema``."""
     conform(rows, schema).write.options(**_DIALECT, emptyValue="").mode("append").csv(folder)

@@ -6,7 +6,7 @@ Nothing here deletes or overwrites.
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 # The pattern of the names that ``numbered`` gives.
@@ -36,21 +36,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files at or below ``path``."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
-def has_file_over(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    """Whether any data file at or below ``path`` is larger than ``n_bytes``."""
-    return total_bytes(spark, path) > n_bytes and not _listing(spark, path).where(F.col("length") > n_bytes).isEmpty()
-
-
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-
-
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, independent of the working directory."""
     system, location = _locate(spark, path)
@@ -102,12 +87,19 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"another job has written {path}")
 
 
+def create_new(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a draft and publish that as ``path``; ``FileExistsError`` if that is taken."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists; choose a new path")
+    draft = draft_of(path.rstrip("/"))
+    write(draft)
+    publish(spark, draft, path)
+
+
 def create_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Unless ``path`` exists, have ``write`` fill a draft and publish that."""
+    """``create_new``, unless ``path`` exists."""
     if not exists(spark, path):
-        draft = draft_of(path)
-        write(draft)
-        publish(spark, draft, path)
+        create_new(spark, path, write)
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
@@ -124,6 +116,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def signature(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of the files at or below ``path``."""
-    listing = _listing(spark, path)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count} files, digest {digest}"

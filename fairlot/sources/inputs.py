@@ -1,36 +1,42 @@
 """Reading a job's input, be it a versioned table, plain Parquet or CSV."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairlot import schemas
-from fairlot.operators.frames import conform, local_frame, require_columns
+from fairlot.operators.frames import conform, local_frame, require_columns, side_by_side
 from fairlot.operators.ordering import with_line_numbers
 from fairlot.sources import files
 from fairlot.sources.csv_files import read_csv
 from fairlot.sources.table import Table
 
 
-def _is_csv(spark: SparkSession, path: str) -> bool:
-    return not path.endswith(".parquet") and ".csv" in (files.first_data_file(spark, path) or "").lower()
+def holds_files(spark: SparkSession, path: str, extension: str) -> bool:
+    """Whether the input at ``path``, which must exist, has files of a format such as ".csv"."""
+    return not path.endswith(".parquet") and extension in (files.first_data_file(spark, path) or "").lower()
 
 
 def read_input(
-    spark: SparkSession, path: str, schema: StructType | None = None, required: Iterable[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    required: Iterable[str] = (),
+    skip: Collection[str] = (),
 ) -> DataFrame:
     """The rows at ``path``, in exactly the columns and types of ``schema`` if one is given.
 
-    Columns that the input lacks are null, except ``line_no``, which is given by position.
+    Columns that the input lacks are null, except ``line_no``, which is given by position. For ``skip``, which only
+    a versioned table heeds, see ``Table.read``.
     Raises ``FileNotFoundError`` for an absent input and ``ValueError`` for an absent ``required`` column.
     """
     files.require(spark, path)
     table, numbered = Table(spark, path), bool(schema) and "line_no" in schema.names
     if table.begun:
-        rows = table.read()
-    elif _is_csv(spark, path):
+        rows = table.read(skip)
+    elif holds_files(spark, path, ".csv"):
         rows = read_csv(spark, path, numbered)
     elif schema and not required:
         return spark.read.schema(schema).parquet(path)
@@ -48,12 +54,27 @@ def read_optional(spark: SparkSession, path: str | None, schema: StructType) ->
     return local_frame(spark, [], schema)
 
 
+def _unescaped(uri: Column | str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
     """The HTML file at ``path``, or each one in that folder, whole: its ``file_name`` and its ``html``."""
     files.require(spark, path)
     saved = spark.read.text(path, wholetext=True, pathGlobFilter="*.{html,htm}")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return saved.select(name.alias("file_name"), F.col("value").alias("html"))
+    return saved.select(_unescaped("_metadata.file_name").alias("file_name"), F.col("value").alias("html"))
+
+
+def read_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """The file at ``path``, or each JSON file below it: ``file_path``, ``file_name``, ``modified`` and ``body``."""
+    files.require(spark, path)
+    pattern = "*" if files.is_file(spark, path) else "*.[jJ][sS][oO][nN]"
+    saved = spark.read.text(path, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    bodies = saved.selectExpr("input_file_name() uri", "_metadata.file_modification_time modified", "value body")
+    # Spark lists a file of no bytes, such as a download that was cut off at once, but reads no row from it.
+    listed = local_frame(spark, ({"uri": uri} for uri in saved.inputFiles()), schemas.record(uri=schemas.TEXT))
+    found = side_by_side(["uri"], listed, bodies).withColumn("file_path", _unescaped("uri"))
+    return found.select("file_path", F.substring_index("file_path", "/", -1).alias("file_name"), "modified", "body")
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:

@@ -4,25 +4,28 @@ A change writes its rows to a new folder under ``data/``, then publishes a small
 ``_versions/`` that lists the folders making up the table. Readers follow the highest number, so a job that
 stops midway leaves the earlier table intact. No file is ever changed or removed.
 
-A table with a key is partitioned by a hash of it. An upsert rewrites the buckets that it touches, so readers have
-nothing to merge, and a lookup reads one bucket.
+A table is partitioned into buckets: by the values of a column, such as the crawl or the date, or else by a hash of its
+key. An upsert rewrites the buckets that it touches, so readers have nothing to merge, and a lookup reads one bucket.
+Batches that keep to a few values therefore cost only their own buckets, whereas hashed keys soon touch them all.
 """
 
 import json
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from functools import cached_property, reduce
 from typing import Any, NamedTuple, Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairlot.operators.frames import conform, local_frame
 from fairlot.operators.keys import Lookup, fits_broadcast
-from fairlot.schemas import INT, record
-from fairlot.sources import files
+from fairlot.schemas import INT, TEXT, record
+from fairlot.sources import files, views
 from fairlot.workspace import materialize_with, observed
 
 BUCKET = "key_bucket"
@@ -45,10 +48,13 @@ class _Part(NamedTuple):
     """A folder, those of its buckets that still count, and about how many rows they hold. A plain folder has None."""
 
     folder: str
-    buckets: list[int] | None
+    buckets: list[int | str] | None
     n_rows: int | None
 
-    def without(self, buckets: set[int]) -> Self:
+    def within(self, buckets: set[int | str]) -> Self:
+        return self if self.buckets is None else self.without(set(self.buckets) - buckets)
+
+    def without(self, buckets: set[int | str]) -> Self:
         left = [bucket for bucket in self.buckets if bucket not in buckets]
         return self._replace(buckets=left, n_rows=self.n_rows * len(left) // len(self.buckets))
 
@@ -78,28 +84,48 @@ class Table:
 
     @property
     def source(self) -> str | None:
-        """What the last ``replace`` recorded about the origin of the rows."""
+        """What ``replace`` or ``append`` last recorded about the origin of the rows."""
         return self._state["source"] if self.exists else None
 
-    def create_if_absent(self, schema: StructType, key: Sequence[str] = (), initial: str | None = None) -> Self:
+    def create_if_absent(
+        self, schema: StructType, key: Sequence[str] = (), initial: str | None = None, partition_by: str | None = None
+    ) -> Self:
         """Start the table, empty or from the plain Parquet at ``initial``, which stays linked until an upsert."""
+        if key and partition_by and partition_by not in key:
+            raise ValueError(f"{partition_by} must be part of the key, or a row could change its partition")
         if not self.exists:
             if initial:
                 files.require(self.spark, initial)
             linked = [_Part(files.absolute(self.spark, initial), None, None)] if initial else []
-            self._commit(self._new_state(schema, key), linked)
+            self._commit(self._new_state(schema, key) | {"partition_by": partition_by}, linked)
+        return self
+
+    def expose(self, name: str) -> Self:
+        """Let SQL read the table as ``name``. Every later change moves that view on, once the change is complete."""
+        self._show_as(name)
+        if self._state["view"] != name:
+            self._commit(self._state | {"view": name}, self._parts)
         return self
 
-    def read(self) -> DataFrame:
-        """The rows of the table."""
-        return self._scan(self._parts)
+    def read(self, skip: Collection[str] = ()) -> DataFrame:
+        """The rows of the table, less those in the folders that ``skip`` has the ``folder_marks`` of."""
+        return self._scan([part for part in self._parts if not skip or self._mark(part) not in skip])
+
+    def folder_marks(self) -> list[str]:
+        """Names for the table's present folders, by which a reader that is done with them can later ``skip`` them."""
+        return list(map(self._mark, self._parts)) if self.exists else []
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the buckets into which ``rows`` would go. No other bucket is even listed."""
+        touched = {bucket for (bucket,) in rows.select(_bucket_of(self._state)).distinct().collect()}
+        return self._scan([part.within(touched) for part in self._parts])
 
     def get(self, *key: Any) -> DataFrame:
         """The row with the given values in the key columns, or no row."""
         names = self._state["key"]
-        values = [F.lit(value).cast(self._schema[name].dataType) for name, value in zip(names, key, strict=True)]
-        rows = self._scan(self._parts, F.col(BUCKET) == _bucket_of(values, self._state["n_buckets"]))
-        return reduce(DataFrame.where, (F.col(name) == value for name, value in zip(names, values, strict=True)), rows)
+        values = {name: F.lit(value).cast(self._schema[name].dataType) for name, value in zip(names, key, strict=True)}
+        rows = self._scan(self._parts, F.col(BUCKET) == _bucket_of(self._state, values.get))
+        return reduce(DataFrame.where, (F.col(name) == value for name, value in values.items()), rows)
 
     def replace(self, rows: DataFrame, key: Sequence[str] = (), source: str | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
@@ -108,14 +134,14 @@ class Table:
         self._commit(state, [written])
         return written.n_rows
 
-    def append(self, rows: DataFrame, label: str | None = None) -> int:
+    def append(self, rows: DataFrame, label: str | None = None, source: str | None = None) -> int:
         """Add rows whose keys are not stored yet and return their number; see ``last_append``."""
         if len(self._parts) >= MAX_FOLDERS:
             self._combine_small_parts()
         written = self._write(conform(rows, self._schema), self._state)
         if written.n_rows:
             labels = self._state["labels"] | ({label: [self.version + 1, written]} if label else {})
-            self._commit(self._state | {"labels": labels}, [*self._parts, written])
+            self._commit(self._state | {"labels": labels, "source": source or self.source}, [*self._parts, written])
         return written.n_rows
 
     def last_append(self, label: str) -> Change | None:
@@ -127,10 +153,10 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace ``rows``, which hold each key once and no null key; return their number."""
-        key, n_buckets = self._state["key"], self._state["n_buckets"]
+        key = self._state["key"]
         if not key:
             raise ValueError(f"table {self.path} has no key to upsert by")
-        rows, touched = conform(rows, self._schema), F.collect_set(_bucket_of(key, n_buckets))
+        rows, touched = conform(rows, self._schema), F.collect_set(_bucket_of(self._state))
         rows, found = materialize_with(rows, n=F.count("*"), touched=touched, few_keys=fits_broadcast(rows.select(key)))
         if not found["n"]:
             return 0
@@ -142,10 +168,17 @@ class Table:
         if any(part.buckets is None for part in self._parts) or self._outgrown(found["n"]):
             self._rewrite(merged(self.read()), found["n"])
         else:
-            written = self._write(merged(self._scan(self._parts, F.col(BUCKET).isin(found["touched"]))), self._state)
-            self._commit(self._state, [*(part.without(set(found["touched"])) for part in self._parts), written])
+            self._replace_buckets(merged(self._scan([part.within(set(found["touched"])) for part in self._parts])))
         return found["n"]
 
+    def replace_partitions(self, rows: DataFrame) -> int:
+        """Make ``rows`` all that the table has for their values of its partition column; return their number."""
+        if not self._state["partition_by"]:
+            raise ValueError(f"table {self.path} is not partitioned by a column")
+        if any(part.buckets is None for part in self._parts):
+            self.compact()
+        return self._replace_buckets(conform(rows, self._schema))
+
     def compact(self) -> None:
         """Rewrite the table into a single folder. The rows stay the same."""
         self._rewrite(self.read())
@@ -159,7 +192,8 @@ class Table:
     def _state(self) -> dict[str, Any]:
         if not self.exists:
             raise FileNotFoundError(f"table not found: {self.path}")
-        return json.loads(files.read_text(self.spark, files.numbered(self._versions, self.version)))
+        saved = json.loads(files.read_text(self.spark, files.numbered(self._versions, self.version)))
+        return {"partition_by": None, "view": None} | saved
 
     @property
     def _schema(self) -> StructType:
@@ -172,17 +206,40 @@ class Table:
     def _locate(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
+    def _mark(self, part: _Part) -> str:
+        """The table's own folders never change, but a linked one may get more files."""
+        return f"{part.folder}: {files.signature(self.spark, part.folder)}" if part.n_rows is None else part.folder
+
     def _scan(self, parts: list[_Part], in_buckets: Column | str = "true") -> DataFrame:
         scans = []
         if plain := [self._locate(part.folder) for part in parts if part.buckets is None]:
             scans.append(self.spark.read.schema(self._schema).parquet(*plain))
         if buckets := [f"{self._locate(part.folder)}/{BUCKET}={n}" for part in parts for n in part.buckets or ()]:
-            reader = self.spark.read.schema(StructType([*self._schema, *record(**{BUCKET: INT})]))
+            bucket = record(**{BUCKET: TEXT if self._state["partition_by"] else INT})
+            reader = self.spark.read.schema(StructType([*self._schema, *bucket]))
             rows = reader.option("basePath", f"{self.path}/data").parquet(*buckets)
             scans.append(rows.where(in_buckets).select(self._schema.names))
         return reduce(DataFrame.union, scans) if scans else local_frame(self.spark, [], self._schema)
 
+    def _show_as(self, name: str) -> None:
+        def selection(part: _Part) -> str:
+            folder = files.absolute(self.spark, self._locate(part.folder))
+            present = self.spark.read.parquet(folder).columns if part.n_rows is None else self._schema.names
+            buckets = f"/{BUCKET}={{{','.join(map(str, part.buckets))}}}" if part.buckets else ""
+            return views.selection(self._schema, folder + buckets, present)
+
+        query = " UNION ALL ".join(map(selection, self._parts)) or views.selection(self._schema)
+        views.show(self.spark, name, files.absolute(self.spark, self.path), query)
+
+    def _replace_buckets(self, rows: DataFrame) -> int:
+        written = self._write(rows, self._state)
+        if written.n_rows:
+            self._commit(self._state, [*(part.without(set(written.buckets)) for part in self._parts), written])
+        return written.n_rows
+
     def _outgrown(self, n_more_rows: int = 0) -> bool:
+        if self._state["partition_by"]:
+            return False
         n_rows = n_more_rows + sum(part.n_rows for part in self._parts if part.buckets)
         return n_rows > MAX_BUCKET_GROWTH * ROWS_PER_BUCKET * self._state["n_buckets"]
 
@@ -201,12 +258,12 @@ class Table:
         self._commit(self._state, [*(part for part in self._parts if part not in small), written])
 
     def _write(self, rows: DataFrame, state: dict[str, Any]) -> _Part:
-        folder, key = f"data/change=c{uuid.uuid4().hex}", state["key"]
-        if not key:
+        folder = f"data/change=c{uuid.uuid4().hex}"
+        if not state["key"] and not state["partition_by"]:
             rows, found = observed(rows, n=F.count("*"))
             rows.write.parquet(self._locate(folder))
             return _Part(folder, None, found.get["n"])
-        dealt = rows.withColumn(BUCKET, _bucket_of(key, state["n_buckets"])).hint("rebalance", BUCKET)
+        dealt = rows.withColumn(BUCKET, _bucket_of(state)).hint("rebalance", BUCKET)
         dealt, found = observed(dealt, n=F.count("*"), buckets=F.collect_set(BUCKET))
         dealt.write.partitionBy(BUCKET).parquet(self._locate(folder))
         return _Part(folder, sorted(found.get["buckets"]), found.get["n"])
@@ -216,17 +273,30 @@ class Table:
         if files.exists(self.spark, self.path) and not self.begun and files.first_data_file(self.spark, self.path):
             raise FileExistsError(f"{self.path} holds other files; choose a new folder for the table")
         layout = {"schema": schema.toNullable().jsonValue(), "key": list(key), "n_buckets": MIN_BUCKETS}
-        return layout | {"source": source, "labels": {}}
+        return layout | {"partition_by": None, "source": source, "labels": {}, "view": self._view()}
+
+    def _view(self) -> str | None:
+        """The table's SQL name outlasts ``replace``, which must also be able to start over from a corrupt version."""
+        with suppress(FileNotFoundError, TypeError, ValueError, Py4JJavaError):
+            return self._state["view"]
+        return None
 
     def _commit(self, state: dict[str, Any], parts: list[_Part]) -> None:
         state = state | {"parts": [part for part in parts if part.buckets != []]}
         files.create_text(self.spark, files.numbered(self._versions, self.version + 1), json.dumps(state))
         self.version += 1
         self._state = state
+        if state["view"] and views.shown_table(self.spark, state["view"]) == files.absolute(self.spark, self.path):
+            self._show_as(state["view"])
 
 
-def _bucket_of(key: Sequence[Column | str], n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*key), n_buckets).cast("int")
+def _bucket_of(state: dict[str, Any], value_of: Callable[[str], Column] = F.col) -> Column:
+    if not state["partition_by"]:
+        return F.pmod(F.xxhash64(*map(value_of, state["key"])), state["n_buckets"]).cast("int")
+    # Spark's own folder names would confuse null with the empty text, and some file systems ignore case.
+    value = value_of(state["partition_by"]).cast("string")
+    digest = F.concat_ws("", F.lit("_"), F.sha2(value, 256))
+    return F.when(value.rlike(r"\A[0-9a-z-]{1,64}\z"), value).otherwise(digest)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streams that follow crawls through their request log, whose rows may come twice and out of order.
 
 Each keeps the fetches that matter in a table and derives its result anew, with the batch operators, for the
-segments that a batch touches. A late or repeated row therefore counts at its own place, and only once.
+segments that a batch touches. A late or repeated row therefore counts at its own place, and only once. The tables are
+partitioned by crawl, so a batch neither reads nor rewrites the crawls that it says nothing about.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ def stream_progress(spark: SparkSession, landing: Landing, progress: str) -> Dat
 
     Beside its state a row holds the few fetches that decide it, whatever the length of the segment.
     """
-    Table(spark, progress).create_if_absent(_PROGRESS_WITH_FETCHES, SEGMENT_KEY)
+    Table(spark, progress).create_if_absent(_PROGRESS_WITH_FETCHES, SEGMENT_KEY, partition_by="crawl_id")
 
     def update(log: DataFrame) -> None:
         table = Table(log.sparkSession, progress)
@@ -57,7 +58,7 @@ def stream_drift(spark: SparkSession, landing: Landing, alerts: str) -> DataFram
     The table lists every fetch with cards, as a late one may join or break any streak; its alerts are the rows
     with a ``streak``. Only what a batch can affect is counted again, and only new or changed rows are written.
     """
-    Table(spark, alerts).create_if_absent(_WATCHED_PAGES, ["crawl_id", "fetch_id"])
+    Table(spark, alerts).create_if_absent(_WATCHED_PAGES, ["crawl_id", "fetch_id"], partition_by="crawl_id")
 
     def update(log: DataFrame) -> None:
         table = Table(log.sparkSession, alerts)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fairlot.operators.keys import Lookup
 from fairlot.sources import files
 from fairlot.sources.table import Table
-from fairlot.workspace import leaves_cores_idle, observed
+from fairlot.workspace import leaves_cores_idle
 
 
 @dataclass(frozen=True)
@@ -59,13 +59,6 @@ class Landing:
 
 
 def touched_rows(table: Table, arrived: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The stored rows of the groups that occur in ``arrived``.
-
-    The range of the first grouping column, such as the crawl or the date, lets the reader skip older files.
-    """
-    lead = F.col(group[0])
-    touched = arrived.select(*group).distinct().withColumn("touched", F.lit(True))
-    touched, span = observed(touched, first=F.min(lead), last=F.max(lead))
-    lookup = Lookup.measured(touched)
-    nearby = table.read().where(lead.between(span.get["first"], span.get["last"]) | lead.isNull())
-    return lookup.attach(nearby, group).where("touched").drop("touched")
+    """The stored rows of the groups that occur in ``arrived``, from a table partitioned by a column of ``group``."""
+    touched = Lookup.measured(arrived.select(*group).distinct().withColumn("touched", F.lit(True)))
+    return touched.attach(table.read_near(touched.entries), group).where("touched").drop("touched")

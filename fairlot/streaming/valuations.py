@@ -104,11 +104,11 @@ def stream_rankings(spark: SparkSession, landing: Landing, rankings: str, export
 
     A scoring batch is the ads of one ``fecha_prediccion``. Arriving ads are only appended to a table. Once the stream
     has drained, each scoring batch that got ads, late ones too, is ranked again and exported as CSV. So the
-    outcome does not depend on how the ads were cut into files.
+    outcome does not depend on how the ads were cut into files. The other scoring batches are neither read nor written.
     """
     carried = [name for name in RANKINGS.names if name in SCORED_LISTINGS.names]
     schema = StructType([*(SCORED_LISTINGS[name] for name in carried), *record(turn=LONG)])
-    arrivals = Table(spark, f"{landing.checkpoint}/arrivals").create_if_absent(schema)
+    arrivals = Table(spark, f"{landing.checkpoint}/arrivals").create_if_absent(schema, partition_by=BATCH)
 
     def last_turn() -> int:
         latest = arrivals.last_append(_ARRIVED)
@@ -119,12 +119,12 @@ def stream_rankings(spark: SparkSession, landing: Landing, rankings: str, export
             arrivals.append(arrived.withColumn("turn", F.lit(batch_no + 1)), _ARRIVED)
 
     landing.drain(landing.read(spark, SCORED_LISTINGS).writeStream.foreachBatch(keep))
-    table = Table(spark, rankings).create_if_absent(RANKINGS, ["line_no"])
+    table = Table(spark, rankings).create_if_absent(RANKINGS, partition_by=BATCH)
     # An export is numbered by the last turn that it covers, and is written last, so it also marks what is done.
     exported, reached = files.highest_number(spark, export), last_turn()
     if reached > exported:
         touched = touched_rows(arrivals, arrivals.read().where(F.col("turn") > exported), [BATCH])
         ranked = ranking(materialize(last_per_key(touched, ["line_no"], ["turn"])), [BATCH])
-        table.upsert(ranked)
+        table.replace_partitions(ranked)
         export_csv(ranked, export, reached)
     return table.read()

@@ -6,11 +6,13 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fairlot.operators.frames import local_frame
+from fairlot.operators.ordering import with_line_numbers
 from fairlot.queries.ingestion import raw_csv_round_trip
 from fairlot.schemas import LONG, RAW_COLUMNS, RAW_LISTINGS, TEXT, record
 from fairlot.sources import csv_files
@@ -19,7 +21,7 @@ from fairlot.sources.csv_files import export_csv
 from fairlot.sources.inputs import read_input
 from fairlot.sources.table import Table
 from fairlot.workspace import new_folder, shared_folder
-from tests.support import assert_same_rows, land, records
+from tests.support import assert_same_rows, column, land, records
 
 PAIRS = record(id=TEXT, value=LONG)
 
@@ -72,6 +74,51 @@ def test_a_growing_table_gets_more_buckets_and_keeps_few_folders(spark, tmp_path
     assert records(table.get("0-2")) == [{"id": "0-2", "value": 2}]
 
 
+def files_of(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
+def test_a_batch_for_one_value_neither_reads_nor_rewrites_other_partitions(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id % 3 AS crawl", "id", "0 AS value")
+    table = Table(spark, str(tmp_path)).create_if_absent(rows.schema, ["crawl", "id"], partition_by="crawl")
+    table.upsert(rows)
+    before = {file: file.read_bytes() for file in files_of(tmp_path)}
+    # Files that are garbled on purpose would fail any job that opened them.
+    for file in before.keys() - set(tmp_path.glob("data/*/*=1/*")):
+        file.write_bytes(b"garbled")
+    assert table.upsert(spark.sql("SELECT 1L AS crawl, explode(array(4L, 601L)) AS id, 7 AS value")) == 2
+    assert sum(pq.read_metadata(file).num_rows for file in files_of(tmp_path) - before.keys()) == 201
+    assert records(table.get(1, 4)) == [{"crawl": 1, "id": 4, "value": 7}]
+
+    for file, original in before.items():
+        file.write_bytes(original)
+    assert tuple(table.read().agg(F.count("*"), F.sum("value")).first()) == (601, 14)
+    with pytest.raises(ValueError, match="part of the key"):
+        Table(spark, f"{tmp_path}-other").create_if_absent(rows.schema, ["id"], partition_by="crawl")
+
+
+def test_replacing_partitions_tells_all_values_apart(spark, tmp_path):
+    values = [None, "", "_", "a", "A", "007", "7", "a/b=%{", "ñ" * 300, "__HIVE_DEFAULT_PARTITION__"]
+    initial = land(tmp_path / "initial", [{"id": key, "value": n} for key in values for n in (1, 2)], PAIRS)
+    table = Table(spark, str(tmp_path / "table")).create_if_absent(PAIRS, initial=initial, partition_by="id")
+    replacements = [{"id": key, "value": 3} for key in (*values[::3], "new")]
+    assert table.replace_partitions(local_frame(spark, replacements, PAIRS)) == 5
+    assert table.replace_partitions(pairs(spark)) == 0
+    untouched = [{"id": key, "value": n} for key in values if key not in values[::3] for n in (1, 2)]
+    assert_same_rows(Table(spark, table.path).read(), replacements + untouched)
+
+
+def test_a_reader_can_skip_the_folders_that_it_is_done_with(spark, tmp_path):
+    initial = land(tmp_path / "initial", [{"id": "linked"}], PAIRS)
+    table = Table(spark, str(tmp_path / "table")).create_if_absent(PAIRS, initial=initial)
+    table.append(pairs(spark, old=1))
+    done = table.folder_marks()
+    table.append(pairs(spark, new=2))
+    assert column(table.read(skip=done), "id") == ["new"]
+    land(tmp_path / "initial", [{"id": "late"}], PAIRS)
+    assert column(table.read(skip=done), "id") == ["late", "linked", "new"]
+
+
 def test_a_failed_change_leaves_the_earlier_table(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(pairs(spark, a=1), ["id"])
@@ -110,9 +157,8 @@ def awkward_text(chance: random.Random) -> str | None:
 
 
 @pytest.fixture
-def small_splits(spark, monkeypatch):
-    """Treat every CSV file as a large one, and cut it into splits of a few records."""
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+def small_splits(spark):
+    """Cut every CSV file into splits of a few records."""
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -135,7 +181,7 @@ def test_large_csv_files_are_read_in_splits_that_cut_through_records(spark, tmp_
 
 
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
-def test_stray_quotes_are_read_alike_whole_and_in_splits(spark, tmp_path, small_splits, monkeypatch, end):
+def test_stray_quotes_are_read_alike_whole_and_in_splits(spark, tmp_path, small_splits, end):
     # Made-up fields, some of them badly quoted on purpose.
     fields = ['5" wide', 'a""b', 'c"', "plain", "", '"x"y', '"x" y', '"a,""b"""', '"two\nlines"', '"\n,""\n\n,"', '""']
     chance = random.Random(13)
@@ -149,13 +195,33 @@ def test_stray_quotes_are_read_alike_whole_and_in_splits(spark, tmp_path, small_
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "ads.csv").write_text(end.join(text), newline="")
     in_splits = records(csv_files.read_csv(spark, str(tmp_path), numbered=True), "line_no")
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1 << 30)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(in_splits) == 901
     assert in_splits == records(csv_files.read_csv(spark, str(tmp_path), numbered=True), "line_no")
+    by_spark = with_line_numbers(spark.read.csv(str(tmp_path), header=True, multiLine=True, escape='"'))
+    # Spark's own reader turns a CRLF inside quotes into LF.
+    assert repr(in_splits).replace(r"\r\n", r"\n") == repr(records(by_spark, "line_no"))
+
+
+@pytest.mark.parametrize("split_bytes", [7, 1 << 20])
+def test_blank_lines_give_no_rows_and_line_ends_may_differ_between_files(spark, tmp_path, small_splits, split_bytes):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    (tmp_path / "a.csv").write_text('\ufeffid,titulo\r\n1,one\r\n\r\n2,"ends in CR\r"\r\n3\r\n\r\n', newline="")
+    (tmp_path / "b.csv").write_text("id,titulo\n\n4,four\n5,", newline="")
+    assert [tuple(ad.values()) for ad in records(csv_files.read_csv(spark, str(tmp_path), numbered=True), "id")] == [
+        ("1", "one", 1), ("2", "ends in CR\r", 2), ("3", None, 3), ("4", "four", 4), ("5", None, 5)
+    ]
+
+
+def test_a_quote_left_open_is_refused_before_it_swallows_its_file(spark, tmp_path, small_splits, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 2000)
+    # Made up, and badly quoted on purpose.
+    (tmp_path / "open.csv").write_text('id,titulo\n1,"never closed\n' + "2,plain\n" * 1000)
+    with pytest.raises(ValueError, match="open.csv has a record of 8015 bytes"):
+        csv_files.read_csv(spark, str(tmp_path))
 
 
 def test_one_large_csv_file_among_small_ones_is_read_in_splits(spark, tmp_path, small_splits, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 3000)
     monkeypatch.setattr(csv_files, "_record_pieces", splitter := Mock(wraps=csv_files._record_pieces))
     for number, n_rows in enumerate([1, 1, 1, 3000, 1, 1]):
         (tmp_path / f"{number}.csv").write_text("id\n" + "7\n" * n_rows)

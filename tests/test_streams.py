@@ -138,3 +138,31 @@ def test_a_drain_of_several_batches_ranks_and_exports_once(spark, tmp_path, outp
         ranked = valuations.stream_rankings(spark, landing, output, f"{output}-csv")
         assert column(ranked, "rank_no", "line_no") == [3, 1, 2]
         assert [folder.name for folder in (tmp_path / "output-csv").iterdir()] == ["00000003"]
+
+
+@pytest.mark.parametrize("job", [crawls.stream_progress, crawls.stream_drift])
+def test_a_batch_of_one_crawl_writes_only_that_crawl(spark, tmp_path, output, job):
+    def written_after(*crawl_ids: int, first_fetch: int) -> set:
+        read = {"segment": "a", "http_status": 200, "n_cards": 20, "page_no": first_fetch}
+        log = [read | {"crawl_id": crawl, "fetch_id": first_fetch + crawl} for crawl in crawl_ids]
+        job(spark, Landing(land(tmp_path / "log", log, FETCH_LOG), str(tmp_path / "checkpoint")), output)
+        return set((tmp_path / "output").glob("data/*/*=*"))
+
+    before = written_after(1, 2, 3, first_fetch=10)
+    assert [folder.name for folder in written_after(2, first_fetch=20) - before] == ["key_bucket=2"]
+
+
+def test_a_late_ad_ranks_only_its_own_date_again(spark, tmp_path, output):
+    def ranked_after(**worth_by_date) -> DataFrame:
+        valued = [
+            {"line_no": worth, "precio_usd": 100, "precio_predicho_usd": worth, "fecha_prediccion": date or None}
+            for date, worth in worth_by_date.items()
+        ]
+        landing = Landing(land(tmp_path / "valued", valued, TABLES["scored_listings"]), f"{tmp_path}/checkpoint")
+        return valuations.stream_rankings(spark, landing, output, f"{output}-csv")
+
+    ranked_after(**{"2026-05-04": 90, "2026-05-08": 95, "": 99})
+    before = set((tmp_path / "output").glob("data/*/*=*"))
+    assert column(ranked_after(**{"2026-05-04": 120}), "rank_no", "line_no") == [2, 1, 1, 1]
+    (written,) = set((tmp_path / "output").glob("data/*/*=*")) - before
+    assert written.name == "key_bucket=2026-05-04"
