@@ -67,6 +67,7 @@ class Bundle:
         Categories that are too many for one row are saved to ``codes_table``, which the row's details then name.
         """
         spark, details = self._spark, dict(self.details or {})
+        details.pop(_CODES_TABLE, None)
         if self.preprocessing.codes.small:
             orders = self.preprocessing.orders()
         else:

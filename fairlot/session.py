@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Fits that run side by side have a pool each, and get equal shares of the cluster.
+    "spark.scheduler.mode": "FAIR",
     # Lets Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every broadcast allocates a whole block, and boosting makes thousands of tiny ones.

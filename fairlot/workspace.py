@@ -1,9 +1,10 @@
 """Using the cluster: its shared folder, in which intermediate results outlive any executor, and all of its cores."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -104,3 +105,24 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor() as threads:
         running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+@contextmanager
+def job_slots(spark: SparkSession, parallelism: int) -> Iterator[Callable[..., Future]]:
+    """A function that submits a long step and its arguments, to run when one of ``parallelism`` slots is free.
+
+    Each slot is a pool of Spark's fair scheduler, so a step of large jobs cannot hold up the others. On an error the
+    waiting steps are dropped and the running ones finish.
+    """
+    if parallelism < 1:
+        raise ValueError(f"parallelism must be at least 1, not {parallelism}")
+
+    def in_own_pool(step: Callable, *arguments: Any) -> Any:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", threading.current_thread().name)
+        return step(*arguments)
+
+    threads = ThreadPoolExecutor(parallelism, thread_name_prefix="slot")
+    try:
+        yield lambda step, *arguments: threads.submit(inheritable_thread_target(spark)(in_own_pool), step, *arguments)
+    finally:
+        threads.shutdown(cancel_futures=True)
