@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fairlot.functions.times import in_utc
 from fairlot.models import explanations
 from fairlot.models.bundle import Bundle
+from fairlot.models.bundle_folder import is_bundle_folder, read_bundle_folder
 from fairlot.operators import offers
 from fairlot.operators.curation import curate
 from fairlot.operators.distributions import medians
@@ -37,7 +38,9 @@ TOP_OFFERS = 10
 
 
 def load_champion(spark: SparkSession, bundles: str) -> Bundle:
-    """The newest bundle at ``bundles``; ``FileNotFoundError`` or ``ValueError`` if there is none."""
+    """The newest bundle of a table, or that of a serving folder; ``FileNotFoundError`` or ``ValueError`` for none."""
+    if is_bundle_folder(spark, bundles):
+        return read_bundle_folder(spark, bundles)
     return Bundle.champion(read_input(spark, bundles, MODEL_BUNDLES))
 
 

@@ -1,17 +1,26 @@
 """Fitting, tuning, exporting and publishing models, and the log of past runs."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairlot.models import linear, tuning
+from fairlot.models.settings import SETTING_COLUMNS
 from fairlot.operators import runs
+from fairlot.operators.curation import curate
 from fairlot.operators.frames import local_frame
-from fairlot.plans import release, tracking, train, tune
-from fairlot.queries.folder import RUN_TIME, archive_matrix, path, rate_sources, table
-from fairlot.schemas import DOUBLE, TEXT, record
-from fairlot.workspace import new_folder
+from fairlot.plans import exchange, release, tracking, train, tune
+from fairlot.queries.folder import RUN_TIME, archive_matrix, path, priced_archive, rate_sources, table
+from fairlot.schemas import DOUBLE, MODEL_CODES, MODEL_FLAGS, MODEL_NUMBERS, TEXT, record
+from fairlot.workspace import concurrently, materialize, new_folder, spread
 
 LASSO_ALPHAS = (1.0, 0.1, 0.01, 0.001)
-RELEASE_SPACE = {"rounds": (50, 100), "depth": (3, 4)}
+SMALL_SPACE = {"rounds": (50, 100), "depth": (3, 4)}
+
+
+def _varied_only(trials: DataFrame, space: tuning.Space) -> DataFrame:
+    return trials.drop(*(name for name in SETTING_COLUMNS if name not in space))
 
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +57,20 @@ def train_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of each cell of the grid, and the best one against the default model."""
     trials = tune.tune_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "tracking"), "grid")
-    return trials.drop("trial_no", "l1", "l2", *(name for name in tuning.RANDOM_SPACE if name not in tuning.GRID))
+    return _varied_only(trials, tuning.GRID).drop("trial_no", "l1", "l2")
 
 
 def tune_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated error of thirty random settings, and the best one against the default model."""
-    return tune.tune_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "tracking"), "random")
+    trials = tune.tune_boosted(spark, path(data_dir, "listing_archive"), new_folder(spark, "tracking"), "random")
+    return _varied_only(trials, tuning.RANDOM_SPACE)
+
+
+def resume_tuning_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fold errors of a small grid that is first searched at one depth, then widened from its saved results."""
+    archive, results = path(data_dir, "listing_archive"), new_folder(spark, "search")
+    tune.resume_search(spark, archive, results, space=SMALL_SPACE | {"depth": SMALL_SPACE["depth"][:1]})
+    return _varied_only(tune.resume_search(spark, archive, results, space=SMALL_SPACE), SMALL_SPACE)
 
 
 def export_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +85,23 @@ def export_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_with_saved_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw ad's log price by two saved and reloaded chains of stages: a ridge model and the champion."""
+    raw, chains = spread(table(spark, data_dir, "raw_listings").drop("descripcion")), new_folder(spark, "chains")
+    curated = curate(raw, rate_sources(data_dir).daily_rates(spark))
+    curated = materialize(curated.select("line_no", "id", *MODEL_CODES, *MODEL_NUMBERS, *MODEL_FLAGS.values()))
+    sources = {"champion": (exchange.save_champion_chain, "model_bundles")}
+    if not priced_archive(spark, data_dir).isEmpty():
+        sources["ridge"] = exchange.save_linear_chain, "listing_archive"
+
+    def valued_by(model: str) -> DataFrame:
+        save, source = sources[model]
+        save(spark, path(data_dir, source), f"{chains}/{model}")
+        return exchange.chain_valuations(curated, f"{chains}/{model}").select(F.lit(model).alias("model"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(valued_by, model) for model in sources)))
+
+
 def publish_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the exported bundles, offered in turn, changed the live model."""
     return release.publish_bundles(spark, path(data_dir, "model_bundles"), new_folder(spark, "release"))
@@ -79,7 +113,7 @@ def tune_and_release_model(spark: SparkSession, data_dir: str) -> DataFrame:
     contenders = release.tune_and_release(
         spark,
         path(data_dir, "listing_archive"),
-        RELEASE_SPACE,
+        SMALL_SPACE,
         bundles=f"{work}/bundles",
         release=f"{work}/live",
         tracking=f"{work}/tracking",
@@ -87,7 +121,7 @@ def tune_and_release_model(spark: SparkSession, data_dir: str) -> DataFrame:
         exported_at=RUN_TIME,
         initial=path(data_dir, "model_bundles"),
     )
-    return contenders.drop(*(name for name in tune.SETTING_COLUMNS if name not in RELEASE_SPACE))
+    return _varied_only(contenders, SMALL_SPACE)
 
 
 def retrain_to_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
