@@ -7,9 +7,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlot.operators.bloom import BloomFilter
 from fairlot.workspace import materialize, materialize_with
 
 MAX_BROADCAST_BYTES = 64 << 20
+# A Bloom filter of this size suits 33 million keys, and still stops nine strangers in ten at 100 million.
+MAX_FILTER_BYTES = 64 << 20
 # Keys with more than one in this many rows are set apart; there cannot be more of them than that.
 HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
@@ -91,12 +94,15 @@ def look_up(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFram
 def not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Those of ``rows``, which hold each ``key`` once, whose key is not among the ``stored``.
 
-    A batch that measures small is broadcast to the scan of the stored keys, which are then not shuffled.
+    A batch that measures small is broadcast to the scan of the stored keys, and of a larger one its Bloom filter is.
+    Only the stored keys that pass are shuffled, so the shuffle follows the batch and not the store.
     """
-    batch, known = Lookup.measured(rows), stored.select(key)
-    if batch.small:
-        known = F.broadcast(known.join(batch.hinted(), key, "left_semi").distinct())
-    return batch.entries.join(known if batch.small else known.distinct(), key, "left_anti")
+    batch, found = materialize_with(rows, n=F.count("*"), small=fits_broadcast(rows))
+    if found["small"]:
+        known = F.broadcast(stored.select(key).join(F.broadcast(batch), key, "left_semi").distinct())
+    else:
+        known = BloomFilter.of(batch, key, found["n"], MAX_FILTER_BYTES).sift(stored.select(key), key).distinct()
+    return batch.join(known, key, "left_anti")
 
 
 def rows_at(rows: DataFrame, chosen: DataFrame, position: str = "line_no") -> DataFrame | None:

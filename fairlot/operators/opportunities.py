@@ -1,18 +1,23 @@
 """The opportunity store's rows: what goes in, what is still missing, and how readers page through it."""
 
-from collections.abc import Mapping
+import json
+import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fairlot.functions.times import in_utc
+from fairlot.operators.frames import local_frame
 from fairlot.operators.keys import first_per_key, identified
 from fairlot.operators.offers import DEFAULT_THRESHOLD_PCT, classify_by_difference
 from fairlot.operators.ordering import with_position
-from fairlot.schemas import OPPORTUNITIES
+from fairlot.schemas import INT, OPPORTUNITIES, record
 
 DEFAULT_PAGE_SIZE = 50
 MAX_PAGE_SIZE = 100
@@ -71,6 +76,10 @@ class PageRequest:
         return self.offset + self.limit
 
 
+def _matching(store: DataFrame, filters: Iterable[tuple[str, str]]) -> DataFrame:
+    return reduce(DataFrame.where, (F.col(name) == value for name, value in filters), store)
+
+
 def _ranked(store: DataFrame, depth: int) -> DataFrame:
     order = _listing_order()
     if depth > MAX_SHALLOW_DEPTH:
@@ -86,8 +95,7 @@ def list_pages(store: DataFrame, requests: Mapping[str, PageRequest]) -> DataFra
     listings = []
     for filters in dict.fromkeys(request.filters for request in requests.values()):
         own = {name: request for name, request in requests.items() if request.filters == filters}
-        matching = reduce(DataFrame.where, (F.col(name) == value for name, value in filters), store)
-        ranked = _ranked(matching, max(request.depth for request in own.values()))
+        ranked = _ranked(_matching(store, filters), max(request.depth for request in own.values()))
         rank = F.col("rank_no").cast("long")
         wanted_by = F.array(*(F.when(rank.between(page.offset + 1, page.depth), name) for name, page in own.items()))
         listings.append(ranked.select(F.explode(F.array_compact(wanted_by)).alias("request"), rank, *store.columns))
@@ -99,6 +107,63 @@ def list_page(store: DataFrame, **wanted) -> DataFrame:
     return list_pages(store, {"page": PageRequest(**wanted)}).drop("request")
 
 
+class Cursor(NamedTuple):
+    """A place in the listing, which no stored ad need have. Null and NaN are the same percentage, after all numbers."""
+
+    percentage: float | None
+    id: str
+
+    def text(self) -> str:
+        """The cursor as JSON, such as ``[-12.5, "1040"]``."""
+        return json.dumps(self)
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """The cursor that has this ``text``."""
+        match json.loads(text):
+            case [int() | float() | None as percentage, str() as ad_id]:
+                return cls(percentage, ad_id)
+        raise ValueError(f'a cursor is a percentage or null and an id, such as [-12.5, "1040"], not {text}')
+
+
+class Page(NamedTuple):
+    """Ads with their ``row_no`` from 1, and the cursor from which to go on: the last ad's, or else the one given."""
+
+    rows: DataFrame
+    next_cursor: Cursor | None
+
+
+def page_after(
+    store: DataFrame,
+    cursor: Cursor | None = None,
+    clasificacion: str | None = None,
+    barrio: str | None = None,
+    limit: int = DEFAULT_PAGE_SIZE,
+) -> Page:
+    """The first ``limit`` ads of the listing after ``cursor``, optionally of one class or area.
+
+    The cursor becomes a filter of the scan, and each task hands in its best rows, so no depth needs a sort of the
+    store. Ads without a percentage are only scanned for once the others run out: Parquet's statistics say nothing of
+    NaN, so a filter that admits it cannot be pushed down.
+    """
+    matching = _matching(store, PageRequest(clasificacion, barrio, limit).filters)
+    percentage, later_id = F.col("diferencia_porcentual"), F.col("id") > cursor.id if cursor else F.lit(True)
+    unpriced, reached = percentage.isNull() | percentage.isNaN(), cursor.percentage if cursor else math.inf
+    if reached is None or math.isnan(reached):
+        stretches = [unpriced & later_id]
+    else:
+        # Adding 0 turns a negative zero, which Parquet orders below the other, into that other.
+        stretches = [(percentage <= reached + 0.0) & ((percentage < reached + 0.0) | later_id), unpriced]
+
+    ads = []
+    for stretch in stretches:
+        if room := limit - len(ads):
+            ads += matching.where(stretch).orderBy(_listing_order()).limit(room).toArrow().to_pylist()
+    numbered = (ad | {"row_no": number} for number, ad in enumerate(ads, 1))
+    rows = local_frame(store.sparkSession, numbered, StructType([*record(row_no=INT), *store.schema]))
+    return Page(rows, Cursor(ads[-1]["diferencia_porcentual"], ads[-1]["id"]) if ads else cursor)
+
+
 def numbered_pages(store: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Each stored ad's rank and page in the whole listing, in that of its class and in that of its area."""
     ranked = store.select("id", "clasificacion", "barrio", "diferencia_porcentual")

@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlot.operators import offers
-from fairlot.operators.opportunities import PageRequest, list_pages, look_up_ads, numbered_pages, unprocessed
+from fairlot.operators.opportunities import (
+    Cursor,
+    PageRequest,
+    list_pages,
+    look_up_ads,
+    numbered_pages,
+    page_after,
+    unprocessed,
+)
 from fairlot.plans import opportunities, score
 from fairlot.plans.offer_report import report_offers
 from fairlot.queries.folder import RUN_TIME, SCORED_BY, path, rate_sources, table
 from fairlot.sources.table import Table
-from fairlot.workspace import concurrently, new_folder
+from fairlot.workspace import concurrently, materialize, new_folder
 
 # Typical requests of the store's readers.
 LISTING_REQUESTS = {
@@ -21,6 +29,23 @@ LISTING_REQUESTS = {
     "bad_area": PageRequest(clasificacion=offers.BAD, barrio="Brumales"),
     "deep": PageRequest(limit=100, offset=200),
 }
+# Where typical readers go on from, and how many successive pages each of them reads.
+READERS = {
+    "top": (None, {"limit": 50}),
+    "deep": (Cursor(0, "11002000"), {"limit": 100}),
+    "tail": (Cursor(-40, ""), {"limit": 50}),
+    "unpriced": (Cursor(None, "11"), {"limit": 20}),
+    "bad_area": (Cursor(-20, ""), {"limit": 10, "clasificacion": offers.BAD, "barrio": "Brumales"}),
+}
+PAGES_PER_READER = 3
+# What an SQL reader asks of the store.
+STORE_SUMMARY = f"""
+SELECT modelo_version, clasificacion, count(*) AS n_ads,
+       avg(precio_usd) FILTER (WHERE abs(precio_usd) < double('inf')) AS mean_precio_usd,
+       max(actualizado_en) AS last_written
+FROM {opportunities.STORE_NAME}
+GROUP BY modelo_version, clasificacion
+"""
 # The areas that each offer report covers; none stands for all.
 REPORT_SCOPES = {"all": (), "chosen": ("almiren", "brumales", "espumal")}
 
@@ -123,6 +148,23 @@ def upsert_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return opportunities.upsert_valued_ads(spark, scored, new_folder(spark, "store"), SCORED_BY, RUN_TIME, stored)
 
 
+def query_store_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``STORE_SUMMARY`` that an SQL reader gets after creation, loading, an upsert, and the same upsert again."""
+    store, scored = new_folder(spark, "store"), path(data_dir, "scored_listings")
+    create = partial(opportunities.expose_store, spark, store)
+    upsert = partial(opportunities.upsert_valued_ads, spark, scored, store, SCORED_BY, RUN_TIME)
+
+    def load() -> None:
+        opportunities.open_store(spark, store).upsert(table(spark, data_dir, "opportunities"))
+
+    stages, summaries = {"created": [create], "loaded": [load], "upserted": [upsert], "repeated": [create, upsert]}, []
+    for stage, steps in stages.items():
+        for step in steps:
+            step()
+        summaries.append(materialize(spark.sql(STORE_SUMMARY)).select(F.lit(stage).alias("stage"), "*"))
+    return reduce(DataFrame.union, summaries)
+
+
 def rescore_stored_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ads as the champion values them now, and whether their class has changed."""
     raw, stored = path(data_dir, "raw_listings"), path(data_dir, "opportunities")
@@ -134,6 +176,20 @@ def list_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_pages(table(spark, data_dir, "opportunities"), LISTING_REQUESTS)
 
 
+def opportunities_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successive pages that each of the ``READERS`` gets by following the cursors."""
+    store = table(spark, data_dir, "opportunities")
+
+    def read_on(reader: str) -> DataFrame:
+        (cursor, wanted), pages = READERS[reader], []
+        for page_no in range(1, PAGES_PER_READER + 1):
+            rows, cursor = page_after(store, cursor, **wanted)
+            pages.append(rows.select(F.lit(reader).alias("reader"), F.lit(page_no).alias("page_no"), "*"))
+        return reduce(DataFrame.union, pages)
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(read_on, reader) for reader in READERS)))
+
+
 def opportunity_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored ad's rank and page: overall, in its class and in its area."""
     return numbered_pages(table(spark, data_dir, "opportunities"))
