@@ -1,3 +1,10 @@
 """Valuation of property ads on Spark: from landed result pages to ranked buying opportunities."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Sending the code of tasks by value spares executors from installing the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,8 +1 @@
 """Price models: fitting, tuning, exporting, scoring and explaining."""
-
-from pyspark import cloudpickle
-
-import fairlot
-
-# Only the models run Python in tasks. Sending that code by value spares executors from installing the library.
-cloudpickle.register_pickle_by_value(fairlot)

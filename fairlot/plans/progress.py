@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from fairlot.operators import crawls
 from fairlot.operators.frames import local_frame
+from fairlot.operators.sessions import CrawlRules, crawl_sessions
 from fairlot.schemas import BOOLEAN, CRAWL_SEGMENTS, FETCH_LOG, INT, LONG, TEXT, record
 from fairlot.sources.inputs import read_input
 from fairlot.sources.table import Table, save_table
@@ -44,6 +45,11 @@ def save_crawl_progress(spark: SparkSession, fetch_log: str, progress: str) -> D
     return save_table(states.select(CRAWL_PROGRESS.names), progress)
 
 
+def save_sessions(spark: SparkSession, fetch_log: str, output: str, rules: CrawlRules = CrawlRules()) -> DataFrame:
+    """Cut the request log into the crawler's sessions, and save how each ended: done, out of budget or given up."""
+    return save_table(crawl_sessions(read_input(spark, fetch_log, FETCH_LOG), rules), output)
+
+
 def plan_restart(spark: SparkSession, fetch_log: str, segments: str, progress: str) -> DataFrame:
     """Decide from the saved progress whether each logged crawl skips, resumes or starts each planned segment."""
     logged = read_input(spark, fetch_log, FETCH_LOG)

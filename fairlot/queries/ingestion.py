@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairlot.operators import crawls, rates
 from fairlot.operators.cards import TELLING_FEATURES, parse_cards
+from fairlot.operators.sessions import CrawlRules, crawl_sessions
 from fairlot.plans import ingest, progress
 from fairlot.plans.rates import import_rate_series
 from fairlot.queries.folder import path, table
@@ -62,6 +63,11 @@ def crawl_segment_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.segment_states(crawls.distinct_fetches(table(spark, data_dir, "fetch_log"))).drop("last_fetch_id")
 
 
+def crawl_retry_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawler's sessions in every segment and why each ended, without a page budget and with one of ten pages."""
+    return crawl_sessions(table(spark, data_dir, "fetch_log"), CrawlRules(), CrawlRules(page_budget=10))
+
+
 def crawl_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a restart of each crawl does with each planned segment, in normal and in periodic mode."""
     saved = new_folder(spark, "crawl-progress")
