@@ -1,6 +1,6 @@
 """Exchange rates in ARS per USD, from a saved history and from landed replies of a rate service."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairlot.functions.numbers import parse_decimal
@@ -10,6 +10,8 @@ from fairlot.operators.keys import last_per_key
 DEFAULT_MARKET = "blue"
 # A quote of the service also serves this many following days, which covers weekends and holidays.
 LOOK_BACK_DAYS = 6
+# The shapes of the JSON documents that hold quotes; the others are "empty" or "broken".
+USABLE_SHAPES = ("object", "list")
 
 
 def _day(text: str) -> Column:
@@ -26,6 +28,59 @@ def _json(text: str) -> Column:
     return F.when(_field(framed, "$[1]") == "end", F.try_variant_get(framed, "$[0]", "variant"))
 
 
+def _is_object(value: Column) -> Column:
+    return F.to_json(value).startswith("{").eqNullSafe(True)
+
+
+def _quote(entry: str) -> list[Column]:
+    numbers = (parse_decimal(_field(entry, f"$.{name}")).alias(name) for name in ("compra", "venta"))
+    return [_field(entry, "$.fecha").alias("fecha"), *numbers]
+
+
+def _with_entries(json_files: DataFrame) -> DataFrame:
+    """Add each file's ``shape``, and the objects of a usable one as ``entries``."""
+    document, elements = F.col("document"), F.try_variant_get("document", "$", "array<variant>")
+    shape = (
+        F.when(_is_object(document), "object")
+        .when(F.array_size(elements) == 0, "empty")
+        .when(F.forall(elements, _is_object), "list")
+        .otherwise("broken")
+    )
+    entries = F.when(F.col("shape") == "object", F.array(document)).when(F.col("shape") == "list", elements)
+    return json_files.withColumn("document", _json("body")).withColumn("shape", shape).withColumn("entries", entries)
+
+
+def file_quotes(json_files: DataFrame) -> DataFrame:
+    """A row per object in the landed files, with its ``entry_no`` from 1; an unusable file gives one with number 0."""
+    entries = F.posexplode_outer("entries").alias("position", "entry")
+    listed = _with_entries(json_files).select("file_path", "file_name", "shape", entries)
+    entry_no = F.expr("coalesce(position + 1, 0) AS entry_no")
+    return listed.select("file_path", "file_name", entry_no, "shape", *_quote("entry"))
+
+
+def file_replies(json_files: DataFrame, market: str = DEFAULT_MARKET) -> DataFrame:
+    """Landed files as replies of the rate service, which ``daily_rates`` and ``series_downloads`` take.
+
+    Folders such as ``market=blue/fecha=2026-05-04`` or ``fecha=series`` tell what was asked. Without them a file is of
+    ``market``; a list of over a week's quotes is a series, and any other file answers for the date of its first quote.
+    Short lists also count as series in a market that has no long one. Files arrived in the order of their names if
+    all of those are numbers, and otherwise in that of their modification times. A window holds one market's answers.
+    """
+    folder = {name: captured("file_path", rf"/{name}=([^/]+)/") for name in ("market", "fecha")}
+    replies = _with_entries(json_files).withColumn("market", F.coalesce(folder["market"], F.lit(market)))
+    same_market, number = Window.partitionBy("market"), captured("file_name", r"\A(\d+)\.").try_cast("long")
+    turn = F.row_number().over(same_market.orderBy("modified", "file_path"))
+    reply_id = F.when(F.every(number.isNotNull()).over(same_market), number).otherwise(turn)
+    replies = replies.withColumn("is_long", F.array_size("entries") > LOOK_BACK_DAYS + 1)
+    replies = replies.withColumns({"reply_id": reply_id, "has_long": F.some("is_long").over(same_market)})
+
+    day = F.when(~F.col("is_long"), _field(F.get("entries", 0), "$.fecha"))
+    is_series = F.expr("is_long IS NOT FALSE OR shape = 'list' AND NOT has_long")
+    guessed = F.concat(F.array_compact(F.array(day)), F.array_repeat(F.lit(None), is_series.cast("int")))
+    asked = F.when(folder["fecha"].isNull(), guessed).otherwise(F.array(F.nullif(folder["fecha"], F.lit("series"))))
+    return replies.select("reply_id", "market", F.explode(asked).alias("fecha"), F.expr("200 AS http_status"), "body")
+
+
 def daily_rates(history: DataFrame, replies: DataFrame, market: str = DEFAULT_MARKET) -> DataFrame:
     """The selling rate of every day that has one: ``scrape_date``, ``rate``, ``quoted_on`` and ``origin``.
 
@@ -69,7 +124,7 @@ def series_downloads(replies: DataFrame) -> DataFrame:
         F.when(F.expr("http_status IS DISTINCT FROM 200"), "failed")
         .when(F.isnull("entries"), "not_a_list")
         .when(F.size("entries") == 0, "empty")
-        .when(F.expr("exists(entries, entry -> startswith(to_json(entry), '{') IS NOT TRUE)"), "not_objects")
+        .when(~F.forall("entries", _is_object), "not_objects")
     )
     downloads = replies.where("fecha IS NULL").withColumn("entries", entries)
     return downloads.select("market", "reply_id", "entries", refusal.alias("refusal"))
@@ -81,13 +136,7 @@ def newest_series(downloads: DataFrame) -> DataFrame:
     listed = downloads.join(newest, ["market", "reply_id"]).select(
         "market", "reply_id", F.posexplode("entries").alias("position", "entry")
     )
-    entries = listed.select(
-        "market",
-        F.expr("position + 1 AS entry_no"),
-        "reply_id",
-        _field("entry", "$.fecha").alias("fecha"),
-        *(parse_decimal(_field("entry", f"$.{name}")).alias(name) for name in ("compra", "venta")),
-    )
+    entries = listed.select("market", F.expr("position + 1 AS entry_no"), "reply_id", *_quote("entry"))
     dates = entries.groupBy("market", "fecha").agg((F.count("*") > 1).alias("repeated"))
     marked = entries.join(dates, ["market", "fecha"], "left")
     return marked.select(*entries.columns, F.expr("repeated IS TRUE AS repeated"))

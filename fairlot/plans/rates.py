@@ -4,21 +4,32 @@ import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairlot.operators import rates
 from fairlot.operators.curation import rates_of_scrape_dates
+from fairlot.operators.frames import local_frame
 from fairlot.plans.reporting import report_rows
 from fairlot.schemas import FX_HISTORY, FX_REPLIES, RAW_LISTINGS
+from fairlot.sources import files
 from fairlot.sources.csv_files import export_csv
-from fairlot.sources.inputs import input_signature, read_input, read_optional
+from fairlot.sources.inputs import holds_files, input_signature, read_input, read_json_files, read_optional
+from fairlot.sources.table import save_table
 from fairlot.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
 
 
+def read_replies(spark: SparkSession, path: str, market: str = rates.DEFAULT_MARKET) -> DataFrame:
+    """The service's replies from a table, or from landed JSON files, which are of ``market`` unless they name one."""
+    if files.exists(spark, path) and holds_files(spark, path, ".json"):
+        return materialize(rates.file_replies(read_json_files(spark, path), market))
+    return read_input(spark, path, FX_REPLIES)
+
+
 @dataclass(frozen=True)
 class RateSources:
-    """The saved history of one market, and the landed replies of the rate service. Either may be absent."""
+    """The saved history of one market, and the rate service's replies as a table or files. Either may be absent."""
 
     history: str | None = None
     replies: str | None = None
@@ -27,7 +38,13 @@ class RateSources:
     def daily_rates(self, spark: SparkSession) -> DataFrame:
         """One rate per day; see ``operators.rates.daily_rates``."""
         history = read_optional(spark, self.history, FX_HISTORY)
-        return rates.daily_rates(history, read_optional(spark, self.replies, FX_REPLIES), self.market)
+        return rates.daily_rates(history, self.landed_replies(spark), self.market)
+
+    def landed_replies(self, spark: SparkSession) -> DataFrame:
+        """The replies, if any have landed."""
+        if self.replies and files.exists(spark, self.replies):
+            return read_replies(spark, self.replies, self.market)
+        return local_frame(spark, [], FX_REPLIES)
 
     def signature(self, spark: SparkSession) -> str:
         """Text that changes whenever the rates may have."""
@@ -53,19 +70,34 @@ def _as_history(series: DataFrame) -> DataFrame:
     return in_order.select("market", "fecha", "compra", "venta")
 
 
-def import_rate_series(spark: SparkSession, replies: str, output: str) -> DataFrame:
+def import_rate_series(spark: SparkSession, replies: str, output: str, market: str = rates.DEFAULT_MARKET) -> DataFrame:
     """Save each market's newest good download of the whole series as a CSV history, and return its entries.
 
     The files are ``<output>/<export number>/market=<market>/``; each can serve as ``RateSources.history``.
+    ``replies`` may also be landed JSON files, which are of ``market`` unless their folder names another.
     """
-    series = _newest_series(read_input(spark, replies, FX_REPLIES))
+    series = _newest_series(read_replies(spark, replies, market))
     log.info("series saved in %s", export_csv(_as_history(series), output, split_by=["market"]))
     return series
 
 
+def load_rate_files(spark: SparkSession, landed: str, output: str) -> DataFrame:
+    """Load a landed JSON answer of the rate service, or a folder of them, into the table ``<output>/quotes``.
+
+    Empty lists and files that are neither an object nor a list of objects never fail the job. They are listed in
+    ``<output>/unusable``, and returned beside the quotes with entry number 0.
+    """
+    rows = materialize(rates.file_quotes(read_json_files(spark, landed)))
+    usable = F.col("shape").isin(*rates.USABLE_SHAPES)
+    quotes = save_table(rows.where(usable), f"{output}/quotes")
+    unusable = save_table(rows.where(~usable).drop("fecha", "compra", "venta"), f"{output}/unusable")
+    report_rows(log, "unusable file", unusable.select("file_path", "shape"), logging.WARNING)
+    return quotes.unionByName(unusable, allowMissingColumns=True)
+
+
 def with_imported_history(spark: SparkSession, sources: RateSources, output: str) -> RateSources:
     """``sources`` with their market's newest good series, saved as CSV under ``output``, as the history, if any."""
-    replies = read_optional(spark, sources.replies, FX_REPLIES)
+    replies = sources.landed_replies(spark)
     series = _newest_series(replies.where(replies.market == sources.market))
     if series.isEmpty():
         log.warning("market %s has no good download, so its history stays", sources.market)
