@@ -131,3 +131,121 @@ def test_a_bundle_that_is_registered_twice_is_published_once(report):
     assert report("publish_champion", "bundle_no published live_bundle_no", model_bundles=bundles) == [
         (1, True, 1), (2, False, 1), (3, True, 3)
     ]
+
+
+def test_running_totals_follow_the_fetch_id_and_count_a_repeated_row_once(report):
+    fetches = [(5, 1, "a", 200, 20, 3), (1, 1, "a", 200, 10, 4), (2, 1, "A", 200, 7, 7), (3, 1, "a", 202, 9, 9)]
+    fetches += [(4, 1, "a", 200, None, None), (5, 1, "a", 200, 20, 3), (6, 2, "a", 200, 1, 1)]
+    names = "fetch_id crawl_id segment http_status n_cards n_new".split()
+    log = [dict(zip(names, row, strict=True)) for row in fetches]
+    assert report("crawl_running_totals", "fetch_id n_new cards_so_far new_so_far crawl_new_so_far", fetch_log=log) == [
+        (1, 4, 10, 4, 4), (2, 7, 7, 7, 11), (4, 0, 10, 4, 11), (5, 3, 30, 7, 14), (6, 1, 1, 1, 1)
+    ]
+
+
+def test_empty_text_is_missing_and_half_a_hundredth_rounds_to_even(report):
+    # Of 800 ads, 1 is 0.125 percent and 3 are 0.375 percent.
+    ads = [{"titulo": "", "banos": None}, {"titulo": " ", "banos": "two"}, {"titulo": "t", "banos": ""}]
+    ads += [{"titulo": "t", "banos": "2"}] * 797
+    rows = report("missing_value_profile", "column_name stage n_rows n_missing missing_pct", raw_listings=ads)
+    assert len(rows) == 52
+    assert [row for row in rows if row[0] in ("banos", "banos_informado", "titulo")] == [
+        ("banos", "curated", 800, 3, 0.38),
+        ("banos", "raw", 800, 2, 0.25),
+        ("banos_informado", "curated", 800, 0, 0),
+        ("titulo", "curated", 800, 1, 0.12),
+        ("titulo", "raw", 800, 1, 0.12),
+    ]
+
+
+def test_error_quantiles_interpolate_and_the_signed_median_keeps_its_sign(report):
+    # The errors are -50, -20, +10 and +100 percent; the other ads are no pairs.
+    ads = [valued(1000, worth) for worth in (500, 800, 1100, 2000, 0, math.inf)] + [valued(999, 5), valued(math.nan, 5)]
+    quantiles = "error_pct_mediana error_pct_p75 error_pct_p90 error_pct_p95 error_pct_max"
+    columns = f"n sesgo_log_medio sesgo_pct_medio sesgo_pct_mediana {quantiles}"
+    (summary,) = report("error_summary", columns, scored_listings=ads)
+    assert summary == pytest.approx((4, math.log(0.5 * 0.8 * 1.1 * 2) / 4, 10, -5, 35, 62.5, 85, 92.5, 100))
+
+
+def test_each_segment_is_measured_against_its_own_mean(report):
+    # The two prices of area a lie ln 2 from their mean, and one of them is missed by ln 2.
+    ads = [valued(1000, 2000, barrio="a", ambientes=2), valued(4000, 4000, barrio="a", ambientes=math.nan)]
+    ads += [valued(8000, 6000, ambientes=math.inf), valued(500, 500, barrio="too cheap")]
+    columns = "dimension category rooms n rmse_log rmse_usd mae_usd medae_usd mape_usd r2"
+    two_rooms, no_rooms, area, no_area, no_type = report("segment_metrics", columns, scored_listings=ads)
+    assert area[3:] == pytest.approx((2, math.log(2) / 2**0.5, 1000 / 2**0.5, 500, 500, 50, 0.5))
+    assert no_area == ("barrio", None, None, 1, pytest.approx(math.log(4 / 3)), 2000, 2000, 2000, 25, None)
+    assert (two_rooms[:4], no_rooms[:4]) == (("ambientes", None, 2, 1), ("ambientes", None, None, 2))
+    assert (no_type[3], *no_type[6:8]) == (3, 1000, 1000)
+
+
+def test_importance_is_the_mean_gain_and_not_the_sum(report):
+    gains = [(1, 2.0), (1, 4.0), (1, 3.0), (3, 6.0), (0, 3.0)]
+    nodes = [samples.split(tree, 0, feature, 1, 2) | {"gain": gain} for tree, (feature, gain) in enumerate(gains)]
+    features = ["dormitorios", "banos", "ambientes", "antiguedad"]
+    stump = samples.bundle(2, features=["banos"], nodes=[samples.leaf(0, 0, 1, 1)])
+    bundles = [samples.bundle(1, features=features, nodes=[*nodes, samples.leaf(0, 1, 1, 1)]), stump]
+    columns = "bundle_no rank_no feature n_splits mean_gain importance"
+    assert report("split_gain_importance", columns, model_bundles=bundles) == [
+        (1, 1, "antiguedad", 1, 6, 0.5),
+        (1, 2, "banos", 3, 3, 0.25),
+        (1, 3, "dormitorios", 1, 3, 0.25),
+        (1, 4, "ambientes", 0, 0, 0),
+        (2, 1, "banos", 0, 0, 0),
+    ]
+
+
+def test_every_raw_ad_is_valued_by_the_newest_bundle_and_the_median_is_reported(report, caplog):
+    # The champion says 40,000 below 100 m² and twice that from there on; an unstated surface is filled with 1.
+    ads = [{"superficie_cubierta": surface} for surface in ("99,99 m²", "100", None, "1.040")]
+    bundles = [samples.bundle(7, 40_000), samples.bundle(2, 1)]
+    with caplog.at_level("INFO", "fairlot"):
+        rows = report("score_new_listings", "line_no precio_predicho_usd", raw_listings=ads, model_bundles=bundles)
+    assert [price for _, price in rows] == pytest.approx([40_000, 80_000, 40_000, 80_000])
+    assert caplog.records[-1].args == (4, "boosted-2026-07-07", pytest.approx(60_000))
+
+
+def test_a_column_is_near_empty_from_97_percent_on(report):
+    ads = [{"id": " ", "banos": 1, "ambientes": 1, "barrio": "a"}] * 3 + [{"id": "x", "banos": math.nan, "barrio": "a"}]
+    ads += [{"id": "x", "ambientes": math.inf, "barrio": ""}] * 96
+    rows = report("near_empty_columns", "rank_no column_name missing_pct near_empty flag_constant", listing_archive=ads)
+    assert [rows[0], *rows[-4:]] == [
+        (1, "antiguedad", 100, True, True),
+        (13, "ambientes", 97, True, False),
+        (14, "banos", 97, True, False),
+        (15, "barrio", 96, False, False),
+        (16, "id", 0, False, True),
+    ]
+
+
+def test_null_is_a_category_except_among_the_twenty_largest_areas(report):
+    ads = [{"barrio": f"area {number:02d}", "moneda": "USD"} for number in (*range(22), 21)]
+    ads += [{"moneda": "usd"}, {}, {"moneda": "ARS"}] * 3
+    rows = report("category_counts", "column_name rank_no category n n_categories", listing_archive=ads)
+    assert [rows[0], *rows[19:]] == [
+        ("barrio", 1, "area 21", 2, 22),
+        ("barrio", 20, "area 18", 1, 22),
+        ("moneda", 1, "USD", 23, 3),
+        ("moneda", 2, "ARS", 3, 3),
+        ("moneda", 3, "usd", 3, 3),
+        ("moneda", 4, None, 3, 3),
+        ("tipo_propiedad", 1, None, 32, 0),
+    ]
+
+
+def test_columns_are_described_by_their_finite_values(report):
+    ads = [{"banos": count} for count in (-2, 2, 4, 12, None, math.nan, -math.inf)] + [{"ambientes": 3}]
+    columns = "column_name n mean_value std_value min_value q1 q2 q3 max_value"
+    described = {name: figures for name, *figures in report("describe_numeric_columns", columns, listing_archive=ads)}
+    assert described["banos"] == pytest.approx([4, 4, math.sqrt((36 + 4 + 0 + 64) / 3), -2, 1, 3, 6, 12])
+    assert (described["ambientes"], described["cocheras"]) == ([1, 3, None, 3, 3, 3, 3, 3], [0, *[None] * 7])
+    assert len(described) == 10
+
+
+def test_groups_are_compared_with_the_median_of_all_ads_even_those_without_a_group(report):
+    prices = {"b": [0, 30, 90], "a": [20, 40, math.inf], "c": [100], None: [60, 70]}
+    ads = [{"barrio": area, "precio_usd": price} for area, own in prices.items() for price in own]
+    columns = "rank_no category n mean_usd median_usd overall_median_usd relative_level"
+    assert report("price_by_group", columns, listing_archive=ads) == [
+        (1, "c", 1, 100, 100, 50, 2), (2, "a", 2, 30, 30, 50, 0.6), (3, "b", 3, 40, 30, 50, 0.6)
+    ]
