@@ -13,6 +13,7 @@ from datetime import datetime
 from fairlot.plans import (
     assess,
     curate,
+    exchange,
     ingest,
     offer_report,
     opportunities,
@@ -34,10 +35,12 @@ log = logging.getLogger(__name__)
 COMMANDS = {
     "plan-segments": progress.save_segments,
     "save-crawl-progress": progress.save_crawl_progress,
+    "save-sessions": progress.save_sessions,
     "plan-restart": progress.plan_restart,
     "ingest": ingest.ingest_pages,
     "rescan": ingest.rescan_pages,
     "audit-pages": ingest.audit_pages,
+    "load-rate-files": rates.load_rate_files,
     "import-rates": rates.import_rate_series,
     "check-rates": rates.check_rate_coverage,
     "curate": curate.curate_ads,
@@ -50,9 +53,16 @@ COMMANDS = {
     "train-linear": train.train_linear,
     "compare-targets": train.compare_targets,
     "tune": tune.tune_boosted,
+    "search": tune.resume_search,
     "evaluate": assess.evaluate_boosted,
     "explain-training": assess.explain_boosted,
     "export": train.export_bundle,
+    "import-folder": exchange.import_bundle,
+    "export-folder": exchange.export_bundle_folder,
+    "value-with-folder": exchange.value_with_folder,
+    "save-linear-chain": exchange.save_linear_chain,
+    "save-champion-chain": exchange.save_champion_chain,
+    "value-with-chain": exchange.value_with_chain,
     "compare-runs": tracking.compare_runs,
     "register": tracking.register_models,
     "log-batches": tracking.log_batch_evaluations,
@@ -71,7 +81,10 @@ COMMANDS = {
     "rescore": opportunities.rescore_store,
     "explain-good-buys": opportunities.explain_new_good_buys,
     "list": opportunities.list_opportunities,
+    "list-after": opportunities.list_opportunities_after,
     "get": opportunities.get_opportunity,
+    "expose-store": opportunities.expose_store,
+    "sql": opportunities.query_store,
     "stream-ingest": ads.stream_ingest,
     "stream-curate": ads.stream_curate,
     "stream-quality": ads.stream_quality,
