@@ -5,14 +5,14 @@ A change writes its rows to a new folder under ``data/``, then publishes a small
 stops midway leaves the earlier table intact. No file is ever changed or removed.
 
 A table is partitioned into buckets: by the values of a column, such as the crawl or the date, or else by a hash of its
-key. An upsert rewrites the buckets that it touches, so readers have nothing to merge, and a lookup reads one bucket.
-Batches that keep to a few values therefore cost only their own buckets, whereas hashed keys soon touch them all.
+key. An upsert writes the affected files anew, so readers have nothing to merge, and a lookup reads one bucket.
 """
 
 import json
 import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import suppress
 from functools import cached_property, reduce
 from typing import Any, NamedTuple, Self
@@ -33,7 +33,7 @@ MIN_BUCKETS = 4
 ROWS_PER_BUCKET = 1_000_000
 # A table is dealt into more buckets once they have grown to this multiple of their intended size.
 MAX_BUCKET_GROWTH = 4
-# When appends have left this many folders, the smaller half of them is combined.
+# When changes have left this many folders, the smaller half of them is combined.
 MAX_FOLDERS = 16
 
 
@@ -117,8 +117,7 @@ class Table:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the buckets into which ``rows`` would go. No other bucket is even listed."""
-        touched = {bucket for (bucket,) in rows.select(_bucket_of(self._state)).distinct().collect()}
-        return self._scan([part.within(touched) for part in self._parts])
+        return self._scan_buckets(bucket for (bucket,) in rows.select(_bucket_of(self._state)).distinct().collect())
 
     def get(self, *key: Any) -> DataFrame:
         """The row with the given values in the key columns, or no row."""
@@ -136,8 +135,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None, source: str | None = None) -> int:
         """Add rows whose keys are not stored yet and return their number; see ``last_append``."""
-        if len(self._parts) >= MAX_FOLDERS:
-            self._combine_small_parts()
+        self._keep_few_folders()
         written = self._write(conform(rows, self._schema), self._state)
         if written.n_rows:
             labels = self._state["labels"] | ({label: [self.version + 1, written]} if label else {})
@@ -152,7 +150,12 @@ class Table:
         return Change(version, self._scan([_Part(*part)]))
 
     def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace ``rows``, which hold each key once and no null key; return their number."""
+        """Insert or replace ``rows``, which hold each key once and no null key; return their number.
+
+        A table partitioned by a column reads and rewrites only the partitions of ``rows``. Any other scans its keys,
+        and rewrites a folder's share of a bucket only if a row in it is replaced: new keys cost no rewriting, and a
+        known one about ``ROWS_PER_BUCKET`` rows at worst.
+        """
         key = self._state["key"]
         if not key:
             raise ValueError(f"table {self.path} has no key to upsert by")
@@ -167,8 +170,14 @@ class Table:
 
         if any(part.buckets is None for part in self._parts) or self._outgrown(found["n"]):
             self._rewrite(merged(self.read()), found["n"])
+        elif self._state["partition_by"]:
+            self._replace_buckets(merged(self._scan_buckets(found["touched"])))
         else:
-            self._replace_buckets(merged(self._scan([part.within(set(found["touched"])) for part in self._parts])))
+            self._keep_few_folders()
+            stale = _holding(self._scan_buckets(found["touched"]), replaced)
+            rewritten = self._scan([part.within(stale[part.folder]) for part in self._parts])
+            written = self._write(merged(rewritten), self._state)
+            self._commit(self._state, [*(part.without(stale[part.folder]) for part in self._parts), written])
         return found["n"]
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -221,6 +230,10 @@ class Table:
             scans.append(rows.where(in_buckets).select(self._schema.names))
         return reduce(DataFrame.union, scans) if scans else local_frame(self.spark, [], self._schema)
 
+    def _scan_buckets(self, buckets: Iterable[int | str]) -> DataFrame:
+        wanted = set(buckets)
+        return self._scan([part.within(wanted) for part in self._parts])
+
     def _show_as(self, name: str) -> None:
         def selection(part: _Part) -> str:
             folder = files.absolute(self.spark, self._locate(part.folder))
@@ -248,7 +261,9 @@ class Table:
         state = self._state | {"n_buckets": n_buckets}
         self._commit(state, [self._write(rows, state)])
 
-    def _combine_small_parts(self) -> None:
+    def _keep_few_folders(self) -> None:
+        if len(self._parts) < MAX_FOLDERS:
+            return
         if self._outgrown():
             self.compact()
             return
@@ -299,6 +314,16 @@ def _bucket_of(state: dict[str, Any], value_of: Callable[[str], Column] = F.col)
     return F.when(value.rlike(r"\A[0-9a-z-]{1,64}\z"), value).otherwise(digest)
 
 
+def _holding(stored: DataFrame, keys: DataFrame) -> dict[str, set[int]]:
+    """By folder, the buckets in which rows that come straight from a table's files have one of the ``keys``."""
+    pattern, found = rf"(data/change=\w+)/{BUCKET}=(\d+)/[^/]+\z", defaultdict(set)
+    place = F.struct(*(F.regexp_extract(F.input_file_name(), pattern, group) for group in (1, 2)))
+    located = stored.select(*keys.columns, place.alias("_place")).join(keys, keys.columns, "left_semi")
+    for folder, bucket in located.select("_place.*").distinct().collect():
+        found[folder].add(int(bucket))
+    return found
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the table at ``path`` and return them as read from there."""
     table = Table(rows.sparkSession, path)

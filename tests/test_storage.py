@@ -78,6 +78,21 @@ def files_of(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def test_new_keys_rewrite_nothing_and_recent_ones_only_their_own_folder(spark, tmp_path):
+    def n_written_by(**values) -> int:
+        before = files_of(tmp_path)
+        table.upsert(pairs(spark, **values))
+        return sum(pq.read_metadata(file).num_rows for file in files_of(tmp_path) - before)
+
+    table, old = Table(spark, str(tmp_path)), {f"old{number}": number for number in range(4000)}
+    table.replace(pairs(spark, **old), ["id"])
+    new = {f"new{number}": 0 for number in range(200)}
+    changed = dict.fromkeys(list(new)[::5], 1)
+    assert (n_written_by(**new), n_written_by(**changed)) == (200, 200)
+    assert n_written_by(old7=-7) == pytest.approx(4000 / table_module.MIN_BUCKETS, rel=0.1)
+    assert content(spark, tmp_path) == old | new | changed | {"old7": -7}
+
+
 def test_a_batch_for_one_value_neither_reads_nor_rewrites_other_partitions(spark, tmp_path):
     rows = spark.range(600).selectExpr("id % 3 AS crawl", "id", "0 AS value")
     table = Table(spark, str(tmp_path)).create_if_absent(rows.schema, ["crawl", "id"], partition_by="crawl")
