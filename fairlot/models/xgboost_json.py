@@ -101,7 +101,11 @@ def _fault_of_model(head: Row | None, features: Sequence[str]) -> str | None:
 
 
 def _fault_of_splits(splits: pa.Table, features: Sequence[str], unfilled: Collection[str]) -> str | None:
-    if not set(splits["feature_no"].to_pylist()) <= set(range(len(features))):
+    listed = splits.to_pydict()
+    children = {*zip(listed["tree_no"] * 2, listed["below_node"] + listed["other_node"], strict=True)}
+    # A node with two parents, or a root with one, could lead a walk in circles.
+    tangled = len(children) < 2 * len(splits) or any(node == 0 for _, node in children)
+    if tangled or not set(listed["feature_no"]) <= set(range(len(features))):
         return "has trees that are not whole"
     if pc.any(splits["by_category"]).as_py():
         return "splits on sets of categories"

@@ -3,7 +3,7 @@
 Where a session ends decides what counts in the next, so the rules are a small state machine. The log is sorted into
 blocks, which may cut through a long segment. Each block first reports where it would leave the machine from every
 state in which it might find it. Chaining those reports, one per block, gives each block its true start, and then all
-blocks label their fetches at once.
+blocks label their fetches at once. The states grow with the page budget, which the site's page cap keeps small.
 """
 
 from collections.abc import Iterator

@@ -123,6 +123,7 @@ def test_an_absent_or_unreadable_file_is_named(spark, tmp_path, name):
         ({"trees": [SPLITS | {"split_type": [0, 0, 1, 0, 0]}]}, "sets of categories"),
         ({"trees": [SPLITS | {"right_children": [2, -1, 8, -1, -1]}]}, "not whole"),
         ({"trees": [SPLITS | {"split_indices": [2, 0, 0, 0, 0]}]}, "not whole"),
+        ({"trees": [SPLITS | {"right_children": [2, -1, 2, -1, -1]}]}, "not whole"),
         ({"fill": math.nan}, "missing values left"),
     ],
 )
