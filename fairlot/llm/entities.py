@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fairlot.llm.names import FULL_TITLES, GIVEN_NAMES, SHORT_TITLES, STREET_PARTICLES, STREET_WORDS
+from fairlot.functions.binding import let
+from fairlot.llm.names import FULL_TITLES, GIVEN_NAMES, PLACE_WORDS, SHORT_TITLES, STREET_PARTICLES, STREET_WORDS
 
 GIVEN_NAME, SURNAME = "given_name", "surname"
 
@@ -24,7 +25,8 @@ class Form(NamedTuple):
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|[sr]k_live_)"
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+_ASSIGNMENT = r"""(?:(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?|Bearer )"""
+_IN_SECRET = r"""[^\s"',;]"""
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NAME_WORD = r"(?:\p{Lu}\p{Ll}++){1,3}"
 
@@ -43,10 +45,13 @@ STREET_FRAME = f"(?:{_STREET['German']}|{_START}(?:{'|'.join(_STREET.values())}|
 
 # Where two forms fit at one place, the earlier one counts.
 FORMS = {
-    "secret": Form(rf"""{_ASSIGNMENT}(?=[^\s"',;]{{0,63}}\d)[^\s"',;]{{6,}}+""", label=_ASSIGNMENT),
+    # A secret holds a digit, or is longer than a word would be.
+    "secret": Form(rf"{_ASSIGNMENT}(?={_IN_SECRET}{{0,31}}\d|{_IN_SECRET}{{32}}){_IN_SECRET}{{6,}}+", _ASSIGNMENT),
     "email": Form(r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     "access_key": Form(rf"{_KEY_PREFIX}\p{{Alnum}}{{16,}}+", label=_KEY_PREFIX),
-    "iban": Form(r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
+    "iban": Form(
+        r"[A-Z]{2}\d{2}(?=(?: ?[A-Z\d]{4}){0,2} ?\d{4})(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?<=\d[A-Z]{0,3})"
+    ),
     "card": Form(r"(?<!\d\.)(?:\d{16}|[3-6]\d{3}(?:[ -]\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})"),
     "ssn": Form(r"\d{3}-\d{2}-\d{4}"),
     "ipv4": Form(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
@@ -54,7 +59,7 @@ FORMS = {
         rf"(?=[\p{{XDigit}}:]{{0,9}}\d)(?:{_HEXTET}(?::{_HEXTET}){{7}}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})"
     ),
     "phone": Form(
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+\d(?:\)?[ .-]?\(?\d){7,14}",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:\)?[ .-]?\(?\d){7,14}|0\d(?:[ .-]\d\d){4}",
         label=r"(?:\+\d{1,3}(?!\d)|\+\d)?",
     ),
     "street": Form("|".join(_STREET_ADDRESSES)),
@@ -69,14 +74,16 @@ _ANY_FORM = f"(?<!{_ADJOINING})(?:{'|'.join(form.pattern for form in FORMS.value
 _GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
 _TITLES = f"(?:{'|'.join(SHORT_TITLES + FULL_TITLES)})"
 _ADDRESS = rf"(?:(?:{'|'.join(SHORT_TITLES)})\.?|{'|'.join(FULL_TITLES)}) "
-_NAME_PART = rf"(?:\p{{Lu}}(?:\. |['’])){{0,3}}{_NAME_WORD}"
+_NAME_PART = rf"(?:\p{{Lu}}(?:\. |['’]))*+{_NAME_WORD}{_END}"
+_PLACE = f"(?:{'|'.join(PLACE_WORDS)}){_END}"
 # The first test is cheap and fails at almost every place, which spares trying the lists there.
 _PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -]\p{{Lu}}){_START}"
-    rf"(?:(?:{_ADDRESS}){{1,3}}|{_GIVEN}[ -]){_NAME_PART}(?:[ -]{_NAME_PART}){{0,2}}{_END}"
+    rf"(?:(?:{_ADDRESS}){{1,3}}|{_GIVEN}[ -]){_NAME_PART}(?:[ -](?!{_PLACE}){_NAME_PART})*+"
 )
+_IN_CAPITALS = rf"{_START}\p{{Lu}}{{2,}}+{_END}"
 # What may have to be replaced: any form, and any capitalised word, as it may repeat a part of a name.
-REPLACEABLE = f"{_ANY_FORM}|{_START}{_NAME_WORD}{_END}"
+REPLACEABLE = f"{_ANY_FORM}|{_START}{_NAME_WORD}{_END}|{_IN_CAPITALS}"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -87,15 +94,20 @@ def matches(text: Column, pattern: str) -> Column:
 def mentions(text: Column) -> Column:
     """The distinct mentions in a text. A name, known by a title or a listed given name, gives one for each word."""
     # Every form holds one of these, and looking for them is far cheaper than trying the forms.
-    may_hold_forms = text.rlike("[0-9@_]") | text.contains("AKIA") | text.contains("ASIA")
+    may_hold_forms = text.rlike("[0-9@_=:]") | text.contains("AKIA") | text.contains("ASIA") | text.contains("Bearer")
     forms = F.when(may_hold_forms, matches(text, _ANY_FORM)).otherwise(F.array())
     name_words = matches(F.array_join(matches(text, _PERSON), " "), f"{_START}(?!{_TITLES}{_END}){_NAME_WORD}")
-    return F.array_distinct(F.concat(forms, name_words))
+
+    def with_capitals(words: Column) -> Column:
+        capitals = F.array_intersect(F.transform(words, lambda word: F.upper(word)), matches(text, _IN_CAPITALS))
+        return F.when(F.size(words) > 0, F.concat(words, capitals)).otherwise(words)
+
+    return F.array_distinct(F.concat(forms, let(name_words, with_capitals)))
 
 
 def kind_of(mention: Column) -> Column:
     """A key of ``FORMS``, ``GIVEN_NAME`` for a listed one, or ``SURNAME`` for any other word of a name."""
-    patterns = {kind: form.pattern for kind, form in FORMS.items()} | {GIVEN_NAME: _GIVEN}
+    patterns = {kind: form.pattern for kind, form in FORMS.items()} | {GIVEN_NAME: f"(?iu){_GIVEN}"}
     kinds = (F.when(mention.rlike(rf"\A(?:{pattern})\z"), kind) for kind, pattern in patterns.items())
     return F.coalesce(*kinds, F.lit(SURNAME))
 

@@ -22,6 +22,9 @@ GIVEN_NAMES = {
 SHORT_TITLES = "Mr Mrs Ms Dr Prof Mme Mlle Sr Sra Srta".split()
 FULL_TITLES = "Miss Sir Herr Herrn Frau Monsieur Madame Señor Señora Doña".split()
 
+# Words for things that are named after people. After a full name, they are no part of it.
+PLACE_WORDS = "Airport Avenue Bridge Foundation Hospital Library Museum Road School Square Street University".split()
+
 # Words for kinds of street: after the name in English, joined to it in German, before it in French and Spanish.
 STREET_WORDS = {
     "English": "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive Terrace".split(),

@@ -163,10 +163,11 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """``docs`` with surrogates in their texts, plus ``n_entities`` replaced in each and their sorted ``entity_kinds``.
 
     ``entities`` tells what is detected. Once a text names a person, each word of the name is replaced throughout
-    that text. Whoever knows ``key``, or can read the job's plans, can test guesses of the original values.
+    that text, in capitals too. Whoever knows ``key``, or can read the job's plans, can test guesses of the values.
 
     Texts of any length are rewritten whole. Null, empty and clean texts stay as they are. No id is needed, so every
     row stays, and equal texts are rewritten alike. Columns with the names of the two results are replaced.
+    No documents give no rows.
     """
     rows = packed(docs, text=F.col(text), digest=digest(F.col(text)))
     kind, mention = F.col("kind"), F.col("mention")

@@ -1,6 +1,10 @@
 """Toxicity scores. The insults here are made-up words."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +47,40 @@ def model(spark):
     return fitted(spark)
 
 
+def test_log_ratios_equal_kneser_ney_counted_from_the_texts(spark):
+    # Courtesies that only ordinary texts hold give the lexicon expressions of both classes.
+    texts = [f"{text} please {text} thanks" if number % 5 else text for number, text in enumerate(corpus(400, 3))]
+    model = ToxicityModel.fit(documents(spark, texts), labels(spark, [(doc, int(doc % 5 == 0)) for doc in range(400)]))
+    tokens = {row["expression"]: row["token"] for row in records(model.lexicon.expressions.entries)}
+
+    def token(word: str) -> int:
+        fitting = [word, *(f"{word[:length]}*" for length in range(4, min(9, len(word))))]
+        return min((tokens[expression] for expression in fitting if expression in tokens), default=0)
+
+    def bigrams(text: str) -> list[tuple]:
+        return list(pairwise([0, *map(token, re.findall(r"\w+", text.lower()))]))
+
+    counts = [Counter(), Counter()]
+    for number, text in enumerate(texts):
+        counts[number % 5 == 0].update(bigrams(text))
+    contexts = [Counter(word for _, word in own) for own in counts]
+
+    def smoothed(seen: Counter, word: int, backoff: float) -> float:
+        return (max(seen[word] - 0.75, 0) + 0.75 * len(seen) * backoff) / seen.total() if seen else backoff
+
+    def likelihood(label: int, history: int, word: int) -> float:
+        shared = ((contexts[0] + contexts[1])[word] + 1) / ((contexts[0] + contexts[1]).total() + len(tokens) + 1)
+        followers = Counter({after: n for (before, after), n in counts[label].items() if before == history})
+        return math.log(smoothed(followers, word, smoothed(contexts[label], word, shared)))
+
+    unseen = [*corpus(10, 4), "Please, GRUMB7 grumb8 thanks", "thanks please"]
+    expected = [np.mean([likelihood(1, *pair) - likelihood(0, *pair) for pair in bigrams(text)]) for text in unseen]
+    scored = records(model.score(documents(spark, unseen)), "doc_id")
+    assert [row["log_ratio"] for row in scored] == pytest.approx(expected, abs=1e-12)
+    on_the_threshold = model.score(documents(spark, unseen[:1]), threshold=scored[0]["score"])
+    assert column(on_the_threshold, "predicted") == [1]
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     scored = model.score(documents(spark, corpus(200, 2)))
     assert column(scored, "predicted", "doc_id") == [int(doc % 5 == 0) for doc in range(200)]
