@@ -28,19 +28,13 @@ from pyspark.sql import functions as F
 from fairlot.llm.batches import as_lists, as_matrix, list_lengths, portions
 from fairlot.llm.components import connected_components, smallest_reachable
 from fairlot.llm.proximity_graph import Graph, build_edges, centroids, cosines, directions, nearest, overlap_needed
+from fairlot.llm.recall_audit import ROUNDING, Audit
 from fairlot.operators.keys import Lookup, look_up
 from fairlot.workspace import materialize, materialize_with, shuffle_partitions
 
 _LOG = logging.getLogger(__name__)
-# The search works in single precision, so it passes on for verification whatever comes this close to the threshold.
-_ROUNDING = 1e-4
 _NO_CROWD = -1
 _FINDINGS = "node long, n_links long, peer long"
-_AUDITED_AT_A_TIME = 1024
-# A node that is linked with more nodes than this belongs to a large group.
-_FEW_LINKS = 4
-# A sample tells the recall once it holds this many linked nodes outside large groups.
-_ENOUGH_AUDITED = 200
 # A cluster is divided once its members search this many times as many shards as they would in its parts.
 _GAIN_FROM_DIVIDING = 4
 
@@ -52,7 +46,8 @@ class GraphSettings:
     Centroids, ``max_clusters`` at most, are fitted on ``sample_size`` vectors at most; all vectors are indexed.
     The same bounds hold for the parts of each divided cluster, so the index has room for their square.
     ``overlap`` is the least number of clusters that a vector joins. The audit compares ``audit_size`` vectors with all
-    others, and up to ``max_audit_size`` while it has seen too few links.
+    others. While it has seen too few links, it grows to ``audit_share`` of them or to ``wide_audit_size``, whichever
+    is more.
     """
 
     shard_size: int = 2048
@@ -63,7 +58,8 @@ class GraphSettings:
     sample_size: int = 50_000
     audit_size: int = 2048
     min_recall: float = 0.95
-    max_audit_size: int = 32_768
+    wide_audit_size: int = 32_768
+    audit_share: float = 0.05
 
     def overlap_for(self, units: np.ndarray, centres: np.ndarray, threshold: float) -> int:
         """The overlap at which ``centres`` part at most half as many pairs at the threshold as may be lost in all."""
@@ -74,12 +70,13 @@ class GraphSettings:
 class EmbeddingDuplicates:
     """The result ``rows``, and the mean share of their true links that the audited vectors got.
 
-    ``recall`` is the lower of the means over vectors with few links and over those of large groups. It is None if the
-    audit saw no link between different vectors, or if it left vectors out and saw too few links to tell.
+    ``recall`` is the lower of the means over vectors with few links and over those of large groups. It rests on
+    ``n_audited_links`` true links between different vectors, and is None only if there are none.
     """
 
     rows: DataFrame
     recall: float | None
+    n_audited_links: int
 
 
 def near_duplicates(
@@ -96,7 +93,8 @@ def near_duplicates(
 
     Vectors that are null, empty or zero, or hold a null or a number that is not finite, link with nothing. A shorter
     vector is filled up with zeros. Repeated rows are linked with each other. A null id is never the smallest: such
-    a row is kept only if its component has no id at all. Other columns are ignored.
+    a row is kept only if its component has no id at all. Vectors of any length count whole. Other columns are
+    ignored. No rows give no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
@@ -107,7 +105,7 @@ def near_duplicates(
     nodes = rows.where("key IS NOT NULL").groupBy("key").agg(*figures)
     nodes, found = materialize_with(nodes.withColumn("node", F.monotonically_increasing_id()), n=F.count("*"))
 
-    findings, recall = _audited_findings(nodes, found["n"], threshold, settings or GraphSettings())
+    findings, recall, n_audited_links = _audited_findings(nodes, found["n"], threshold, settings or GraphSettings())
     components = connected_components(findings.select("node", "peer").toDF("left", "right"))
     linked = nodes.drop("vector").join(_link_counts(findings), "node", "left").join(components, "node", "left")
     linked = linked.selectExpr(
@@ -123,7 +121,7 @@ def near_duplicates(
         component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"),
     )
-    return EmbeddingDuplicates(result, recall)
+    return EmbeddingDuplicates(result, recall, n_audited_links)
 
 
 def _vectors(lists: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
@@ -146,85 +144,38 @@ def _sample(nodes: DataFrame, n_nodes: int, size: int, by: str) -> pa.Table:
 
 def _audited_findings(
     nodes: DataFrame, n_nodes: int, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, float | None]:
-    """Rows that each add ``n_links`` to a ``node`` and connect it with a ``peer``, and their recall."""
+) -> tuple[DataFrame, float | None, int]:
+    """Rows that each add ``n_links`` to a ``node`` and connect it with a ``peer``; their recall and its true links."""
     if not n_nodes:
-        return nodes.selectExpr("node", "weight AS n_links", "node AS peer"), None
+        return nodes.selectExpr("node", "weight AS n_links", "node AS peer"), None, 0
     # Clusters are aimed at half a shard, so that most of them need no cutting at the least overlap.
     n_clusters = min(math.ceil(2 * settings.overlap * n_nodes / settings.shard_size), settings.max_clusters)
     n_sampled = min(max(64 * n_clusters, settings.audit_size), settings.sample_size)
     sample = _sample(nodes, n_nodes, n_sampled, "key.a")
     centres = centroids(directions(_vectors(sample["vector"])), n_clusters, threshold)
 
-    audited = _audit(nodes, n_nodes, threshold, settings)
-    kinds = (audited.filter(pc.field("in_group") == in_group)["vector"] for in_group in (False, True))
-    overlap = max(settings.overlap_for(_units(kind, centres), centres, threshold) for kind in kinds if len(kind))
-    settings = replace(settings, overlap=overlap)
-    truth = nodes.sparkSession.createDataFrame(audited.drop_columns("vector")).where("n_true > 0")
+    drawn = nodes.select("node", "weight", "vector", F.col("key.b").alias("lot"))
+    last_size = max(settings.wide_audit_size, math.ceil(settings.audit_share * n_nodes))
+    # Another hash than that of the centroids' sample, whose nodes lie closer to them and so lose fewer links.
+    audit = Audit.of(drawn, n_nodes, threshold, settings.audit_size, last_size)
+    kinds = (audit.sample(in_group, settings.audit_size) for in_group in (False, True))
+    overlaps = [settings.overlap_for(_units(kind, centres), centres, threshold) for kind in kinds if len(kind)]
+    settings = replace(settings, overlap=max(overlaps, default=settings.overlap))
     while True:
         findings = materialize(_findings(nodes, centres, threshold, settings))
-        compared = truth.join(_link_counts(findings), "node", "left")
-        recalls = compared.groupBy("in_group").agg(F.expr("avg(coalesce(n_links, 0) / n_true) AS recall"))
-        recall = recalls.agg(F.min("recall")).first()[0]
+        recall = audit.recall(_link_counts(findings))
         enough = recall is None or recall >= settings.min_recall
         if enough or (settings.overlap >= len(centres) and settings.beam >= settings.shard_size):
             break
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    if not _conclusive(audited, n_nodes):
-        recall = None
     level, shown = logging.INFO if enough else logging.WARNING, "unknown" if recall is None else f"{recall:.4f}"
     _LOG.log(level, "recall %s with overlap %d and beam %d", shown, settings.overlap, settings.beam)
-    return findings, recall
-
-
-def _conclusive(audited: pa.Table, n_nodes: int) -> bool:
-    with_few_links = audited.filter((pc.field("n_true") > 0) & ~pc.field("in_group"))
-    return len(audited) == n_nodes or len(with_few_links) >= _ENOUGH_AUDITED
-
-
-def _audit(nodes: DataFrame, n_nodes: int, threshold: float, settings: GraphSettings) -> pa.Table:
-    """A sample of nodes with their true links, enlarged while these are too few.
-
-    It is drawn by another hash than the centroids' sample, whose nodes lie closer to them and so lose fewer links.
-    """
-    size = settings.audit_size
-    audited = _with_true_links(nodes, _sample(nodes, n_nodes, size, "key.b"), threshold)
-    while size < settings.max_audit_size and not _conclusive(audited, n_nodes):
-        size = min(4 * size, settings.max_audit_size)
-        more = _sample(nodes, n_nodes, size, "key.b")[len(audited) :]
-        audited = pa.concat_tables([audited, _with_true_links(nodes, more, threshold)])
-    return audited
-
-
-def _with_true_links(nodes: DataFrame, audited: pa.Table, threshold: float) -> pa.Table:
-    """Add by brute force each node's ``n_true`` links to other nodes, and whether it is ``in_group``, a large one."""
-    audited = audited.sort_by("node")
-    own, probes = audited["node"].to_numpy(), _vectors(audited["vector"])
-
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, (counts, peers) = directions(probes), np.zeros((2, len(own)), np.int64)
-        for block in (batch[rows] for batch in batches for rows in portions(np.ones(len(batch)), _AUDITED_AT_A_TIME)):
-            others = _vectors(block["vector"], probes.shape[1])
-            towards, padding = directions(others)[:, : probes.shape[1]].T, (0, others.shape[1] - probes.shape[1])
-            for some in portions(np.ones(len(own)), _AUDITED_AT_A_TIME):
-                close = some.start + np.flatnonzero((units[some] @ towards).max(axis=1) >= threshold - _ROUNDING)
-                if len(close):
-                    near = cosines(np.pad(probes[close], ((0, 0), padding)), others) >= threshold
-                    near &= own[close, None] != block["node"].to_numpy()
-                    counts[close] += near @ block["weight"].to_numpy()
-                    peers[close] += near.sum(axis=1)
-        yield pa.record_batch({"node": own, "n": counts, "peers": peers}).filter(counts > 0)
-
-    counted = nodes.select("node", "weight", "vector").mapInArrow(count_links, "node long, n long, peers long")
-    sums = counted.groupBy("node").agg(F.sum("n").alias("n"), F.sum("peers").alias("peers")).toArrow()
-    places, (n_true, n_peers) = np.searchsorted(own, sums["node"].to_numpy()), np.zeros((2, len(own)), np.int64)
-    n_true[places], n_peers[places] = sums["n"].to_numpy(), sums["peers"].to_numpy()
-    return audited.append_column("n_true", pa.array(n_true)).append_column("in_group", pa.array(n_peers > _FEW_LINKS))
+    return findings, recall, audit.n_links
 
 
 def _placed(nodes: DataFrame, centres: np.ndarray, threshold: float, overlap: int) -> DataFrame:
     """Add each node's ``clusters``, and as its ``core`` the nearest one if it is within half the threshold's angle."""
-    half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    half_angle = math.sqrt((1 + threshold) / 2) + ROUNDING
 
     @F.arrow_udf("clusters array<int>, core int")
     def place(vectors: pa.Array) -> pa.Array:
@@ -370,7 +321,7 @@ def _search_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
     asking, searched = (np.flatnonzero(shards == tile[role][0].as_py()) for role in ("asking", "searched"))
     own_shard = len(searched) == len(tile)
     graph = _graph_of(tile.take(searched), units[searched])
-    hits = graph.within(None if own_shard else units[asking], threshold - _ROUNDING, beam)
+    hits = graph.within(None if own_shard else units[asking], threshold - ROUNDING, beam)
     if own_shard:
         hits = np.triu(hits, 1)
 

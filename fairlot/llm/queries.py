@@ -153,9 +153,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's links and group at a cosine of 0.9, with the audited recall: null if too few links tell it."""
+    """Each embedding's links and group at a cosine of 0.9, with the audited recall and the true links behind it."""
     found = embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"), threshold=0.9)
-    return found.rows.withColumn("audited_recall", F.lit(found.recall).cast("double"))
+    recall, n_links = F.lit(found.recall).cast("double"), F.lit(found.n_audited_links).cast("long")
+    return found.rows.withColumns({"audited_recall": recall, "n_audited_links": n_links})
 
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
