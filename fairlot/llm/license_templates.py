@@ -1,4 +1,11 @@
-"""The wording of common public licences and of the notices that refer to them, by SPDX identifier."""
+"""The wording of common public licences and of the notices that refer to them, by SPDX identifier.
+
+The long licences lie in ``license_texts``, verbatim, in a file each.
+"""
+
+from collections.abc import Iterator
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 # How one-line notices begin, and how they name each licence.
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
@@ -9,13 +16,17 @@ _NAMES = {
     "BSD-2-Clause": "the BSD 2-Clause License",
     "BSD-3-Clause": "the BSD 3-Clause License",
     "BSL-1.0": "the Boost Software License, Version 1.0",
+    "MPL-1.1": "the Mozilla Public License, Version 1.1",
     "MPL-2.0": "the Mozilla Public License, Version 2.0",
     "EPL-2.0": "the Eclipse Public License 2.0",
+    "GPL-1.0": "the GNU General Public License, version 1",
     "GPL-2.0": "the GNU General Public License, version 2",
     "GPL-3.0": "the GNU General Public License, version 3",
+    "LGPL-2.0": "the GNU Library General Public License, version 2",
     "LGPL-2.1": "the GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "the GNU Lesser General Public License, version 3",
     "AGPL-3.0": "the GNU Affero General Public License, version 3",
+    "GFDL-1.2": "the GNU Free Documentation License, version 1.2",
     "GFDL-1.3": "the GNU Free Documentation License, version 1.3",
     "CC0-1.0": "CC0 1.0",
 }
@@ -115,6 +126,19 @@ _NAMINGS = [
     ),
 ]
 
+# What stands between the terms of a licence and its advice on applying them, which copies often leave off.
+_ENDS_OF_TERMS = ("END OF TERMS AND CONDITIONS", "ADDENDUM: How to use this License")
+
+
+def read_templates(folder: Traversable) -> Iterator[tuple[str, str]]:
+    """The licences of a folder of files named ``<identifier>.txt``, each whole and also without its appendix."""
+    for file in sorted(folder.iterdir(), key=lambda file: file.name):
+        if file.name.endswith(".txt"):
+            name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+            yield name, text
+            yield from ((name, text.partition(end)[0]) for end in _ENDS_OF_TERMS if end in text)
+
+
 # Pairs of a licence and one of its wordings.
 TEMPLATES = (
     ("MIT", _MIT),
@@ -126,4 +150,5 @@ TEMPLATES = (
     *((key, _GNU_HEADER.format(*name.split(", "))) for key, name in _NAMES.items() if "GPL" in key),
     *((key, f"{opening} {name}.") for key, name in _NAMINGS for opening in _OPENINGS),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *read_templates(files("fairlot.llm") / "license_texts"),
 )

@@ -11,7 +11,7 @@ import json
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlot.llm.columns import packed, unpacked
@@ -19,8 +19,14 @@ from fairlot.llm.license_templates import TEMPLATES
 
 # A stretch ends where the next known bigram is further away: at once, or beyond a filled-in name or address.
 STRETCH_GAPS = (1, 12)
+# Templates with more bigrams hold so much ordinary English that they would blur the edges of a short notice. So they
+# have stretches of their own.
+LONG_TEMPLATE = 300
 
 _WORD = r"r'[\p{L}\p{N}]+'"
+_IDENTIFIER = r"\p{Alnum}++(?:[.-]\p{Alnum}++)*+"
+_TAG_LABEL = "SPDX-License-Identifier:"
+_TAG = rf"{_TAG_LABEL}([ \t(]*+{_IDENTIFIER}(?:[+) ]++(?:AND|OR|WITH)[ (]++{_IDENTIFIER})*+)"
 
 
 def _let(body: str, **values: str) -> str:
@@ -46,23 +52,32 @@ def _positions(array: str, condition: str) -> str:
     return f"filter(transform({array}, (item, i) -> if({condition}, i, -1)), i -> i >= 0)"
 
 
-def _spans() -> str:
-    """SQL for the passages of ``text``, as positions of their first and last among its ``bigrams``."""
+def _spans(least_long: int) -> str:
+    """SQL for the passages of ``text``, as positions of their first and last among its ``bigrams``.
+
+    It takes ``least_long`` bigrams to match a long template.
+    """
     # Split at the words, item i is what stands before word i.
     breaks = _positions(f"split(lower(text), {_WORD})", r"contains(item, '\n') OR contains(item, '\r')")
     lines = _let(
         "transform(cuts, (cut, i) -> struct(cut AS head, get(cuts, i + 1) - 2 AS tail))",
         cuts=f"concat(array(0), {breaks}, array(size(bigrams) + 1))",
     )
-    stretches = (
+    long = f"filter({_stretches('known')}, span -> span.tail - span.head + 1 >= {least_long})"
+    spans = f"concat(array(struct(0 AS head, size(bigrams) - 1 AS tail)), {lines}, {_stretches('in_short')}, {long})"
+    return f"array_distinct(filter({spans}, span -> span.head <= span.tail))"
+
+
+def _stretches(flags: str) -> str:
+    """SQL for the passages in which the bigrams marked by ``flags`` follow closely on one another."""
+    by_gap = (
         f"""zip_with(
             filter(hits, (hit, i) -> coalesce(hit - get(hits, i - 1) > {gap}, true)),
             filter(hits, (hit, i) -> coalesce(get(hits, i + 1) - hit > {gap}, true)),
             (head, tail) -> struct(head AS head, tail AS tail))"""
         for gap in STRETCH_GAPS
     )
-    spans = f"concat(array(struct(0 AS head, size(bigrams) - 1 AS tail)), {lines}, {', '.join(stretches)})"
-    return _let(f"filter({spans}, span -> span.head <= span.tail)", hits=_positions("known", "item"))
+    return _let(f"concat({', '.join(by_gap)})", hits=_positions(flags, "item"))
 
 
 def _closest_template(threshold: float) -> str:
@@ -84,11 +99,15 @@ def _closest_template(threshold: float) -> str:
 
 def _findings(templates: Sequence[dict], threshold: float) -> str:
     """SQL for the best match of each licence in ``text``, the strongest first."""
-    cues = []
+
+    def least_overlap(size: int) -> int:
+        return max(1, math.floor(threshold * size / (2 - threshold)))
+
+    cues, short, long = [], set(), set()
     for template in templates:
         bigrams = sorted(template["bigrams"], key=len)
-        least_overlap = max(1, math.floor(threshold * len(bigrams) / (2 - threshold)))
-        cues += bigrams[least_overlap - 1 :]
+        cues += bigrams[least_overlap(len(bigrams)) - 1 :]
+        (long if len(bigrams) > LONG_TEMPLATE else short).update(bigrams)
 
     def best_per_license(matches: str) -> str:
         best = f"array_max(filter({matches}, m -> m.license = name))"
@@ -99,8 +118,9 @@ def _findings(templates: Sequence[dict], threshold: float) -> str:
     outdone = "other.strength > m.strength AND other.head <= m.tail AND m.head <= other.tail"
     found = _let(
         f"sort_array({best_per_license('standing')}, false)",
-        known=f"transform(bigrams, item -> item IN {_among(item for each in templates for item in each['bigrams'])})",
-        closest=f"transform({_spans()}, span -> {_closest_template(threshold)})",
+        in_short=f"transform(bigrams, item -> item IN {_among(short)})",
+        known=f"transform(bigrams, (item, i) -> in_short[i] OR item IN {_among(long - short)})",
+        closest=f"transform({_spans(least_overlap(LONG_TEMPLATE))}, span -> {_closest_template(threshold)})",
         matches=f"transform(filter(closest, m -> m.dice >= {threshold}D), m -> {ranked})",
         leading=best_per_license("matches"),
         standing=f"filter(matches, m -> NOT exists(leading, other -> {outdone}))",
@@ -108,6 +128,13 @@ def _findings(templates: Sequence[dict], threshold: float) -> str:
     return _let(f"if(exists(bigrams, item -> item IN {_among(cues)}), {found}, array())", bigrams=_bigrams("text"))
 
 
+def _tagged(text: Column) -> Column:
+    """The licences that a text's SPDX tags name, without their exceptions and their choice of later versions."""
+    tags = F.array_join(F.regexp_extract_all(text, F.lit(_TAG), 1), " ")
+    names = F.regexp_replace(tags, rf"\bWITH[ (]+{_IDENTIFIER}|\b(?:AND|OR)\b|-(?:only|or-later)\b", " ")
+    return F.when(text.contains(_TAG_LABEL), F.regexp_extract_all(names, F.lit(_IDENTIFIER), 0)).otherwise(F.array())
+
+
 def _normalised(spark: SparkSession, templates: Iterable[tuple[str, str]]) -> list[dict]:
     """Each template's distinct bigrams, by the very expression that documents go through."""
     listed = json.dumps([{"license": name, "text": text} for name, text in templates])
@@ -128,10 +155,12 @@ def scan_licenses(
     ``templates`` are pairs of a licence and a wording; they travel inside the plan. A passage matches the template
     with its highest coefficient, if that is ``threshold`` or more; on a tie the longer one, then the later name.
     A match's strength is its coefficient times its shared bigrams. It is left out if it overlaps a stronger best
-    match of another licence, as a part of one licence often resembles another.
+    match of another licence, as a part of one licence often resembles another. An SPDX tag needs no template: what it
+    names is listed too, and counts as the weakest match, with a coefficient of 1.
 
     Texts of any length are scanned whole. Those that are null, empty or without a match get an empty list and
-    nulls. Every row stays, repeated or not; columns with the names of the three results are replaced.
+    nulls. Every row stays, repeated or not; columns with the names of the three results are replaced. No
+    documents give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -139,6 +168,12 @@ def scan_licenses(
     listed = F.from_json(F.lit(json.dumps(templates)), "array<struct<license: string, bigrams: array<string>>>")
     rows = packed(docs, text=F.coalesce(text, F.lit("")), templates=listed)
     # Passing through a generator keeps the optimizer from scanning again for a filter on the result.
-    rows = rows.select("row", F.explode(F.array(F.expr(_findings(templates, threshold)))).alias("found"))
+    found = F.explode(F.array(F.expr(_findings(templates, threshold))))
+    rows = rows.select("row", _tagged(F.col("text")).alias("tagged"), found.alias("found"))
     best = F.get("found", 0)
-    return unpacked(rows, licenses=F.sort_array("found.license"), license=best["license"], dice=best["dice"])
+    return unpacked(
+        rows,
+        licenses=F.sort_array(F.array_union("found.license", "tagged")),
+        license=F.coalesce(best["license"], F.get("tagged", 0)),
+        dice=F.coalesce(best["dice"], F.when(F.size("tagged") > 0, 1.0)),
+    )

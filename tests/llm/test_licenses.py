@@ -2,12 +2,13 @@
 
 import random
 import re
+from importlib.resources import files
 from itertools import pairwise
 
 import pytest
 
 from fairlot.llm.license_templates import TEMPLATES
-from fairlot.llm.licenses import scan_licenses
+from fairlot.llm.licenses import LONG_TEMPLATE, STRETCH_GAPS, scan_licenses
 from tests.llm.corpora import documents, kept_clashes, with_clashes
 from tests.support import records
 
@@ -27,7 +28,9 @@ def test_every_template_is_found_as_itself_within_other_text(spark):
     scanned = scan_licenses(documents(spark, [f"{FILLER * 9}{text}\n{FILLER * 9}" for _, text in TEMPLATES]))
     found = records(scanned, "doc_id")
     assert [row["licenses"] for row in found] == [[name] for name, _ in TEMPLATES]
-    assert {row["dice"] for row in found} == {1}
+    for row, (_, text) in zip(found, TEMPLATES, strict=True):
+        # The passage of a long licence may take in the next word, if another licence has that bigram.
+        assert row["dice"] >= (0.999 if len(bigrams(text)) > LONG_TEMPLATE else 1)
 
 
 def test_notices_are_found_however_they_are_set(spark):
@@ -40,6 +43,9 @@ def test_notices_are_found_however_they_are_set(spark):
         "All rights reserved.\nReleased under the MIT License.": ["LicenseRef-All-Rights-Reserved", "MIT"],
         FILLER * 5000 + "licensed   under the APACHE license version 2.0": ["Apache-2.0"],
         "She got her driving license under the old rules, and all rights were reserved for later.": [],
+        "// SPDX-License-Identifier: Zlib\nint main() {}": ["Zlib"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */": ["GPL-2.0", "MIT"],
+        "SPDX-License-Identifier:\nNothing follows.": [],
         "word": [],
         "": [],
         None: [],
@@ -51,6 +57,46 @@ def test_notices_are_found_however_they_are_set(spark):
     assert all(map(kept_clashes, found))
 
 
+def test_whole_licences_are_named_with_and_without_their_appendix(spark):
+    chance, cases = random.Random(5), []
+    for file in (files("fairlot.llm") / "license_texts").iterdir():
+        text = file.read_text("utf-8")
+        terms = re.split("END OF TERMS AND CONDITIONS|ADDENDUM", text)[0]
+        edited = " ".join("Quenal" if chance.random() < 0.01 else word for word in terms.split())
+        code = " ".join(f"x{number}" for number in range(4000))
+        cases += [(wording, [file.name.removesuffix(".txt")]) for wording in (text, terms, f"{code} {edited} {code}")]
+    found = records(scan_licenses(documents(spark, [text for text, _ in cases])), "doc_id")
+    assert [row["licenses"] for row in found] == [names for _, names in cases]
+    assert len(cases) == 39
+
+
+def passages(text: str, known: set[tuple]) -> list[str]:
+    words = text.split()
+    found = [text, *text.split("\n")]
+    for gap in STRETCH_GAPS:
+        runs = []
+        for place in (place for place, bigram in enumerate(pairwise(words)) if bigram in known):
+            if not runs or place - runs[-1][-1] > gap:
+                runs.append([])
+            runs[-1].append(place)
+        found += [" ".join(words[run[0] : run[-1] + 2]) for run in runs]
+    return found
+
+
+def test_passages_equal_those_of_a_plain_search_and_equal_templates_go_to_the_later_name(spark):
+    chance, template = random.Random(6), "a b c d e f"
+    pieces = ["a b c", "d e f", "b c d e", "e f", "\n", "x", "y z", " ".join(f"w{number}" for number in range(11))]
+    texts = [" ".join(chance.choices(pieces, k=chance.randint(1, 12))) for _ in range(400)]
+    expected = []
+    for text in texts:
+        scored = ((dice(each, template), each) for each in passages(text, bigrams(template)))
+        ranked = [(value * len(bigrams(each) & bigrams(template)), value) for value, each in scored if value >= 0.7]
+        expected.append(("second", max(ranked)[1]) if ranked else (None, None))
+    scanned = scan_licenses(documents(spark, texts), [("second", template), ("first", template)], threshold=0.7)
+    assert [(row["license"], row["dice"]) for row in records(scanned, "doc_id")] == expected
+    assert 40 < expected.count((None, None)) < 360
+
+
 def test_the_bounds_lose_no_match(spark):
     chance, words = random.Random(4), ["a", "b", "c", "d", "é"]
     # The last template holds every bigram, so each text is one passage.
