@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from fairlot.functions.binding import let
 from fairlot.llm.columns import packed, unpacked
-from fairlot.operators.keys import look_up
-from fairlot.workspace import materialize_with, shuffle_partitions
+from fairlot.operators.keys import Lookup, look_up
+from fairlot.workspace import materialize, materialize_with, shuffle_partitions
 
 # Poisson counts add up, so a higher rate is drawn in parts. That keeps exp(-rate) and each inversion small.
 RATE_PER_DRAW = 16
 CHARS_PER_PARTITION = 128 << 20
+# The repeats of one row are numbered in blocks of this many, side by side.
+REPEATS_PER_BLOCK = 1024
 
 _FRACTION_BITS = 53
 
@@ -78,6 +80,25 @@ def repetition_rates(
     return weighted.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
+def _with_occurrences(rows: DataFrame) -> DataFrame:
+    """Add a hash, the ``occurrence``, that tells the rows of one ``id`` apart; it is null if the id is unique.
+
+    Equal rows are counted and made anew, so their numbers depend on no order and no task has to see all of them.
+    """
+    repeated = Lookup.measured(rows.groupBy("id").agg(F.count("*").alias("n")).where("n > 1"))
+    unnumbered = F.lit(None).cast("long").alias("occurrence")
+    if repeated.entries.isEmpty():
+        return rows.select("*", unnumbered)
+    marked = repeated.attach(rows, ["id"])
+    alike = marked.where("n > 1").groupBy(rows.columns).count()
+    alike = alike.withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    blocks = alike.withColumn("start", F.expr(f"explode(sequence(0, count - 1, {REPEATS_PER_BLOCK}))"))
+    blocks = materialize(blocks.repartition(shuffle_partitions(rows.sparkSession), "content", "start"))
+    each = blocks.withColumn("n", F.expr(f"explode(sequence(start, least(start + {REPEATS_PER_BLOCK}, count) - 1))"))
+    numbered = each.select(*rows.columns, F.xxhash64("content", "n").alias("occurrence"))
+    return marked.where("n IS NULL").select(*rows.columns, unnumbered).union(numbered)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
@@ -91,14 +112,15 @@ def mix_sources(
 
     Adds ``copy_no``, from 0 for each document, and ``shuffle_key``, by which the result is sorted; columns of these
     names are replaced. A count of 0 leaves a document out. Null ids and null, empty or long texts are drawn like
-    any others, and rows that are equal in id and text draw alike.
+    any others. Rows that are equal in id and text draw the same count, but each its own places in the order. No
+    documents give no rows.
     """
     rates = repetition_rates(docs, weights, total_chars, source, text)
     n_chars = rates.agg(F.sum(F.expr("size * rate"))).first()[0] or 0
     n_partitions = max(shuffle_partitions(docs.sparkSession), math.ceil(n_chars / CHARS_PER_PARTITION))
 
-    rows = packed(docs, source=F.col(source), draw=F.xxhash64(F.lit(seed), doc_id, text))
-    rows = look_up(rows, rates.select("source", "rate"), ["source"]).where("rate > 0")
+    rows = packed(docs, id=F.col(doc_id), source=F.col(source), draw=F.xxhash64(F.lit(seed), doc_id, text))
+    rows = look_up(_with_occurrences(rows), rates.select("source", "rate"), ["source"]).where("rate > 0")
     n_parts = F.ceil(F.col("rate") / RATE_PER_DRAW)
 
     def add_part(count: Column, part: Column) -> Column:
@@ -106,7 +128,7 @@ def mix_sources(
 
     count = F.aggregate(F.sequence(F.lit(1), n_parts), F.lit(0), add_part)
     copies = rows.withColumn("copy_no", F.explode(let(count, lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)))))
-    key = uniform(F.col("draw"), F.lit("order"), F.col("copy_no"))
+    key = uniform(F.col("draw"), F.lit("order"), F.col("copy_no"), F.col("occurrence"))
     mixed = unpacked(copies, copy_no=F.col("copy_no"), shuffle_key=key)
     # The keys are uniform, so equal ranges of them balance the partitions without the sampling pass of a sort.
     in_ranges = mixed.repartitionById(n_partitions, (F.col("shuffle_key") * n_partitions).cast("int"))
