@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlot.operators.keys import look_up
+from fairlot.operators.keys import Lookup, look_up
 from fairlot.workspace import materialize, materialize_with
 
 # A graph is contracted until one task can finish it in some tens of megabytes.
@@ -47,12 +47,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     ends = F.explode(F.array("left", "right"))
     neighbours = edges.withColumn("node", ends).withColumn("other", ends)
     lowest = F.min_by("other", F.xxhash64("other", F.lit(found["n"])))
-    leaders = materialize(neighbours.groupBy("node").agg(lowest.alias("leader")))
+    leaders = Lookup.measured(neighbours.groupBy("node").agg(lowest.alias("leader")))
     for end in ("left", "right"):
-        edges = edges.join(leaders.withColumnRenamed("node", end), end).withColumn(end, F.col("leader")).drop("leader")
+        edges = leaders.attach(edges.withColumnRenamed(end, "node"), ["node"])
+        edges = materialize(edges.drop("node").withColumnRenamed("leader", end))
     contracted = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
 
     merged = connected_components(contracted.distinct(), edges_per_task).toDF("leader", "label")
-    labelled = look_up(leaders, merged, ["leader"]).select("node", F.coalesce("label", "leader").alias("label"))
+    labelled = look_up(leaders.entries, merged, ["leader"]).select("node", F.coalesce("label", "leader").alias("label"))
     smallest = labelled.groupBy("label").agg(F.min("node").alias("component"))
     return materialize(look_up(labelled, smallest, ["label"]).select("node", "component"))

@@ -3,7 +3,8 @@
 A group is cut into chunks of bounded load, and a task sees a tile of two chunks at a time. It skips pairs that it
 has already connected and returns one edge per member at most. Chunks first meet their neighbours on a ring,
 which connects a group of near copies at linear cost. Only members that then lie outside their group's main
-component are compared with all chunks, so the components are exactly those of comparing every pair.
+component are compared with all chunks, so the components are exactly those of comparing every pair. Where these
+strays are many, a sieve first takes out the members that cannot have any further link.
 """
 
 from collections.abc import Callable
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from fairlot.llm.components import connected_components
 from fairlot.operators.keys import Lookup
+from fairlot.workspace import materialize
 
 # On a ring of up to three chunks, every chunk meets every other.
 _COMPLETE_RING = 3
+# Every member is sent to each chunk of strays. Beyond this many, sieving the group first costs less.
+_FEW_STRAY_CHUNKS = 4
 
 # For one row of a tile and some others, given by their positions: which of the others it is linked with.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
@@ -46,13 +50,26 @@ def _each_of(n_chunks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(n_chunks) - 1))
 
 
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which the members outside their group's main component meet all members."""
+    hosts = members.withColumns({"chunk": _chunk_among("n_chunks"), "stray_chunk": _each_of("n_stray_chunks")})
+    strays = members.where("component != main").withColumns(
+        {"chunk": _each_of("n_chunks"), "stray_chunk": _chunk_among("n_stray_chunks")}
+    )
+    return hosts.unionByName(strays).withColumn("tile", F.expr("stray_chunk * n_chunks + chunk"))
+
+
 @dataclass(frozen=True)
 class Linker:
-    """How to tell links: ``payloads`` has one row per ``node``, and ``test_for`` prepares a tile of such rows."""
+    """How to tell links: ``payloads`` has one row per ``node``, and ``test_for`` prepares a tile of such rows.
+
+    A ``sieve`` gets members with their ``component`` so far, and must keep all that have a link to another one.
+    """
 
     payloads: DataFrame
     test_for: Callable[[pa.Table], LinkTest]
     chunk_load: int
+    sieve: Callable[[DataFrame], DataFrame] | None = None
 
     def components(self, members: DataFrame) -> DataFrame:
         """The ``connected_components`` of the links within groups, for rows of ``group``, ``node`` and ``load``."""
@@ -68,25 +85,24 @@ class Linker:
         if sizes.entries.where(is_large).isEmpty():
             return found
         large = members.where(is_large).join(found, "node", "left")
-        tiles = self._stray_tiles(large.withColumn("component", F.coalesce("component", "node")))
-        return found if tiles is None else connected_components(self._edges(tiles).union(found))
-
-    def _stray_tiles(self, members: DataFrame) -> DataFrame | None:
-        """Tiles in which the members outside their group's main component meet all members; None without any."""
+        split = self._in_split_groups(large.withColumn("component", F.coalesce("component", "node")))
+        scattered = F.col("n_stray_chunks") > _FEW_STRAY_CHUNKS
+        if self.sieve and split is not None and not split.where(scattered).isEmpty():
+            sieved = self.sieve(materialize(split.where(scattered)))
+            split = self._in_split_groups(materialize(split.where(~scattered).unionByName(sieved)))
+        return found if split is None else connected_components(self._edges(_stray_tiles(split)).union(found))
+
+    def _in_split_groups(self, members: DataFrame) -> DataFrame | None:
+        """The members of groups of several components, with the ``main`` one and the numbers of chunks; or None."""
+        members = members.select("group", "node", "load", "component")
         loads = members.groupBy("group", "component").agg(F.sum("load").alias("load"))
         split = loads.groupBy("group").agg(
             F.max_by("component", "load").alias("main"),
+            F.ceil(F.sum("load") / self.chunk_load).alias("n_chunks"),
             F.ceil((F.sum("load") - F.max("load")) / self.chunk_load).alias("n_stray_chunks"),
         )
         split = Lookup.measured(split.where("n_stray_chunks > 0"))
-        if split.entries.isEmpty():
-            return None
-        members = split.attach(members, ["group"]).where("main IS NOT NULL")
-        hosts = members.withColumns({"chunk": _chunk_among("n_chunks"), "stray_chunk": _each_of("n_stray_chunks")})
-        strays = members.where("component != main").withColumns(
-            {"chunk": _each_of("n_chunks"), "stray_chunk": _chunk_among("n_stray_chunks")}
-        )
-        return hosts.unionByName(strays).withColumn("tile", F.expr("stray_chunk * n_chunks + chunk"))
+        return None if split.entries.isEmpty() else split.attach(members, ["group"]).where("main IS NOT NULL")
 
     def _edges(self, tiles: DataFrame) -> DataFrame:
         test_for = self.test_for

@@ -5,7 +5,8 @@
 3. Within buckets, collision-corrected Jaccard estimates connect nodes into clusters of candidates.
 4. Within clusters, links are confirmed on the full shingle sets. Only these texts are ever shuffled.
 
-Buckets and clusters of any size are worked off in bounded tiles (see ``linking``); none is capped.
+Buckets and clusters of any size are worked off in bounded tiles (see ``linking``); none is capped. A large cluster
+of texts that are alike without being linked is thinned by ``prefix_filter`` instead of being compared pair by pair.
 """
 
 from fractions import Fraction
@@ -20,6 +21,7 @@ from fairlot.llm.batches import as_binaries, from_binaries, portions
 from fairlot.llm.columns import digest, packed, unpacked
 from fairlot.llm.hyperminhash import N_BUCKETS, REGISTER, band_keys, estimate_jaccard, lowest_plausible_estimate, sketch
 from fairlot.llm.linking import Linker, LinkTest
+from fairlot.llm.prefix_filter import possibly_linked
 from fairlot.llm.shingles import ShingleSets
 from fairlot.operators.keys import Lookup, look_up
 from fairlot.workspace import materialize, stage
@@ -40,7 +42,7 @@ def near_duplicates(
 
     Texts that are null or without words have no shingles and link with nothing. Texts of any length count whole.
     Each row is judged by its own text, so repeated rows give repeated results. A null id is never the smallest:
-    such a row is kept only if its component has no id at all. Other columns are ignored.
+    such a row is kept only if its component has no id at all. Other columns are ignored. No rows give no rows.
     """
     rows = _keyed(docs, doc_id, text)
     sketches = _sketches(rows, shingle_words, threshold)
@@ -115,7 +117,8 @@ def _candidate_clusters(nodes: DataFrame, threshold: float) -> DataFrame:
     # A bucket is named after its members, so that the same nodes are compared once and not in each band they share.
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("group"))
     crowded = Lookup.measured(buckets.where("n > 1").drop("n"))
-    members = banded.join(crowded.hinted(), "bucket").select("group", "node", F.lit(1).alias("load")).distinct()
+    members = crowded.attach(banded, ["bucket"]).where(F.isnotnull("group"))
+    members = members.select("group", "node", F.lit(1).alias("load")).distinct()
     least = lowest_plausible_estimate(threshold)
 
     def test_for(tile: pa.Table) -> LinkTest:
@@ -153,4 +156,7 @@ def _confirmed_components(
 
         return similar
 
-    return Linker(texts, test_for, CHUNK_BYTES).components(members.select("group", "node", "load"))
+    def sieve(scattered: DataFrame) -> DataFrame:
+        return possibly_linked(scattered, texts, shingle_words, Fraction(numerator, denominator))
+
+    return Linker(texts, test_for, CHUNK_BYTES, sieve).components(members.select("group", "node", "load"))

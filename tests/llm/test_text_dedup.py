@@ -1,16 +1,18 @@
 """Near-duplicate texts against brute force."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fairlot.llm import hyperminhash, text_dedup
+from fairlot.llm import hyperminhash, linking, text_dedup
+from fairlot.llm.prefix_filter import possibly_linked
 from fairlot.llm.shingles import ShingleSets
 from tests.llm.corpora import documents, kept_clashes, prose, smallest_linked, tricky_texts, with_clashes
-from tests.support import records
+from tests.support import column, records
 
 
 def shingle_set(text: str | None, size: int) -> set[tuple]:
@@ -93,3 +95,38 @@ def test_intersections_are_exact_for_common_and_rare_shingles():
     sets, prepared = [shingle_set(text, 1) for text in texts], ShingleSets(pa.array(texts), 1)
     for row, own in enumerate(sets):
         assert list(prepared.intersections(row, np.arange(row))) == [len(own & other) for other in sets[:row]]
+
+
+def test_a_similarity_of_exactly_the_threshold_links(spark):
+    texts = [numbered(0, 100), numbered(0, 80), numbered(200, 300), numbered(200, 279)]
+    found = records(text_dedup.near_duplicates(documents(spark, texts), shingle_words=1), "doc_id")
+    assert [row["component_id"] for row in found] == [0, 0, 2, 3]
+
+
+def true_links(texts: list[str], size: int) -> list[tuple[int, int]]:
+    pairs = combinations(enumerate(shingle_set(text, size) for text in texts), 2)
+    return [(a, b) for (a, one), (b, other) in pairs if 5 * len(one & other) >= 4 * len(one | other)]
+
+
+def test_texts_around_one_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(text_dedup, "CHUNK_BYTES", 5000)
+    tiled, stray_tiles = [], linking._stray_tiles
+    monkeypatch.setattr(linking, "_stray_tiles", lambda members: tiled.append(members.count()) or stray_tiles(members))
+    # Any two of these have a similarity of 0.71. Ten get a near copy.
+    texts = [f"{numbered(0, 60)} {numbered(start, start + 12)}" for start in range(100, 8100, 20)]
+    texts += [f"{text} more" for text in texts[:10]]
+    found = column(text_dedup.near_duplicates(documents(spark, texts), 2), "component_id", "doc_id")
+    assert found == list(smallest_linked(range(len(texts)), true_links(texts, 2)).values())
+    assert 0 < sum(tiled) <= 20
+
+
+def test_the_rarest_shingles_rule_out_no_link(spark):
+    chance, texts = random.Random(4), []
+    for number in range(150):
+        words = [*numbered(0, chance.randint(0, 30)).split(), *(f"own{number}-{n}" for n in range(chance.randint(4, 9)))]
+        texts += [" ".join(words), " ".join([*words, *(f"more{number}-{n}" for n in range(chance.randint(1, 12)))])]
+    docs = documents(spark, texts).withColumnRenamed("doc_id", "node")
+    members = docs.selectExpr("0 AS group", "node", "node AS component")
+    kept = set(column(possibly_linked(members, docs, 1, Fraction(4, 5)), "node", "node"))
+    assert {end for link in true_links(texts, 1) for end in link} <= kept
+    assert 50 < len(kept) < 250
