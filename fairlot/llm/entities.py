@@ -3,16 +3,33 @@
 A mention is a piece of text as it stands. Its entity is its kind and its value, which all spellings share.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fairlot.functions.binding import let
-from fairlot.llm.names import FULL_TITLES, GIVEN_NAMES, PLACE_WORDS, SHORT_TITLES, STREET_PARTICLES, STREET_WORDS
+from fairlot.llm.names import (
+    ARABIC_TITLES,
+    FULL_TITLES,
+    GIVEN_NAMES,
+    HAN_SURNAMES,
+    HAN_TITLES,
+    PLACE_WORDS,
+    SHORT_TITLES,
+    STREET_PARTICLES,
+    STREET_WORDS,
+)
 
 GIVEN_NAME, SURNAME = "given_name", "surname"
+# Given names that no list has, and that ``people`` learns from the corpus.
+LEARNED_NAMES = FEMALE_NAME, MALE_NAME, NEUTRAL_NAME = "female_name", "male_name", "neutral_name"
+
+
+def any_of(words: Iterable[str]) -> str:
+    """A pattern for any of some plain words."""
+    return f"(?:{'|'.join(words)})"
 
 
 class Form(NamedTuple):
@@ -27,12 +44,12 @@ _HEXTET = r"\p{XDigit}{1,4}"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|[sr]k_live_)"
 _ASSIGNMENT = r"""(?:(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?|Bearer )"""
 _IN_SECRET = r"""[^\s"',;]"""
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_NAME_WORD = r"(?:\p{Lu}\p{Ll}++){1,3}"
+START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+NAME_WORD = r"(?:\p{Lu}\p{Ll}++){1,3}"
 
-_STREET = {language: f"(?:{'|'.join(words)})" for language, words in STREET_WORDS.items()}
-_PARTICLE = f"(?:{'|'.join(STREET_PARTICLES)})"
-_STREET_NAME = f"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}"
+_STREET = {language: any_of(words) for language, words in STREET_WORDS.items()}
+_PARTICLE = any_of(STREET_PARTICLES)
+_STREET_NAME = f"{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
 _HOUSE = r"\d{1,5}+[A-Za-z]?"
 _STREET_ADDRESSES = (
     f"{_HOUSE} {_STREET_NAME} {_STREET['English']}",
@@ -41,7 +58,7 @@ _STREET_ADDRESSES = (
     f"{_STREET['Spanish']} (?:{_PARTICLE} ){{0,2}}{_STREET_NAME},? {_HOUSE}",
 )
 # The parts of a street address that tell nothing of where it is.
-STREET_FRAME = f"(?:{_STREET['German']}|{_START}(?:{'|'.join(_STREET.values())}|{_PARTICLE})){_END}"
+STREET_FRAME = f"(?:{_STREET['German']}|{START}(?:{'|'.join(_STREET.values())}|{_PARTICLE})){END}"
 
 # Where two forms fit at one place, the earlier one counts.
 FORMS = {
@@ -66,7 +83,7 @@ FORMS = {
 }
 # Kinds whose spellings differ in separators, and kinds whose spellings differ in case.
 GROUPED = ("iban", "card", "ssn", "phone")
-CASELESS = ("email", "ipv6", GIVEN_NAME, SURNAME)
+CASELESS = ("email", "ipv6", GIVEN_NAME, SURNAME, *LEARNED_NAMES)
 
 # Scripts without blanks between words run straight into a number, so only these characters rule a form out.
 _ADJOINING = r"[\p{Lu}\p{Ll}\p{N}]"
@@ -74,16 +91,27 @@ _ANY_FORM = f"(?<!{_ADJOINING})(?:{'|'.join(form.pattern for form in FORMS.value
 _GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
 _TITLES = f"(?:{'|'.join(SHORT_TITLES + FULL_TITLES)})"
 _ADDRESS = rf"(?:(?:{'|'.join(SHORT_TITLES)})\.?|{'|'.join(FULL_TITLES)}) "
-_NAME_PART = rf"(?:\p{{Lu}}(?:\. |['’]))*+{_NAME_WORD}{_END}"
-_PLACE = f"(?:{'|'.join(PLACE_WORDS)}){_END}"
+_NAME_PART = rf"(?:\p{{Lu}}(?:\. |['’]))*+{NAME_WORD}{END}"
+_PLACE = f"(?:{'|'.join(PLACE_WORDS)}){END}"
+FURTHER_NAME_PART = f"[ -](?!{_PLACE}){_NAME_PART}"
 # The first test is cheap and fails at almost every place, which spares trying the lists there.
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -]\p{{Lu}}){_START}"
-    rf"(?:(?:{_ADDRESS}){{1,3}}|{_GIVEN}[ -]){_NAME_PART}(?:[ -](?!{_PLACE}){_NAME_PART})*+"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -]\p{{Lu}}){START}"
+    rf"(?:(?:{_ADDRESS}){{1,3}}|{_GIVEN}[ -]){_NAME_PART}(?:{FURTHER_NAME_PART})*+"
+)
+_ARABIC, _HAN = r"[ء-ْ]", r"[一-鿿]"
+_WITHOUT_CAPITALS = f"[{_ARABIC}{_HAN}]"
+_ARABIC_GIVEN = f"{any_of(GIVEN_NAMES['Arabic', 'female'] + GIVEN_NAMES['Arabic', 'male'])}{END}"
+# An Arabic name goes on with the names of forefathers, and ends in a family name with the article.
+_PERSON_WITHOUT_CAPITALS = (
+    f"{any_of(HAN_SURNAMES)}{_HAN}{{0,2}}?(?={any_of(HAN_TITLES)})|"
+    f"{START}(?:{_ARABIC_GIVEN}|(?<={any_of(ARABIC_TITLES)} )(?!ال){_ARABIC}{{2,}}+)"
+    f"(?: {_ARABIC_GIVEN})*+(?: ال{_ARABIC}++)?"
 )
-_IN_CAPITALS = rf"{_START}\p{{Lu}}{{2,}}+{_END}"
+_IN_CAPITALS = rf"{START}\p{{Lu}}{{2,}}+{END}"
+_WHOLE_WORD = f"{START}$0{END}".replace("\\", r"\\")
 # What may have to be replaced: any form, and any capitalised word, as it may repeat a part of a name.
-REPLACEABLE = f"{_ANY_FORM}|{_START}{_NAME_WORD}{_END}|{_IN_CAPITALS}"
+REPLACEABLE = f"{_ANY_FORM}|{START}{NAME_WORD}{END}|{_IN_CAPITALS}"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -96,13 +124,15 @@ def mentions(text: Column) -> Column:
     # Every form holds one of these, and looking for them is far cheaper than trying the forms.
     may_hold_forms = text.rlike("[0-9@_=:]") | text.contains("AKIA") | text.contains("ASIA") | text.contains("Bearer")
     forms = F.when(may_hold_forms, matches(text, _ANY_FORM)).otherwise(F.array())
-    name_words = matches(F.array_join(matches(text, _PERSON), " "), f"{_START}(?!{_TITLES}{_END}){_NAME_WORD}")
+    name_words = matches(F.array_join(matches(text, _PERSON), " "), f"{START}(?!{_TITLES}{END}){NAME_WORD}")
 
     def with_capitals(words: Column) -> Column:
         capitals = F.array_intersect(F.transform(words, lambda word: F.upper(word)), matches(text, _IN_CAPITALS))
         return F.when(F.size(words) > 0, F.concat(words, capitals)).otherwise(words)
 
-    return F.array_distinct(F.concat(forms, let(name_words, with_capitals)))
+    uncased = matches(F.array_join(matches(text, _PERSON_WITHOUT_CAPITALS), " "), r"\S{2,}")
+    uncased = F.when(text.rlike(_WITHOUT_CAPITALS), uncased).otherwise(F.array())
+    return F.array_distinct(F.concat(forms, let(name_words, with_capitals), uncased))
 
 
 def kind_of(mention: Column) -> Column:
@@ -145,6 +175,17 @@ def spelled_like(kind: Column, value: Column, spelling: Column) -> Column:
     )
 
 
-def rewritten(text: Column, replace: Callable[[Column], Column]) -> Column:
-    """The text with ``replace`` applied to everything that may be a mention, in one pass from left to right."""
-    return interleaved(F.split(text, REPLACEABLE), F.transform(matches(text, REPLACEABLE), replace))
+def rewritten(text: Column, edits: Column) -> Column:
+    """The text with each mention that the map ``edits`` has replaced. No replacement is replaced again."""
+
+    def one_pass(text: Column, pattern: Column) -> Column:
+        pieces = F.transform(F.regexp_extract_all(text, pattern, 0), lambda piece: F.coalesce(edits[piece], piece))
+        return interleaved(F.split(text, pattern), pieces)
+
+    def with_uncased(names: Column) -> Column:
+        # No capital marks these names, so the text's own make the pattern, each ahead of any that it starts with.
+        listed = F.array_join(F.sort_array(names, asc=False), "|")
+        own = F.concat(F.lit(f"{REPLACEABLE}|"), F.regexp_replace(listed, f"{_ARABIC}+", _WHOLE_WORD))
+        return F.when(F.size(names) > 0, one_pass(text, own)).otherwise(one_pass(text, F.lit(REPLACEABLE)))
+
+    return let(F.filter(F.map_keys(edits), lambda mention: mention.rlike(rf"\A{_WITHOUT_CAPITALS}+\z")), with_uncased)

@@ -16,12 +16,39 @@ GIVEN_NAMES = {
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
+    ("Arabic", "female"): "خديجة زينب عائشة فاطمة ليلى مريم".split(),
+    ("Arabic", "male"): "إبراهيم أحمد خالد محمد محمود يوسف".split(),
 }
 
 # Forms of address in English, German, French and Spanish, shortened and in full.
 SHORT_TITLES = "Mr Mrs Ms Dr Prof Mme Mlle Sr Sra Srta".split()
 FULL_TITLES = "Miss Sir Herr Herrn Frau Monsieur Madame Señor Señora Doña".split()
 
+FEMALE_TITLES = "Mrs Ms Miss Frau Mme Mlle Madame Sra Srta Señora Doña".split()
+MALE_TITLES = "Mr Sir Herr Herrn Monsieur Sr Señor".split()
+# Forms of address that stand before an Arabic name, and after a Chinese or Japanese one.
+ARABIC_TITLES = "السيد السيدة الآنسة الدكتور الدكتورة الأستاذ الأستاذة".split()
+HAN_TITLES = "先生 女士 小姐 教授 博士 さん 様".split()
+# Common Chinese and Japanese family names, which tell where a name starts in text without blanks.
+HAN_SURNAMES = "王 李 张 刘 陈 杨 黄 赵 吴 周 徐 孙 马 朱 胡 郭 林 佐藤 鈴木 高橋 田中 伊藤 渡辺 山本 中村".split()
+
+# What marks capitalised words as a person's name: introductions and verbs of meeting before them, verbs after them.
+INTRODUCTIONS = (
+    "dear, my name is, signed by, written by, "
+    "ich heiße, mein Name ist, je m'appelle, écrit par, me llamo, escrito por"
+).split(", ")
+VERBS_OF_MEETING = "asked called emailed married met phoned thanked told".split()
+VERBS_OF_PEOPLE = VERBS_OF_MEETING + (
+    "died, replied, said, says, signed, was born, wrote, sagte, schrieb, a dit, a écrit, dijo, escribió"
+).split(", ")
+# Articles and prepositions of place, which mark them as the name of something else.
+WORDS_BEFORE_THINGS = "the an in at near das im le la les dans el los en".split()
+# Words that often open a sentence right before a name.
+SENTENCE_OPENERS = """
+    After And As At Before But Dear If In Later So The Then This Today When While Yesterday
+    Als Das Der Die Ein Eine Le La Les Un Une El Los Las Una
+    """.split()
+
 # Words for things that are named after people. After a full name, they are no part of it.
 PLACE_WORDS = "Airport Avenue Bridge Foundation Hospital Library Museum Road School Square Street University".split()
 
@@ -38,6 +65,14 @@ STREET_PARTICLES = "de del des du la las los".split()
 # Endings that show the gender of a name's bearer, in Latin, Cyrillic and Greek script.
 GENDER_ENDINGS = "ová ova ov eva ev ska ski dóttir son a o ова ов ева ев ина ин ская ский ος ης ου".split()
 
+# For making up names in a script: a vowel and a consonant, and endings of female, male and other given names.
+SYLLABLES = {"Latin": "ab", "Cyrillic": "аб", "Greek": "αβ"}
+GIVEN_NAME_ENDINGS = {
+    "Latin": ("a ia ina ella ette", "o io us ert ander", "en is ey"),
+    "Cyrillic": ("ина ия ана", "ий ан имир", "и е"),
+    "Greek": ("ία ίνα ούλα", "ος ης ίων", "ι ις"),
+}
+
 # For each class of characters, the first that fits, those that may stand in for it.
 ALPHABETS = {
     r"\p{N}": "0123456789",

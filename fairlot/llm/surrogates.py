@@ -9,6 +9,7 @@ document and spelling, and different entities stay different.
 import hashlib
 import hmac
 import json
+from collections.abc import Mapping
 from functools import reduce
 from itertools import count
 
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from fairlot.functions.binding import let
 from fairlot.llm import entities
 from fairlot.llm.columns import digest, packed, unpacked
-from fairlot.llm.entities import GIVEN_NAME, SURNAME, by_kind, matches
-from fairlot.llm.names import ALPHABETS, GENDER_ENDINGS, GIVEN_NAMES
-from fairlot.operators.keys import look_up, not_stored
+from fairlot.llm.entities import GIVEN_NAME, LEARNED_NAMES, SURNAME, by_kind, matches
+from fairlot.llm.names import ALPHABETS, GENDER_ENDINGS, GIVEN_NAME_ENDINGS, GIVEN_NAMES, SYLLABLES
+from fairlot.llm.people import find_mentions
+from fairlot.operators.keys import first_per_key, look_up, not_stored
 from fairlot.workspace import materialize, materialize_with
 
 # A value that collides this often has a format with few free values left. Each further draw is longer by one.
@@ -62,6 +64,27 @@ def _scrambled(text: Column, seed: Column, hexadecimal: Column) -> Column:
     return F.array_join(F.transform(_characters(text), stand_in), "")
 
 
+def _by_script(word: Column, cases: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(word.rlike(rf"^\p{{Is{script}}}"), case) for script, case in cases.items()))
+
+
+def _speakable(word: Column, length: Column) -> Column:
+    """Vowels and consonants of the word's script in turn, ending in a consonant. A word of another script stays."""
+    syllable = _by_script(word, {script: F.lit(letters) for script, letters in SYLLABLES.items()})
+    return F.coalesce(F.right(F.repeat(syllable, length), length), word)
+
+
+def _made_up_given_name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
+    """A stem that gains a syllable after many collisions, and an ending of the name's script and gender."""
+    endings = {
+        script: by_kind(kind, {name: F.lit(each.split()) for name, each in zip(LEARNED_NAMES, lists)}, F.lit(None))
+        for script, lists in GIVEN_NAME_ENDINGS.items()
+    }
+    ending = let(_by_script(value, endings), lambda some: F.get(some, F.pmod(F.hash(seed), F.size(some))))
+    stem = _speakable(value, 3 + 2 * (attempt / ATTEMPTS_IN_FORMAT).cast("int"))
+    return F.concat_ws("", _scrambled(stem, seed, F.lit(False)), ending)
+
+
 def _address(value: Column, seed: Column, attempt: Column) -> Column:
     """An IPv4 address with as many digits in each part; after many collisions any, and at last one of IPv6."""
 
@@ -123,13 +146,15 @@ def _surrogate(key: str) -> Column:
         return by_kind(kind, checked, F.concat(head, new, tail))
 
     def drawn(seed: Column) -> Column:
-        new = let(is_hexadecimal, lambda hexadecimal: _scrambled(F.concat(filler, body), seed, hexadecimal))
+        shape = let(F.concat(filler, body), lambda old: by_kind(kind, {SURNAME: _speakable(old, F.length(old))}, old))
+        new = let(is_hexadecimal, lambda hexadecimal: _scrambled(shape, seed, hexadecimal))
         whole = {
             GIVEN_NAME: _given_name_swaps(key)[value],
             "ipv4": _address(value, seed, attempt),
             "street": _street(F.concat(filler, value), seed),
         }
-        return by_kind(kind, whole, let(new, completed))
+        made_up = _made_up_given_name(kind, F.concat(filler, value), seed, attempt)
+        return F.when(kind.isin(*LEARNED_NAMES), made_up).otherwise(by_kind(kind, whole, let(new, completed)))
 
     return let(keyed_hash(key, F.concat_ws(":", kind, attempt, value)), drawn)
 
@@ -137,18 +162,20 @@ def _surrogate(key: str) -> Column:
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``value``: no other entity's, and no real value of the kind.
 
-    Of entities that draw alike, the smallest value keeps the draw. Given names are the exception to the second rule:
-    they change places within their list, as any list of real names may be used up.
+    Of entities that draw alike, the smallest value keeps the draw. Listed given names are the exception to the second
+    rule: they change places within their list, as any list of real names may be used up.
     """
     waiting, left = materialize_with(found.select(_ENTITY).distinct(), n=F.count("*"))
-    claim = F.struct("kind", "surrogate").alias("claim")
+    # All names that are made up draw from one pool.
+    pool = F.when(F.col("kind").isin(*LEARNED_NAMES), SURNAME).otherwise(F.col("kind"))
+    claim = F.struct(pool.alias("pool"), "surrogate").alias("claim")
     taken = waiting.where(F.col("kind") != GIVEN_NAME).toDF("kind", "surrogate").select(claim)
-    passes_for_given_name = (F.col("kind") == SURNAME) & F.isnotnull(_given_name_swaps(key)[F.col("surrogate")])
+    passes_for_given_name = (pool == SURNAME) & F.isnotnull(_given_name_swaps(key)[F.col("surrogate")])
     surrogate, n_waiting, settled = _surrogate(key), left["n"], []
     for attempt in count():
         drawn = waiting.withColumn("attempt", F.lit(attempt)).select(*_ENTITY, surrogate.alias("surrogate"))
         free = not_stored(drawn.select("*", claim), taken, "claim").where(~passes_for_given_name)
-        winners = free.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
+        winners = first_per_key(free, ["claim"], ["value"]).drop("claim")
         winners, won = materialize_with(winners, n=F.count("*"))
         settled.append(winners)
         n_waiting -= won["n"]
@@ -162,8 +189,9 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in their texts, plus ``n_entities`` replaced in each and their sorted ``entity_kinds``.
 
-    ``entities`` tells what is detected. Once a text names a person, each word of the name is replaced throughout
-    that text, in capitals too. Whoever knows ``key``, or can read the job's plans, can test guesses of the values.
+    ``entities`` and ``people`` tell what is detected. Once a text names a person, each word of the name is replaced
+    throughout that text, in capitals too, but not in lower case, where it may be an ordinary word. Whoever knows
+    ``key``, or can read the job's plans, can test guesses of the values.
 
     Texts of any length are rewritten whole. Null, empty and clean texts stay as they are. No id is needed, so every
     row stays, and equal texts are rewritten alike. Columns with the names of the two results are replaced.
@@ -172,9 +200,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     rows = packed(docs, text=F.col(text), digest=digest(F.col(text)))
     kind, mention = F.col("kind"), F.col("mention")
     found = materialize(
-        rows.select("digest", F.explode(entities.mentions(F.col("text"))).alias("mention"))
-        .distinct()
-        .withColumn("kind", entities.kind_of(mention))
+        find_mentions(rows.select("digest", "text"))
         .withColumn("label", entities.label_of(kind, mention))
         .withColumn("spelling", F.substr(mention, F.length("label") + 1))
         .withColumn("value", entities.value_of(kind, F.col("spelling")))
@@ -184,9 +210,9 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     edits = by_text.agg(
         F.map_from_entries(F.collect_list(F.struct(mention, replacement))).alias("edits"),
         F.size(F.collect_set(F.struct(*_ENTITY))).alias("n_entities"),
-        F.sort_array(F.collect_set(kind)).alias("kinds"),
+        F.sort_array(F.collect_set(F.when(kind.isin(*LEARNED_NAMES), GIVEN_NAME).otherwise(kind))).alias("kinds"),
     )
-    changed = entities.rewritten(F.col("text"), lambda piece: F.coalesce(F.col("edits")[piece], piece))
+    changed = entities.rewritten(F.col("text"), F.col("edits"))
     return unpacked(
         look_up(rows, edits, ["digest"]),
         **{text: F.when(F.isnotnull("edits"), changed).otherwise(F.col("text"))},
