@@ -1,5 +1,7 @@
 """Encoding and decoding by joins against the tokenizer."""
 
+import re
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,13 @@ def test_unknown_ids_are_skipped(spark, word_vocabulary):
     assert column(bpe.decode(encoded, word_vocabulary), "decoded", "n") == ["a</w> <|endoftext|>", ""]
 
 
+def test_decoding_moves_no_rows_so_that_pieces_stay_in_order(spark, word_vocabulary, capsys):
+    encoded = spark.range(10**12).select(F.array(F.col("id").cast("int")).alias("ids"))
+    bpe.decode(encoded, word_vocabulary).explain()
+    steps = set(re.findall(r"\w*(?:Exchange|Join|Sort)\b", capsys.readouterr().out))
+    assert steps == {"BroadcastExchange", "BroadcastHashJoin"}
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark, byte_vocabulary):
     for step in bpe.encode, bpe.decode:
         with pytest.raises(ValueError, match="this tokenizer"):
