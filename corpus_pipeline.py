@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Every result is written to the shared folder and read again, so a lost
 executor never costs more than a part of one stage.
+
+Every stage reads texts of any length whole, and gives no rows for no documents. All but the last carry further
+columns along unchanged, whatever their names; the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
