@@ -2,12 +2,17 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Every result is written to the shared folder and read again, so a lost
-executor never costs more than a part of one stage.
+executor never costs more than a part of one stage, and ``resume`` takes up a stopped run after its last whole stage.
 
 Every stage reads texts of any length whole, and gives no rows for no documents. All but the last carry further
 columns along unchanged, whatever their names; the last ignores them.
 """
 
+import hashlib
+import json
+import logging
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,10 @@ from fairlot.llm.columns import packed, unpacked
 from fairlot.llm.mixing import mix_sources
 from fairlot.llm.surrogates import replace_personal_data
 from fairlot.llm.text_dedup import drop_near_duplicates
-from fairlot.workspace import spread, stage
+from fairlot.sources import files
+from fairlot.workspace import new_folder, spread
+
+log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +69,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. No documents give no rows."""
+    return resume(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """``run``, keeping each stage's result in the shared ``folder`` and reusing the results that are there already.
+
+    A result gets its name only when it is whole. It is reused while the input files and settings behind it, and behind
+    all stages before it, are unchanged; a stale one is left in place. Changed code needs a new folder.
+    """
     docs = queries.table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+    for (name, step), fingerprint in zip(STAGES, _fingerprints(spark, sf_dir), strict=True):
+        result = f"{folder}/{name}-{fingerprint}"
+        if files.exists(spark, result):
+            log.info("reusing %s", result)
+        else:
+            files.create_new(spark, result, step(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(result)
     return docs
+
+
+def _fingerprints(spark: SparkSession, sf_dir: str) -> Iterator[str]:
+    """For each stage, a digest of all that it and the stages before it take from outside the code."""
+    taken = {
+        "toxicity": files.signature(spark, f"{sf_dir}/labels.parquet"),
+        "personal_data": queries.surrogate_key(spark),
+        "bpe": queries.vocabulary(queries.WORD_TOKENIZER).definition,
+    }
+    fingerprint = files.signature(spark, f"{sf_dir}/documents.parquet")
+    for name, _ in STAGES:
+        fingerprint = hashlib.sha256(json.dumps([fingerprint, name, taken.get(name)]).encode()).hexdigest()[:16]
+        yield fingerprint

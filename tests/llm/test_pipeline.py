@@ -1,10 +1,13 @@
 """The corpus pipeline, stage by stage. The texts, the insults and the address are made up."""
 
 import random
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fairlot.llm import queries
 from fairlot.operators import keys
 from fairlot.schemas import INT, LONG, TEXT, record
 from fairlot.workspace import stage
@@ -52,6 +55,51 @@ def test_each_stage_takes_effect_without_broadcast_lookups(spark, folder, word_v
     ]
 
 
+@pytest.fixture
+def started(monkeypatch) -> list[str]:
+    """The stages that have been started. Each is replaced by one that only appends its initial to the texts."""
+    names = []
+
+    def sign(name, spark, docs, sf_dir):
+        names.append(name)
+        return docs.withColumn("text", F.concat("text", F.lit(name[0])))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(sign, name)) for name, _ in corpus_pipeline.STAGES])
+    return names
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, folder, started, monkeypatch):
+    def fail_in_a_task(spark, docs, sf_dir):
+        return docs.withColumn("text", F.when(F.col("doc_id") == 203, F.raise_error("stopped")).otherwise("half"))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:3], ("mixing", fail_in_a_task)])
+        corpus_pipeline.resume(spark, folder, f"{folder}/results")
+    assert started == ["toxicity", "near_duplicates", "personal_data"]
+
+    for _ in range(2):
+        result = corpus_pipeline.resume(spark, folder, f"{folder}/results")
+        assert started == ["toxicity", "near_duplicates", "personal_data", "mixing", "bpe"]
+        assert result.count() == 207
+        assert result.where("doc_id = 203").first()["text"] == "tnpmb"
+
+
+def test_a_change_reruns_the_stage_that_it_touches_and_all_later_ones(spark, folder, tmp_path, started, monkeypatch):
+    def n_rerun() -> int:
+        started.clear()
+        corpus_pipeline.resume(spark, folder, f"{folder}/results")
+        return len(started)
+
+    assert n_rerun() == 5
+    monkeypatch.setattr(queries, "WORD_TOKENIZER", queries.BYTE_TOKENIZER)
+    assert n_rerun() == 1
+    monkeypatch.setattr(queries, "surrogate_key", lambda spark: "a key made up for this test")
+    assert n_rerun() == 3
+    for table, schema in ("labels", LABELS), ("documents", DOCUMENTS):
+        land(tmp_path / f"{table}.parquet", [{"doc_id": 300}], schema)
+        assert n_rerun() == 5
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     land(tmp_path / "documents.parquet", [], DOCUMENTS)
     land(tmp_path / "labels.parquet", [], LABELS)
