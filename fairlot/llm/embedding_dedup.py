@@ -3,7 +3,8 @@
 1. Equal vectors become one node with a weight. Each node joins the clusters of its nearest centroids: as many
    as it takes for probe pairs planted at the threshold to share one.
    Clusters of many shards are clustered again, each on its own, and all are cut into shards of bounded size.
-2. Every shard gets a pruned graph, and a node's lists from its shards are united.
+2. Every shard gets a pruned graph, and a node's lists from its shards are united. Edges only show the way, so they
+   are chosen on unit vectors in half precision, which are cheap to shuffle.
 3. Every node searches the shards of its clusters greedily from their medoids, and expands whatever is in range.
    Hits are verified in double precision. A pair counts only in the first cluster that both ends share, so a task
    returns one count and one edge per node instead of pairs.
@@ -25,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fairlot.llm.batches import as_lists, as_matrix, list_lengths, portions
+from fairlot.llm.batches import as_binaries, as_lists, as_matrix, from_binaries, list_lengths, offsets_of
 from fairlot.llm.components import connected_components, smallest_reachable
 from fairlot.llm.proximity_graph import Graph, build_edges, centroids, cosines, directions, nearest, overlap_needed
 from fairlot.llm.recall_audit import ROUNDING, Audit
@@ -98,7 +99,10 @@ def near_duplicates(
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    rows = embeddings.select(F.col(vec_id).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = embeddings.select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"))
+    # Single precision travels as it is: the tasks widen it without loss.
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     usable = F.expr("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
     rows = rows.withColumn("key", F.when(usable, F.expr("struct(xxhash64(vector) AS a, xxhash64(1, vector) AS b)")))
     figures = F.min("id").alias("id"), F.count("*").alias("weight"), F.any_value("vector").alias("vector")
@@ -256,19 +260,20 @@ def _findings(nodes: DataFrame, centres: np.ndarray, threshold: float, settings:
 
     crowd = F.when(F.isnotnull("peer"), F.col("core")).otherwise(_NO_CROWD).alias("crowd")
     members = placed.select("node", "draw", "weight", "vector", "clusters", crowd)
-    members = _divided(members, len(centres), threshold, settings).withColumn("cluster", F.explode("clusters"))
-    sections = members.groupBy("cluster", "crowd").agg(F.ceil(F.count("*") / settings.shard_size).alias("n_shards"))
-    sections = Lookup.measured(sections)
-    shard = F.expr("shiftleft(bigint(crowd), 32) + pmod(draw, n_shards)")
-    members = sections.attach(members, ["cluster", "crowd"]).withColumn("shard", shard).drop("n_shards")
+    members = _divided(members, len(centres), threshold, settings)
+    sections = members.select(F.explode("clusters").alias("cluster"), "crowd").groupBy("cluster", "crowd")
+    sections = Lookup.measured(sections.agg(F.ceil(F.count("*") / settings.shard_size).alias("n_shards")))
+    lists = _united_lists(_in_shards(_with_rough_directions(members), sections), settings.degree)
 
     partners = sections.hinted().toDF("cluster", "other_crowd", "n_shards")
-    visits = members.join(_united_lists(members, settings.degree), "node").join(partners, "cluster")
+    # A node meets its list before it is copied to its shards, so that join moves each vector once.
+    visits = _in_shards(members.join(lists, "node"), sections).join(partners, "cluster")
     visits = visits.where(f"crowd != other_crowd OR crowd = {_NO_CROWD}")
     visits = visits.withColumn("part", F.expr("explode(sequence(0, n_shards - 1))"))
     other = F.expr("shiftleft(bigint(other_crowd), 32) + part")
     visits = visits.withColumns({"asking": F.least("shard", other), "searched": F.greatest("shard", other)})
-    beam = settings.beam
+    visits = visits.withColumn("neighbours", F.when(F.col("shard") == F.col("searched"), F.col("neighbours")))
+    visits, beam = visits.drop("crowd", "other_crowd", "n_shards", "part"), settings.beam
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile.sort_by("draw"), threshold, beam)
@@ -281,16 +286,34 @@ def _in_groups(rows: DataFrame, *key: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
 
 
+def _in_shards(members: DataFrame, sections: Lookup) -> DataFrame:
+    """A row for each ``cluster`` of each member, with its ``shard`` there."""
+    places = sections.attach(members.withColumn("cluster", F.explode("clusters")), ["cluster", "crowd"])
+    return places.withColumn("shard", F.expr("shiftleft(bigint(crowd), 32) + pmod(draw, n_shards)")).drop("n_shards")
+
+
+def _with_rough_directions(members: DataFrame) -> DataFrame:
+    """Replace ``vector`` by ``direction``, the bytes of its unit vector in half precision."""
+
+    @F.arrow_udf("binary")
+    def rough_direction(vectors: pa.Array) -> pa.Array:
+        units, lengths = directions(_vectors(vectors)).astype(np.float16), list_lengths(vectors)
+        return as_binaries(units[np.arange(units.shape[1]) < lengths[:, None]], offsets_of(lengths))
+
+    return members.withColumn("direction", rough_direction("vector")).drop("vector")
+
+
 def _united_lists(members: DataFrame, degree: int) -> DataFrame:
     """The ``neighbours`` of each ``node`` from all its shards: at most ``degree`` from each."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
-        sources, targets = build_edges(directions(_vectors(shard["vector"])), degree)
+        rough = _vectors(as_lists(*from_binaries(shard["direction"], np.float16)))
+        sources, targets = build_edges(directions(rough), degree)
         lists = as_lists(shard["node"].to_numpy()[targets], np.searchsorted(sources, np.arange(len(shard) + 1)))
         return pa.table({"node": shard["node"], "neighbours": lists})
 
-    shards = _in_groups(members.select("cluster", "shard", "node", "draw", "vector"), "cluster", "shard")
+    shards = _in_groups(members.select("cluster", "shard", "node", "draw", "direction"), "cluster", "shard")
     lists = shards.applyInArrow(build, "node long, neighbours array<long>")
     return lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 

@@ -15,7 +15,8 @@ _CELLS_AT_A_TIME = 1 << 22
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each vector times a power of two that brings it near length 1: exact, and safe to square."""
+    """Each vector as doubles, times a power of two that brings it near length 1: exact, and safe to square."""
+    vectors = vectors.astype(np.float64, copy=False)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
