@@ -5,6 +5,20 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session end an Arrow batch at ``BATCH_BYTES``, unless it names a size of its own.
+
+    Spark's default lets thousands of whole texts into a batch, and the JVM and the Python worker each keep several
+    times its size outside the heap. Plans run later than they are built, so the setting has to stay. No row is cut.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from fairlot.llm.batches import as_binaries, as_lists, from_binaries, list_lengths, offsets_of, portions, regrouped
+from fairlot.llm.batches import (
+    as_binaries,
+    as_lists,
+    from_binaries,
+    list_lengths,
+    offsets_of,
+    portions,
+    regrouped,
+    use_small_batches,
+)
 from fairlot.llm.columns import unpacked
 from fairlot.llm.vocabulary import Vocabulary
 from fairlot.operators.keys import Lookup
@@ -77,6 +86,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 48 << 20,
     if whole != by_word:
         raise ValueError("this tokenizer does not encode words independently of their surroundings")
 
+    use_small_batches(docs.sparkSession)
     rows = _beside_row(docs, text, words_of(text).alias("words"))
     blocks = stage_in_buckets(_blocks(rows, block_bytes), "block")
     listed = blocks.select("block", F.posexplode("words").alias("slot", "word"))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairlot.llm.batches import as_lists, list_lengths, offsets_of, portions
+from fairlot.llm.batches import as_lists, list_lengths, offsets_of, portions, use_small_batches
 from fairlot.llm.columns import digest
 from fairlot.llm.kneser_ney import CLASSES
 from fairlot.operators.keys import Lookup, fits_broadcast, look_up
@@ -121,6 +121,7 @@ class Lexicon:
         """
         if not self.expressions.small:
             return self._joined_bigrams(rows)
+        use_small_batches(rows.sparkSession)
         expressions = self.expressions.entries.toArrow().sort_by("token")["expression"].cast(pa.string())
 
         @F.arrow_udf("array<struct<bigram: long, n: long>>")
