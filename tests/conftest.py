@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from fairlot.models.boosting import TrainingSet
 from fairlot.session import build_session
 from tests.samples import build_data_folder
 
@@ -36,6 +37,19 @@ def many_blocks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def boosted(monkeypatch) -> list[tuple]:
+    """The settings and seed of each fit that Spark ML runs."""
+    calls, boost = [], TrainingSet._boost
+
+    def recorded(rows: TrainingSet, *arguments):
+        calls.append(arguments)
+        return boost(rows, *arguments)
+
+    monkeypatch.setattr(TrainingSet, "_boost", recorded)
+    return calls
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -146,6 +146,18 @@ def test_one_fit_gives_the_held_out_error_of_all_shorter_ones(spark, learnable):
     assert 0.29 < errors[11] < 0.36 < errors[0]
 
 
+def test_fewer_rounds_are_taken_from_a_longer_fit_of_the_same_settings_and_seed(spark, learnable, boosted):
+    rows, short = training_set(spark, *learnable), Settings(rounds=2, depth=2)
+    expected = training_set(spark, *learnable).fit(short, 1)
+    rows.fit(replace(short, rounds=3), 1)
+    boosted.clear()
+    assert rows.fit(short, 1).nodes.equals(expected.nodes)
+    assert boosted == []
+    others = [(short, 2), (replace(short, depth=1), 1), (replace(short, rounds=4), 1)]
+    assert [rows.fit(*other).n_trees for other in others] == [2, 2, 4]
+    assert boosted == others
+
+
 def test_a_signal_in_very_few_rows_is_learned(spark, learnable):
     flagged = np.arange(4000) % 500 == 0
     values = np.c_[learnable[0][:4000], flagged]
